@@ -1,0 +1,71 @@
+"""Jobs on a stream of subscription rows, in which each subscription comes once, in any order."""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ebbtide.billing import Billing
+from ebbtide.operators import activity
+from ebbtide.operators.frames import stack
+from ebbtide.operators.monthly import churn_from_masks, with_churn_rate
+from ebbtide.operators.overlaps import covered_spans, fit_slices, overlapping_pairs
+from ebbtide.operators.skew import lookup
+from ebbtide.operators.staging import of_customers
+from ebbtide.periods import Months
+from ebbtide.streaming.runner import StreamJob, batch_label
+
+
+@dataclass(frozen=True)
+class MonthlyChurn(StreamJob):
+    """Keeps the monthly churn report current for the customers and rules of `billing`.
+
+    A batch moves the stored counts by the difference it makes to its own accounts. That difference is
+    negative when it brings the successor of a cancellation that was counted as churn.
+    """
+
+    billing: Billing
+    months: Months
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        seen, report = self.target.table("seen_subscriptions"), self.target.table("monthly_churn")
+        arrived = seen.append(of_customers(batch.select("account_id", "status", "started_at", "ended_at"), self.billing), label)
+        history = seen.read(arrived.schema, before=label)
+        earlier = lookup(history, arrived.select("account_id").distinct(), ["account_id"], "left_semi")
+        after = self._counts(earlier.unionByName(arrived), sign=1)
+        moved = stack([report.read(after.schema), after, self._counts(earlier, sign=-1)])
+        totals = moved.groupBy("cohort_month").agg(*(F.sum(name).alias(name) for name in ("active_start", "churned")))
+        report.replace(with_churn_rate(totals), label)
+
+    def result(self) -> DataFrame:
+        return self.target.table("monthly_churn").read().orderBy("cohort_month")
+
+    def _counts(self, rows: DataFrame, sign: int) -> DataFrame:
+        masks = activity.account_masks(self.billing.with_tables(subscriptions=rows), self.months)
+        signed = [(F.col(name) * sign).alias(name) for name in ("active_start", "churned")]
+        return churn_from_masks(masks, self.months).select("cohort_month", *signed)
+
+
+@dataclass(frozen=True)
+class OverlapAlerts(StreamJob):
+    """Raises each overlap of a customer's subscriptions once, with the batch that completes the pair."""
+
+    billing: Billing
+    as_of: datetime
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        label, seen = batch_label(batch_id), self.target.table("seen_spans")
+        arrived = seen.append(of_customers(covered_spans(batch, self.as_of), self.billing).drop("plan_id"), label)
+        reach = arrived.groupBy("account_id").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
+        in_reach = (F.col("started_at") < F.col("until")) & (F.col("ended_at") > F.col("since"))
+        earlier = lookup(seen.read(arrived.schema, before=label), reach, ["account_id"], "inner").where(in_reach)
+        spans = stack([earlier.select(arrived.columns), arrived.withColumn("arrived_now", F.lit(True))])
+        slices, is_new = fit_slices(seen.read(arrived.schema)), F.col("arrived_now").isNotNull()
+        pairs = stack([overlapping_pairs(spans, slices, later=is_new), overlapping_pairs(spans, slices, is_new, ~is_new)])
+        alerts = pairs.select("account_id", "subscription_id_1", "subscription_id_2", "overlap_start", "overlap_end")
+        self.target.table("overlap_alerts").append(alerts, label)
+
+    def result(self) -> DataFrame:
+        return self.target.table("overlap_alerts").read()
