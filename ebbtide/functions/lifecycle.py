@@ -37,9 +37,10 @@ def is_active_at(instant: datetime, rules: ChurnRules) -> Column:
     return _is_active_within(instant, instant, rules)
 
 
-def may_be_active_in(periods: Periods, rules: ChurnRules) -> Column:
-    """A filter for the file scan that keeps every subscription active at some period start."""
-    return _is_active_within(periods.start, periods.start_of(periods.size - 1), rules)
+def is_ever_active_in(periods: Periods, rules: ChurnRules) -> Column:
+    """Whether a subscription is active at the start of any period. The plain bounds are for the file scan."""
+    first, last = slots_in_force(periods)
+    return _is_active_within(periods.start, periods.start_of(periods.size - 1), rules) & (first <= last)
 
 
 def _is_active_within(first: datetime, last: datetime, rules: ChurnRules) -> Column:

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbtide.session import materialize
+from ebbtide.session import materialize_counting
 from ebbtide.sources.tables import Warehouse
 
+MIN_EXAMPLES = 10
+
 _POINTER = StructType().add("version", "string")
 
 
@@ -22,13 +24,13 @@ def fit_classifier(
 ) -> PipelineModel:
     """Learn the boolean `label` of `examples`.
 
-    Examples with only one outcome, or none, teach nothing. The model then gives every row that
-    outcome's rate, so that a young business gets scores rather than an error.
+    A handful of examples, or examples with only one outcome, teach nothing. The model then gives every
+    row their overall rate, so that a young business gets scores rather than an error.
     """
-    examples = materialize(examples.withColumn("label", F.col("label").cast("double")))
-    rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    if 0 < rate < 1:
-        return Pipeline(stages=[*featurizers, learner]).fit(examples)
+    examples, counts = materialize_counting(examples, examples=F.lit(True), positives=F.col("label"))
+    rate = counts["positives"] / max(counts["examples"], 1)
+    if counts["examples"] >= MIN_EXAMPLES and 0 < rate < 1:
+        return Pipeline(stages=[*featurizers, learner]).fit(examples.withColumn("label", F.col("label").cast("double")))
     constant = SQLTransformer(statement=f"SELECT *, {1 - rate}D AS chance_no, {rate}D AS chance_yes FROM __THIS__")
     return PipelineModel([constant, VectorAssembler(inputCols=["chance_no", "chance_yes"], outputCol="probability")])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
-from ebbtide.functions.lifecycle import is_active_at, may_be_active_in
+from ebbtide.functions.lifecycle import is_active_at, is_ever_active_in
 from ebbtide.functions.times import ISO_MONTH_LABEL, whole_periods
 from ebbtide.operators.segments import PLAN_SEGMENT
 from ebbtide.operators.staging import of_customers, true_churns, with_plan
@@ -31,7 +31,7 @@ def active_account_sketches(billing: Billing, months: Months) -> DataFrame:
         for start in months.starts()
     ]
     return (
-        of_customers(billing.subscriptions.where(may_be_active_in(months, billing.rules)), billing)
+        of_customers(billing.subscriptions.where(is_ever_active_in(months, billing.rules)), billing)
         .groupBy("plan_id")
         .agg(F.array(*sketches).alias("sketches"))
         .select("plan_id", F.posexplode("sketches").alias("slot", "sketch"))

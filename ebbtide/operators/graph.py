@@ -1,14 +1,14 @@
 """Following links to any depth, in a number of passes that grows with the logarithm of the depth.
 
-Every pass is checkpointed to the shared folder, so plans stay short and a lost executor costs at most
+Every pass is written to the shared folder, so plans stay short and a lost executor costs at most
 the pass under way.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.frames import stack
-from ebbtide.session import materialize
+from ebbtide.session import materialize, materialize_counting
 
 # How many nodes' progress a node adds to its own in one pass.
 JUMPS_PER_PASS = 3
@@ -46,7 +46,7 @@ def _climb(links: DataFrame) -> tuple[DataFrame, bool]:
     )
     finished, loops = [], 0
     while True:
-        state, counts = _materialize_counting(climbing, unfinished=~F.col("done"), loops=F.col("reaches_loop"))
+        state, counts = materialize_counting(climbing, unfinished=~F.col("done"), loops=F.col("reaches_loop"))
         loops += counts["loops"]
         everyone = stack([*finished, state])
         if not counts["unfinished"]:
@@ -87,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while True:
         between = edges.where(one != other).select(F.greatest(one, other).alias("one"), F.least(one, other).alias("other"))
-        edges, counts = _materialize_counting(between.distinct(), edges=F.lit(True))
+        edges, counts = materialize_counting(between.distinct(), edges=F.lit(True))
         if not counts["edges"]:
             break
         neighbours = stack([edges.toDF("node", "parent"), edges.select(other.alias("node"))])
@@ -104,10 +104,3 @@ def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by the components that they were merged into."""
     joined = rows.join(merged.toDF(column, "merged_into"), column, "left")
     return joined.withColumn(column, F.coalesce("merged_into", column)).select(rows.columns)
-
-
-def _materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Checkpoint `rows`, counting on the way how many meet each condition."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *(F.count_if(holds).alias(name) for name, holds in conditions.items())))
-    return stored, seen.get

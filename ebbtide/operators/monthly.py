@@ -15,7 +15,7 @@ from ebbtide.functions.names import ascii_lower
 from ebbtide.functions.rates import mean_of_unrounded, percent
 from ebbtide.functions.times import utc_date
 from ebbtide.operators import activity
-from ebbtide.operators.staging import customers, of_customers
+from ebbtide.operators.staging import customers, first_starts, of_customers
 from ebbtide.periods import Months, as_utc
 
 ROLLING_MONTHS = 3
@@ -52,7 +52,7 @@ def with_rolling_average(monthly: DataFrame) -> DataFrame:
 
 def whole_history(billing: Billing, as_of: datetime) -> Months | None:
     """The months from the first customer subscription up to `as_of`; None if there is none by then."""
-    first_day = of_customers(billing.subscriptions, billing).agg(utc_date(F.min("started_at"))).first()[0]
+    first_day = of_customers(first_starts(billing), billing).agg(utc_date(F.min("first_started_at"))).first()[0]
     current = Months.trailing(as_of, 1)
     if first_day is None or first_day >= current.end.date():
         return None

@@ -10,13 +10,13 @@ numbers, so its cost follows the pairs that exist, and counting them needs no pa
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
 from ebbtide.functions.lifecycle import end_or
 from ebbtide.functions.times import floor_div, micros_between
-from ebbtide.operators.skew import SLICE, Slices, max_before, sum_so_far
+from ebbtide.operators.skew import SLICE, Slices, from_start, max_before, sum_so_far
 from ebbtide.operators.staging import of_customers
 
 # Ranges are joined in runs of this many numbers: longer runs shuffle fewer rows and discard more.
@@ -55,24 +55,18 @@ def overlapping_pairs(
     second; of two that start together, the lower id is first.
     """
     earlier, later = (F.lit(True) if role is None else role for role in (earlier, later))
-    opens = F.col("opens")
-    # A span is repeated in each slice it reaches into, so that every slice can be swept on its own.
-    reached = F.sequence(*(slices.number(*_boundary_order(F.lit(side))) for side in (True, False)))
-    pieces = spans.select("*", F.posexplode(reached).alias("piece", SLICE))
-    is_numbered = opens & (F.col("piece") == 0) & later
-    so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = _boundaries(pieces).withColumns(
-        {
-            "number": F.count_if(is_numbered).over(so_far),
-            "open_rows": F.sum(F.when(opens, 1).otherwise(-1)).over(so_far),
-        }
-    )
-    starting = swept.where(is_numbered & (F.col("open_rows") > 1)).select(
-        "account_id", SLICE, _run(F.col("number")).alias("run"), "number", F.struct(*_ROW).alias("second")
+    rows = _involved_pieces(spans, slices)
+    is_numbered = F.col("starts_within_another") & later
+    starting = (
+        rows.where(is_numbered)
+        .withColumn("number", F.row_number().over(_by_start()))
+        .select("account_id", SLICE, _run(F.col("number")).alias("run"), "number", F.struct(*_ROW).alias("second"))
     )
     low, high = F.col("low"), F.col("high")
     running = (
-        swept.where(earlier)
+        _boundaries(rows)
+        .withColumn("number", F.count_if(F.col("opens") & is_numbered).over(from_start(slices.window())))
+        .where(F.col("outlasts_next_start") & earlier)
         .groupBy("account_id", SLICE, *_ROW)
         .agg((F.min("number") + 1).alias("low"), F.max("number").alias("high"))
         .where(low <= high)
@@ -82,6 +76,27 @@ def overlapping_pairs(
     return _describe(running.join(starting, ["account_id", SLICE, "run"]).where(F.col("number").between(low, high)))
 
 
+def _involved_pieces(spans: DataFrame, slices: Slices) -> DataFrame:
+    """The spans that overlap any other, repeated in each slice they reach into so that slices stand alone."""
+    reached = F.sequence(*(slices.number(*_boundary_order(F.lit(opens))) for opens in (True, False)))
+    covered_until = F.max("ended_at").over(from_start(_by_start(), includes_row=False))
+    return (
+        spans.select("*", F.posexplode(reached).alias("piece", SLICE))
+        .repartition("account_id", SLICE)
+        .withColumns(
+            {
+                "starts_within_another": (F.col("piece") == 0) & (covered_until > F.col("started_at")),
+                "outlasts_next_start": F.lead("started_at").over(_by_start()) < F.col("ended_at"),
+            }
+        )
+        .where(F.col("starts_within_another") | F.col("outlasts_next_start"))
+    )
+
+
+def _by_start() -> WindowSpec:
+    return Window.partitionBy("account_id", SLICE).orderBy("started_at", "subscription_id")
+
+
 def _run(number: Column) -> Column:
     return floor_div(number, NUMBERS_PER_RUN)
 
@@ -104,7 +119,7 @@ def _describe(pairs: DataFrame) -> DataFrame:
 def subscription_overlaps(billing: Billing, as_of: datetime) -> DataFrame:
     """Every pair of one customer's subscriptions that overlap, with their statuses, starts and shared time."""
     spans = covered_spans(billing.subscriptions, as_of)
-    return overlapping_pairs(of_customers(spans, billing), fit_slices(spans))
+    return of_customers(overlapping_pairs(spans, fit_slices(spans)), billing)
 
 
 def overlap_report(billing: Billing, as_of: datetime) -> DataFrame:
@@ -113,12 +128,12 @@ def overlap_report(billing: Billing, as_of: datetime) -> DataFrame:
     return subscription_overlaps(billing, as_of).orderBy(*order)
 
 
-def overlap_counts(billing: Billing, as_of: datetime) -> DataFrame:
-    """Per customer with overlaps: its pairs, the rows that are in any, and the most rows open at once."""
-    spans = covered_spans(billing.subscriptions, as_of)
+def overlap_counts(subscriptions: DataFrame, as_of: datetime) -> DataFrame:
+    """Per account with overlaps, internal or not: its pairs, the rows in any, and the most rows open at once."""
+    spans = covered_spans(subscriptions, as_of)
     opens, open_rows = F.col("opens"), F.col("open_rows")
     swept = fit_slices(spans).accumulate(
-        _boundaries(of_customers(spans, billing)),
+        _boundaries(spans),
         open_rows=sum_so_far(F.when(opens, 1).otherwise(-1)),
         last_opening=max_before(F.when(opens, F.col("started_at"))),
         last_closing=max_before(F.when(~opens, F.col("ended_at"))),

@@ -13,7 +13,7 @@ from ebbtide.billing import Billing
 from ebbtide.functions.lifecycle import churn_type, is_cancelled
 from ebbtide.functions.rates import percent
 from ebbtide.functions.times import DAY, whole_periods
-from ebbtide.operators.skew import Slices, lookup, sum_so_far
+from ebbtide.operators.skew import SLICE, Slices, lookup, sum_so_far
 from ebbtide.operators.staging import churn_instants, customers, of_customers, true_churns
 from ebbtide.periods import Months, as_utc
 
@@ -23,7 +23,7 @@ def churn_sequence(billing: Billing) -> DataFrame:
     cancellations = billing.subscriptions.where(is_cancelled() & F.col("ended_at").isNotNull())
     slices = Slices.fit(cancellations, "account_id", F.unix_micros("ended_at"), F.col("subscription_id"))
     churns = true_churns(billing).select("subscription_id", "account_id", "ended_at")
-    numbered = slices.accumulate(churns, churn_seq=sum_so_far(F.lit(1)))
+    numbered = slices.accumulate(churns, churn_seq=sum_so_far(F.lit(1))).drop(SLICE)
     return numbered.withColumn("churn_type", churn_type(F.col("churn_seq") == 1))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
-from ebbtide.functions.lifecycle import is_running, may_be_active_in
+from ebbtide.functions.lifecycle import is_running, is_ever_active_in
 from ebbtide.functions.rates import percent
 from ebbtide.functions.times import utc_month, whole_periods
 from ebbtide.operators import activity
@@ -21,7 +21,7 @@ AGE_PERIOD = timedelta(days=30)
 
 def daily_activity(billing: Billing, days: Days) -> DataFrame:
     """For each of `days`, the accounts and subscriptions active at its start and the accounts that churn."""
-    relevant = billing.subscriptions.where(may_be_active_in(days, billing.rules))
+    relevant = billing.subscriptions.where(is_ever_active_in(days, billing.rules))
     seats = activity.subscription_masks(billing.with_tables(subscriptions=of_customers(relevant, billing)), days)
     masks = stack(
         [

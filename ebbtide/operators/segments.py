@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.billing import Billing, ChurnRules
-from ebbtide.functions.lifecycle import is_active_at, may_be_active_in
+from ebbtide.billing import Billing
+from ebbtide.functions.lifecycle import is_active_at, is_ever_active_in
 from ebbtide.functions.rates import MONEY, percent
 from ebbtide.operators.monthly import with_churn_rate
 from ebbtide.operators.skew import lookup
@@ -19,6 +19,7 @@ from ebbtide.operators.staging import (
     PLAN_DETAILS,
     churn_events,
     customers,
+    first_starts,
     of_customers,
     on_known_plans,
     with_plan,
@@ -30,21 +31,20 @@ TIER_SEGMENT = ("plan_name",)
 MONTHS_PER_YEAR = 12
 
 
-def held_by_month(months: Months, rules: ChurnRules, detail: str) -> Column:
-    """An aggregate over an account's subscriptions: per month start, the one it counts under, or null.
+def plans_held(billing: Billing, months: Months, detail: str = "plan_id") -> DataFrame:
+    """Each customer that is active in `months`, with the subscription it counts under at each month start.
 
-    Each entry carries `subscription_id` and the column `detail`; tied starts go to the highest id.
-    Being an aggregate, it shrinks an account to one row before the shuffle.
+    `held` has an entry per month: null, or the `subscription_id` and the column `detail`. Tied starts
+    go to the highest id. One aggregate finds them all, so an account is one row before the shuffle.
     """
-    candidate = F.struct("started_at", "subscription_id", detail)
-    return F.array(*(F.max(F.when(is_active_at(start, rules), candidate)) for start in months.starts()))
-
-
-def plans_held(billing: Billing, months: Months) -> DataFrame:
-    """Each customer that is active in `months`, with its `held_by_month` plan ids in `held`."""
-    rows = billing.subscriptions.where(may_be_active_in(months, billing.rules))
-    held = rows.groupBy("account_id").agg(held_by_month(months, billing.rules, "plan_id").alias("held"))
-    return of_customers(held, billing)
+    latest = [F.max(F.when(is_active_at(start, billing.rules), F.col("candidate"))) for start in months.starts()]
+    return (
+        billing.subscriptions.where(is_ever_active_in(months, billing.rules))
+        .withColumn("candidate", F.struct("started_at", "subscription_id", detail))
+        .groupBy("account_id")
+        .agg(F.array(*latest).alias("held"))
+        .transform(of_customers, billing)
+    )
 
 
 def month_to_month(accounts: DataFrame, months: Months) -> DataFrame:
@@ -166,10 +166,8 @@ def top_churned_accounts(billing: Billing, months: Months, top: int = 10) -> Dat
 
 def growth_bridge(billing: Billing, months: Months) -> DataFrame:
     """How accounts and revenue moved from each month start to the next, for all but the last of `months`."""
-    priced = with_plan(billing.subscriptions, billing, "left")
-    accounts = priced.groupBy("account_id").agg(
-        held_by_month(months, billing.rules, "price_usd").alias("held"), F.min("started_at").alias("first_started_at")
-    )
+    priced = billing.with_tables(subscriptions=with_plan(billing.subscriptions, billing, "left"))
+    accounts = plans_held(priced, months, "price_usd").join(first_starts(billing), "account_id")
     was_active, is_active = F.col("before").isNotNull(), F.col("after").isNotNull()
     change = _money_or_zero(F.col("after.price_usd")) - _money_or_zero(F.col("before.price_usd"))
     movement = (
@@ -181,7 +179,7 @@ def growth_bridge(billing: Billing, months: Months) -> DataFrame:
         .otherwise("unchanged")
     )
     return (
-        month_to_month(of_customers(accounts, billing), months)
+        month_to_month(accounts, months)
         .where((F.col("slot") < months.size - 1) & (was_active | is_active))
         .groupBy(months.day(F.col("slot")).alias("month"), movement.alias("movement"))
         .agg(F.count("*").alias("total_accounts"), F.sum(change).cast(MONEY).alias("mrr_change"))

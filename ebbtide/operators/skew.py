@@ -103,34 +103,44 @@ class Slices:
 
         return F.when(self._is_cut(), F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
 
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """Give each row its slice in the column `SLICE`, and spread the slices over the tasks."""
+        if SLICE in rows.columns:
+            return rows
+        sliced = rows.withColumn(SLICE, self.number())
+        # Rows that a join left partitioned by the key alone would suit the window too, all in one task.
+        return sliced.repartition(self.key, SLICE) if self.cuts else sliced
+
     def window(self) -> WindowSpec:
-        """One slice of one key in order, for rows that carry `number()` in the column `SLICE`."""
+        """One slice of one key in order, for rows that have the column `SLICE`."""
         return Window.partitionBy(self.key, SLICE).orderBy(*self.order)
 
     def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
-        """Add a column for each running total over the whole order of each row's key."""
-        sliced = rows.withColumn(SLICE, self.number())
-        within = sliced.withColumns(
+        """Add a column for each running total over the whole order of each row's key.
+
+        The result keeps the column `SLICE`, so that a second pass over it needs no new shuffle.
+        """
+        within = self.partition(rows).withColumns(
             {
-                name: total.aggregate(total.value).over(_from_start(self.window(), total.includes_row))
+                name: total.aggregate(total.value).over(from_start(self.window(), total.includes_row))
                 for name, total in totals.items()
             }
         )
         if not self.cuts:
-            return within.drop(SLICE)
+            return within
         # The broadcast side has one row per slice of a cut key, so about 2 * MAX_SLICES at most.
-        joined = within.join(F.broadcast(self._carried(sliced, totals)), [self.key, SLICE], "left")
-        whole = [total.combine(F.col(name), F.col("carried")[name]).alias(name) for name, total in totals.items()]
-        return joined.select(*rows.columns, *whole)
+        joined = within.join(F.broadcast(self._carried(rows, totals)), [self.key, SLICE], "left")
+        whole = {name: total.combine(F.col(name), F.col("carried")[name]) for name, total in totals.items()}
+        return joined.withColumns(whole).select(within.columns)
 
-    def _carried(self, sliced: DataFrame, totals: dict[str, Running]) -> DataFrame:
+    def _carried(self, rows: DataFrame, totals: dict[str, Running]) -> DataFrame:
         """For each slice of a cut key, the totals over all its earlier slices."""
         per_slice = (
-            sliced.where(self._is_cut())
-            .groupBy(self.key, SLICE)
+            rows.where(self._is_cut())
+            .groupBy(self.key, SLICE if SLICE in rows.columns else self.number().alias(SLICE))
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )
-        earlier = _from_start(Window.partitionBy(self.key).orderBy(SLICE), includes_row=False)
+        earlier = from_start(Window.partitionBy(self.key).orderBy(SLICE), includes_row=False)
         carried = [total.aggregate(F.col(name)).over(earlier).alias(name) for name, total in totals.items()]
         return per_slice.select(self.key, SLICE, F.struct(*carried).alias("carried"))
 
@@ -141,5 +151,6 @@ class Slices:
         return F.xxhash64(self.key).isin(sorted({cut[0] for cut in self.cuts}))
 
 
-def _from_start(window: WindowSpec, includes_row: bool) -> WindowSpec:
+def from_start(window: WindowSpec, includes_row: bool = True) -> WindowSpec:
+    """The frame of all rows so far."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if includes_row else -1)

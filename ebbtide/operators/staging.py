@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
-from ebbtide.functions.lifecycle import is_active_at, is_cancelled, is_internal, may_be_active_in, slots_in_force
+from ebbtide.functions.lifecycle import is_active_at, is_cancelled, is_internal, is_ever_active_in, slots_in_force
 from ebbtide.functions.times import floor_div, micros, utc_month
+from ebbtide.operators.frames import stack
 from ebbtide.operators.skew import lookup
 from ebbtide.periods import Months
 from ebbtide.sources.schemas import PLANS
@@ -48,6 +49,21 @@ def with_plan(rows: DataFrame, billing: Billing, how: str = "inner") -> DataFram
     return rows.join(billing.plans, "plan_id", how).select(*rows.columns, *PLAN_DETAILS)
 
 
+def with_row_counts(accounts: DataFrame, billing: Billing) -> DataFrame:
+    """Add how many subscriptions each account has, how many are cancelled, and how many of those lack an end."""
+    counts = billing.subscriptions.groupBy("account_id").agg(
+        F.count("*").alias("subscription_rows"),
+        F.count_if(is_cancelled()).alias("cancelled_rows"),
+        F.count_if(is_cancelled() & F.col("ended_at").isNull()).alias("missing_end_rows"),
+    )
+    return accounts.join(counts, "account_id", "left").fillna(0, counts.columns[1:])
+
+
+def first_starts(billing: Billing) -> DataFrame:
+    """When each account that has subscriptions, internal or not, started its first, of any status."""
+    return billing.subscriptions.groupBy("account_id").agg(F.min("started_at").alias("first_started_at"))
+
+
 def stage_accounts(billing: Billing) -> DataFrame:
     """The customers' ids, names and signup times."""
     return customers(billing).select("account_id", "company_name", "created_at")
@@ -58,21 +74,20 @@ def stage_plans(billing: Billing) -> DataFrame:
     return billing.plans.select(PLANS.names)
 
 
-def endings(billing: Billing) -> DataFrame:
+def endings(subscriptions: DataFrame, tolerance: timedelta = timedelta(0)) -> DataFrame:
     """One row per account and instant at which subscriptions end, internal accounts included.
 
     `cancelled_rows` counts the cancelled ones. `is_plan_change_end` tells whether any subscription of
-    the account starts then, of whatever status or plan, even the one that ends.
+    the account starts then or within `tolerance`, of whatever status or plan, even the one that ends.
 
     Starts and ends meet in a single aggregate, so neither a large account nor many seats that end
     together make a large task. A filter on `ended_at` reaches the file scan.
     """
-    rows, tolerance = billing.subscriptions, billing.rules.tolerance
-    ends = rows.where(F.col("ended_at").isNotNull()).select(*ENDING, is_cancelled().alias("cancelled"))
+    ends = subscriptions.where(F.col("ended_at").isNotNull()).select(*ENDING, is_cancelled().alias("cancelled"))
     cancelled_rows = F.count_if("cancelled").alias("cancelled_rows")
     if tolerance:
-        return _flag_starts_within(ends.groupBy(*ENDING).agg(cancelled_rows), rows, tolerance)
-    starts = rows.select("account_id", F.col("started_at").alias("ended_at"), F.lit(True).alias("is_start"))
+        return _flag_starts_within(ends.groupBy(*ENDING).agg(cancelled_rows), subscriptions, tolerance)
+    starts = subscriptions.select("account_id", F.col("started_at").alias("ended_at"), F.lit(True).alias("is_start"))
     return (
         ends.withColumn("is_start", F.lit(False))
         .unionByName(starts, allowMissingColumns=True)
@@ -104,7 +119,7 @@ def _flag_starts_within(ends: DataFrame, subscriptions: DataFrame, tolerance: ti
 
 def cancellation_instants(billing: Billing) -> DataFrame:
     """The `endings` that include a cancellation."""
-    return endings(billing).where(F.col("cancelled_rows") > 0)
+    return endings(billing.subscriptions, billing.rules.tolerance).where(F.col("cancelled_rows") > 0)
 
 
 def churn_instants(billing: Billing) -> DataFrame:
@@ -113,19 +128,17 @@ def churn_instants(billing: Billing) -> DataFrame:
     return lost.select(*ENDING, F.col("cancelled_rows").alias("churn_rows"))
 
 
-def flag_plan_changes(billing: Billing) -> DataFrame:
-    """Every subscription with `is_plan_change_end`, which is never null. Open rows skip the join."""
-    rows, is_open = billing.subscriptions, F.col("ended_at").isNull()
-    plan_changes = endings(billing).where("is_plan_change_end").drop("cancelled_rows")
-    flagged = lookup(rows.where(~is_open), plan_changes, ENDING).unionByName(
-        rows.where(is_open), allowMissingColumns=True
-    )
-    return flagged.select(*rows.columns, F.col("is_plan_change_end").isNotNull().alias("is_plan_change_end"))
+def flag_plan_changes(subscriptions: DataFrame, tolerance: timedelta = timedelta(0)) -> DataFrame:
+    """Add `is_plan_change_end`, which is never null, to every subscription. Open rows skip the join."""
+    is_open = F.col("ended_at").isNull()
+    plan_changes = endings(subscriptions, tolerance).where("is_plan_change_end").drop("cancelled_rows")
+    flagged = stack([subscriptions.where(is_open), lookup(subscriptions.where(~is_open), plan_changes, ENDING)])
+    return flagged.fillna(False, ["is_plan_change_end"])
 
 
 def clean_subscriptions(billing: Billing) -> DataFrame:
     """The clean base: the customers' subscriptions, with plan changes flagged."""
-    return of_customers(flag_plan_changes(billing), billing)
+    return of_customers(flag_plan_changes(billing.subscriptions, billing.rules.tolerance), billing)
 
 
 def true_churns(billing: Billing) -> DataFrame:
@@ -151,9 +164,8 @@ def active_at(billing: Billing, instant: datetime) -> DataFrame:
 
 def active_subscription_months(billing: Billing, months: Months) -> DataFrame:
     """One row per customer subscription and month at whose start it is active."""
-    first, last = slots_in_force(months)
-    rows = of_customers(billing.subscriptions.where(may_be_active_in(months, billing.rules) & (first <= last)), billing)
-    return rows.withColumn("slot", F.explode(F.sequence(first, last))).select(
+    rows = of_customers(billing.subscriptions.where(is_ever_active_in(months, billing.rules)), billing)
+    return rows.withColumn("slot", F.explode(F.sequence(*slots_in_force(months)))).select(
         months.day(F.col("slot")).alias("month"), "subscription_id", "account_id", "plan_id"
     )
 

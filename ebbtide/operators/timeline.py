@@ -31,9 +31,9 @@ _FOREVER_MICROS = 2**63 - 1
 
 
 def with_next_start(rows: DataFrame, billing: Billing, since: str, inclusive: bool) -> DataFrame:
-    """The customers' among some subscription `rows`, with the account's earliest start after `since`.
+    """Add `next_started_at` to some subscription `rows`: the account's earliest start after the column `since`.
 
-    The start is added as `next_started_at`. With `inclusive`, one exactly at `since` counts.
+    With `inclusive`, a start exactly at `since` counts.
     """
     starts = billing.subscriptions.select(
         "account_id", "subscription_id", F.col("started_at").alias(since), F.lit(True).alias("is_start")
@@ -42,10 +42,8 @@ def with_next_start(rows: DataFrame, billing: Billing, since: str, inclusive: bo
     # The pass runs backwards in time, so a start counts if it sorts before the row.
     sorts_late = F.col("is_start") != inclusive
     slices = Slices.fit(events, "account_id", -F.unix_micros(since), sorts_late.cast("int"), F.col("subscription_id"))
-    passed = slices.accumulate(
-        of_customers(events, billing), next_started_at=min_before(F.when(F.col("is_start"), F.col(since)))
-    )
-    return passed.where(~F.col("is_start")).drop("is_start")
+    passed = slices.accumulate(events, next_started_at=min_before(F.when(F.col("is_start"), F.col(since))))
+    return passed.where(~F.col("is_start")).select(*rows.columns, "next_started_at")
 
 
 def plan_change_gap_profile(billing: Billing) -> DataFrame:
@@ -59,8 +57,11 @@ def plan_change_gap_profile(billing: Billing) -> DataFrame:
     band = F.coalesce(*bands, F.when(gap.isNull(), "none").otherwise("later"))
     return (
         with_next_start(cancellations, billing, since="ended_at", inclusive=True)
-        .groupBy(utc_month("ended_at").alias("month"), band.alias("gap_band"))
-        .agg(F.count("*").alias("cancelled_rows"), F.count_distinct("account_id").alias("total_accounts"))
+        .groupBy("account_id", utc_month("ended_at").alias("month"), band.alias("gap_band"))
+        .count()
+        .transform(of_customers, billing)
+        .groupBy("month", "gap_band")
+        .agg(F.sum("count").alias("cancelled_rows"), F.count("*").alias("total_accounts"))
     )
 
 
@@ -71,7 +72,7 @@ def cancelled_without_end(billing: Billing, months: Months) -> DataFrame:
     """
     endless = billing.subscriptions.where(is_cancelled() & F.col("ended_at").isNull())
     first, last = slots_in_force(months)
-    return with_next_start(endless, billing, since="started_at", inclusive=False).select(
+    return of_customers(with_next_start(endless, billing, since="started_at", inclusive=False), billing).select(
         "subscription_id",
         "account_id",
         "plan_id",
@@ -99,7 +100,7 @@ def masked_churn(billing: Billing, months: Months) -> DataFrame:
     instant, is_cover = F.unix_micros("instant"), F.col("until").isNotNull()
     order = instant, is_cover.cast("int"), F.when(is_cover, F.col("subscription_id")).otherwise(0)
     passed = Slices.fit(with_covers(rows.where(is_cancelled())), "account_id", *order).accumulate(
-        of_customers(with_covers(churn_instants(billing)), billing), covered_until=max_before(F.col("until"))
+        with_covers(churn_instants(billing)), covered_until=max_before(F.col("until"))
     )
     is_masked = (F.col("covered_until") > instant).eqNullSafe(True)
     return (
@@ -109,6 +110,7 @@ def masked_churn(billing: Billing, months: Months) -> DataFrame:
             F.bool_and(is_masked).alias("all_masked"),
             F.sum(F.when(is_masked, F.col("churn_rows")).otherwise(0)).alias("masked_rows"),
         )
+        .transform(of_customers, billing)
         .groupBy("cohort_month")
         .agg(
             F.count("*").alias("churned"),
@@ -124,7 +126,7 @@ def coverage_spells(billing: Billing, as_of: datetime) -> DataFrame:
     running = billing.subscriptions.where(is_running(billing.rules)).withColumn("is_open", F.col("ended_at").isNull())
     spans = covered_spans(running, as_of)
     slices = Slices.fit(spans, "account_id", F.unix_micros("started_at"), F.col("subscription_id"))
-    reached = slices.accumulate(of_customers(spans, billing), covered_until=max_before(F.col("ended_at")))
+    reached = slices.accumulate(spans, covered_until=max_before(F.col("ended_at")))
     gap = micros_between("covered_until", "started_at")
     begins_spell = gap.isNull() | (gap > 0)
     return (
@@ -137,4 +139,5 @@ def coverage_spells(billing: Billing, as_of: datetime) -> DataFrame:
             F.bool_or("is_open").alias("is_open"),
             F.max(F.when(begins_spell, gap)).alias("gap_before_micros"),
         )
+        .transform(of_customers, billing)
     )

@@ -8,7 +8,7 @@ from ebbtide.operators import overlaps, quality, timeline
 from ebbtide.operators.assertions import miscounted_months
 from ebbtide.operators.changes import SUBSCRIPTION_LOG
 from ebbtide.operators.monthly import monthly_churn
-from ebbtide.operators.staging import clean_subscriptions
+from ebbtide.operators.staging import clean_subscriptions, of_customers
 from ebbtide.periods import Months
 from ebbtide.plans import marts, reports
 from ebbtide.queries.inputs import REPORT_INSTANT, open_billing, open_table, open_target
@@ -38,7 +38,8 @@ def subscription_overlaps(spark: SparkSession, folder: str, as_of: datetime = RE
 
 def overlap_counts_by_account(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Overlapping pairs per account, to show where the overlap warning comes from."""
-    return overlaps.overlap_counts(open_billing(spark, folder), as_of)
+    billing = open_billing(spark, folder)
+    return of_customers(overlaps.overlap_counts(billing.subscriptions, as_of), billing)
 
 
 def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:

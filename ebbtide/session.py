@@ -7,13 +7,26 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from ebbtide.sources.folders import locate
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A run has many short queries with stages in common. These let them share the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_SETTINGS = {
     # One account can hold a third of all rows, so splitting a join's hot key is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,13 +37,7 @@ SQL_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs of this library, or return the running one."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("ebbtide").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("ebbtide").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -52,9 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ebbtide-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ebbtide-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -64,9 +70,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive any executor but not the application.
+
+    Unlike a checkpoint, Parquet files let later steps read single columns, and tell Spark their true
+    size, by which it decides whether they are small enough to broadcast.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    file_system, own_folder = locate(spark, folder)
+    file_system.deleteOnExit(own_folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize` some rows, counting on the way how many meet each condition."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(F.count_if(holds).alias(name) for name, holds in conditions.items())))
+    return stored, seen.get
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.billing import BILLING_TABLES, Billing
 from ebbtide.sources import formats
 from ebbtide.sources.folders import exists, parquet_footer_has
-from ebbtide.sources.schemas import IMPORT_PREFIX, SCHEMAS, require_columns
+from ebbtide.sources.schemas import IMPORT_PREFIX, SCHEMAS, conform, require_columns
 from ebbtide.sources.tables import Warehouse
 
 
@@ -37,6 +37,12 @@ def read_import(spark: SparkSession, folder: str, file_format: str = "parquet")
     return Billing(*(read_table(spark, folder, IMPORT_PREFIX + name, file_format) for name in BILLING_TABLES))
 
 
+def read_catalog(spark: SparkSession, namespace: str) -> Billing:
+    """Read plans, accounts and subscriptions from a namespace of Spark's catalog instead of a folder."""
+    names = {table: f"{namespace}.{table}" for table in BILLING_TABLES}
+    return Billing(*(conform(spark.table(name), SCHEMAS[table], name) for table, name in names.items()))
+
+
 def write_billing(billing: Billing, target: Warehouse) -> Billing:
     """Replace the three tables in `target`, and return them as stored."""
     return billing.with_tables(**target.replace_all(billing.tables()))

@@ -2,23 +2,25 @@
 
 from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -26,7 +28,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def parquet_footer_has(spark: SparkSession, path: str, columns: Iterable[str]) -> bool:
     """Whether the first Parquet file at `path` has all `columns`, found out without running a job."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     files = file_system.listStatusIterator(location)
     while files.hasNext():
         status = files.next()

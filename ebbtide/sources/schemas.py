@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -94,6 +95,12 @@ CONSTRAINTS = {
 }
 
 
+def conform(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
+    """Give rows from a source with its own schema the columns and types of a fixed one."""
+    require_columns(rows.columns, schema, origin)
+    return rows.select([rows[column.name].cast(column.dataType).alias(column.name) for column in schema])
+
+
 def require_columns(found: Iterable[str], schema: StructType, origin: str) -> None:
     """Raise `SchemaError` unless `found` has every column of `schema`, in any case and order."""
     present = {name.lower() for name in found}

@@ -25,6 +25,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say after the batches so far."""
 
+    def remember(self, name: str, rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """Add a batch's `rows` to the table `name`. Returns them as stored, and what earlier batches added."""
+        table = self.target.table(name)
+        return table.append(rows, label), table.read(rows.schema, before=label)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process `stream` every `interval`, such as '5 minutes', or else until it has nothing more to give."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -52,9 +57,9 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def span_of(rows: DataFrame, value: Column) -> tuple[Column, Column]:
-    """The least and greatest of an integer `value` as constants, by which a scan of history can skip files."""
-    least, greatest = rows.agg(F.min(value), F.max(value)).first()
+def span_of(rows: DataFrame, start: Column, end: Column | None = None) -> tuple[Column, Column]:
+    """The least integer `start` and greatest `end` of a batch as constants, by which a scan of history skips files."""
+    least, greatest = rows.agg(F.min(start), F.max(start if end is None else end)).first()
     return F.lit(least).cast("long"), F.lit(greatest).cast("long")
 
 

@@ -1,51 +1,79 @@
 """Jobs on a stream of subscription rows, in which each subscription comes once, in any order."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
-from ebbtide.operators import activity
+from ebbtide.functions.lifecycle import is_cancelled, is_ever_active_in, slots_in_force
 from ebbtide.operators.frames import stack
-from ebbtide.operators.monthly import churn_from_masks, with_churn_rate
+from ebbtide.operators.monthly import with_churn_rate
 from ebbtide.operators.overlaps import covered_spans, fit_slices, overlapping_pairs
 from ebbtide.operators.skew import lookup
 from ebbtide.operators.staging import of_customers
 from ebbtide.periods import Months
-from ebbtide.streaming.runner import StreamJob, batch_label
+from ebbtide.streaming.runner import StreamJob, batch_label, span_of
+
+_COUNTS = ("active_start", "churned")
 
 
 @dataclass(frozen=True)
 class MonthlyChurn(StreamJob):
-    """Keeps the monthly churn report current for the customers and rules of `billing`.
+    """Keeps the monthly churn report current for the customers of `billing`.
 
-    A batch moves the stored counts by the difference it makes to its own accounts. That difference is
-    negative when it brings the successor of a cancellation that was counted as churn.
+    Two tables remember the past: the instants at which accounts started or cancelled something, and
+    what each batch added to an account's active rows and churns in a month. A late successor adds a
+    churn of -1. The report moves when an account's total for a month leaves or returns to zero, so no
+    account's history is ever recomputed.
     """
 
     billing: Billing
     months: Months
 
+    def __post_init__(self) -> None:
+        if self.billing.rules.tolerance:
+            raise ValueError("The stream matches plan changes to the instant and takes no tolerance")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        seen, report = self.target.table("seen_subscriptions"), self.target.table("monthly_churn")
-        arrived = seen.append(of_customers(batch.select("account_id", "status", "started_at", "ended_at"), self.billing), label)
-        history = seen.read(arrived.schema, before=label)
-        earlier = lookup(history, arrived.select("account_id").distinct(), ["account_id"], "left_semi")
-        after = self._counts(earlier.unionByName(arrived), sign=1)
-        moved = stack([report.read(after.schema), after, self._counts(earlier, sign=-1)])
-        totals = moved.groupBy("cohort_month").agg(*(F.sum(name).alias(name) for name in ("active_start", "churned")))
+        label, report, keys = batch_label(batch_id), self.target.table("monthly_churn"), ["account_id", "slot"]
+        additions = stack([self._active_rows(batch), self._churn_flips(batch, label)]).groupBy(keys).agg(*_sums())
+        added, ledger = self.remember("account_months", of_customers(additions, self.billing), label)
+        crossings = [
+            _gain(lambda among, name=name: F.sum(F.when(among, F.col(name))) > 0).alias(name) for name in _COUNTS
+        ]
+        moves = _new_and_related(added, ledger, keys).groupBy(keys).agg(*crossings)
+        every_month = added.limit(1).select(F.explode(F.sequence(F.lit(0), F.lit(self.months.size - 1))).alias("slot"))
+        moved = stack([moves, every_month]).select(self.months.day(F.col("slot")).alias("cohort_month"), *_COUNTS)
+        totals = report.read(moved.schema).unionByName(moved).groupBy("cohort_month").agg(*_sums())
         report.replace(with_churn_rate(totals), label)
 
     def result(self) -> DataFrame:
         return self.target.table("monthly_churn").read().orderBy("cohort_month")
 
-    def _counts(self, rows: DataFrame, sign: int) -> DataFrame:
-        masks = activity.account_masks(self.billing.with_tables(subscriptions=rows), self.months)
-        signed = [(F.col(name) * sign).alias(name) for name in ("active_start", "churned")]
-        return churn_from_masks(masks, self.months).select("cohort_month", *signed)
+    def _active_rows(self, batch: DataFrame) -> DataFrame:
+        """A count of 1 for each row and month in which it is active. A row that never is gives one count of 0."""
+        is_ever_active = is_ever_active_in(self.months, self.billing.rules)
+        slots = F.when(is_ever_active, F.sequence(*slots_in_force(self.months))).otherwise(F.lit([0]))
+        return batch.select("account_id", F.explode(slots).alias("slot"), is_ever_active.cast("long").alias("active_start"))
+
+    def _churn_flips(self, batch: DataFrame, label: str) -> DataFrame:
+        """+1 for each instant that the batch makes a churn, and -1 for each to which it brings a successor."""
+        starts = batch.select("account_id", F.col("started_at").alias("instant"), F.lit(True).alias("is_start"))
+        ends = batch.where(is_cancelled()).select("account_id", "ended_at", F.lit(False))
+        arrived, history = self.remember("instants", starts.union(ends).where(self.months.contain("instant")), label)
+        nearby = history.where(F.col("instant").between(*_time_span(arrived, "instant", "instant")))
+        is_start = F.col("is_start")
+        flip = _gain(lambda among: F.bool_or(among & ~is_start) & ~F.bool_or(among & is_start))
+        return (
+            _new_and_related(arrived, nearby, ["account_id", "instant"])
+            .groupBy("account_id", "instant")
+            .agg(flip.alias("churned"))
+            .where(F.col("churned") != 0)
+            .select("account_id", self.months.slot("instant").alias("slot"), "churned")
+        )
 
 
 @dataclass(frozen=True)
@@ -56,16 +84,43 @@ class OverlapAlerts(StreamJob):
     as_of: datetime
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        label, seen = batch_label(batch_id), self.target.table("seen_spans")
-        arrived = seen.append(of_customers(covered_spans(batch, self.as_of), self.billing).drop("plan_id"), label)
+        label = batch_label(batch_id)
+        arrived, history = self.remember("spans", covered_spans(batch, self.as_of).drop("plan_id"), label)
+        nearby = history.where(_overlaps(*_time_span(arrived, "started_at", "ended_at")))
         reach = arrived.groupBy("account_id").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
-        in_reach = (F.col("started_at") < F.col("until")) & (F.col("ended_at") > F.col("since"))
-        earlier = lookup(seen.read(arrived.schema, before=label), reach, ["account_id"], "inner").where(in_reach)
-        spans = stack([earlier.select(arrived.columns), arrived.withColumn("arrived_now", F.lit(True))])
-        slices, is_new = fit_slices(seen.read(arrived.schema)), F.col("arrived_now").isNotNull()
+        earlier = lookup(nearby, reach, ["account_id"], "inner").where(_overlaps(F.col("since"), F.col("until")))
+        spans, is_new = _with_age(arrived, earlier.select(arrived.columns)), F.col("is_new")
+        slices = fit_slices(arrived.unionByName(nearby))
         pairs = stack([overlapping_pairs(spans, slices, later=is_new), overlapping_pairs(spans, slices, is_new, ~is_new)])
         alerts = pairs.select("account_id", "subscription_id_1", "subscription_id_2", "overlap_start", "overlap_end")
-        self.target.table("overlap_alerts").append(alerts, label)
+        self.target.table("overlap_alerts").append(of_customers(alerts, self.billing), label)
 
     def result(self) -> DataFrame:
         return self.target.table("overlap_alerts").read()
+
+
+def _with_age(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+
+
+def _new_and_related(new: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """A batch's rows and the earlier ones with the same `keys`, told apart by `is_new`."""
+    return _with_age(new, lookup(history, new.select(keys).distinct(), keys, "left_semi"))
+
+
+def _gain(holds_among: Callable[[Column], Column]) -> Column:
+    """An aggregate: 1 if a condition holds for a group only with its new rows, -1 if only without them, else 0."""
+    now, before = (holds_among(rows).eqNullSafe(True).cast("long") for rows in (F.lit(True), ~F.col("is_new")))
+    return now - before
+
+
+def _sums() -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS]
+
+
+def _time_span(rows: DataFrame, start: str, end: str) -> list[Column]:
+    return [F.timestamp_micros(bound) for bound in span_of(rows, F.unix_micros(start), F.unix_micros(end))]
+
+
+def _overlaps(since: Column, until: Column) -> Column:
+    return (F.col("started_at") < until) & (F.col("ended_at") > since)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
@@ -33,14 +33,17 @@ class CancellationVerdicts(StreamJob):
     billing: Billing
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        label, seen = batch_label(batch_id), self.target.table("ends_and_starts")
-        arrived = seen.append(of_customers(_ends_and_starts(batch), self.billing), label)
+        label = batch_label(batch_id)
+        arrived, history = self.remember("ends_and_starts", of_customers(_ends_and_starts(batch), self.billing), label)
         earliest, latest = span_of(arrived, F.col("committed"))
+
+        def within(margin: timedelta) -> Column:
+            return F.col("committed").between(earliest - micros(margin), latest + micros(margin))
+
         # A new start can change verdicts one tolerance away, and those depend on starts another one further.
-        reach = 2 * micros(COMMIT_TOLERANCE)
-        history = seen.read(arrived.schema).where(F.col("committed").between(earliest - reach, latest + reach))
-        related = lookup(history, arrived.select(_MEETING_POINT).distinct(), _MEETING_POINT, "left_semi")
-        judged = _with_successors(related, history).where(F.col("committed").between(earliest - reach // 2, latest + reach // 2))
+        nearby = arrived.unionByName(history.where(within(2 * COMMIT_TOLERANCE)))
+        related = lookup(nearby, arrived.select(_MEETING_POINT).distinct(), _MEETING_POINT, "left_semi")
+        judged = _with_successors(related, spread_like=nearby).where(within(COMMIT_TOLERANCE))
         verdicts = judged.select(
             "change_id",
             "subscription_id",
