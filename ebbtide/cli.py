@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.periods import as_utc
+from ebbtide.periods import Months, as_utc
 from ebbtide.plans.loading import extract_database
 from ebbtide.plans.marts import build_and_test, register_views
 from ebbtide.queries.catalog import all_queries
@@ -50,7 +50,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a ready-made query."""
     query = all_queries()[options.query]
     accepted = inspect.signature(query).parameters
-    arguments = {name: getattr(options, name) for name in ("target", "months", "run") if getattr(options, name) is not None}
+    given = {"target": options.target, "months": options.months}
+    arguments = {name: value for name, value in given.items() if value is not None}
     if unused := sorted(arguments.keys() - accepted.keys()):
         raise UsageError(f"{options.query} takes no --{unused[0]}")
     if "as_of" in accepted:
@@ -59,8 +60,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run SQL over the billing tables, the staging views and the clean base."""
-    register_views(read_billing(spark, options.source))
+    """Run SQL over the billing tables, the staging views, the clean base and the last twelve `months`."""
+    billing = read_billing(spark, options.source)
+    register_views(billing)
+    for name, rows in {**billing.tables(), "months": Months.trailing(options.as_of).spine(spark)}.items():
+        rows.createOrReplaceTempView(name)
     return _deliver(spark.sql(options.statement), options)
 
 
@@ -73,7 +77,8 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _seed(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write invented billing tables to try the other commands on."""
-    write_billing(generate_billing(spark, options.customers, options.as_of, options.seed), Warehouse(spark, options.target))
+    billing = generate_billing(spark, options.customers, options.as_of, options.seed)
+    write_billing(billing, Warehouse(spark, options.target))
     return SUCCESS
 
 
@@ -121,7 +126,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query", help="a name from `ebbtide list`")
     run.add_argument("--target", help="folder to store tables in; by default a new one in the shared folder")
     run.add_argument("--months", type=int, help="how many months to cover, where the query lets one choose")
-    run.add_argument("--run", help="name of this run or import, under which it can be resumed")
     add("sql", _sql, session, reading).add_argument("statement")
     add("test", _test, session, reading, storing)
     seed = add("seed", _seed, session, storing)

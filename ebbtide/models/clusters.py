@@ -33,11 +33,12 @@ def cluster_churned_accounts(billing: Billing, as_of: datetime, clusters: int =
     compared as standardised logarithms, so that one huge reseller does not set the scale.
     """
     churned = account_profiles(billing, as_of).where(F.col("churn_rows") > 0)
+    tenure = F.col("days_since_first_start") - F.col("days_since_churn")
     accounts = materialize(
         churned.select(
             "account_id",
-            F.greatest(F.floor(F.col("days_since_first_start") - F.col("days_since_churn")), F.lit(0)).alias("tenure_days"),
-            F.coalesce("latest_price", F.lit(0.0)).alias("latest_price"),
+            F.greatest(F.floor(tenure), F.lit(0)).alias("tenure_days"),
+            F.greatest("latest_price", F.lit(0.0)).alias("latest_price"),
             F.col("latest_is_monthly").alias("on_monthly_plan"),
             (F.col("subscription_rows") - F.col("plan_changes")).alias("seats_opened"),
             "plan_changes",
@@ -54,8 +55,8 @@ def cluster_churned_accounts(billing: Billing, as_of: datetime, clusters: int =
     ]
     points = accounts.withColumns(logs)
     model = Pipeline(stages=stages).fit(points)
-    labels = F.lit([_label(centre) for centre in model.stages[-1].clusterCenters()])
-    return model.transform(points).select("account_id", "cluster", labels[F.col("cluster")].alias("cluster_label"), *TRAITS)
+    label = F.lit([_label(centre) for centre in model.stages[-1].clusterCenters()])[F.col("cluster")]
+    return model.transform(points).select("account_id", "cluster", label.alias("cluster_label"), *TRAITS)
 
 
 def _label(centre: Sequence[float]) -> str:

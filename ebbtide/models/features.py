@@ -35,6 +35,7 @@ def account_profiles(billing: Billing, instant: datetime) -> DataFrame:
     known = known_before(billing, instant)
     is_active = is_active_at(instant, billing.rules)
     is_monthly = F.col("billing_cycle").eqNullSafe("monthly")
+    by_start = F.struct("started_at", "subscription_id", "plan_id", "price_usd", is_monthly.alias("is_monthly"))
     holdings = (
         with_plan(known.subscriptions, known, "left")
         .groupBy("account_id")
@@ -44,7 +45,7 @@ def account_profiles(billing: Billing, instant: datetime) -> DataFrame:
             F.count_if(is_active & is_monthly).alias("monthly_seats"),
             F.bool_and(F.col("ended_at").isNotNull()).alias("is_lost"),
             F.min("started_at").alias("first_started_at"),
-            F.max(F.struct("started_at", "subscription_id", "plan_id", "price_usd", is_monthly.alias("is_monthly"))).alias("latest"),
+            F.max(by_start).alias("latest"),
         )
     )
     is_churn = ~F.col("is_plan_change_end")

@@ -18,6 +18,7 @@ from ebbtide.periods import as_utc
 from ebbtide.sources.tables import Warehouse
 
 MODEL = "internal_account_model"
+SCORES = "internal_account_scores"
 REVIEW_LIST = "internal_account_review_list"
 
 # A word must occur in this many judged names to be learned; the most frequent ones are kept.
@@ -35,21 +36,27 @@ def classify_accounts(billing: Billing, target: Warehouse, holdout_from: datetim
     """
     accounts = _describe(billing, holdout_from)
     examples = accounts.where(F.col("role") == "train").select("words", F.col("is_internal").alias("label"))
-    words = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_NAMES_PER_WORD, vocabSize=MAX_WORDS, binary=True)
+    words = CountVectorizer(
+        inputCol="words", outputCol="features", minDF=MIN_NAMES_PER_WORD, vocabSize=MAX_WORDS, binary=True
+    )
     learner = LogisticRegression(regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS)
     save_model(fit_classifier(examples, [words], learner), target, MODEL)
 
-    scored = with_chance(load_model(target, MODEL), accounts, "score").withColumn("predicted_internal", F.col("score") >= 0.5)
-    doubtful = scored.where((F.col("role") == "unreviewed") & (F.col("predicted_internal") != F.col("name_rule")))
-    target.table(REVIEW_LIST).replace(doubtful.select("account_id", "company_name", "name_rule", "score"))
-    return scored.select("account_id", "role", "name_rule", "score", "predicted_internal")
+    scored = target.table(SCORES).replace(
+        with_chance(load_model(target, MODEL), accounts, "score")
+        .select("account_id", "company_name", "role", "name_rule", "score")
+        .withColumn("predicted_internal", F.col("score") >= 0.5)
+    )
+    is_doubtful = (F.col("role") == "unreviewed") & (F.col("predicted_internal") != F.col("name_rule"))
+    target.table(REVIEW_LIST).replace(scored.where(is_doubtful).drop("role"))
+    return scored.drop("company_name")
 
 
 def _describe(billing: Billing, holdout_from: datetime) -> DataFrame:
     """Each account with its `role` in training, the `name_rule`'s verdict and the `words` the model sees."""
     parts = billing.rules.internal_name_parts
-    name_rule = contains_any("company_name", parts)
-    verdict = F.when(contains_word("company_name", parts), "<word>").when(name_rule, "<inside word>").otherwise("<no match>")
+    name_rule, as_word = contains_any("company_name", parts), contains_word("company_name", parts)
+    verdict = F.when(as_word, "<word>").when(name_rule, "<inside word>").otherwise("<no match>")
     role = (
         F.when(F.col("is_internal").isNull(), "unreviewed")
         .when(F.col("created_at") >= as_utc(holdout_from), "holdout")

@@ -53,7 +53,8 @@ class OutcomeModel:
         ahead = _horizon(cutoff)
         past = _horizon(ahead.start_of(-HORIZON_MONTHS).date())
         examples = self._with_outcome(known_before(billing, ahead.start), past).withColumnRenamed(self.outcome, "label")
-        hasher = FeatureHasher(inputCols=["latest_plan", *self.measures], outputCol="features", numFeatures=HASHED_FEATURES)
+        inputs = ["latest_plan", *self.measures]
+        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
         learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
         save_model(fit_classifier(examples, [hasher], learner), target, self.name)
 

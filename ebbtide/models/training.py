@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbtide.operators.frames import single_row
 from ebbtide.session import materialize_counting
 from ebbtide.sources.tables import Warehouse
 
@@ -44,7 +45,7 @@ def save_model(model: PipelineModel, target: Warehouse, name: str) -> None:
     """Save a model in a new folder, and only then make it the current one under `name`."""
     version = f"{name}_versions/{uuid.uuid4().hex}"
     model.save(target.path(version))
-    target.table(name).replace(target.spark.range(1, numPartitions=1).select(F.lit(version).alias("version")))
+    target.table(name).replace(single_row(target.spark, version=version))
 
 
 def load_model(target: Warehouse, name: str) -> PipelineModel:

@@ -34,7 +34,8 @@ def mark(rows: DataFrame, periods: Periods, first: Column, last: Column, **measu
     offset = F.col("block") * SLOTS_PER_BLOCK
     low, high = F.greatest(first - offset, F.lit(0)), F.least(last - offset + 1, F.lit(SLOTS_PER_BLOCK))
     masked = blocks.withColumn("mask", F.when(low < high, _power_of_two(high) - _power_of_two(low)))
-    return masked.select(*rows.columns, "block", *(F.when(holds, F.col("mask")).alias(name) for name, holds in measures.items()))
+    masks = [F.when(holds, F.col("mask")).alias(name) for name, holds in measures.items()]
+    return masked.select(*rows.columns, "block", *masks)
 
 
 def _power_of_two(exponent: Column) -> Column:

@@ -41,7 +41,8 @@ def judge(
     """
     key = constraints.key
     variants = raw.groupBy(raw.columns).agg(F.count("*").alias("copies"))
-    outcome = F.when(any_null(constraints.required), "missing_value").when(any_unaccepted(constraints.allowed), "bad_value")
+    outcome = F.when(any_null(constraints.required), "missing_value")
+    outcome = outcome.when(any_unaccepted(constraints.allowed), "bad_value")
     for column, parent in constraints.parents.items():
         variants = _flag_known(variants, column, parents[parent])
         outcome = outcome.when(F.col(f"known_{column}").isNull(), f"unknown_{column.removesuffix('_id')}")
@@ -53,13 +54,9 @@ def judge(
     candidates = judged.where(F.col("outcome").isNull())
     contested_keys = candidates.groupBy(key).count().where(F.col("count") > 1)
     admitted = lookup(candidates, contested_keys, [key], "left_anti")
-    refused = stack(
-        [
-            judged.where(F.col("outcome").isNotNull()),
-            lookup(candidates, contested_keys, [key], "left_semi").withColumn("outcome", F.lit("key_conflict")),
-            admitted.where(F.col("copies") > 1).withColumns({"outcome": F.lit("repeat"), "copies": F.col("copies") - 1}),
-        ]
-    )
+    conflicts = lookup(candidates, contested_keys, [key], "left_semi").withColumn("outcome", F.lit("key_conflict"))
+    repeats = admitted.withColumns({"outcome": F.lit("repeat"), "copies": F.col("copies") - 1})
+    refused = stack([judged.where(F.col("outcome").isNotNull()), conflicts, repeats.where(F.col("copies") > 0)])
     return Verdict(admitted.select(raw.columns), _one_row_per_copy(refused).select(*raw.columns, "outcome"))
 
 

@@ -41,7 +41,8 @@ def dangling_values(rows: DataFrame, column: str, parent: DataFrame, parent_colu
 
     Values are counted before they are looked up, so a placeholder id on many rows is one row to join.
     """
-    return _value_counts(rows, column).join(parent.select(F.col(parent_column or column).alias("value")), "value", "left_anti")
+    known = parent.select(F.col(parent_column or column).alias("value")).distinct()
+    return _value_counts(rows, column).join(known, "value", "left_anti")
 
 
 def internal_accounts_in(staged: DataFrame, billing: Billing) -> DataFrame:

@@ -3,10 +3,11 @@
 Each rule is judged on its own, text compares exactly, and exact copies count as rows of their own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.billing import SIGNUP_TIERS, Billing
+from ebbtide.functions.rows import row
 from ebbtide.operators import assertions
 from ebbtide.operators.frames import labelled, stack
 from ebbtide.sources.schemas import CONSTRAINTS, IMPORT_PREFIX
@@ -80,25 +81,21 @@ def constraint_violations(raw: Billing) -> DataFrame:
 def _violations(raw: Billing, table: str) -> DataFrame:
     """The counts for one table. The rules that look at a single row share one scan, which also counts the rows."""
     rows, constraints = raw.tables()[table], CONSTRAINTS[table]
-
-    def finding(column: str, rule: str, violating: Column) -> Column:
-        return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), violating.alias("violating_rows"))
-
-    def total(column: str, rule: str, values: DataFrame) -> DataFrame:
-        return values.agg(finding(column, rule, F.coalesce(F.sum("row_count"), F.lit(0))).alias("found")).select("found.*")
-
-    by_row = [finding(column, "not_null", F.count_if(F.col(column).isNull())) for column in constraints.required] + [
-        finding(column, "allowed_values", F.count_if(~F.col(column).isin(*values)))
-        for column, values in constraints.allowed.items()
+    broken = {(column, "not_null"): F.col(column).isNull() for column in constraints.required} | {
+        (column, "allowed_values"): ~F.col(column).isin(*values) for column, values in constraints.allowed.items()
+    }
+    counts = [
+        row(column_name=column, rule=rule, violating_rows=F.count_if(is_broken))
+        for (column, rule), is_broken in broken.items()
     ]
-    scanned = rows.agg(F.count("*").alias("checked_rows"), F.array(*by_row).alias("found"))
-    return stack(
-        [
-            scanned.select("checked_rows", F.inline("found")),
-            total(constraints.key, "unique", assertions.repeated_values(rows, constraints.key)),
-            *(
-                total(column, "reference", assertions.dangling_values(rows, column, raw.tables()[parent]))
-                for column, parent in constraints.parents.items()
-            ),
-        ]
-    )
+    scanned = rows.agg(F.count("*").alias("checked_rows"), F.array(*counts).alias("counts"))
+
+    offending_values = {(constraints.key, "unique"): assertions.repeated_values(rows, constraints.key)} | {
+        (column, "reference"): assertions.dangling_values(rows, column, raw.tables()[parent])
+        for column, parent in constraints.parents.items()
+    }
+    totals = [
+        labelled(values.agg(F.zeroifnull(F.sum("row_count")).alias("violating_rows")), column_name=column, rule=rule)
+        for (column, rule), values in offending_values.items()
+    ]
+    return stack([scanned.select("checked_rows", F.inline("counts")), *totals])

@@ -1,15 +1,15 @@
 """The declared tests on the sources, staging views and marts, and their evaluation in one plan."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.billing import BILLING_CYCLES, STATUSES, Billing
 from ebbtide.functions.lifecycle import FIRST_CHURN, RE_CHURN
+from ebbtide.functions.rows import row
 from ebbtide.operators import assertions
 from ebbtide.operators.frames import stack
 
@@ -31,12 +31,7 @@ class DataTest:
 
     def result(self, failures: Column) -> Column:
         """This test's row of the report."""
-        return F.struct(
-            F.lit(self.relation).alias("relation"),
-            F.lit(self.column).alias("column_name"),
-            F.lit(self.name).alias("test"),
-            failures.alias("failures"),
-        )
+        return row(relation=self.relation, column_name=self.column, test=self.name, failures=failures)
 
 
 def not_null(relation: str, *columns: str) -> list[DataTest]:
@@ -52,7 +47,9 @@ def primary_key(relation: str, column: str) -> list[DataTest]:
 
 def accepted_values(relation: str, column: str, values: Sequence[object]) -> DataTest:
     """A test that fails once per distinct value outside `values`."""
-    return DataTest(relation, column, "accepted_values", lambda rows, *_: assertions.unaccepted_values(rows, column, values))
+    return DataTest(
+        relation, column, "accepted_values", lambda rows, *_: assertions.unaccepted_values(rows, column, values)
+    )
 
 
 def relationship(relation: str, column: str, parent: str) -> DataTest:
@@ -87,7 +84,12 @@ DECLARED_TESTS = (
     relationship("stg_subscriptions", "account_id", "stg_accounts"),
     *primary_key("mart_monthly_churn", "cohort_month"),
     *not_null("mart_monthly_churn", "churn_rate_pct"),
-    DataTest("mart_monthly_churn", "churn_rate_pct", "rate_reasonable", lambda rows, *_: assertions.implausible_months(rows)),
+    DataTest(
+        "mart_monthly_churn",
+        "churn_rate_pct",
+        "rate_reasonable",
+        lambda rows, *_: assertions.implausible_months(rows),
+    ),
     DataTest(
         "mart_monthly_churn",
         "churned",
@@ -106,13 +108,12 @@ def run_data_tests(billing: Billing, built: Relations, tests: Sequence[DataTest]
     `built` holds the staging views and marts by name; the source tables come from `billing`.
     """
     relations = {**billing.tables(), **built}
-    results = [
-        test.offenders(relations[test.relation], relations, billing).agg(F.array(test.result(F.count("*"))).alias("results"))
-        for test in tests
-        if test.offenders
-    ]
-    by_relation = attrgetter("relation")
-    for relation, null_tests in groupby(sorted((test for test in tests if not test.offenders), key=by_relation), by_relation):
-        counts = [test.result(F.count_if(F.col(test.column).isNull())) for test in null_tests]
-        results.append(relations[relation].agg(F.array(*counts).alias("results")))
+    results, null_counts = [], defaultdict(list)
+    for test in tests:
+        if test.offenders:
+            offenders = test.offenders(relations[test.relation], relations, billing)
+            results.append(offenders.agg(F.array(test.result(F.count("*"))).alias("results")))
+        else:
+            null_counts[test.relation].append(test.result(F.count_if(F.col(test.column).isNull())))
+    results += [relations[name].agg(F.array(*counts).alias("results")) for name, counts in null_counts.items()]
     return stack(results).select(F.inline("results")).withColumn("passed", F.col("failures") == 0)

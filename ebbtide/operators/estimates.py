@@ -22,10 +22,7 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def active_account_sketches(billing: Billing, months: Months) -> DataFrame:
-    """One `sketch` of the active accounts per `month` and `plan_id` that has any.
-
-    Sketches ignore repeats, so only they are shuffled, never the accounts behind them.
-    """
+    """One `sketch` of the active accounts per `month` and `plan_id` that has any."""
     sketches = [
         F.hll_sketch_agg(F.when(is_active_at(start, billing.rules), F.col("account_id")), SKETCH_BUCKET_BITS)
         for start in months.starts()
@@ -43,8 +40,9 @@ def active_account_sketches(billing: Billing, months: Months) -> DataFrame:
 def accounts_from_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct accounts per plan for each month, each quarter and 'all', from the sketches alone."""
     quarter = F.format_string("%d-Q%d", F.year("month"), F.quarter("month"))
+    periods = F.array(F.date_format("month", ISO_MONTH_LABEL), quarter, F.lit("all"))
     return (
-        sketches.withColumn("period", F.explode(F.array(F.date_format("month", ISO_MONTH_LABEL), quarter, F.lit("all"))))
+        sketches.withColumn("period", F.explode(periods))
         .groupBy("period", "plan_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_accounts"))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,8 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     """`rows` with constant columns in front."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row of constants."""
+    return labelled(spark.range(1, numPartitions=1).select(), **values)

@@ -14,6 +14,13 @@ from ebbtide.session import materialize, materialize_counting
 JUMPS_PER_PASS = 3
 
 
+def links_from(pairs: DataFrame) -> DataFrame:
+    """The input of `find_roots` for pairs of child and parent. Of several parents a child keeps the lowest."""
+    children = pairs.toDF("node", "parent")
+    nodes = stack([children, children.select(F.col("parent").alias("node"))])
+    return nodes.groupBy("node").agg(F.min("parent").alias("parent"))
+
+
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow each `node`'s `parent` to the end, giving its `root`, `depth` and `reaches_loop`.
 
@@ -78,26 +85,21 @@ def _jump(climbing: DataFrame, ancestors: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each `node` linked through `edges` (`one`, `other`) the lowest node it can reach, as `component`.
+    """Give each `node` in the two columns of `edges` the lowest node it can reach, as `component`.
 
     The lowest node of a component gets no row. In each pass every node joins the tree of its lowest
     neighbour and the trees shrink to single nodes, which at least halves the nodes every two passes.
     """
-    one, other = F.col("one"), F.col("other")
-    merges = []
+    components = edges.toDF("node", "component").where(F.lit(False))
     while True:
-        between = edges.where(one != other).select(F.greatest(one, other).alias("one"), F.least(one, other).alias("other"))
-        edges, counts = materialize_counting(between.distinct(), edges=F.lit(True))
+        downwards = edges.where(edges[0] != edges[1]).select(F.greatest(*edges.columns), F.least(*edges.columns))
+        edges, counts = materialize_counting(downwards.toDF("higher", "lower").distinct(), edges=F.lit(True))
         if not counts["edges"]:
-            break
-        neighbours = stack([edges.toDF("node", "parent"), edges.select(other.alias("node"))])
-        trees = find_roots(neighbours.groupBy("node").agg(F.min("parent").alias("parent")))
-        merges.append(trees.where(F.col("depth") > 0).select("node", F.col("root").alias("component")))
-        edges = _rename(_rename(edges, "one", merges[-1]), "other", merges[-1])
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for earlier in reversed(merges):
-        components = materialize(stack([components, _rename(earlier, "component", components)]))
-    return components
+            return materialize(components)
+        trees = find_roots(links_from(edges))
+        merged = trees.where(F.col("depth") > 0).select("node", F.col("root").alias("component"))
+        components = stack([_rename(components, "component", merged), merged])
+        edges = _rename(_rename(edges, "higher", merged), "lower", merged)
 
 
 def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbtide.billing import Billing
 from ebbtide.functions.names import name_key
 from ebbtide.operators.frames import stack
-from ebbtide.operators.graph import connected_components, find_roots
+from ebbtide.operators.graph import connected_components, find_roots, links_from
 from ebbtide.operators.skew import Slices, lookup, max_before
 from ebbtide.operators.staging import churn_instants, customers
 from ebbtide.session import materialize
@@ -41,9 +41,7 @@ def ultimate_parents(accounts: DataFrame) -> DataFrame:
     A link to nothing ends a chain. A chain that runs into a loop has the loop's lowest id as its root.
     """
     ids = accounts.select(F.col("account_id").alias("node"))
-    links = _parent_links(accounts).toDF("node", "parent")
-    family_members = stack([links, links.select(F.col("parent").alias("node"))])
-    roots = find_roots(family_members.groupBy("node").agg(F.max("parent").alias("parent")))
+    roots = find_roots(links_from(_parent_links(accounts)))
     return ids.join(_with_group_size(roots, "root", "family_size"), "node", "left").select(
         F.col("node").alias("account_id"),
         F.coalesce("root", "node").alias("root_account_id"),
@@ -89,10 +87,10 @@ def returning_customers(billing: Billing) -> DataFrame:
     named = named.where(F.col("name_key").isNotNull())
     shared_names = named.groupBy("name_key").count().where(F.col("count") > 1)
     namesakes = lookup(named, shared_names, ["name_key"], "left_semi")
-    signups = namesakes.select("name_key", "account_id", F.col("created_at").alias("instant"), F.lit(0).alias("is_churn"))
-    churns = churn_instants(billing).join(namesakes, "account_id")
-    churns = churns.select("name_key", "account_id", F.col("ended_at").alias("instant"), F.lit(1).alias("is_churn"))
-    events = materialize(stack([signups.where(F.col("instant").isNotNull()), churns]))
+    signups = namesakes.withColumns({"instant": F.col("created_at"), "is_churn": F.lit(0)}).dropna()
+    churns = churn_instants(billing).withColumns({"instant": F.col("ended_at"), "is_churn": F.lit(1)})
+    events = stack([signups, churns.join(namesakes, "account_id")])
+    events = materialize(events.select("name_key", "account_id", "instant", "is_churn"))
 
     lowest_id_last = F.bitwise_not("account_id")
     slices = Slices.fit(events, "name_key", F.unix_micros("instant"), F.col("is_churn"), lowest_id_last)

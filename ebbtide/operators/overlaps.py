@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
 from ebbtide.functions.lifecycle import end_or
+from ebbtide.functions.rows import true_and_false
 from ebbtide.functions.times import floor_div, micros_between
 from ebbtide.operators.skew import SLICE, Slices, from_start, max_before, sum_so_far
 from ebbtide.operators.staging import of_customers
@@ -32,7 +33,7 @@ def covered_spans(subscriptions: DataFrame, as_of: datetime) -> DataFrame:
 
 def _boundaries(spans: DataFrame) -> DataFrame:
     """Each span twice: once where it `opens` and once where it closes."""
-    return spans.withColumn("opens", F.explode(F.array(F.lit(True), F.lit(False))))
+    return spans.withColumn("opens", true_and_false())
 
 
 def _boundary_order(opens: Column) -> tuple[Column, Column, Column]:

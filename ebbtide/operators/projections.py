@@ -54,7 +54,7 @@ def plan_mix_projection(billing: Billing, months: Months, ahead: int = 12) -> Da
         )
         .count()
     )
-    current = moves.where("is_current").select("plan_id", F.lit(0).alias("step"), F.col("count").cast("double").alias("accounts"))
+    current = moves.where("is_current").select("plan_id", F.lit(0).alias("step"), F.col("count").alias("accounts"))
     chances = materialize(_move_chances(moves))
     # Each pass moves all months known so far one step on, and puts the current month back in front.
     projected = current
@@ -66,7 +66,9 @@ def plan_mix_projection(billing: Billing, months: Months, ahead: int = 12) -> Da
         )
         projected = stack([current, moved])
     return projected.where(F.col("step") > 0).select(
-        months.day(F.col("step") + months.size - 1).alias("month"), "plan_id", F.col("accounts").alias("expected_accounts")
+        months.day(F.col("step") + months.size - 1).alias("month"),
+        "plan_id",
+        F.col("accounts").alias("expected_accounts"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbtide.billing import Billing
 from ebbtide.functions.lifecycle import churn_type, is_cancelled
 from ebbtide.functions.rates import percent
+from ebbtide.functions.rows import true_and_false
 from ebbtide.functions.times import DAY, whole_periods
 from ebbtide.operators.skew import SLICE, Slices, lookup, sum_so_far
 from ebbtide.operators.staging import churn_instants, customers, of_customers, true_churns
@@ -48,7 +49,7 @@ def first_vs_rechurn(billing: Billing, months: Months) -> DataFrame:
     is_first = F.col("is_first")
     earliest = F.when(~is_first & first_is_recent, F.col("second_recent")).otherwise(F.col("first_recent"))
     return (
-        accounts.withColumn("is_first", F.explode(F.array(F.lit(True), F.lit(False))))
+        accounts.withColumn("is_first", true_and_false())
         .where(F.when(is_first, first_is_recent).otherwise(F.col("recent_rows") > first_is_recent.cast("int")))
         .groupBy(churn_type(is_first).alias("churn_type"))
         .agg(
@@ -102,7 +103,7 @@ def rechurn_by_customer(billing: Billing, months: Months, groups: DataFrame) ->
     is_first = F.col("is_first")
     return (
         lookup(accounts.where(F.col("recent_rows") > 0), firsts, ["customer_id"], "inner")
-        .withColumn("is_first", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumn("is_first", true_and_false())
         .withColumn("rows", F.when(is_first, true_firsts).otherwise(F.col("recent_rows") - true_firsts))
         .where(F.col("rows") > 0)
         .groupBy(churn_type(is_first).alias("churn_type"))

@@ -24,11 +24,11 @@ MIN_CHUNK_LENGTH = 8
 
 def similar_names(billing: Billing) -> DataFrame:
     """Every pair of customer name keys that are one slip apart, each key shown with its lowest account."""
-    keys = materialize(
-        customers(billing).groupBy(name_key("company_name").alias("name_key")).agg(F.min("account_id").alias("account_id"))
-    ).where(F.length("name_key") >= MIN_KEY_LENGTH)
+    by_key = customers(billing).groupBy(name_key("company_name").alias("name_key"))
+    keys = materialize(by_key.agg(F.min("account_id").alias("account_id")))
+    keys = keys.where(F.length("name_key") >= MIN_KEY_LENGTH)
     # Each key takes part as itself, and as a name that lacks one character of a longer one.
-    roles = keys.withColumn("lacking", F.explode(F.array(F.lit(0), F.lit(1))))
+    roles = keys.withColumn("lacking", F.explode(F.lit([0, 1])))
     gaps = _gaps(_shared(_chunks(roles)))
     pairs = (
         gaps.groupBy("surroundings")
@@ -57,8 +57,9 @@ def _chunks(roles: DataFrame) -> DataFrame:
     width = F.greatest(F.ceil(F.sqrt(full_length)).cast("int"), F.lit(MIN_CHUNK_LENGTH))
     start = F.col("start")
     before, chunk, after = _cut_out("name_key", start, F.least(width, full_length - start) - F.col("lacking"))
+    surroundings = F.xxhash64(full_length, start, before, after)
     return roles.withColumn("start", F.explode(F.sequence(F.lit(0), full_length - 1, width))).select(
-        "account_id", "lacking", chunk.alias("chunk"), F.xxhash64(full_length, start, before, after).alias("surroundings")
+        "account_id", "lacking", chunk.alias("chunk"), surroundings.alias("surroundings")
     )
 
 

@@ -19,7 +19,7 @@ SLICE = "slice"
 
 # A key is cut once it outgrows both this many rows and half of an average shuffle partition.
 MIN_SLICE_ROWS_SETTING = "spark.ebbtide.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
 
 # These two bound the sample from which cuts are chosen, whatever the size of the input.
 MAX_SLICES = 20_000

@@ -108,7 +108,7 @@ def _flag_starts_within(ends: DataFrame, subscriptions: DataFrame, tolerance: ti
     start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
     in_next = F.col("offset") == 1
     deciding_starts = (
-        subscriptions.withColumn("offset", F.explode(F.array(F.lit(0), F.lit(1))))
+        subscriptions.withColumn("offset", F.explode(F.lit([0, 1])))
         .groupBy("account_id", (floor_div(start, width) - F.col("offset")).alias("bucket"))
         .agg(F.max(F.when(~in_next, start)).alias("last_start"), F.min(F.when(in_next, start)).alias("next_start"))
     )

@@ -6,7 +6,7 @@ every row with every other.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
@@ -14,9 +14,10 @@ from ebbtide.functions.lifecycle import is_cancelled, is_running, slots_in_force
 from ebbtide.functions.times import micros, micros_between, utc_month
 from ebbtide.operators.frames import stack
 from ebbtide.operators.overlaps import covered_spans
-from ebbtide.operators.skew import Slices, max_before, min_before, sum_so_far
+from ebbtide.operators.skew import Slices, lookup, max_before, min_before, sum_so_far
 from ebbtide.operators.staging import churn_instants, of_customers
 from ebbtide.periods import Months
+from ebbtide.session import materialize
 
 # The longest gap between a cancellation and the next start that falls into each band.
 GAP_BANDS = {
@@ -30,12 +31,13 @@ GAP_BANDS = {
 _FOREVER_MICROS = 2**63 - 1
 
 
-def with_next_start(rows: DataFrame, billing: Billing, since: str, inclusive: bool) -> DataFrame:
-    """Add `next_started_at` to some subscription `rows`: the account's earliest start after the column `since`.
+def with_next_start(subscriptions: DataFrame, wanted: Column, since: str, inclusive: bool) -> DataFrame:
+    """The `wanted` subscriptions with `next_started_at`: their account's earliest start after the column `since`.
 
     With `inclusive`, a start exactly at `since` counts.
     """
-    starts = billing.subscriptions.select(
+    rows = subscriptions.where(wanted)
+    starts = subscriptions.select(
         "account_id", "subscription_id", F.col("started_at").alias(since), F.lit(True).alias("is_start")
     )
     events = stack([rows.withColumn("is_start", F.lit(False)), starts])
@@ -51,12 +53,12 @@ def plan_change_gap_profile(billing: Billing) -> DataFrame:
 
     Many gaps of seconds or minutes mean that clocks drift and plan changes pass for churn.
     """
-    cancellations = billing.subscriptions.where(is_cancelled() & F.col("ended_at").isNotNull())
+    is_dated_cancellation = is_cancelled() & F.col("ended_at").isNotNull()
     gap = micros_between("ended_at", "next_started_at")
     bands = [F.when(gap <= micros(limit), name) for name, limit in GAP_BANDS.items()]
     band = F.coalesce(*bands, F.when(gap.isNull(), "none").otherwise("later"))
     return (
-        with_next_start(cancellations, billing, since="ended_at", inclusive=True)
+        with_next_start(billing.subscriptions, is_dated_cancellation, since="ended_at", inclusive=True)
         .groupBy("account_id", utc_month("ended_at").alias("month"), band.alias("gap_band"))
         .count()
         .transform(of_customers, billing)
@@ -70,9 +72,11 @@ def cancelled_without_end(billing: Billing, months: Months) -> DataFrame:
 
     Each comes with the number of `months` it inflates, and the account's next start as a likely end.
     """
-    endless = billing.subscriptions.where(is_cancelled() & F.col("ended_at").isNull())
+    is_endless = is_cancelled() & F.col("ended_at").isNull()
+    concerned = of_customers(billing.subscriptions.where(is_endless).select("account_id").distinct(), billing)
+    their_rows = materialize(lookup(billing.subscriptions, concerned, ["account_id"], "left_semi"))
     first, last = slots_in_force(months)
-    return of_customers(with_next_start(endless, billing, since="started_at", inclusive=False), billing).select(
+    return with_next_start(their_rows, is_endless, since="started_at", inclusive=False).select(
         "subscription_id",
         "account_id",
         "plan_id",

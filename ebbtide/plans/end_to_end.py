@@ -1,18 +1,24 @@
 """From an unchecked import to stored marts and checks, in stages that a restart does not repeat."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ebbtide.billing import Billing
+from ebbtide.operators.frames import single_row
 from ebbtide.periods import as_utc
 from ebbtide.plans.loading import load_billing_tables
 from ebbtide.plans.marts import refresh_marts, register_views
 from ebbtide.plans.reports import validate
 from ebbtide.sources.files import read_billing
-from ebbtide.sources.tables import Table, Warehouse
+from ebbtide.sources.tables import Warehouse
 
 VALIDATION_REPORT = "validation_report"
+JOURNAL = "run_journal"
+
+_JOURNAL_SCHEMA = StructType().add("stage", "string").add("as_of", "string")
+_START = "start"
 
 
 def _loaded(raw: Billing, target: Warehouse) -> Billing:
@@ -36,19 +42,24 @@ def _validate(raw: Billing, target: Warehouse, as_of: datetime) -> None:
 STAGES = {"load": _load, "marts": _build, "validation": _validate}
 
 
-def load_to_marts(raw: Billing, target: Warehouse, as_of: datetime, run_name: str) -> list[str]:
+def load_to_marts(raw: Billing, target: Warehouse, as_of: datetime) -> list[str]:
     """Load an import, build the marts from the loaded rows alone, and store the validation report.
 
-    Each finished stage is recorded under `run_name`. Starting that run again skips those stages and
-    keeps the report instant of the first attempt. Returns the stages that this call ran.
+    Each finished stage is recorded in `target`. If the last run there did not finish, this call resumes
+    it: it skips the recorded stages and keeps that run's report instant. Returns the stages it ran.
     """
-    journal = Table(target.spark, target.section("runs").path(run_name))
-    entry = target.spark.range(1, numPartitions=1)
-    first_attempt = journal.append(entry.select(F.lit("start").alias("stage"), F.lit(as_utc(as_of)).alias("as_of")), "start")
-    since_epoch = timedelta(microseconds=first_attempt.select(F.unix_micros("as_of")).first()[0])
-    as_of = datetime.fromtimestamp(0, timezone.utc) + since_epoch
-    pending = [name for name in STAGES if not journal.has(name)]
+    journal = target.table(JOURNAL)
+    recorded = dict(journal.read(_JOURNAL_SCHEMA).collect())
+    is_resuming = _START in recorded and not STAGES.keys() <= recorded.keys()
+    as_of = datetime.fromisoformat(recorded[_START]) if is_resuming else as_utc(as_of)
+
+    def entry(stage: str) -> DataFrame:
+        return single_row(target.spark, stage=stage, as_of=as_of.isoformat())
+
+    if not is_resuming:
+        journal.replace(entry(_START))
+    pending = [name for name in STAGES if not (is_resuming and name in recorded)]
     for name in pending:
         STAGES[name](raw, target, as_of)
-        journal.append(first_attempt.withColumn("stage", F.lit(name)), name)
+        journal.append(entry(name))
     return pending

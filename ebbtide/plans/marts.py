@@ -9,22 +9,38 @@ from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
 from ebbtide.operators.data_tests import run_data_tests
-from ebbtide.operators.frames import labelled, side_by_side, stack
+from ebbtide.operators.frames import labelled, stack
 from ebbtide.operators.monthly import monthly_churn, with_rolling_average
 from ebbtide.operators.overlaps import subscription_overlaps
 from ebbtide.operators.rechurn import churn_type_share
 from ebbtide.operators.segments import revenue_churn_by_plan
 from ebbtide.operators.staging import staging_views
 from ebbtide.periods import SEGMENT_MONTHS, Months
-from ebbtide.session import run_concurrently
+from ebbtide.session import materialize, run_concurrently
 from ebbtide.sources.tables import Warehouse
 
-# Each mart by name, as a function of the billing data and the report instant.
+
+def _monthly_churn(billing: Billing, as_of: datetime) -> DataFrame:
+    return with_rolling_average(monthly_churn(billing, Months.trailing(as_of)))
+
+
+def _churn_by_plan(billing: Billing, as_of: datetime) -> DataFrame:
+    return revenue_churn_by_plan(billing, Months.trailing(as_of, SEGMENT_MONTHS))
+
+
+def _first_vs_rechurn(billing: Billing, as_of: datetime) -> DataFrame:
+    return churn_type_share(billing, Months.trailing(as_of))
+
+
+def _subscription_overlaps(billing: Billing, as_of: datetime) -> DataFrame:
+    return subscription_overlaps(billing, as_of).drop("started_1", "started_2")
+
+
 MARTS = {
-    "mart_monthly_churn": lambda billing, as_of: with_rolling_average(monthly_churn(billing, Months.trailing(as_of))),
-    "mart_churn_by_plan": lambda billing, as_of: revenue_churn_by_plan(billing, Months.trailing(as_of, SEGMENT_MONTHS)),
-    "mart_first_vs_rechurn": lambda billing, as_of: churn_type_share(billing, Months.trailing(as_of)),
-    "mart_subscription_overlaps": lambda billing, as_of: subscription_overlaps(billing, as_of).drop("started_1", "started_2"),
+    "mart_monthly_churn": _monthly_churn,
+    "mart_churn_by_plan": _churn_by_plan,
+    "mart_first_vs_rechurn": _first_vs_rechurn,
+    "mart_subscription_overlaps": _subscription_overlaps,
 }
 
 MONTHLY_MART = "mart_monthly_churn"
@@ -47,14 +63,16 @@ class CheckedMarts(NamedTuple):
 
 
 def register_views(billing: Billing) -> dict[str, DataFrame]:
-    """Expose the source tables, the staging relations and the clean base to SQL. Returns the staging relations."""
+    """Expose the staging relations and the clean base to SQL, replacing earlier views. Returns the former."""
     staged = staging_views(billing)
-    for name, rows in {**billing.tables(), **staged, CLEAN_BASE_VIEW: staged["stg_subscriptions"]}.items():
+    for name, rows in {**staged, CLEAN_BASE_VIEW: staged["stg_subscriptions"]}.items():
         rows.createOrReplaceTempView(name)
     return staged
 
 
-def refresh_marts(billing: Billing, target: Warehouse, as_of: datetime, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
+def refresh_marts(
+    billing: Billing, target: Warehouse, as_of: datetime, names: Iterable[str] = tuple(MARTS)
+) -> dict[str, DataFrame]:
     """Rebuild marts from one report instant, each replaced whole, and return them as stored."""
     names = list(names)
     stored = run_concurrently(target.spark, lambda name: target.table(name).replace(MARTS[name](billing, as_of)), names)
@@ -87,7 +105,9 @@ def _control_totals() -> Mapping[str, Column]:
 def build_and_test(billing: Billing, target: Warehouse, as_of: datetime) -> CheckedMarts:
     """Rebuild the views and marts, run every data test on them, and store the results."""
     views, marts = register_views(billing), refresh_marts(billing, target, as_of)
-    results = target.table(TEST_RESULTS).replace(run_data_tests(billing, {**views, **marts}))
+    # Several tests read the clean base, so it is computed once for them all.
+    built = {**views, **marts, "stg_subscriptions": materialize(views["stg_subscriptions"])}
+    results = target.table(TEST_RESULTS).replace(run_data_tests(billing, built))
     failed = results.where(~F.col("passed")).groupBy("relation").count()
     return CheckedMarts(marts, results, dict(failed.collect()))
 
@@ -100,21 +120,18 @@ def build_test_publish(billing: Billing, target: Warehouse, as_of: datetime) ->
     """
     built = build_and_test(billing, target.section(CANDIDATES), as_of)
     upstream_failures = sum(count for relation, count in built.failed_tests.items() if relation not in MARTS)
-    published = target.replace_all(
-        {name: rows for name, rows in built.marts.items() if not upstream_failures and name not in built.failed_tests}
-    )
+    passing = [] if upstream_failures else [name for name in MARTS if name not in built.failed_tests]
+    published = target.replace_all({name: built.marts[name] for name in passing})
 
     def outcome(name: str) -> DataFrame:
-        sizes = [built.marts[name].agg(F.count("*").alias("built_rows"), F.lit(None).cast("long").alias("published_rows"))]
-        if name in published:
-            sizes.append(published[name].agg(F.count("*").alias("published_rows")))
-        return side_by_side(*sizes).select(
+        published_rows = published[name].agg(F.count("*")).scalar() if name in published else F.lit(None)
+        return built.marts[name].agg(F.count("*").alias("built_rows")).select(
             F.lit(name).alias("mart"),
             "built_rows",
             F.lit(built.failed_tests.get(name, 0)).cast("long").alias("failed_tests"),
             F.lit(upstream_failures).cast("long").alias("failed_upstream_tests"),
             F.lit(name in published).alias("published"),
-            "published_rows",
+            published_rows.cast("long").alias("published_rows"),
         )
 
     return stack(map(outcome, MARTS))

@@ -19,7 +19,7 @@ def _merge(log: ChangeLog, spark: SparkSession, folder: str, target: str | None)
 
 
 def _both_logs(spark: SparkSession, folder: str) -> incremental.Changes:
-    return incremental.Changes(*(open_table(spark, folder, log.name) for log in (ACCOUNT_LOG, SUBSCRIPTION_LOG)))
+    return incremental.Changes(*(open_table(spark, folder, log.name) for log in incremental.LOGS))
 
 
 def subscription_change_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

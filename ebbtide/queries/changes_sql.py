@@ -18,17 +18,20 @@ SUBSCRIPTION_CHANGE_MERGE = f"SELECT * FROM {MERGED_SUBSCRIPTIONS}"
 
 ACCOUNT_CHANGE_MERGE = f"""
 SELECT merged.*,
-    coalesce({named_internal("merged.company_name")} <> {named_internal("accounts.company_name")}, false) AS exclusion_flipped
+    coalesce({named_internal("merged.company_name")} <> {named_internal("accounts.company_name")}, false)
+        AS exclusion_flipped
 FROM {MERGED_ACCOUNTS} merged LEFT JOIN accounts USING (account_id)"""
 
 SUBSCRIPTION_VERSION_HISTORY = f"""
 WITH steps AS (
-    SELECT subscription_id, NULL::BIGINT AS change_id, NULL::TIMESTAMPTZ AS changed_at, {_STATE} AS state FROM subscriptions
+    SELECT subscription_id, NULL::BIGINT AS change_id, NULL::TIMESTAMPTZ AS changed_at, {_STATE} AS state
+    FROM subscriptions
     UNION SELECT subscription_id, change_id, changed_at, if(op = 'delete', NULL, {_STATE})
     FROM subscription_changes WHERE {VALID_SUBSCRIPTION_CHANGE}
 ),
 effective AS (
-    FROM steps QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY subscription_id ORDER BY change_id NULLS FIRST)
+    FROM steps
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY subscription_id ORDER BY change_id NULLS FIRST)
 )
 SELECT subscription_id, version_no, unnest(state), changed_at AS valid_from, valid_to
 FROM (
@@ -45,5 +48,7 @@ UNION ALL SELECT 'removed', * FROM stored ANTI JOIN rebuilt USING (subscription_
 
 INCREMENTAL_MART_REFRESH = f"""
 SELECT rebuilt.*, stored.active_start AS previous_active_start, stored.churned AS previous_churned,
-    rebuilt.active_start IS DISTINCT FROM stored.active_start OR rebuilt.churned IS DISTINCT FROM stored.churned AS restated
-FROM ({with_rolling_average(churn_report(_MERGED_BASE))}) rebuilt LEFT JOIN ({MONTHLY_CHURN}) stored USING (cohort_month)"""
+    rebuilt.active_start IS DISTINCT FROM stored.active_start
+        OR rebuilt.churned IS DISTINCT FROM stored.churned AS restated
+FROM ({with_rolling_average(churn_report(_MERGED_BASE))}) rebuilt
+    LEFT JOIN ({MONTHLY_CHURN}) stored USING (cohort_month)"""

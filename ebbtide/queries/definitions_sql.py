@@ -98,7 +98,7 @@ churns AS (
 
 def merged(table: str, log: str, key: str, columns: str, is_valid: str) -> str:
     """A relation with `table` after the last valid change to each key."""
-    deciding = f"(FROM {log} WHERE {is_valid} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY change_id DESC) = 1)"
+    deciding = f"(SELECT DISTINCT ON ({key}) * FROM {log} WHERE {is_valid} ORDER BY {key}, change_id DESC)"
     return f"""(
     SELECT {columns} FROM {table} ANTI JOIN {deciding} USING ({key})
     UNION ALL SELECT {columns} FROM {deciding} WHERE op <> 'delete'

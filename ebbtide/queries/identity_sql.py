@@ -80,6 +80,7 @@ slips AS (
     SELECT a.account_id AS one, b.account_id AS other FROM shortened a JOIN shortened b USING (place, rest)
     UNION SELECT a.account_id, b.account_id FROM shortened a JOIN keys b ON b.name_key = a.rest
 )
-SELECT DISTINCT a.account_id AS account_id_1, b.account_id AS account_id_2, a.name_key AS name_key_1, b.name_key AS name_key_2
+SELECT DISTINCT a.account_id AS account_id_1, b.account_id AS account_id_2,
+    a.name_key AS name_key_1, b.name_key AS name_key_2
 FROM slips JOIN keys a ON a.account_id = least(one, other) JOIN keys b ON b.account_id = greatest(one, other)
 WHERE one <> other"""

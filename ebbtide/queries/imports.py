@@ -41,11 +41,11 @@ def billing_tables_load(spark: SparkSession, folder: str, target: str | None = N
     return loading.load_billing_tables(open_import(spark, folder), open_target(spark, target))
 
 
-def billing_tables_append(spark: SparkSession, folder: str, target: str | None = None, run: str | None = None) -> DataFrame:
+def billing_tables_append(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append an import to stored copies of the billing tables, and return the subscriptions added."""
     warehouse = open_target(spark, target)
     warehouse.create_missing(open_billing(spark, folder).tables())
-    return loading.append_billing_tables(open_import(spark, folder), warehouse, run).subscriptions
+    return loading.append_billing_tables(open_import(spark, folder), warehouse).subscriptions
 
 
 def subscription_export_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ _PARENTS = ("accounts", "plans")
 _union = "\nUNION ALL ".join
 
 DUPLICATE_KEY_AUDIT = _union(
-    f"""SELECT 'raw_{table}' AS table_name, {key} AS key_value, count(*) AS row_count, count(DISTINCT r) AS distinct_rows
+    f"""SELECT 'raw_{table}' AS table_name, {key} AS key_value, count(*) AS row_count,
+        count(DISTINCT r) AS distinct_rows
     FROM raw_{table} r WHERE {key} IS NOT NULL GROUP BY {key} HAVING row_count > 1"""
     for table, key in _KEYS.items()
 )
@@ -51,7 +52,8 @@ _RULES = [
             "subscriptions",
             _KEYS[parent],
             "reference",
-            f"{_KEYS[parent]} IS NOT NULL AND NOT EXISTS (FROM raw_{parent} p WHERE p.{_KEYS[parent]} = r.{_KEYS[parent]})",
+            f"{_KEYS[parent]} IS NOT NULL "
+            f"AND NOT EXISTS (FROM raw_{parent} p WHERE p.{_KEYS[parent]} = r.{_KEYS[parent]})",
         )
         for parent in _PARENTS
     ),

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.operators import estimates, plan_changes, rechurn, retention, timeline
+from ebbtide.operators import chains, estimates, plan_changes, rechurn, retention, timeline
 from ebbtide.periods import Months
 from ebbtide.queries.inputs import REPORT_INSTANT, open_billing
 
@@ -46,7 +46,7 @@ def plan_change_matrix(spark: SparkSession, folder: str, as_of: datetime = REPOR
 
 def plan_change_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Every subscription traced back through its plan changes to the one that began it."""
-    return plan_changes.plan_change_chains(open_billing(spark, folder))
+    return chains.plan_change_chains(open_billing(spark, folder))
 
 
 def account_coverage_spells(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:

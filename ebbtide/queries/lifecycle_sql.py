@@ -75,7 +75,8 @@ FROM gaps GROUP BY ALL"""
 PLAN_CHANGE_MATRIX = f"""
 WITH {BASE},
 moves AS (
-    SELECT c.subscription_id, c.account_id, c.plan_id AS from_plan_id, arg_max(s.plan_id, s.subscription_id) AS to_plan_id
+    SELECT c.subscription_id, c.account_id, c.plan_id AS from_plan_id,
+        arg_max(s.plan_id, s.subscription_id) AS to_plan_id
     FROM (FROM clean WHERE status = 'cancelled' AND {IN_YEAR}) c JOIN clean s
         ON s.account_id = c.account_id AND s.started_at = c.ended_at AND s.subscription_id <> c.subscription_id
     GROUP BY ALL
@@ -92,7 +93,8 @@ PLAN_CHANGE_CHAINS = f"""
 WITH RECURSIVE {BASE},
 links AS (
     SELECT c.subscription_id, max(p.subscription_id) AS predecessor
-    FROM clean c JOIN clean p ON p.account_id = c.account_id AND p.ended_at = c.started_at AND p.started_at < c.started_at
+    FROM clean c JOIN clean p
+        ON p.account_id = c.account_id AND p.ended_at = c.started_at AND p.started_at < c.started_at
     GROUP BY ALL
 ),
 chains AS (
@@ -100,7 +102,8 @@ chains AS (
         started_at AS origin_started_at, 0::BIGINT AS changes_before
     FROM clean ANTI JOIN links USING (subscription_id)
     UNION ALL
-    SELECT links.subscription_id, account_id, origin_subscription_id, origin_plan_id, origin_started_at, changes_before + 1
+    SELECT links.subscription_id, account_id, origin_subscription_id, origin_plan_id, origin_started_at,
+        changes_before + 1
     FROM chains JOIN links ON predecessor = chains.subscription_id
 )
 SELECT * FROM chains"""
@@ -110,7 +113,8 @@ WITH {BASE},
 spans AS (SELECT *, coalesce(ended_at, {NOW}) AS until FROM clean WHERE status <> 'paused' AND until > started_at),
 spell_starts AS (
     SELECT DISTINCT account_id, started_at AS spell_start FROM spans s
-    WHERE NOT EXISTS (FROM spans o WHERE o.account_id = s.account_id AND o.started_at < s.started_at AND o.until >= s.started_at)
+    WHERE NOT EXISTS (FROM spans o WHERE o.account_id = s.account_id
+        AND o.started_at < s.started_at AND o.until >= s.started_at)
 ),
 spells AS (
     SELECT s.account_id, spell_start, max(until) AS spell_end, count(*) AS subscription_rows,
@@ -127,7 +131,10 @@ WITH {BASE},
 members AS (SELECT account_id, {month_of("min(started_at)")} AS start_month FROM clean GROUP BY account_id),
 checks AS (
     SELECT *, {midnight("start_month + to_months(months_since)")} AS t
-    FROM (SELECT *, unnest(range(1, date_diff('month', start_month, DATE '2026-07-01')))::INT AS months_since FROM members)
+    FROM (
+        SELECT *, unnest(range(1, date_diff('month', start_month, DATE '2026-07-01')))::INT AS months_since
+        FROM members
+    )
 )
 SELECT start_month, months_since, count(DISTINCT checks.account_id) AS cohort_accounts,
     count(DISTINCT clean.account_id) FILTER ({active_at("t")}) AS active_accounts,

@@ -1,6 +1,5 @@
 """Publishing: the marts, their tests, and the data sets behind the dashboard and the analyst's report."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +63,11 @@ def build_test_publish(
 
 
 def load_to_marts_run(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None, run: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
-    """Go from an import to stored marts and checks, and return the monthly mart. A named `run` can resume."""
+    """Go from an import to stored marts and checks, resuming a stopped run, and return the monthly mart."""
     warehouse = open_target(spark, target)
-    load_to_marts(open_import(spark, folder), warehouse, as_of, run or uuid.uuid4().hex)
+    load_to_marts(open_import(spark, folder), warehouse, as_of)
     return warehouse.table(marts.MONTHLY_MART).read()
 
 

@@ -37,7 +37,9 @@ FROM ({FIRST_VS_RECHURN})"""
 
 MART_SUBSCRIPTION_OVERLAPS = f"SELECT * EXCLUDE (started_1, started_2) FROM ({SUBSCRIPTION_OVERLAPS})"
 
-LOAD_TO_MARTS_RUN = with_rolling_average(churn_report(f"{admissions()}, {base('loaded_accounts', 'loaded_subscriptions')}"))
+LOAD_TO_MARTS_RUN = with_rolling_average(
+    churn_report(f"{admissions()}, {base('loaded_accounts', 'loaded_subscriptions')}")
+)
 
 _BUILT = f"""{BASE},
 stg_accounts AS (FROM customers), stg_plans AS (FROM plans), stg_subscriptions AS (FROM clean),
@@ -87,7 +89,10 @@ _ACCEPTED = [
 _TESTS = [
     *((table, key, "unique", f"GROUP BY {key} HAVING count({key}) > 1") for table, key in _KEYS.items()),
     *((table, column, "not_null", f"WHERE {column} IS NULL") for table, column in _FILLED),
-    *((table, column, "accepted_values", f"WHERE {column} NOT IN {ok} GROUP BY {column}") for table, column, ok in _ACCEPTED),
+    *(
+        (table, column, "accepted_values", f"WHERE {column} NOT IN {values} GROUP BY {column}")
+        for table, column, values in _ACCEPTED
+    ),
     ("stg_subscriptions", "account_id", "relationships", "ANTI JOIN stg_accounts USING (account_id)"),
     ("stg_accounts", "account_id", "no_test_accounts", f"WHERE {named_internal()}"),
     ("mart_monthly_churn", "churn_rate_pct", "rate_reasonable", "WHERE churn_rate_pct > 15 AND active_start > 10"),

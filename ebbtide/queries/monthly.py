@@ -80,7 +80,11 @@ def quarter_close_snapshot(
 
 
 def monthly_churn_backfill(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None, months: int | None = None
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = REPORT_INSTANT,
+    target: str | None = None,
+    months: int | None = None,
 ) -> DataFrame:
     """Store monthly churn over the whole history, or rebuild only the `months` months up to `as_of`."""
     billing, warehouse = open_billing(spark, folder), open_target(spark, target)

@@ -44,7 +44,8 @@ CANCELLED_WITHOUT_END = f"""
 WITH {BASE}
 SELECT subscription_id, account_id, plan_id, started_at,
     (SELECT count(*) FROM {YEAR} WHERE t > c.started_at)::INT AS months_counted_active,
-    (SELECT min(started_at) FROM clean o WHERE o.account_id = c.account_id AND o.started_at > c.started_at) AS next_started_at
+    (SELECT min(started_at) FROM clean o WHERE o.account_id = c.account_id AND o.started_at > c.started_at)
+        AS next_started_at
 FROM clean c WHERE status = 'cancelled' AND ended_at IS NULL"""
 
 CHURN_RATE_ANOMALIES = f"""
@@ -62,7 +63,8 @@ counted AS (
     UNION ALL SELECT 6, count(*), 'FAIL' FROM clean WHERE status = 'cancelled' AND ended_at IS NULL
 ),
 checks AS (
-    SELECT check_no, 'all' AS period, found, NULL::BIGINT AS base, if(found = 0, 'PASS', severity) AS result FROM counted
+    SELECT check_no, 'all' AS period, found, NULL::BIGINT AS base, if(found = 0, 'PASS', severity) AS result
+    FROM counted
     UNION ALL SELECT 1, 'all', plan_change_rows, cancelled_rows, NULL FROM ({CANCELLATION_BREAKDOWN})
     UNION ALL SELECT 4, strftime(cohort_month, '%Y-%m'), churned, active_start, result FROM ({CHURN_RATE_ANOMALIES})
 )

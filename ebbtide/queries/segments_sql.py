@@ -126,7 +126,8 @@ EXACT_ACTIVE_ACCOUNTS = f"""
 WITH {BASE}
 SELECT period, plan_id, count(DISTINCT account_id) AS accounts
 FROM (
-    SELECT unnest([strftime(month, '%Y-%m'), year(month) || '-Q' || quarter(month), 'all']) AS period, plan_id, account_id
+    SELECT unnest([strftime(month, '%Y-%m'), year(month) || '-Q' || quarter(month), 'all']) AS period,
+        plan_id, account_id
     FROM clean JOIN {YEAR} ON {active_at("t")}
 )
 GROUP BY ALL"""

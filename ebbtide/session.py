@@ -30,6 +30,9 @@ STARTUP_SETTINGS = {
 SQL_SETTINGS = {
     # One account can hold a third of all rows, so splitting a join's hot key is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so their size in bytes understates the work they make.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Unlike Spark's default encoding, this one has statistics by which time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -16,6 +16,7 @@ from ebbtide.billing import BILLING_TABLES, Billing
 from ebbtide.sources.schemas import CONSTRAINTS, SCHEMAS, conform
 
 DEFAULT_CONNECTIONS = 8
+ROWS_PER_FETCH = 10_000
 
 
 class DatabaseError(RuntimeError):
@@ -78,8 +79,9 @@ class Database:
         return _ranges(key, keys.agg(F.percentile_approx(F.col(key).cast("long"), shares)).first()[0] or [int(lowest)])
 
     def _open(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": str(ROWS_PER_FETCH), **self.properties}
         try:
-            return spark.read.jdbc(self.url, table, predicates=ranges, properties={"fetchsize": "10000", **self.properties})
+            return spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
         except (Py4JJavaError, PySparkException) as error:
             reason = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
             raise DatabaseError(f"Could not read {table} from the billing database: {self._redact(reason)}") from None

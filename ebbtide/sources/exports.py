@@ -34,11 +34,12 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("started_at").isNull() | (F.col("ended_at").isNull() & (text["ended_at"] != "")), "bad_time")
         .otherwise("loaded")
     )
+    if_loaded = [F.when(F.col("outcome") == "loaded", F.col(name)).alias(name) for name in typed]
     return (
         lines.withColumn("fields", F.split("line", ","))
         .withColumns(typed)
         .withColumn("outcome", outcome)
-        .select(*lines.columns, "outcome", *(F.when(F.col("outcome") == "loaded", F.col(name)).alias(name) for name in typed))
+        .select(*lines.columns, "outcome", *if_loaded)
     )
 
 

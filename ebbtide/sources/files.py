@@ -9,19 +9,24 @@ from ebbtide.sources.schemas import IMPORT_PREFIX, SCHEMAS, conform, require_col
 from ebbtide.sources.tables import Warehouse
 
 
-def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read `<folder>/<name>.<format>`, a file or folder, or else the table that a job stored as `name`.
-
-    Raises:
-        FileNotFoundError: The folder holds neither.
-        SchemaError: The files lack a column, which would otherwise read as all null.
-    """
+def table_paths(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> list[str]:
+    """Find `<folder>/<name>.<format>`, a file or folder, or else the table that a job stored as `name`."""
     source = Warehouse(spark, folder, file_format)
     plain = source.path(f"{name}.{file_format}")
     paths = [plain] if exists(spark, plain) else source.table(name).folders()
     if not paths:
         raise FileNotFoundError(f"{folder} holds no table {name!r} in {file_format} format")
-    schema = SCHEMAS[name]
+    return paths
+
+
+def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read the input table `name` from a folder.
+
+    Raises:
+        FileNotFoundError: The folder does not hold it.
+        SchemaError: Its files lack a column, which would otherwise read as all null.
+    """
+    paths, schema = table_paths(spark, folder, name, file_format), SCHEMAS[name]
     if file_format == "parquet" and not parquet_footer_has(spark, paths[-1], schema.names):
         require_columns(formats.load(spark, paths, file_format).columns, schema, f"{name} in {folder}")
     return formats.load(spark, paths, file_format, schema).select(schema.names)

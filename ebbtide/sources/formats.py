@@ -35,9 +35,11 @@ def _checked(file_format: str) -> str:
     return file_format
 
 
-def save(rows: DataFrame, folder: str, file_format: str) -> None:
+def save(rows: DataFrame, folder: str, file_format: str, rows_per_file: int | None = None) -> None:
     """Write `rows` to a folder that must not exist yet. `_SUCCESS` appears in it last."""
     options = {**_WRITE_OPTIONS.get(file_format, {}), "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    if rows_per_file:
+        options["maxRecordsPerFile"] = str(rows_per_file)
     rows.write.format(_checked(file_format)).options(**options).save(folder)
 
 

@@ -41,6 +41,7 @@ class Table:
     spark: SparkSession
     path: str
     file_format: str = "parquet"
+    rows_per_file: int | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -87,7 +88,7 @@ class Table:
             if not _FOLDER_NAME.fullmatch(name):
                 raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
             done = [f"{self.path}/{name}"]
-            formats.save(rows, done[0], self.file_format)
+            formats.save(rows, done[0], self.file_format, self.rows_per_file)
         return formats.load(self.spark, done, self.file_format, rows.schema)
 
     def _begun(self) -> list[_Write]:

@@ -37,8 +37,11 @@ class ChangeIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label, is_valid = batch_label(batch_id), SUBSCRIPTION_LOG.is_valid()
-        fresh = _first_deliveries(batch, self._tables(), label)
-        self.target.append_all({self.LOG: fresh.where(is_valid), self.QUARANTINE: fresh.where(~is_valid)}, label)
+        fresh = _first_deliveries(batch, self._tables(), label).persist()
+        try:
+            self.target.append_all({self.LOG: fresh.where(is_valid), self.QUARANTINE: fresh.where(~is_valid)}, label)
+        finally:
+            fresh.unpersist()
 
     def result(self) -> DataFrame:
         """Per day of change and outcome, how many changes were landed and how late they came."""
@@ -88,7 +91,8 @@ class ChangeWindows(StreamJob):
             .where(F.col("op") != "delete")
             .select("change_id", "account_id", "op", "status", "changed_at")
         )
-        fresh = _first_deliveries(kept, [counted], label).join(excluded_accounts(self.billing), "account_id", "left_anti")
+        internal = excluded_accounts(self.billing).select("account_id")
+        fresh = _first_deliveries(kept, [counted], label).join(internal, "account_id", "left_anti")
         window = F.window("changed_at", f"{REFRESH_PERIOD.seconds} seconds")
         counts = {
             "changes": F.count("*"),

@@ -1,5 +1,6 @@
 """Opening file streams and running a job on each of their batches exactly once."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ebbtide.sources.files import read_table, table_paths
 from ebbtide.sources.tables import Table, Warehouse
 
 
@@ -34,22 +36,26 @@ class StreamJob(ABC):
         """Process `stream` every `interval`, such as '5 minutes', or else until it has nothing more to give."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.option("checkpointLocation", self.target.path("progress")).start()
+        return writer.option("checkpointLocation", self.target.path(f"progress/{type(self).__name__}")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
-    def replay(self, table: DataFrame, batches: int = 3) -> DataFrame:
-        """Feed a stored table through the job in several batches, resuming if that was begun before.
+    def replay(self, folder: str, name: str, batches: int = 3) -> DataFrame:
+        """Feed the input table `name` through the job in several batches, resuming if that was begun before.
 
-        Rows are dealt out evenly and in no particular order, which no job here depends on.
+        A batch is made of whole files, so a table with too few of them is first copied into more.
         """
-        files_per_batch = max(len(table.inputFiles()), 1)
-        dealt = Table(self.target.spark, self.target.path("replayed"))
-        dealt.replace(table.repartition(batches * files_per_batch), "once")
-        return self.catch_up(read_stream(self.target.spark, dealt.folders()[0], table.schema, files_per_batch))
+        spark = self.target.spark
+        table, paths = read_table(spark, folder, name), table_paths(spark, folder, name)
+        if len(paths) > 1 or len(table.inputFiles()) < batches:
+            rows_per_file = math.ceil(table.count() / batches)
+            copy = Table(spark, self.target.path(f"replayed/{name}"), rows_per_file=rows_per_file)
+            table, paths = copy.replace(table, "once"), copy.folders()
+        files_per_batch = max(len(table.inputFiles()) // batches, 1)
+        return self.catch_up(read_stream(spark, paths[0], table.schema, files_per_batch))
 
 
 def batch_label(batch_id: int) -> str:
@@ -66,4 +72,4 @@ def span_of(rows: DataFrame, start: Column, end: Column | None = None) -> tuple[
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under a fixed schema."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**options).parquet(folder).select(schema.names)

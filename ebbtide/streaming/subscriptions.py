@@ -57,7 +57,8 @@ class MonthlyChurn(StreamJob):
         """A count of 1 for each row and month in which it is active. A row that never is gives one count of 0."""
         is_ever_active = is_ever_active_in(self.months, self.billing.rules)
         slots = F.when(is_ever_active, F.sequence(*slots_in_force(self.months))).otherwise(F.lit([0]))
-        return batch.select("account_id", F.explode(slots).alias("slot"), is_ever_active.cast("long").alias("active_start"))
+        counted = batch.withColumn("active_start", is_ever_active.cast("long"))
+        return counted.select("account_id", F.explode(slots).alias("slot"), "active_start")
 
     def _churn_flips(self, batch: DataFrame, label: str) -> DataFrame:
         """+1 for each instant that the batch makes a churn, and -1 for each to which it brings a successor."""
@@ -91,7 +92,8 @@ class OverlapAlerts(StreamJob):
         earlier = lookup(nearby, reach, ["account_id"], "inner").where(_overlaps(F.col("since"), F.col("until")))
         spans, is_new = _with_age(arrived, earlier.select(arrived.columns)), F.col("is_new")
         slices = fit_slices(arrived.unionByName(nearby))
-        pairs = stack([overlapping_pairs(spans, slices, later=is_new), overlapping_pairs(spans, slices, is_new, ~is_new)])
+        new_starts_second = overlapping_pairs(spans, slices, later=is_new)
+        pairs = new_starts_second.union(overlapping_pairs(spans, slices, earlier=is_new, later=~is_new))
         alerts = pairs.select("account_id", "subscription_id_1", "subscription_id_2", "overlap_start", "overlap_end")
         self.target.table("overlap_alerts").append(of_customers(alerts, self.billing), label)
 

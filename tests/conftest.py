@@ -16,6 +16,8 @@ from ebbtide.session import tune
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbtide import Billing
-from ebbtide.sources.schemas import ACCOUNTS, PLANS, SUBSCRIPTIONS
+from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.synthetic import PRICE_LIST
 
 
@@ -47,7 +47,8 @@ def billing_of(
     """Billing tables with these subscriptions. Unless given, every account they name is a customer."""
     if accounts is None:
         accounts = [(account, f"Company {account}", "2020-01-01") for account in {row[1] for row in subscriptions}]
-    return Billing(frame(spark, PLANS, plans), frame(spark, ACCOUNTS, accounts), frame(spark, SUBSCRIPTIONS, subscriptions))
+    tables = {"plans": plans, "accounts": accounts, "subscriptions": subscriptions}
+    return Billing(**{name: frame(spark, SCHEMAS[name], rows) for name, rows in tables.items()})
 
 
 def in_order(result: DataFrame, *columns: str) -> list[tuple]:

@@ -15,12 +15,12 @@ def stopped_while_writing(*path_parts: str) -> Iterator[None]:
     """Expect the block to fail at the write whose folder has all `path_parts`, which is left half done."""
     save = formats.save
 
-    def save_or_stop(rows, folder, file_format):
+    def save_or_stop(rows, folder, file_format, *options):
         if all(part in folder for part in path_parts):
             Path(folder).mkdir(parents=True)
             (Path(folder) / f"part-0.{file_format}").write_text("made up for the test: half of a file")
             raise RuntimeError("stopped on purpose")
-        save(rows, folder, file_format)
+        save(rows, folder, file_format, *options)
 
     with patch.object(formats, "save", save_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield

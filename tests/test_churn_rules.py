@@ -105,7 +105,8 @@ def test_a_month_has_the_same_figures_in_a_report_of_any_length(billing, length)
 
 
 def test_days_agree_with_months_on_the_first_of_each_month(billing):
-    daily = dict(rows_of(retention.daily_activity(billing, Days.between(YEAR.first_day, AS_OF.date())), "day", "active_accounts"))
+    days = Days.between(YEAR.first_day, AS_OF.date())
+    daily = dict(rows_of(retention.daily_activity(billing, days), "day", "active_accounts"))
     assert [daily[start.date()] for start in YEAR.starts()] == [8, 8, 8, 9, 8, 8, 8, 9, 9, 8, 7, 6]
 
 
@@ -157,15 +158,20 @@ def test_churns_are_ordered_over_all_history_before_the_year_is_picked(billing):
 
 @pytest.mark.parametrize(
     ("ends", "earliest_repeat"),
-    [(["2024-02-01", "2024-03-01", "2024-04-01"], "2024-03-01"), (["2024-02-01", "2024-02-01", "2024-04-01"], "2024-02-01")],
+    [
+        (["2024-02-01", "2024-03-01", "2024-04-01"], "2024-03-01"),
+        (["2024-02-01", "2024-02-01", "2024-04-01"], "2024-02-01"),
+    ],
 )
 def test_the_earliest_repeat_is_an_accounts_second_seat(spark, ends, earliest_repeat):
     billing = billing_of(spark, [(seat, 1, 1, "cancelled", "2023-01-01", end) for seat, end in enumerate(ends)])
-    assert in_order(rechurn.first_vs_rechurn(billing, YEAR))[1] == ("re_churn", 1, at(earliest_repeat), at("2024-04-01"))
+    _, repeats = in_order(rechurn.first_vs_rechurn(billing, YEAR))
+    assert repeats == ("re_churn", 1, at(earliest_repeat), at("2024-04-01"))
 
 
 def test_rows_that_touch_do_not_overlap_and_open_rows_overlap_until_now(billing):
-    pairs = rows_of(overlaps.subscription_overlaps(billing, AS_OF), "subscription_id_1", "subscription_id_2", "overlap_micros")
+    found = overlaps.subscription_overlaps(billing, AS_OF)
+    pairs = rows_of(found, "subscription_id_1", "subscription_id_2", "overlap_micros")
     assert pairs == [(5, 6, 340 * MICROS_PER_DAY), (17, 18, 102.5 * MICROS_PER_DAY)]
 
 

@@ -18,7 +18,8 @@ def source(spark, tmp_path_factory):
 
 def test_list_names_each_query_with_its_purpose(capsys):
     assert main(["list"]) == SUCCESS
-    assert "orphan_accounts                 Customer accounts that have never had a subscription." in capsys.readouterr().out
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes["orphan_accounts"] == "Customer accounts that have never had a subscription."
 
 
 def test_run_writes_a_report(source, tmp_path):

@@ -20,15 +20,17 @@ def folder(request, data_dir, tmp_path):
 
 
 def test_account_estimates_are_within_five_percent(spark, folder):
-    exact = {(row["period"], row["plan_id"]): row["accounts"] for row in run_sql(EXACT_ACTIVE_ACCOUNTS, folder).to_pylist()}
+    counts = run_sql(EXACT_ACTIVE_ACCOUNTS, folder).to_pylist()
+    exact = {(row["period"], row["plan_id"]): row["accounts"] for row in counts}
     estimated = {(period, plan): accounts for period, plan, accounts in rows_of(approx_active_accounts(spark, folder))}
     assert estimated == pytest.approx(exact, rel=0.05)
 
 
 def test_percentiles_are_within_one_percent_of_their_rank(spark, folder):
-    exact = {(row["plan_name"], row["billing_cycle"]): row["tenures"] for row in run_sql(SORTED_TENURES, folder).to_pylist()}
+    segments = run_sql(SORTED_TENURES, folder).to_pylist()
+    exact = {(row["plan_name"], row["billing_cycle"]): row["tenures"] for row in segments}
     estimates = rows_of(approx_tenure_percentiles(spark, folder))
-    assert [row[:3] for row in estimates] == [(*segment, step) for segment in sorted(exact) for step in TENURE_PERCENTILES]
+    assert [row[:3] for row in estimates] == [(*key, step) for key in sorted(exact) for step in TENURE_PERCENTILES]
     for name, cycle, percentile, churn_rows, seconds in estimates:
         tenures = exact[name, cycle]
         assert churn_rows == len(tenures)

@@ -50,7 +50,8 @@ def test_only_the_dashboard_averages_a_month_without_accounts_as_zero(spark):
 
 
 def test_the_earliest_month_wins_a_tie_for_the_peak_and_growth_rounds_to_even(spark):
-    summary = kpis.trend_summary(kpis.display_series(report_of(spark, (0, 200), (1, 10), (2, 20), (0, 205)), kpis.REPORT))
+    report = report_of(spark, (0, 200), (1, 10), (2, 20), (0, 205))
+    summary = kpis.trend_summary(kpis.display_series(report, kpis.REPORT))
     assert in_order(summary, "peak_month", "peak_churned", "growth_pct") == [("Feb 2024", 1, 2)]
 
 
@@ -104,7 +105,8 @@ def test_name_keys_drop_punctuation_and_one_legal_form(spark):
 def test_periods_are_utc_in_any_session_zone(strained):
     instants = ["1969-12-31T23:59:59.999999", "2023-12-31T23:59:59.999999", "2024-01-01", "2024-03-01T00:30"]
     months, days = Months(date(2024, 1, 1), 3), Days(date(2024, 1, 1), 3)
-    slots = frame(strained, "t timestamp", zip(instants)).select(months.slot("t").alias("month"), days.slot("t").alias("day"))
+    times = frame(strained, "t timestamp", zip(instants))
+    slots = times.select(months.slot("t").alias("month"), days.slot("t").alias("day"))
     assert in_order(slots) == [(-649, -19_724), (-1, -1), (0, 0), (2, 60)]
 
 
@@ -117,7 +119,8 @@ def test_the_spine_lists_each_month_with_the_next(spark):
 
 def test_floor_div_is_exact_for_large_and_negative_numbers(spark):
     numbers = [-7, -6, 0, 2**62 + 1]
-    assert in_order(frame(spark, "n long", zip(numbers)).select(floor_div(F.col("n"), 3))) == [(n // 3,) for n in numbers]
+    thirds = frame(spark, "n long", zip(numbers)).select(floor_div(F.col("n"), 3))
+    assert in_order(thirds) == [(n // 3,) for n in numbers]
 
 
 @given(st.datetimes(datetime(1900, 1, 1), datetime(2900, 1, 1)), st.integers(-14, 14), st.integers(1, 600))

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide.operators.chains import plan_change_chains
 from ebbtide.operators.graph import connected_components, find_roots
-from ebbtide.operators.plan_changes import plan_change_chains
 from tests.rows import billing_of, frame, rows_of
 
 

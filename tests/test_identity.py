@@ -40,7 +40,8 @@ def test_an_internal_account_or_a_placeholder_name_links_nothing(spark):
         (5, "N/A"),
         (6, "southwind ltd", None, None, 404),
     ]
-    assert rows_of(identity_groups(billing_of(spark, [], accounts))) == [(1, 1, 1), (3, 3, 3), (4, 3, 3), (5, 5, 1), (6, 3, 3)]
+    groups = identity_groups(billing_of(spark, [], accounts))
+    assert rows_of(groups) == [(1, 1, 1), (3, 3, 3), (4, 3, 3), (5, 5, 1), (6, 3, 3)]
 
 
 def test_an_accounts_own_backdated_churns_do_not_hide_its_namesakes(spark):

@@ -1,11 +1,11 @@
 """Loading, appending and merging: no row is lost, and a second run does no harm."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ebbtide import read_billing
 from ebbtide.operators.admission import COPIES_PER_LOT, judge
 from ebbtide.operators.changes import SUBSCRIPTION_LOG
+from ebbtide.operators.frames import labelled
 from ebbtide.plans.end_to_end import VALIDATION_REPORT, load_to_marts
 from ebbtide.plans.history import store_versions
 from ebbtide.plans.loading import append_billing_tables, load_billing_tables, merge_changes
@@ -53,7 +53,7 @@ def test_each_row_is_loaded_or_quarantined_with_its_first_fault(spark, raw, ware
 
 def test_a_flood_of_copies_is_quarantined_whole(spark):
     copies = 2 * COPIES_PER_LOT + 2
-    plans = spark.range(copies).select(F.lit(1).alias("plan_id"), F.lit("A").alias("plan_name"), F.lit("annual").alias("billing_cycle"))
+    plans = labelled(spark.range(copies).select(), plan_id=1, plan_name="Starter", billing_cycle="annual")
     verdict = judge(plans, CONSTRAINTS["plans"], parents={})
     assert (verdict.admitted.count(), verdict.refused.count()) == (1, copies - 1)
 
@@ -73,13 +73,15 @@ def test_an_append_that_is_stopped_and_repeated_adds_each_row_once(spark, raw, w
 
 def test_a_restarted_run_skips_finished_stages_and_keeps_its_instant(raw, warehouse):
     with stopped_while_writing("mart_churn_by_plan"):
-        load_to_marts(raw, warehouse, at("2024-03-31T23:59:59.999999"), "nightly")
-    assert load_to_marts(raw, warehouse, at("2030-01-01"), "nightly") == ["marts", "validation"]
-    assert load_to_marts(raw, warehouse, at("2030-01-01"), "nightly") == []
+        load_to_marts(raw, warehouse, at("2024-03-31T23:59:59.999999"))
+    assert load_to_marts(raw, warehouse, at("2030-01-01")) == ["marts", "validation"]
     # The successor of subscription 1 was refused, so its cancellation is a churn.
     assert rows_of(warehouse.table(MONTHLY_MART).read())[-1] == (at("2024-03-01").date(), 1, 1, 100.0, 50.0)
     assert warehouse.table(VALIDATION_REPORT).read().count() == 6
 
+    assert load_to_marts(raw, warehouse, at("2030-01-01")) == ["load", "marts", "validation"]
+    assert rows_of(warehouse.table(MONTHLY_MART).read())[-1][0] == at("2030-01-01").date()
+
 
 @pytest.fixture
 def table_and_log(spark):
@@ -104,7 +106,8 @@ def test_merging_a_log_twice_equals_merging_it_once(table_and_log, warehouse):
     table, log = table_and_log
     warehouse.table("subscriptions").replace(table)
     for _ in range(2):
-        assert rows_of(merge_changes(SUBSCRIPTION_LOG, log, warehouse), "subscription_id", "status") == [(1, "active"), (3, "active")]
+        merged = merge_changes(SUBSCRIPTION_LOG, log, warehouse)
+        assert rows_of(merged, "subscription_id", "status") == [(1, "active"), (3, "active")]
         assert values_of(warehouse.table(quarantine("subscription_changes")).read(), "change_id") == [8]
 
 

@@ -47,30 +47,35 @@ def test_churn_risk_beats_counting_monthly_seats_and_is_calibrated(spark, data_d
 def test_winback_propensity_ranks_at_least_as_well_as_recency(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     scored = beside_outcomes(predictions.winback_propensity(spark, folder), WINBACK_OUTCOMES, folder)
-    assert area_under_curve(scored.returned, scored.propensity) > area_under_curve(scored.returned, scored.baseline) - 0.01
+    by_recency = area_under_curve(scored.returned, scored.baseline)
+    assert area_under_curve(scored.returned, scored.propensity) > by_recency - 0.01
 
 
-@pytest.mark.parametrize(("model", "statement"), [(CHURN_RISK, CHURN_OUTCOMES), (WINBACK, WINBACK_OUTCOMES)], ids=["risk", "winback"])
+@pytest.mark.parametrize(
+    ("model", "statement"), [(CHURN_RISK, CHURN_OUTCOMES), (WINBACK, WINBACK_OUTCOMES)], ids=["risk", "winback"]
+)
 def test_scores_do_not_depend_on_anything_from_the_cutoff_on(spark, tmp_path, warehouse, model, statement):
     folder = write_tables(odd_tables(seed=5), tmp_path / "tables")
     billing = read_billing(spark, folder)
     scored = beside_outcomes(model.backtest(billing, warehouse, CUTOFF), statement, folder)
 
     ends_later = F.col("ended_at") >= at("2026-03-01")
-    another_future = billing.subscriptions.where(F.col("started_at") < at("2026-03-01")).withColumns(
+    without_future = billing.subscriptions.where(F.col("started_at") < at("2026-03-01")).withColumns(
         {
             "ended_at": F.when(~ends_later, F.col("ended_at")),
             "status": F.when(ends_later & (F.col("status") == "cancelled"), "active").otherwise(F.col("status")),
         }
     )
-    blind = billing.with_tables(subscriptions=another_future.union(billing.subscriptions.where(~ends_later).exceptAll(another_future)))
+    blind = billing.with_tables(subscriptions=without_future)
     model.train(blind, warehouse, CUTOFF)
-    assert dict(rows_of(model.score(blind, warehouse, CUTOFF))) == pytest.approx(dict(zip(scored.account_id, scored[model.chance])))
+    blind_scores = dict(rows_of(model.score(blind, warehouse, CUTOFF)))
+    assert blind_scores == pytest.approx(dict(zip(scored.account_id, scored[model.chance])))
 
 
 def test_the_classifier_beats_the_name_rule_on_held_out_accounts(spark, data_dir, warehouse):
     billing = read_billing(spark, str(data_dir / "sf0.01"))
-    scored = classify_accounts(billing, warehouse, at("2025-07-01")).join(billing.accounts, "account_id").toArrow().to_pandas()
+    classified = classify_accounts(billing, warehouse, at("2025-07-01"))
+    scored = classified.join(billing.accounts, "account_id").toArrow().to_pandas()
     holdout = scored[scored.role == "holdout"].astype({"is_internal": bool})
     assert f1(holdout.is_internal, holdout.predicted_internal) > f1(holdout.is_internal, holdout.name_rule) + 0.1
     doubtful = scored[(scored.role == "unreviewed") & (scored.name_rule != scored.predicted_internal)]
@@ -81,7 +86,8 @@ def test_the_classifier_learns_words_in_any_case_from_training_accounts_only(spa
     judged = [("QA sandbox", "2024-01-01", True), ("Contests Inc", None, False), ("Bakery", "2024-01-01", False)] * 20
     held_out = [("Bakery", "2026-01-01", True)] * 99
     unjudged = [("qa SANDBOX", None, None), ("CONTESTS inc", None, None), ("bakery", None, None), ("", None, None)]
-    accounts = [(key, name, created, None, None, verdict) for key, (name, created, verdict) in enumerate(unjudged + judged + held_out)]
+    numbered = enumerate(unjudged + judged + held_out)
+    accounts = [(key, name, created, None, None, verdict) for key, (name, created, verdict) in numbered]
     scored = rows_of(classify_accounts(billing_of(spark, [], accounts), warehouse, at("2025-07-01")))
     assert [row[-1] for row in scored[:3]] == [True, False, False]
     assert [row[3] for row in scored[:3]] == [row[3] for row in scored[4:7]]

@@ -18,7 +18,8 @@ EXODUS = [(key, key, 1, "cancelled", "2023-01-10", "2024-05-10") for key in rang
 def test_only_marts_that_pass_are_published(spark, warehouse):
     def publish(subscriptions):
         outcome = marts.build_test_publish(billing_of(spark, subscriptions), warehouse, AS_OF)
-        return {mart: rest for mart, *rest in rows_of(outcome, "mart", "failed_tests", "failed_upstream_tests", "published")}
+        verdicts = rows_of(outcome, "mart", "failed_tests", "failed_upstream_tests", "published")
+        return {mart: rest for mart, *rest in verdicts}
 
     def churned(target):
         return sum(values_of(target.table(marts.MONTHLY_MART).read(), "churned"))
@@ -33,19 +34,19 @@ def test_only_marts_that_pass_are_published(spark, warehouse):
 def test_every_declared_test_can_fail(spark):
     rows = [*[(1, 7, 1, "cancelled", "2024-01-01", "2024-05-02")] * 2, (2, 1, 1, "lapsed"), ()]
     billing = billing_of(spark, rows, [(1, "Test"), (1, "Test"), ()], [(1, "A", "weekly"), (1, "A", "weekly"), ()])
-    monthly = [*[(date(2024, 5, 1), 11, 2, 18.18)] * 2, ()]
+    monthly_schema = "cohort_month date, active_start long, churned long, churn_rate_pct double"
     built = {
         "stg_accounts": billing.accounts,
         "stg_plans": billing.plans,
         "stg_subscriptions": billing.subscriptions.withColumn("is_plan_change_end", F.col("subscription_id") > 1),
-        "mart_monthly_churn": frame(spark, "cohort_month date, active_start long, churned long, churn_rate_pct double", monthly),
+        "mart_monthly_churn": frame(spark, monthly_schema, [*[(date(2024, 5, 1), 11, 2, 18.18)] * 2, ()]),
         "mart_churn_by_plan": frame(spark, "logo_churn_rate_pct double, mrr_churn_rate_pct double", [()]),
         "mart_first_vs_rechurn": frame(spark, "churn_type string", [("other",), ("other",), ()]),
     }
     results = rows_of(run_data_tests(billing, built), "passed", "relation", "column_name", "test")
     assert len(results) == len(DECLARED_TESTS) == 35
     # A boolean has no third value that could be refused.
-    assert [test for passed, *test in results if passed] == [["stg_subscriptions", "is_plan_change_end", "accepted_values"]]
+    assert [row for row in results if row[0]] == [(True, "stg_subscriptions", "is_plan_change_end", "accepted_values")]
 
 
 def test_a_full_refresh_exposes_views_and_doubles_nothing(spark, warehouse):
@@ -58,7 +59,8 @@ def test_a_full_refresh_exposes_views_and_doubles_nothing(spark, warehouse):
 
 def test_the_dashboard_and_the_report_store_all_their_data_sets_under_one_instant(spark, warehouse):
     billing = billing_of(spark, STEADY + EXODUS)
-    for section, job in {"dashboard": reports.refresh_dashboard, "analysis_report": reports.write_analysis_report}.items():
+    jobs = {"dashboard": reports.refresh_dashboard, "analysis_report": reports.write_analysis_report}
+    for section, job in jobs.items():
         data_sets = job(billing, warehouse, AS_OF)
         assert len(data_sets) == 6
         assert rows_of(data_sets["cancellation_split"]) == [("plan_change", 0, 0.0), ("true_churn", 6, 100.0)]
@@ -71,7 +73,8 @@ def test_a_snapshot_replaces_only_its_own_anchor(spark, warehouse):
     for anchor in (AS_OF, other):
         history.store_snapshot(billing_of(spark, STEADY), warehouse, anchor)
     history.store_snapshot(billing_of(spark, STEADY + EXODUS), warehouse, AS_OF)
-    assert [sum(values_of(history.snapshot_table(warehouse, anchor).read(), "churned")) for anchor in (AS_OF, other)] == [6, 0]
+    assert sum(values_of(history.snapshot_table(warehouse, AS_OF).read(), "churned")) == 6
+    assert sum(values_of(history.snapshot_table(warehouse, other).read(), "churned")) == 0
 
 
 def test_rebuilding_months_leaves_the_others(spark, warehouse):
@@ -82,4 +85,5 @@ def test_rebuilding_months_leaves_the_others(spark, warehouse):
 
 @pytest.mark.parametrize(("start", "months"), [("2024-06-30", 1), ("2024-07-01", 0)])
 def test_history_begins_no_later_than_the_current_month(spark, warehouse, start, months):
-    assert history.backfill_monthly_churn(billing_of(spark, [(1, 1, 1, "active", start)]), warehouse, AS_OF).count() == months
+    billing = billing_of(spark, [(1, 1, 1, "active", start)])
+    assert history.backfill_monthly_churn(billing, warehouse, AS_OF).count() == months

@@ -36,8 +36,9 @@ def outcomes(request, spark, strained, data_dir, tmp_path_factory):
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = [case["name"] for case in cases if case["outcomes"] == request.param]
     with ThreadPoolExecutor(4) as pool:
-        yield folder, {case["name"]: pool.submit(run, case["name"]) for case in cases if case["outcomes"] == request.param}
+        yield folder, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 

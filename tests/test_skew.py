@@ -16,13 +16,16 @@ def lopsided(strained):
     """60,000 rows, a third of which share one key and one time."""
     is_hot = F.col("id") % 3 == 0
     return strained.range(60_000).select(
-        "id", F.when(is_hot, -1).otherwise(F.col("id") % 5000).alias("key"), F.when(is_hot, 0).otherwise(F.col("id")).alias("time")
+        "id",
+        F.when(is_hot, -1).otherwise(F.col("id") % 5000).alias("key"),
+        F.when(is_hot, 0).otherwise(F.col("id")).alias("time"),
     )
 
 
 def test_running_totals_equal_those_of_one_pass_in_python(strained):
     rng = random.Random(0)
-    rows = [(rng.choice("aaabc"), rng.randrange(-9, 9), id_, rng.choice([None, rng.randrange(-99, 99)])) for id_ in range(600)]
+    values = [rng.choice([None, rng.randrange(-99, 99)]) for _ in range(600)]
+    rows = [(rng.choice("aaabc"), rng.randrange(-9, 9), row_id, value) for row_id, value in enumerate(values)]
     data, value = frame(strained, "key string, time long, id long, value long", rows), F.col("value")
     slices = Slices.fit(data, "key", F.col("time"), F.col("id"))
     assert len(slices.cuts) > 5
@@ -60,7 +63,8 @@ def test_spark_can_split_the_hot_key_of_a_lookup_but_not_of_a_plain_join(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    rows = session.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = session.range(60_000, numPartitions=8).withColumn("key", key)
     sizes = rows.groupBy("key").count()
 
     def is_split(joined):

@@ -16,17 +16,20 @@ from tests.compare import assert_same
 from tests.rows import at, billing_of, frame, rows_of
 
 # Deliberately awkward text, made up for the test.
-AWKWARD = ["", " ", None, "NULL", "\\N", '"', '""', '\\"', "a,b", "\n", "\r", "a\r\nb\n", "\t#x ", "\0", "\ufeff商\U0001f680", 'x"\n' * 9000]
+AWKWARD = ["", " ", None, "NULL", "\\N", '"', '""', '\\"', "a,b", "\n", "\r", "a\r\nb\n", "\t#x ", "\0"]
+AWKWARD += ["\N{BYTE ORDER MARK}商\N{ROCKET}", 'x"\n' * 9000]
 INSTANTS = ["0001-01-01", "1582-10-10", "1969-12-31T23:59:59.999999", "2025-11-02T04:00:00.000001", "9999-12-31", None]
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_value_survives_a_round_trip(spark, strained, tmp_path, file_format):
-    accounts = [(key, text, INSTANTS[key % 6], text, -(2**63), [True, False, None][key % 3]) for key, text in enumerate(AWKWARD)]
+    flags = [True, False, None]
+    accounts = [(key, text, INSTANTS[key % 6], text, -(2**63), flags[key % 3]) for key, text in enumerate(AWKWARD)]
     plans = [(2**63 - 1, "Free", "annual", "0.00"), (2, "", "monthly", "99999999.99"), (3, "Bespoke", "annual"), ()]
     billing = billing_of(strained, [], accounts, plans)
-    write_billing(billing_of(strained, [(1, 1, 1, "active", "2020-01-01")]), Warehouse(strained, str(tmp_path), file_format))
-    write_billing(billing, Warehouse(strained, str(tmp_path), file_format))
+    target = Warehouse(strained, str(tmp_path), file_format)
+    write_billing(billing_of(strained, [(1, 1, 1, "active", "2020-01-01")]), target)
+    write_billing(billing, target)
     for name, rows in read_billing(spark, str(tmp_path), file_format).tables().items():
         assert_same(rows, billing.tables()[name])
 
@@ -71,7 +74,8 @@ def test_catalog_tables_take_the_fixed_types(spark):
 def test_export_lines_are_typed_or_quarantined(strained, tmp_path):
     # Deliberately corrupted lines, made up for the test.
     bad_times = ["2025-02-29 00:00:00+00", "2025-03-01 24:00:00+00", "2025-03-01 00:00:00+16", "1899-12-31 00:00:00+00"]
-    bad_times += ["2025-03-01 00:00:00", "2025-03-01T00:00:00+00", "2025-03-01 00:00:00.1234567+00", "2025-03-01 00:00:00+00\n"]
+    bad_times += ["2025-03-01 00:00:00", "2025-03-01T00:00:00+00"]
+    bad_times += ["2025-03-01 00:00:00.1234567+00", "2025-03-01 00:00:00+00\n"]
     refused = {
         HEADER: "header",
         None: "field_count",
@@ -83,8 +87,12 @@ def test_export_lines_are_typed_or_quarantined(strained, tmp_path):
         "1,2,3,active,,": "bad_time",
         **{f"1,2,3,active,2025-03-01 00:00:00+00,{time}": "bad_time" for time in bad_times},
     }
-    sound = ["007,2,3,active,2025-03-04 10:02:08.83576+05:30,", "1,2,3,paused,1900-01-01 00:00:00-08,2024-02-29 23:59:59-15:59"]
-    lines = frame(strained, SCHEMAS["export_lines"], [(key, "a.txt", line) for key, line in enumerate([*sound, *refused])])
+    sound = [
+        "007,2,3,active,2025-03-04 10:02:08.83576+05:30,",
+        "1,2,3,paused,1900-01-01 00:00:00-08,2024-02-29 23:59:59-15:59",
+    ]
+    numbered = [(key, "a.txt", line) for key, line in enumerate([*sound, *refused])]
+    lines = frame(strained, SCHEMAS["export_lines"], numbered)
     target = Warehouse(strained, str(tmp_path))
     assert rows_of(ingest_export_lines(lines, target)) == [
         (0, "loaded", 7, 2, 3, "active", at("2025-03-04T04:32:08.83576"), None),

@@ -75,7 +75,8 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///a/"})) == "hdfs:///a"
+    configured = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
 
