@@ -6,7 +6,6 @@ starts from the rule's verdict and learns which words overturn it.
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ REVIEW_LIST = "internal_account_review_list"
 # A word must occur in this many judged names to be learned; the most frequent ones are kept.
 MIN_NAMES_PER_WORD = 3
 MAX_WORDS = 1 << 16
-REGULARIZATION = 1e-4
-MAX_ITERATIONS = 40
+# Weak, since a single telling word must be able to decide.
+WEIGHT_PENALTY = 0.5
 
 
 def classify_accounts(billing: Billing, target: Warehouse, holdout_from: datetime) -> DataFrame:
@@ -39,8 +38,7 @@ def classify_accounts(billing: Billing, target: Warehouse, holdout_from: datetim
     words = CountVectorizer(
         inputCol="words", outputCol="features", minDF=MIN_NAMES_PER_WORD, vocabSize=MAX_WORDS, binary=True
     )
-    learner = LogisticRegression(regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS)
-    save_model(fit_classifier(examples, [words], learner), target, MODEL)
+    save_model(fit_classifier(examples, words, WEIGHT_PENALTY), target, MODEL)
 
     scored = target.table(SCORES).replace(
         with_chance(load_model(target, MODEL), accounts, "score")

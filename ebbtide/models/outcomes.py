@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ HORIZON_MONTHS = 3
 
 # Features are hashed, so the model's size does not depend on how many plans there are.
 HASHED_FEATURES = 1 << 10
-REGULARIZATION = 0.01
-MAX_ITERATIONS = 25
+# Strong enough that a plan with a few dozen customers gets no weight from chance alone.
+WEIGHT_PENALTY = 20.0
 
 
 @dataclass(frozen=True)
@@ -55,8 +54,7 @@ class OutcomeModel:
         examples = self._with_outcome(known_before(billing, ahead.start), past).withColumnRenamed(self.outcome, "label")
         inputs = ["latest_plan", *self.measures]
         hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
-        learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-        save_model(fit_classifier(examples, [hasher], learner), target, self.name)
+        save_model(fit_classifier(examples, hasher, WEIGHT_PENALTY), target, self.name)
 
     def score(self, billing: Billing, target: Warehouse, cutoff: date) -> DataFrame:
         """The saved model's estimate for each account that is eligible at the start of the month of `cutoff`."""

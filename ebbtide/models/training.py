@@ -1,7 +1,6 @@
 """Fitting, saving and applying the models."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -12,26 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.operators.frames import single_row
-from ebbtide.session import materialize_counting
+from ebbtide.session import materialize
 from ebbtide.sources.tables import Warehouse
 
 MIN_EXAMPLES = 10
+MAX_ITERATIONS = 30
 
 _POINTER = StructType().add("version", "string")
 
 
-def fit_classifier(
-    examples: DataFrame, featurizers: Sequence[Estimator | Transformer], learner: LogisticRegression
-) -> PipelineModel:
-    """Learn the boolean `label` of `examples`.
+def fit_classifier(examples: DataFrame, featurizer: Estimator | Transformer, penalty: float) -> PipelineModel:
+    """Learn the boolean `label` of `examples` by logistic regression on the `features` that `featurizer` makes.
 
-    A handful of examples, or examples with only one outcome, teach nothing. The model then gives every
-    row their overall rate, so that a young business gets scores rather than an error.
+    `penalty` pulls the weights towards zero by a fixed amount, which matters less the more examples there
+    are. A handful of examples, or examples with only one outcome, teach nothing: the model then gives
+    every row their overall rate, so that a young business gets scores rather than an error.
     """
-    examples, counts = materialize_counting(examples, examples=F.lit(True), positives=F.col("label"))
-    rate = counts["positives"] / max(counts["examples"], 1)
-    if counts["examples"] >= MIN_EXAMPLES and 0 < rate < 1:
-        return Pipeline(stages=[*featurizers, learner]).fit(examples.withColumn("label", F.col("label").cast("double")))
+    examples = materialize(examples.withColumn("label", F.col("label").cast("double")))
+    count, rate = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
+    if count >= MIN_EXAMPLES and 0 < rate < 1:
+        learner = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS)
+        return Pipeline(stages=[featurizer, learner]).fit(examples)
     constant = SQLTransformer(statement=f"SELECT *, {1 - rate}D AS chance_no, {rate}D AS chance_yes FROM __THIS__")
     return PipelineModel([constant, VectorAssembler(inputCols=["chance_no", "chance_yes"], outputCol="probability")])
 

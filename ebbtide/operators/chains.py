@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
 from ebbtide.operators.frames import stack
-from ebbtide.operators.graph import find_roots
+from ebbtide.operators.graph import climb
 from ebbtide.operators.skew import Slices, from_start, lookup
 from ebbtide.operators.staging import of_customers
 from ebbtide.session import materialize
@@ -65,5 +65,5 @@ def _trace_later_runs(rows: DataFrame) -> DataFrame:
     links = materialize(heads.join(branch_points, "predecessor").select("node", "parent", "steps"))
     first_runs = links.select(F.col("parent").alias("node")).distinct().join(links, "node", "left_anti")
     origins = heads.select(F.col("node").alias("root"), F.col("head").alias("origin"))
-    traced = find_roots(stack([links, first_runs])).join(origins, "root")
+    traced = climb(stack([links, first_runs])).join(origins, "root")
     return traced.select(F.col("node").alias("run"), "origin", "depth")

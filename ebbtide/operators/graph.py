@@ -8,40 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.frames import stack
-from ebbtide.session import materialize, materialize_counting
+from ebbtide.session import materialize
 
 # How many nodes' progress a node adds to its own in one pass.
 JUMPS_PER_PASS = 3
 
 
 def links_from(pairs: DataFrame) -> DataFrame:
-    """The input of `find_roots` for pairs of child and parent. Of several parents a child keeps the lowest."""
+    """The input of `climb` for pairs of child and parent. Of several parents a child keeps the lowest."""
     children = pairs.toDF("node", "parent")
     nodes = stack([children, children.select(F.col("parent").alias("node"))])
-    return nodes.groupBy("node").agg(F.min("parent").alias("parent"))
+    return nodes.groupBy("node").agg(F.min("parent").alias("parent"), F.lit(1).alias("steps"))
 
 
 def find_roots(links: DataFrame) -> DataFrame:
-    """Follow each `node`'s `parent` to the end, giving its `root`, `depth` and `reaches_loop`.
-
-    A parent must be a node, or null at a root. A link counts as `steps` towards the depth, if there is
-    such a column, or else as 1. The root of a loop is its lowest node.
-    """
-    if "steps" not in links.columns:
-        links = links.withColumn("steps", F.lit(1))
-    found, has_loops = _climb(links)
-    if not has_loops:
+    """Like `climb`, for links that may form loops. The root of a loop is its lowest node."""
+    found = climb(links)
+    if found.where("reaches_loop").isEmpty():
         return found
     # On the way into a loop a node may have lapped it, so measure those again with the loops cut open.
     opened = links.join(found.where("reaches_loop"), "node").withColumn(
         "parent", F.when(F.col("node") != F.col("root"), F.col("parent"))
     )
-    measured, _ = _climb(opened)
+    measured = climb(opened)
     return stack([found.where(~F.col("reaches_loop")), measured.withColumn("reaches_loop", F.lit(True))])
 
 
-def _climb(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Pointer jumping: each node adopts the progress of the ancestor it has reached, until all are done."""
+def climb(links: DataFrame) -> DataFrame:
+    """Follow each `node`'s `parent` to the end, giving its `root`, `depth` and whether it `reaches_loop`.
+
+    A parent must be a node, or null at a root, and each link adds its `steps` to the depth. In every
+    pass a node adopts the progress of the ancestor it has reached. Depths hold only outside loops.
+    """
     is_root = F.col("parent").isNull()
     climbing = links.select(
         "node",
@@ -51,13 +49,12 @@ def _climb(links: DataFrame) -> tuple[DataFrame, bool]:
         is_root.alias("done"),
         F.lit(False).alias("reaches_loop"),
     )
-    finished, loops = [], 0
+    finished = []
     while True:
-        state, counts = materialize_counting(climbing, unfinished=~F.col("done"), loops=F.col("reaches_loop"))
-        loops += counts["loops"]
+        state = materialize(climbing)
         everyone = stack([*finished, state])
-        if not counts["unfinished"]:
-            return everyone.select("node", "root", "depth", "reaches_loop"), loops > 0
+        if state.where(~F.col("done")).isEmpty():
+            return everyone.select("node", "root", "depth", "reaches_loop")
         finished.append(state.where("done"))
         ancestors = everyone.select(F.col("node").alias("reached"), F.struct(*state.columns[1:]).alias("ahead"))
         climbing = state.where(~F.col("done"))
@@ -93,10 +90,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = edges.toDF("node", "component").where(F.lit(False))
     while True:
         downwards = edges.where(edges[0] != edges[1]).select(F.greatest(*edges.columns), F.least(*edges.columns))
-        edges, counts = materialize_counting(downwards.toDF("higher", "lower").distinct(), edges=F.lit(True))
-        if not counts["edges"]:
+        edges = materialize(downwards.toDF("higher", "lower").distinct())
+        if edges.isEmpty():
             return materialize(components)
-        trees = find_roots(links_from(edges))
+        trees = climb(links_from(edges))
         merged = trees.where(F.col("depth") > 0).select("node", F.col("root").alias("component"))
         components = stack([_rename(components, "component", merged), merged])
         edges = _rename(_rename(edges, "higher", merged), "lower", merged)

@@ -47,26 +47,41 @@ def fit_slices(spans: DataFrame) -> Slices:
     return Slices.fit(_boundaries(spans), "account_id", *_boundary_order(F.col("opens")))
 
 
-def overlapping_pairs(
-    spans: DataFrame, slices: Slices, earlier: Column | None = None, later: Column | None = None
-) -> DataFrame:
-    """Each overlapping pair of `covered_spans` once, with the lower id as number 1.
+def involved_pieces(spans: DataFrame, slices: Slices) -> DataFrame:
+    """The spans that overlap any other, repeated in each slice they reach into so that slices stand alone."""
+    reached = F.sequence(*(slices.number(*_boundary_order(F.lit(opens))) for opens in (True, False)))
+    covered_until = F.max("ended_at").over(from_start(_by_start(), includes_row=False))
+    return (
+        spans.select("*", F.posexplode(reached).alias("piece", SLICE))
+        .repartition("account_id", SLICE)
+        .withColumns(
+            {
+                "starts_within_another": (F.col("piece") == 0) & (covered_until > F.col("started_at")),
+                "outlasts_next_start": F.lead("started_at").over(_by_start()) < F.col("ended_at"),
+            }
+        )
+        .where(F.col("starts_within_another") | F.col("outlasts_next_start"))
+    )
+
+
+def overlapping_pairs(pieces: DataFrame, earlier: Column | None = None, later: Column | None = None) -> DataFrame:
+    """Each overlapping pair among `involved_pieces` once, with the lower id as number 1.
 
     `earlier` and `later` restrict which rows may be the one that starts first and the one that starts
     second; of two that start together, the lower id is first.
     """
     earlier, later = (F.lit(True) if role is None else role for role in (earlier, later))
-    rows = _involved_pieces(spans, slices)
     is_numbered = F.col("starts_within_another") & later
     starting = (
-        rows.where(is_numbered)
+        pieces.where(is_numbered)
         .withColumn("number", F.row_number().over(_by_start()))
         .select("account_id", SLICE, _run(F.col("number")).alias("run"), "number", F.struct(*_ROW).alias("second"))
     )
     low, high = F.col("low"), F.col("high")
+    in_time = Window.partitionBy("account_id", SLICE).orderBy(*_boundary_order(F.col("opens")))
     running = (
-        _boundaries(rows)
-        .withColumn("number", F.count_if(F.col("opens") & is_numbered).over(from_start(slices.window())))
+        _boundaries(pieces)
+        .withColumn("number", F.count_if(F.col("opens") & is_numbered).over(from_start(in_time)))
         .where(F.col("outlasts_next_start") & earlier)
         .groupBy("account_id", SLICE, *_ROW)
         .agg((F.min("number") + 1).alias("low"), F.max("number").alias("high"))
@@ -77,23 +92,6 @@ def overlapping_pairs(
     return _describe(running.join(starting, ["account_id", SLICE, "run"]).where(F.col("number").between(low, high)))
 
 
-def _involved_pieces(spans: DataFrame, slices: Slices) -> DataFrame:
-    """The spans that overlap any other, repeated in each slice they reach into so that slices stand alone."""
-    reached = F.sequence(*(slices.number(*_boundary_order(F.lit(opens))) for opens in (True, False)))
-    covered_until = F.max("ended_at").over(from_start(_by_start(), includes_row=False))
-    return (
-        spans.select("*", F.posexplode(reached).alias("piece", SLICE))
-        .repartition("account_id", SLICE)
-        .withColumns(
-            {
-                "starts_within_another": (F.col("piece") == 0) & (covered_until > F.col("started_at")),
-                "outlasts_next_start": F.lead("started_at").over(_by_start()) < F.col("ended_at"),
-            }
-        )
-        .where(F.col("starts_within_another") | F.col("outlasts_next_start"))
-    )
-
-
 def _by_start() -> WindowSpec:
     return Window.partitionBy("account_id", SLICE).orderBy("started_at", "subscription_id")
 
@@ -120,7 +118,7 @@ def _describe(pairs: DataFrame) -> DataFrame:
 def subscription_overlaps(billing: Billing, as_of: datetime) -> DataFrame:
     """Every pair of one customer's subscriptions that overlap, with their statuses, starts and shared time."""
     spans = covered_spans(billing.subscriptions, as_of)
-    return of_customers(overlapping_pairs(spans, fit_slices(spans)), billing)
+    return of_customers(overlapping_pairs(involved_pieces(spans, fit_slices(spans))), billing)
 
 
 def overlap_report(billing: Billing, as_of: datetime) -> DataFrame:

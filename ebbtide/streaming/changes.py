@@ -16,7 +16,7 @@ from ebbtide.operators.staging import excluded_accounts
 from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.tables import Table, quarantine
 from ebbtide.sources.updates import UpsertTable
-from ebbtide.streaming.runner import StreamJob, batch_label, span_of
+from ebbtide.streaming.runner import StreamJob, batch_label, cached, span_of
 
 # How often the dashboard refreshes: the width of a count's window, and the delay beyond which a change is late.
 REFRESH_PERIOD = timedelta(minutes=5)
@@ -37,11 +37,8 @@ class ChangeIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label, is_valid = batch_label(batch_id), SUBSCRIPTION_LOG.is_valid()
-        fresh = _first_deliveries(batch, self._tables(), label).persist()
-        try:
+        with cached(_first_deliveries(batch, self._tables(), label)) as fresh:
             self.target.append_all({self.LOG: fresh.where(is_valid), self.QUARANTINE: fresh.where(~is_valid)}, label)
-        finally:
-            fresh.unpersist()
 
     def result(self) -> DataFrame:
         """Per day of change and outcome, how many changes were landed and how late they came."""

@@ -2,6 +2,8 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +71,20 @@ def span_of(rows: DataFrame, start: Column, end: Column | None = None) -> tuple[
     return F.lit(least).cast("long"), F.lit(greatest).cast("long")
 
 
+def time_span(rows: DataFrame, start: str, end: str) -> list[Column]:
+    """The `span_of` two timestamp columns."""
+    return [F.timestamp_micros(bound) for bound in span_of(rows, F.unix_micros(start), F.unix_micros(end))]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while a batch uses them several times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under a fixed schema."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -10,8 +10,9 @@ from ebbtide import Months
 from ebbtide.queries import streams
 from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.streaming.changes import ChangeIngest, SubscriptionUpsert
+from ebbtide.streaming.churn import MonthlyChurn
+from ebbtide.streaming.overlaps import OverlapAlerts
 from ebbtide.streaming.runner import read_stream
-from ebbtide.streaming.subscriptions import MonthlyChurn, OverlapAlerts
 from ebbtide.streaming.verdicts import CancellationVerdicts
 from tests.compare import assert_same, run_sql, statement_of
 from tests.odd_tables import odd_tables, write_tables
