@@ -42,9 +42,29 @@ def _power_of_two(exponent: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
 
 
-def merge(masks: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per `keys` and block, in which a slot is set if any of the merged rows has it."""
-    return masks.groupBy(*keys, "block").agg(*(F.bit_or(name).alias(name) for name in measures))
+def without(mask: str, taken: str) -> Column:
+    """The slots of one mask that another lacks."""
+    return F.col(mask).bitwiseAND(F.bitwise_not(F.zeroifnull(taken)))
+
+
+def has_slot(mask: str, slot: int) -> Column:
+    """Whether a mask has a given slot set."""
+    block, bit = divmod(slot, SLOTS_PER_BLOCK)
+    return (F.col("block") == block) & (F.getbit(mask, F.lit(bit)) == 1)
+
+
+def each_slot(masks: DataFrame, periods: Periods) -> DataFrame:
+    """Repeat each row for every `slot` of its block, with the `bit` that stands for it."""
+    offset = F.col("block") * SLOTS_PER_BLOCK
+    bits = F.sequence(F.lit(0), F.least(periods.size - offset, F.lit(SLOTS_PER_BLOCK)) - 1)
+    return masks.withColumn("bit", F.explode(bits)).withColumn("slot", offset + F.col("bit"))
+
+
+def merge(masks: DataFrame, periods: Periods, key: str, measures: Sequence[str], *extra: Column) -> DataFrame:
+    """One row per `key` and block, with the slots that any merged row has, and any `extra` aggregates."""
+    # Grouping by a constant leaves the rows partitioned by the key alone, ready to be joined on it.
+    block = F.lit(0).alias("block") if periods.size <= SLOTS_PER_BLOCK else "block"
+    return masks.groupBy(key, block).agg(*(F.bit_or(name).alias(name) for name in measures), *extra)
 
 
 def subscription_masks(billing: Billing, periods: Periods) -> DataFrame:
@@ -63,7 +83,7 @@ def account_masks(billing: Billing, periods: Periods) -> DataFrame:
     cancellations = cancellation_instants(billing).where(periods.contain("ended_at"))
     ended = mark(cancellations, periods, slot, slot, cancelled=F.lit(True), churned=~F.col("is_plan_change_end"))
     both = stack([subscription_masks(billing, periods), ended])
-    return merge(both, ["account_id"], ["in_force", "active", "cancelled", "churned"])
+    return merge(both, periods, "account_id", ["in_force", "active", "cancelled", "churned"])
 
 
 def customer_masks(billing: Billing, periods: Periods) -> DataFrame:
@@ -73,16 +93,10 @@ def customer_masks(billing: Billing, periods: Periods) -> DataFrame:
 
 def tally(masks: DataFrame, periods: Periods, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per `by` group that has rows and per `period`, how many rows have it set in each measure."""
-    offset = F.col("block") * SLOTS_PER_BLOCK
-    bits = F.sequence(F.lit(0), F.least(periods.size - offset, F.lit(SLOTS_PER_BLOCK)) - 1)
+    # Few different masks occur, so they are counted before their bits are looked at.
+    patterns = masks.groupBy(*by, "block", *measures).count()
     rows_with_bit = [F.sum(F.getbit(name, "bit") * F.col("count")).alias(name) for name in measures]
-    counts = (
-        masks.groupBy(*by, "block", *measures)
-        .count()
-        .withColumn("bit", F.explode(bits))
-        .groupBy(*by, (offset + F.col("bit")).alias("slot"))
-        .agg(F.struct(*rows_with_bit).alias("counts"))
-    )
+    counts = each_slot(patterns, periods).groupBy(*by, "slot").agg(F.struct(*rows_with_bit).alias("counts"))
     # A map has one entry per period, so it stays small. Reading it back fills the blocks no row reached.
     return (
         counts.groupBy(*by)

@@ -40,7 +40,7 @@ def _collapse_into_runs(billing: Billing) -> DataFrame:
         .groupBy("account_id", F.col("ended_at").alias("started_at"))
         .agg(F.max("subscription_id").alias("predecessor"))
     )
-    slices = Slices.fit(rows, "account_id", F.unix_micros("started_at"), F.col("subscription_id"))
+    slices = Slices.fit(rows, ["account_id"], F.unix_micros("started_at"), F.col("subscription_id"))
     in_order = slices.window()
     continues = (F.col("predecessor") == F.lag("subscription_id").over(in_order)).eqNullSafe(True)
     head = F.when(~F.col("continues"), F.struct(*_ORIGIN, "predecessor", "place"))

@@ -93,7 +93,7 @@ def returning_customers(billing: Billing) -> DataFrame:
     events = materialize(events.select("name_key", "account_id", "instant", "is_churn"))
 
     lowest_id_last = F.bitwise_not("account_id")
-    slices = Slices.fit(events, "name_key", F.unix_micros("instant"), F.col("is_churn"), lowest_id_last)
+    slices = Slices.fit(events, ["name_key"], F.unix_micros("instant"), F.col("is_churn"), lowest_id_last)
     is_churn, latest = F.col("is_churn") == 1, F.col("latest")
     by_another = latest.account_id != F.col("account_id")
     churn = F.struct("instant", lowest_id_last.alias("tie_break"), "account_id")

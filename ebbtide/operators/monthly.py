@@ -98,7 +98,7 @@ def company_churn(billing: Billing, months: Months, companies: DataFrame) -> Dat
     per account.
     """
     masks = activity.account_masks(billing, months).join(companies, "account_id")
-    return churn_from_masks(activity.merge(masks, ["company_id"], CHURN_MEASURES), months)
+    return churn_from_masks(activity.merge(masks, months, "company_id", CHURN_MEASURES), months)
 
 
 def churn_by_signup_tier(billing: Billing, months: Months) -> DataFrame:

@@ -17,7 +17,7 @@ from ebbtide.billing import Billing
 from ebbtide.functions.lifecycle import end_or
 from ebbtide.functions.rows import true_and_false
 from ebbtide.functions.times import floor_div, micros_between
-from ebbtide.operators.skew import SLICE, Slices, from_start, max_before, sum_so_far
+from ebbtide.operators.skew import SLICE, Slices, from_start
 from ebbtide.operators.staging import of_customers
 
 # Ranges are joined in runs of this many numbers: longer runs shuffle fewer rows and discard more.
@@ -44,7 +44,7 @@ def _boundary_order(opens: Column) -> tuple[Column, Column, Column]:
 
 def fit_slices(spans: DataFrame) -> Slices:
     """Cut the timelines of the accounts that hold too many of `spans` for one task."""
-    return Slices.fit(_boundaries(spans), "account_id", *_boundary_order(F.col("opens")))
+    return Slices.fit(_boundaries(spans), ["account_id"], *_boundary_order(F.col("opens")))
 
 
 def involved_pieces(spans: DataFrame, slices: Slices) -> DataFrame:
@@ -78,10 +78,9 @@ def overlapping_pairs(pieces: DataFrame, earlier: Column | None = None, later: C
         .select("account_id", SLICE, _run(F.col("number")).alias("run"), "number", F.struct(*_ROW).alias("second"))
     )
     low, high = F.col("low"), F.col("high")
-    in_time = Window.partitionBy("account_id", SLICE).orderBy(*_boundary_order(F.col("opens")))
     running = (
         _boundaries(pieces)
-        .withColumn("number", F.count_if(F.col("opens") & is_numbered).over(from_start(in_time)))
+        .withColumn("number", F.count_if(F.col("opens") & is_numbered).over(_up_to_boundary()))
         .where(F.col("outlasts_next_start") & earlier)
         .groupBy("account_id", SLICE, *_ROW)
         .agg((F.min("number") + 1).alias("low"), F.max("number").alias("high"))
@@ -96,6 +95,10 @@ def _by_start() -> WindowSpec:
     return Window.partitionBy("account_id", SLICE).orderBy("started_at", "subscription_id")
 
 
+def _up_to_boundary() -> WindowSpec:
+    return from_start(Window.partitionBy("account_id", SLICE).orderBy(*_boundary_order(F.col("opens"))))
+
+
 def _run(number: Column) -> Column:
     return floor_div(number, NUMBERS_PER_RUN)
 
@@ -131,20 +134,13 @@ def overlap_counts(subscriptions: DataFrame, as_of: datetime) -> DataFrame:
     """Per account with overlaps, internal or not: its pairs, the rows in any, and the most rows open at once."""
     spans = covered_spans(subscriptions, as_of)
     opens, open_rows = F.col("opens"), F.col("open_rows")
-    swept = fit_slices(spans).accumulate(
-        _boundaries(spans),
-        open_rows=sum_so_far(F.when(opens, 1).otherwise(-1)),
-        last_opening=max_before(F.when(opens, F.col("started_at"))),
-        last_closing=max_before(F.when(~opens, F.col("ended_at"))),
-    )
-    follows_an_opening = F.col("last_closing").isNull() | (F.col("last_closing") <= F.col("last_opening"))
-    was_alone = (open_rows == 0) & follows_an_opening
     return (
-        swept.groupBy("account_id")
+        _boundaries(involved_pieces(spans, fit_slices(spans)))
+        .withColumn("open_rows", F.sum(F.when(opens, 1).otherwise(-1)).over(_up_to_boundary()))
+        .groupBy("account_id")
         .agg(
-            F.sum(F.when(opens, open_rows - 1)).alias("overlap_pairs"),
-            F.count_if(~opens & ~was_alone).alias("subscriptions_involved"),
+            F.sum(F.when(opens & F.col("starts_within_another"), open_rows - 1)).alias("overlap_pairs"),
+            F.count_distinct("subscription_id").alias("subscriptions_involved"),
             F.max(open_rows).alias("peak_concurrent"),
         )
-        .where(F.col("overlap_pairs") > 0)
     )

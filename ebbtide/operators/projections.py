@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
 from ebbtide.operators.frames import stack
-from ebbtide.operators.segments import PLAN_SEGMENT, month_to_month, plans_held, segment_figures
+from ebbtide.operators.segments import PLAN_SEGMENT, counted_months, held_by_month, month_to_month, segment_figures
 from ebbtide.periods import Months
 from ebbtide.session import materialize
 
@@ -45,12 +45,12 @@ def plan_mix_projection(billing: Billing, months: Months, ahead: int = 12) -> Da
     Each month they move between plans, and out of the business, as customers did within `months`.
     """
     moves = materialize(
-        month_to_month(plans_held(billing, months), months)
+        month_to_month(held_by_month(counted_months(billing, months), months, F.col("plan_id")))
         .where(F.col("before").isNotNull())
         .groupBy(
             (F.col("slot") == months.size - 1).alias("is_current"),
-            F.col("before.plan_id").alias("plan_id"),
-            F.col("after.plan_id").alias("next_plan_id"),
+            F.col("before").alias("plan_id"),
+            F.col("after").alias("next_plan_id"),
         )
         .count()
     )

@@ -22,7 +22,7 @@ from ebbtide.periods import Months, as_utc
 def churn_sequence(billing: Billing) -> DataFrame:
     """Every churn with its number within its account, by end and then by id."""
     cancellations = billing.subscriptions.where(is_cancelled() & F.col("ended_at").isNotNull())
-    slices = Slices.fit(cancellations, "account_id", F.unix_micros("ended_at"), F.col("subscription_id"))
+    slices = Slices.fit(cancellations, ["account_id"], F.unix_micros("ended_at"), F.col("subscription_id"))
     churns = true_churns(billing).select("subscription_id", "account_id", "ended_at")
     numbered = slices.accumulate(churns, churn_seq=sum_so_far(F.lit(1))).drop(SLICE)
     return numbered.withColumn("churn_type", churn_type(F.col("churn_seq") == 1))

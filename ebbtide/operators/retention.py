@@ -44,8 +44,7 @@ def cohort_retention(billing: Billing, as_of: datetime) -> DataFrame:
     account = Window.partitionBy("account_id")
     masks = (
         activity.subscription_masks(billing, months)
-        .groupBy("account_id", "block")
-        .agg(F.bit_or("active").alias("active"), F.min("started_at").alias("started_at"))
+        .transform(activity.merge, months, "account_id", ["active"], F.min("started_at").alias("started_at"))
         .transform(of_customers, billing)
         .withColumn("start_month", utc_month(F.min("started_at").over(account)))
         # One bit per account, wherever it lies, makes the cohort's size a sum over its periods.

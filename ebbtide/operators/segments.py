@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
-from ebbtide.functions.lifecycle import is_active_at, is_ever_active_in
+from ebbtide.functions.lifecycle import is_ever_active_in
 from ebbtide.functions.rates import MONEY, percent
+from ebbtide.operators import activity
 from ebbtide.operators.monthly import with_churn_rate
-from ebbtide.operators.skew import lookup
+from ebbtide.operators.skew import Slices, bits_before, lookup
 from ebbtide.operators.staging import (
     PLAN_DETAILS,
     churn_events,
@@ -31,48 +32,50 @@ TIER_SEGMENT = ("plan_name",)
 MONTHS_PER_YEAR = 12
 
 
-def plans_held(billing: Billing, months: Months, detail: str = "plan_id") -> DataFrame:
-    """Each customer that is active in `months`, with the subscription it counts under at each month start.
+def counted_months(billing: Billing, months: Months) -> DataFrame:
+    """Each active customer subscription with a mask of the month starts at which its account counts under it.
 
-    `held` has an entry per month: null, or the `subscription_id` and the column `detail`. Tied starts
-    go to the highest id. One aggregate finds them all, so an account is one row before the shuffle.
+    An account's rows pass by from the latest start, and among equal starts from the highest id. Each
+    gets, as `counted`, those of its active months that no row before it has taken.
     """
-    latest = [F.max(F.when(is_active_at(start, billing.rules), F.col("candidate"))) for start in months.starts()]
-    return (
-        billing.subscriptions.where(is_ever_active_in(months, billing.rules))
-        .withColumn("candidate", F.struct("started_at", "subscription_id", detail))
-        .groupBy("account_id")
-        .agg(F.array(*latest).alias("held"))
-        .transform(of_customers, billing)
-    )
+    rows = billing.subscriptions.where(is_ever_active_in(months, billing.rules))
+    masks = activity.subscription_masks(billing.with_tables(subscriptions=rows), months)
+    slices = Slices.fit(masks, ["account_id", "block"], -F.unix_micros("started_at"), F.bitwise_not("subscription_id"))
+    passed = slices.accumulate(of_customers(masks, billing), taken=bits_before(F.col("active")))
+    return passed.withColumn("counted", activity.without("active", "taken"))
 
 
-def month_to_month(accounts: DataFrame, months: Months) -> DataFrame:
-    """One row per account and `slot`, with what is `held` at its start (`before`) and the next (`after`)."""
-    slot = F.col("slot")
-    return accounts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(months.size - 1)))).withColumns(
-        {"before": F.get("held", slot), "after": F.get("held", slot + 1)}
-    )
+def held_by_month(counted: DataFrame, months: Months, value: Column) -> DataFrame:
+    """Per account of `counted_months`, an array `held` with each month's `value`; null where it is not active."""
+    held = [F.max(F.when(activity.has_slot("counted", slot), value)) for slot in range(months.size)]
+    return counted.groupBy("account_id").agg(F.array(*held).alias("held"))
+
+
+def month_to_month(accounts: DataFrame) -> DataFrame:
+    """One row per account and `slot`, with what is `held` at its start (`before`) and at the next (`after`)."""
+    by_month = accounts.select("*", F.posexplode("held").alias("slot", "before"))
+    return by_month.withColumn("after", F.get("held", F.col("slot") + 1))
 
 
 def plan_at_month_start(billing: Billing, months: Months) -> DataFrame:
     """The one subscription and plan that each customer counts under at each month start."""
-    known = billing.with_tables(subscriptions=on_known_plans(billing.subscriptions, billing))
-    snapshot = (
-        plans_held(known, months)
-        .select("account_id", F.posexplode("held").alias("slot", "held"))
-        .where(F.col("held").isNotNull())
-        .select(months.day(F.col("slot")).alias("month"), "account_id", "held.subscription_id", "held.plan_id")
+    counted = with_plan(counted_months(on_known_plans(billing), months), billing)
+    return (
+        activity.each_slot(counted, months)
+        .where(F.getbit("counted", "bit") == 1)
+        .select(months.day(F.col("slot")).alias("month"), "account_id", "subscription_id", *PLAN_DETAILS)
     )
-    return with_plan(snapshot, billing).select("month", "account_id", "subscription_id", *PLAN_DETAILS)
 
 
 def active_by_segment(billing: Billing, months: Months, segment: Sequence[str]) -> DataFrame:
     """`active_start` and `mrr_at_start` per month and segment that has accounts."""
+    patterns = counted_months(on_known_plans(billing), months).groupBy("plan_id", "block", "counted").count()
+    revenue = F.sum(F.col("count") * F.col("price_usd")).cast(MONEY)
     return (
-        plan_at_month_start(billing, months)
-        .groupBy("month", *segment)
-        .agg(F.count("*").alias("active_start"), F.sum("price_usd").cast(MONEY).alias("mrr_at_start"))
+        activity.each_slot(with_plan(patterns, billing), months)
+        .where(F.getbit("counted", "bit") == 1)
+        .groupBy(months.day(F.col("slot")).alias("month"), *segment)
+        .agg(F.sum("count").alias("active_start"), revenue.alias("mrr_at_start"))
     )
 
 
@@ -166,10 +169,9 @@ def top_churned_accounts(billing: Billing, months: Months, top: int = 10) -> Dat
 
 def growth_bridge(billing: Billing, months: Months) -> DataFrame:
     """How accounts and revenue moved from each month start to the next, for all but the last of `months`."""
-    priced = billing.with_tables(subscriptions=with_plan(billing.subscriptions, billing, "left"))
-    accounts = plans_held(priced, months, "price_usd").join(first_starts(billing), "account_id")
+    priced = with_plan(counted_months(billing, months), billing, "left")
     was_active, is_active = F.col("before").isNotNull(), F.col("after").isNotNull()
-    change = _money_or_zero(F.col("after.price_usd")) - _money_or_zero(F.col("before.price_usd"))
+    change = F.zeroifnull("after") - F.zeroifnull("before")
     movement = (
         F.when(~was_active & (months.slot("first_started_at") >= F.col("slot")), "new")
         .when(~was_active, "returned")
@@ -179,7 +181,9 @@ def growth_bridge(billing: Billing, months: Months) -> DataFrame:
         .otherwise("unchanged")
     )
     return (
-        month_to_month(accounts, months)
+        held_by_month(priced, months, F.zeroifnull("price_usd"))
+        .join(first_starts(billing), "account_id")
+        .transform(month_to_month)
         .where((F.col("slot") < months.size - 1) & (was_active | is_active))
         .groupBy(months.day(F.col("slot")).alias("month"), movement.alias("movement"))
         .agg(F.count("*").alias("total_accounts"), F.sum(change).cast(MONEY).alias("mrr_change"))

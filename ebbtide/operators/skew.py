@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 SLICE = "slice"
 
-# A key is cut once it outgrows both this many rows and half of an average shuffle partition.
+# A key is cut once it outgrows both this many rows and a quarter of an average shuffle partition.
 MIN_SLICE_ROWS_SETTING = "spark.ebbtide.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
@@ -60,35 +60,41 @@ def min_before(value: Column) -> Running:
     return Running(value, F.min, F.least, False)
 
 
+def bits_before(value: Column) -> Running:
+    """The bits that are set in the `value` of any row before each row."""
+    return Running(value, F.bit_or, lambda left, right: F.coalesce(left.bitwiseOR(right), left, right), False)
+
+
 @dataclass(frozen=True)
 class Slices:
     """An order of each key's rows, cut into ranges of bounded size.
 
     Attributes:
-        key: The column that groups the rows.
+        keys: The columns that group the rows.
         order: Non-null integer expressions that sort a key's rows. Rows that tie on all of them
             cannot be parted, so the last one should be an id.
         cuts: Sorted positions, each the hash of a key followed by values of `order`.
     """
 
-    key: str
+    keys: Sequence[str]
     order: Sequence[Column]
     cuts: Sequence[Sequence[int]] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, *order: Column) -> "Slices":
+    def fit(cls, rows: DataFrame, keys: Sequence[str], *order: Column) -> "Slices":
         """Choose cuts from a bounded sample of `rows`, or of cheaper rows that are spread alike."""
         conf = rows.sparkSession.conf
-        slices = min(2 * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+        slices = min(4 * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
         total = rows.count()
         slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total // slices, 1)
-        uncut = cls(key, order)
+        uncut = cls(keys, order)
         if total <= slice_rows:
             return uncut
         step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
         sample = rows.sample(step / slice_rows, seed=0).select(uncut._position())
         by_key = groupby(sorted(row[0] for row in sample.collect()), itemgetter(0))
-        return cls(key, order, [cut for _, positions in by_key for cut in list(positions)[step::step]])
+        cuts = [cut for _, positions in by_key for cut in list(positions)[step::step]]
+        return cls(keys, order, cuts[:MAX_SLICES])
 
     def number(self, *order: Column) -> Column:
         """The slice that holds a row, or the place `order` within the row's key. It rises with the order."""
@@ -109,11 +115,11 @@ class Slices:
             return rows
         sliced = rows.withColumn(SLICE, self.number())
         # Rows that a join left partitioned by the key alone would suit the window too, all in one task.
-        return sliced.repartition(self.key, SLICE) if self.cuts else sliced
+        return sliced.repartition(*self.keys, SLICE) if self.cuts else sliced
 
     def window(self) -> WindowSpec:
         """One slice of one key in order, for rows that have the column `SLICE`."""
-        return Window.partitionBy(self.key, SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add a column for each running total over the whole order of each row's key.
@@ -128,8 +134,8 @@ class Slices:
         )
         if not self.cuts:
             return within
-        # The broadcast side has one row per slice of a cut key, so about 2 * MAX_SLICES at most.
-        joined = within.join(F.broadcast(self._carried(rows, totals)), [self.key, SLICE], "left")
+        # The broadcast side has one row per slice of a cut key, so 2 * MAX_SLICES at most.
+        joined = within.join(F.broadcast(self._carried(rows, totals)), [*self.keys, SLICE], "left")
         whole = {name: total.combine(F.col(name), F.col("carried")[name]) for name, total in totals.items()}
         return joined.withColumns(whole).select(within.columns)
 
@@ -137,18 +143,18 @@ class Slices:
         """For each slice of a cut key, the totals over all its earlier slices."""
         per_slice = (
             rows.where(self._is_cut())
-            .groupBy(self.key, SLICE if SLICE in rows.columns else self.number().alias(SLICE))
+            .groupBy(*self.keys, SLICE if SLICE in rows.columns else self.number().alias(SLICE))
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )
-        earlier = from_start(Window.partitionBy(self.key).orderBy(SLICE), includes_row=False)
+        earlier = from_start(Window.partitionBy(*self.keys).orderBy(SLICE), includes_row=False)
         carried = [total.aggregate(F.col(name)).over(earlier).alias(name) for name, total in totals.items()]
-        return per_slice.select(self.key, SLICE, F.struct(*carried).alias("carried"))
+        return per_slice.select(*self.keys, SLICE, F.struct(*carried).alias("carried"))
 
     def _position(self, *order: Column) -> Column:
-        return F.array(F.xxhash64(self.key), *(part.cast("long") for part in order or self.order))
+        return F.array(F.xxhash64(*self.keys), *(part.cast("long") for part in order or self.order))
 
     def _is_cut(self) -> Column:
-        return F.xxhash64(self.key).isin(sorted({cut[0] for cut in self.cuts}))
+        return F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in self.cuts}))
 
 
 def from_start(window: WindowSpec, includes_row: bool = True) -> WindowSpec:

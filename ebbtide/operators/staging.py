@@ -39,9 +39,10 @@ def of_customers(rows: DataFrame, billing: Billing) -> DataFrame:
     return rows.join(customers(billing).select("account_id"), "account_id", "left_semi").select(rows.columns)
 
 
-def on_known_plans(rows: DataFrame, billing: Billing) -> DataFrame:
-    """Keep the rows whose `plan_id` is on the price list."""
-    return rows.join(billing.plans.select("plan_id"), "plan_id", "left_semi").select(rows.columns)
+def on_known_plans(billing: Billing) -> Billing:
+    """The billing data without the subscriptions whose plan is not on the price list."""
+    known = billing.subscriptions.join(billing.plans.select("plan_id"), "plan_id", "left_semi")
+    return billing.with_tables(subscriptions=known)
 
 
 def with_plan(rows: DataFrame, billing: Billing, how: str = "inner") -> DataFrame:

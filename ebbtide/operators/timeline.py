@@ -43,7 +43,7 @@ def with_next_start(subscriptions: DataFrame, wanted: Column, since: str, inclus
     events = stack([rows.withColumn("is_start", F.lit(False)), starts])
     # The pass runs backwards in time, so a start counts if it sorts before the row.
     sorts_late = F.col("is_start") != inclusive
-    slices = Slices.fit(events, "account_id", -F.unix_micros(since), sorts_late.cast("int"), F.col("subscription_id"))
+    slices = Slices.fit(events, ["account_id"], -F.unix_micros(since), sorts_late.cast("int"), F.col("subscription_id"))
     passed = slices.accumulate(events, next_started_at=min_before(F.when(F.col("is_start"), F.col(since))))
     return passed.where(~F.col("is_start")).select(*rows.columns, "next_started_at")
 
@@ -103,7 +103,7 @@ def masked_churn(billing: Billing, months: Months) -> DataFrame:
 
     instant, is_cover = F.unix_micros("instant"), F.col("until").isNotNull()
     order = instant, is_cover.cast("int"), F.when(is_cover, F.col("subscription_id")).otherwise(0)
-    passed = Slices.fit(with_covers(rows.where(is_cancelled())), "account_id", *order).accumulate(
+    passed = Slices.fit(with_covers(rows.where(is_cancelled())), ["account_id"], *order).accumulate(
         with_covers(churn_instants(billing)), covered_until=max_before(F.col("until"))
     )
     is_masked = (F.col("covered_until") > instant).eqNullSafe(True)
@@ -129,7 +129,7 @@ def coverage_spells(billing: Billing, as_of: datetime) -> DataFrame:
     """Merge each customer's overlapping and back-to-back subscriptions into numbered, unbroken spells."""
     running = billing.subscriptions.where(is_running(billing.rules)).withColumn("is_open", F.col("ended_at").isNull())
     spans = covered_spans(running, as_of)
-    slices = Slices.fit(spans, "account_id", F.unix_micros("started_at"), F.col("subscription_id"))
+    slices = Slices.fit(spans, ["account_id"], F.unix_micros("started_at"), F.col("subscription_id"))
     reached = slices.accumulate(spans, covered_until=max_before(F.col("ended_at")))
     gap = micros_between("covered_until", "started_at")
     begins_spell = gap.isNull() | (gap > 0)

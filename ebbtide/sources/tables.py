@@ -8,7 +8,6 @@ table as it was and a running reader keeps its files. A table takes one writer a
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +44,22 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return any(map(self._is_finished, self._begun()))
 
-    def has(self, label: str) -> bool:
-        """Whether a write under `label` has finished."""
-        return any(write.label == label for write in self._finished())
+    def generation(self) -> int:
+        """A number that changes whenever the table is replaced, but not when it is appended to."""
+        wholes = (write for write in reversed(self._begun()) if write.kind == _WHOLE)
+        return next((write.number for write in wholes if self._is_finished(write)), 0)
 
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that make up the table, now or just before the write labelled `before`."""
-        writes = list(takewhile(lambda write: before is None or write.label != before, self._finished()))
-        start = max((index for index, write in enumerate(writes) if write.kind == _WHOLE), default=0)
-        return [write.folder for write in writes[start:]]
+        limit, current = self._labelled(before), []
+        earlier = [write for write in self._begun() if limit is None or write.number < limit.number]
+        for write in filter(self._is_finished, reversed(earlier)):
+            current.append(write.folder)
+            if write.kind == _WHOLE:
+                break
+        return current[::-1]
 
     def superseded_folders(self) -> list[str]:
         """Folders older than the current content, for a retention policy to clear."""
@@ -81,23 +85,30 @@ class Table:
         return self._write(rows, _ADDED, label)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        done = [write.folder for write in self._finished() if write.label == label] if label else []
-        if not done:
-            number = max((write.number for write in self._begun()), default=0) + 1
-            name = ".".join(filter(None, (f"{number:09d}", kind, label)))
-            if not _FOLDER_NAME.fullmatch(name):
-                raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
-            done = [f"{self.path}/{name}"]
-            formats.save(rows, done[0], self.file_format, self.rows_per_file)
-        return formats.load(self.spark, done, self.file_format, rows.schema)
+        write = self._labelled(label)
+        if write is None:
+            write = self._next(kind, label)
+            formats.save(rows, write.folder, self.file_format, self.rows_per_file)
+        return formats.load(self.spark, [write.folder], self.file_format, rows.schema)
+
+    def _next(self, kind: str, label: str | None) -> _Write:
+        number = max((write.number for write in self._begun()), default=0) + 1
+        name = ".".join(filter(None, (f"{number:09d}", kind, label)))
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
+        return _Write(number, kind, label, f"{self.path}/{name}")
+
+    def _labelled(self, label: str | None) -> _Write | None:
+        attempts = [write for write in self._begun() if write.label == label] if label else []
+        return next(filter(self._is_finished, attempts), None)
 
     def _begun(self) -> list[_Write]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
         writes = [_Write(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches]
         return sorted(writes, key=lambda write: write.number)
 
-    def _finished(self) -> list[_Write]:
-        return [write for write in self._begun() if exists(self.spark, f"{write.folder}/_SUCCESS")]
+    def _is_finished(self, write: _Write) -> bool:
+        return exists(self.spark, f"{write.folder}/_SUCCESS")
 
 
 @dataclass(frozen=True)

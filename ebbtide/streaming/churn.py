@@ -46,10 +46,10 @@ class MonthlyChurn(StreamJob):
     def _newly_active(self, batch: DataFrame, label: str) -> DataFrame:
         """Per month, how many customers the batch shows to be active that no earlier batch did."""
         masks = activity.subscription_masks(self.billing.with_tables(subscriptions=batch), self.months)
-        accounts = of_customers(activity.merge(masks, ["account_id"], ["active"]), self.billing)
+        accounts = of_customers(activity.merge(masks, self.months, "account_id", ["active"]), self.billing)
         arrived, history = self.remember("active_months", accounts, label)
         compared = _beside_history(arrived, history, ["account_id", "block"], F.bit_or("active").alias("known"))
-        gained = compared.withColumn("active_start", F.col("active").bitwiseAND(F.bitwise_not(F.zeroifnull("known"))))
+        gained = compared.withColumn("active_start", activity.without("active", "known"))
         return activity.tally(gained, self.months, ["active_start"]).withColumnRenamed("period", "cohort_month")
 
     def _newly_churned(self, batch: DataFrame, label: str) -> DataFrame:

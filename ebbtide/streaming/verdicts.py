@@ -91,10 +91,10 @@ def _with_successors(events: DataFrame, spread_like: DataFrame) -> DataFrame:
 
     def both_ways(rows: DataFrame) -> DataFrame:
         edge = F.col("committed") + F.when(is_end, direction * F.lit(tolerance).cast("long")).otherwise(0)
-        block = F.struct(*_MEETING_POINT, direction, floor_div(edge, 2 * tolerance).alias("block"))
         passes = rows.withColumn("direction", F.explode(F.lit([1, -1])))
-        return passes.withColumns({"block": block, "position": edge * direction})
+        return passes.withColumns({"block": floor_div(edge, 2 * tolerance), "position": edge * direction})
 
-    slices = Slices.fit(both_ways(spread_like), "block", F.col("position"), is_end.cast("int"), F.col("change_id"))
+    one_pass = [*_MEETING_POINT, "direction", "block"]
+    slices = Slices.fit(both_ways(spread_like), one_pass, F.col("position"), is_end.cast("int"), F.col("change_id"))
     passed = slices.accumulate(both_ways(events), successor_id=max_before(F.when(~is_end, F.col("subscription_id"))))
     return passed.where(is_end).groupBy(events.columns).agg(F.max("successor_id").alias("successor_id"))

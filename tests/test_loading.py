@@ -70,6 +70,9 @@ def test_an_append_that_is_stopped_and_repeated_adds_each_row_once(spark, raw, w
         assert warehouse.table(quarantine("subscriptions")).read().count() == raw.subscriptions.count() - 1
     assert append_billing_tables(raw, warehouse, "sent-again").subscriptions.isEmpty()
 
+    write_billing(billing_of(spark, []), warehouse)
+    assert values_of(append_billing_tables(raw, warehouse).subscriptions, "subscription_id") == [1]
+
 
 def test_a_restarted_run_skips_finished_stages_and_keeps_its_instant(raw, warehouse):
     with stopped_while_writing("mart_churn_by_plan"):

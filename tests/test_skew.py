@@ -27,7 +27,7 @@ def test_running_totals_equal_those_of_one_pass_in_python(strained):
     values = [rng.choice([None, rng.randrange(-99, 99)]) for _ in range(600)]
     rows = [(rng.choice("aaabc"), rng.randrange(-9, 9), row_id, value) for row_id, value in enumerate(values)]
     data, value = frame(strained, "key string, time long, id long, value long", rows), F.col("value")
-    slices = Slices.fit(data, "key", F.col("time"), F.col("id"))
+    slices = Slices.fit(data, ["key"], F.col("time"), F.col("id"))
     assert len(slices.cuts) > 5
     first = slices.accumulate(data, total=sum_so_far(value), high=max_before(value), low=min_before(value))
     second = slices.accumulate(first, highest_total=max_before(F.col("total")))
@@ -46,7 +46,7 @@ def test_running_totals_equal_those_of_one_pass_in_python(strained):
 
 
 def test_a_hot_key_is_cut_into_fair_shares_even_if_its_times_tie(lopsided):
-    slices = Slices.fit(lopsided, "key", F.col("time"), F.col("id"))
+    slices = Slices.fit(lopsided, ["key"], F.col("time"), F.col("id"))
     sizes = slices.partition(lopsided).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 8
     assert sizes.where(F.col("key") >= 0).count() == 5000
@@ -54,7 +54,7 @@ def test_a_hot_key_is_cut_into_fair_shares_even_if_its_times_tie(lopsided):
 
 
 def test_keys_of_ordinary_size_are_not_cut(spark):
-    assert not Slices.fit(spark.range(1000).withColumn("key", F.lit(1)), "key", F.col("id")).cuts
+    assert not Slices.fit(spark.range(1000).withColumn("key", F.lit(1)), ["key"], F.col("id")).cuts
 
 
 def test_spark_can_split_the_hot_key_of_a_lookup_but_not_of_a_plain_join(spark):
