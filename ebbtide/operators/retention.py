@@ -10,7 +10,7 @@ from ebbtide.functions.lifecycle import is_running, is_ever_active_in
 from ebbtide.functions.rates import percent
 from ebbtide.functions.times import utc_month, whole_periods
 from ebbtide.operators import activity
-from ebbtide.operators.frames import stack
+from ebbtide.operators.frames import single_row, stack
 from ebbtide.operators.monthly import whole_history
 from ebbtide.operators.segments import PLAN_SEGMENT
 from ebbtide.operators.staging import of_customers, true_churns, with_plan
@@ -28,7 +28,7 @@ def daily_activity(billing: Billing, days: Days) -> DataFrame:
             activity.customer_masks(billing, days).select("block", F.col("active").alias("active_accounts"), "churned"),
             seats.select("block", F.col("active").alias("active_subscriptions")),
             # An empty mask, so that the days are listed even if there is nothing to count.
-            billing.subscriptions.sparkSession.range(1).select(F.lit(0).alias("block")),
+            single_row(seats.sparkSession, block=0),
         ]
     )
     counts = activity.tally(masks, days, ["active_accounts", "active_subscriptions", "churned"])

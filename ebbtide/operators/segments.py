@@ -156,15 +156,16 @@ def top_churned_accounts(billing: Billing, months: Months, top: int = 10) -> Dat
     Spark applies the limit on the rank in every task before it shuffles by month.
     """
     by_loss = Window.partitionBy("month").orderBy(F.desc("churned_mrr"), "account_id")
-    return (
+    ranked = (
         churn_events(billing, months)
         .groupBy("month", "account_id")
         .agg(F.count("*").alias("churn_rows"), _money_or_zero(F.sum("price_usd")).alias("churned_mrr"))
         .withColumn("loss_rank", F.row_number().over(by_loss))
         .where(F.col("loss_rank") <= top)
-        .join(customers(billing), "account_id")
-        .select("month", "loss_rank", "account_id", "company_name", "churn_rows", "churned_mrr")
     )
+    # The broadcast side has `top` rows per month at most.
+    named = customers(billing).join(F.broadcast(ranked), "account_id")
+    return named.select("month", "loss_rank", "account_id", "company_name", "churn_rows", "churned_mrr")
 
 
 def growth_bridge(billing: Billing, months: Months) -> DataFrame:

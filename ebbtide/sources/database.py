@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.billing import BILLING_TABLES, Billing
-from ebbtide.sources.schemas import CONSTRAINTS, SCHEMAS, conform
+from ebbtide.sources.schemas import CONSTRAINTS, OPTIONAL_COLUMNS, SCHEMAS, conform
 
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_FETCH = 10_000
@@ -51,7 +51,8 @@ class Database:
 
     def read_table(self, spark: SparkSession, table: str, schema: StructType, key: str | None = None) -> DataFrame:
         """Read a table under `schema`. Given an integer `key`, tasks read equal shares of it side by side."""
-        return conform(self._open(spark, table, self._key_ranges(spark, table, key) if key else None), schema, table)
+        rows = self._open(spark, table, self._key_ranges(spark, table, key) if key else None)
+        return conform(rows, schema, table, OPTIONAL_COLUMNS.get(table, ()))
 
     def read_query(self, spark: SparkSession, query: str, schema: StructType, key: str | None = None) -> DataFrame:
         """Read the result of a SELECT statement that the database runs, like `read_table`."""

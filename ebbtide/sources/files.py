@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.billing import BILLING_TABLES, Billing
 from ebbtide.sources import formats
 from ebbtide.sources.folders import exists, parquet_footer_has
-from ebbtide.sources.schemas import IMPORT_PREFIX, SCHEMAS, conform, require_columns
+from ebbtide.sources.schemas import IMPORT_PREFIX, OPTIONAL_COLUMNS, SCHEMAS, conform
 from ebbtide.sources.tables import Warehouse
 
 
@@ -26,9 +26,10 @@ def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "
         FileNotFoundError: The folder does not hold it.
         SchemaError: Its files lack a column, which would otherwise read as all null.
     """
-    paths, schema = table_paths(spark, folder, name, file_format), SCHEMAS[name]
+    paths = table_paths(spark, folder, name, file_format)
+    schema, optional = SCHEMAS[name], OPTIONAL_COLUMNS.get(name, ())
     if file_format == "parquet" and not parquet_footer_has(spark, paths[-1], schema.names):
-        require_columns(formats.load(spark, paths, file_format).columns, schema, f"{name} in {folder}")
+        return conform(formats.load(spark, paths, file_format), schema, f"{name} in {folder}", optional)
     return formats.load(spark, paths, file_format, schema).select(schema.names)
 
 
@@ -44,8 +45,11 @@ def read_import(spark: SparkSession, folder: str, file_format: str = "parquet")
 
 def read_catalog(spark: SparkSession, namespace: str) -> Billing:
     """Read plans, accounts and subscriptions from a namespace of Spark's catalog instead of a folder."""
-    names = {table: f"{namespace}.{table}" for table in BILLING_TABLES}
-    return Billing(*(conform(spark.table(name), SCHEMAS[table], name) for table, name in names.items()))
+
+    def read(name: str) -> DataFrame:
+        return conform(spark.table(f"{namespace}.{name}"), SCHEMAS[name], name, OPTIONAL_COLUMNS.get(name, ()))
+
+    return Billing(*map(read, BILLING_TABLES))
 
 
 def write_billing(billing: Billing, target: Warehouse) -> Billing:

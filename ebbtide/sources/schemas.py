@@ -1,9 +1,10 @@
 """The fixed schemas of all inputs, and the constraints that the billing tables must meet."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -61,6 +62,9 @@ SCHEMAS = {
     "export_lines": _schema(line_id=_ID, file_name=_TEXT, line=_TEXT),
 }
 
+# Columns that not every billing system keeps. Only some variants of the reports use them.
+OPTIONAL_COLUMNS = {"accounts": ("tier", "parent_account_id", "is_internal")}
+
 
 @dataclass(frozen=True)
 class Constraints:
@@ -95,15 +99,15 @@ CONSTRAINTS = {
 }
 
 
-def conform(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
-    """Give rows from a source with its own schema the columns and types of a fixed one."""
-    require_columns(rows.columns, schema, origin)
-    return rows.select([rows[column.name].cast(column.dataType).alias(column.name) for column in schema])
-
+def conform(rows: DataFrame, schema: StructType, origin: str, optional: Collection[str] = ()) -> DataFrame:
+    """Give rows the columns and types of a fixed schema. Absent columns that are `optional` become null.
 
-def require_columns(found: Iterable[str], schema: StructType, origin: str) -> None:
-    """Raise `SchemaError` unless `found` has every column of `schema`, in any case and order."""
-    present = {name.lower() for name in found}
-    missing = [name for name in schema.names if name.lower() not in present]
-    if missing:
+    Raises:
+        SchemaError: Any other column is absent. The message names it and the `origin` of the rows.
+    """
+    present = {name.lower() for name in rows.columns}
+    absent = [name for name in schema.names if name.lower() not in present]
+    if missing := [name for name in absent if name not in optional]:
         raise SchemaError(f"{origin} lacks the column(s) {', '.join(missing)}")
+    filled = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
+    return filled.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in schema])

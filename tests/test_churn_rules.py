@@ -104,6 +104,12 @@ def test_a_month_has_the_same_figures_in_a_report_of_any_length(billing, length)
     assert set(report[:-30]) <= {(0, 0)}
 
 
+def test_plan_reports_over_many_years_agree_with_short_ones(billing):
+    for report in (segments.revenue_churn_by_plan, segments.growth_bridge):
+        long_run = rows_of(report(billing, Months.trailing(AS_OF, 65)))
+        assert [row for row in long_run if row[0] >= HALF_YEAR.first_day] == rows_of(report(billing, HALF_YEAR))
+
+
 def test_days_agree_with_months_on_the_first_of_each_month(billing):
     days = Days.between(YEAR.first_day, AS_OF.date())
     daily = dict(rows_of(retention.daily_activity(billing, days), "day", "active_accounts"))

@@ -105,11 +105,11 @@ def table_and_log(spark):
     return table, frame(spark, SCHEMAS["subscription_changes"], log)
 
 
-def test_merging_a_log_twice_equals_merging_it_once(table_and_log, warehouse):
+def test_merging_again_changes_neither_the_table_nor_the_quarantine(table_and_log, warehouse):
     table, log = table_and_log
     warehouse.table("subscriptions").replace(table)
-    for _ in range(2):
-        merged = merge_changes(SUBSCRIPTION_LOG, log, warehouse)
+    for changes in (log, log, log.where("change_id > 8")):
+        merged = merge_changes(SUBSCRIPTION_LOG, changes, warehouse)
         assert rows_of(merged, "subscription_id", "status") == [(1, "active"), (3, "active")]
         assert values_of(warehouse.table(quarantine("subscription_changes")).read(), "change_id") == [8]
 

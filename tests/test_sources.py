@@ -58,6 +58,13 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
         read_billing(spark, str(tmp_path))
 
 
+def test_a_billing_system_may_lack_the_optional_account_columns(spark, tmp_path):
+    basic = frame(spark, "account_id int, company_name string, created_at timestamp", [(1, "Northwind", "2024-01-01")])
+    basic.write.parquet(str(tmp_path / "accounts.parquet"))
+    accounts = read_table(spark, str(tmp_path), "accounts")
+    assert_same(accounts, frame(spark, SCHEMAS["accounts"], [(1, "Northwind", "2024-01-01")]))
+
+
 def test_a_partitioned_folder_reads_under_the_fixed_schema(spark, tmp_path):
     plan_catalog(spark).write.partitionBy("plan_name").parquet(str(tmp_path / "plans.parquet"))
     plans = read_table(spark, str(tmp_path), "plans")
