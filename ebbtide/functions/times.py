@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def date_literal(day: date) -> Column:
+    """A date as a constant. Unlike `F.lit`, this holds for placeholder dates such as the year 1."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def instant_literal(instant: datetime) -> Column:
+    """A time with a zone as a constant, for any year."""
+    return F.lit(instant.isoformat()).cast("timestamp_ltz")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The microseconds from one timestamp to another."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -51,7 +51,8 @@ def cluster_churned_accounts(billing: Billing, as_of: datetime, clusters: int =
     stages = [
         VectorAssembler(inputCols=list(logs), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster"),
+        # Spark's default solver fails when there are fewer different accounts than clusters.
+        KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster", solver="row"),
     ]
     points = accounts.withColumns(logs)
     model = Pipeline(stages=stages).fit(points)

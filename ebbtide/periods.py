@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.times import utc_date
+from ebbtide.functions.times import date_literal, instant_literal, utc_date
 
 # How many months the standard reports look back, the current month included.
 TREND_MONTHS = 12
@@ -60,7 +60,7 @@ class Periods(ABC):
 
     def contain(self, instant: str) -> Column:
         """Whether a timestamp column lies in the run, as bounds that reach the file scan."""
-        return (F.col(instant) >= self.start) & (F.col(instant) < self.end)
+        return (F.col(instant) >= instant_literal(self.start)) & (F.col(instant) < instant_literal(self.end))
 
     def spine(self, spark: SparkSession) -> DataFrame:
         """One row per period with its first day and the next period's, to join against in SQL."""
@@ -91,7 +91,7 @@ class Months(Periods):
         return F.year(day) * 12 + F.month(day) - (_month_number(self.first_day) + 1)
 
     def day(self, slot: Column) -> Column:
-        return F.add_months(F.lit(self.first_day), slot)
+        return F.add_months(date_literal(self.first_day), slot)
 
 
 class Days(Periods):
@@ -106,10 +106,10 @@ class Days(Periods):
         return _midnight(self.first_day + timedelta(days=slot))
 
     def slot(self, instant: str) -> Column:
-        return F.datediff(utc_date(instant), F.lit(self.first_day))
+        return F.datediff(utc_date(instant), date_literal(self.first_day))
 
     def day(self, slot: Column) -> Column:
-        return F.date_add(F.lit(self.first_day), slot)
+        return F.date_add(date_literal(self.first_day), slot)
 
 
 def _month_number(day: date) -> int:

@@ -109,3 +109,9 @@ def test_clusters_recover_kinds_of_customers(spark):
     members = clustered.groupBy("cluster").agg(F.sort_array(F.collect_list("account_id")).alias("members"))
     assert values_of(members, "members") == [list(range(10)), list(range(10, 20)), [21]]
     assert "long stay" in clustered.where("account_id = 10").first()["cluster_label"]
+
+
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_than_clusters_give_fewer_clusters(spark, kinds):
+    rows = [(key, key, key % kinds + 1, "cancelled", "2024-01-01", "2024-02-01") for key in range(9)]
+    assert len(set(values_of(cluster_churned_accounts(billing_of(spark, rows), at("2024-06-15")), "cluster"))) == kinds

@@ -83,7 +83,7 @@ def test_rebuilding_months_leaves_the_others(spark, warehouse):
     assert [active for _, active in rows_of(rebuilt, "cohort_month", "active_start")] == [0, *[12] * 13, 18, 18, 12, 12]
 
 
-@pytest.mark.parametrize(("start", "months"), [("2024-06-30", 1), ("2024-07-01", 0)])
-def test_history_begins_no_later_than_the_current_month(spark, warehouse, start, months):
+@pytest.mark.parametrize(("start", "months"), [("0001-01-01", 2023 * 12 + 6), ("2024-06-30", 1), ("2024-07-01", 0)])
+def test_history_runs_from_the_first_start_to_the_current_month(spark, warehouse, start, months):
     billing = billing_of(spark, [(1, 1, 1, "active", start)])
     assert history.backfill_monthly_churn(billing, warehouse, AS_OF).count() == months
