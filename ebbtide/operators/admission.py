@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from ebbtide.operators.assertions import any_null, any_unaccepted
 from ebbtide.operators.frames import stack
 from ebbtide.operators.skew import lookup
-from ebbtide.session import materialize
+from ebbtide.session import materialize, shuffle_partitions
 from ebbtide.sources.schemas import Constraints
 
 LOADED = "loaded"
 
-# Copies of a refused row are written out in lots of this size, so that no task gets them all.
-COPIES_PER_LOT = 100_000
+# More copies of a refused row than this are written out in lots, so that no task gets them all.
+FLOOD_COPIES = 100
+COPIES_PER_LOT = 20_000
 
 
 class Verdict(NamedTuple):
@@ -65,6 +66,16 @@ def _flag_known(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
 
 
 def _one_row_per_copy(rows: DataFrame) -> DataFrame:
-    lots = rows.withColumn("lot_start", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_LOT))))
-    lot = F.sequence("lot_start", F.least("copies", F.col("lot_start") + COPIES_PER_LOT - 1))
-    return lots.repartition(*lots.columns).withColumn("copy", F.explode(lot))
+    """Repeat each row `copies` times.
+
+    A flood of copies is dealt out in lots first. The number of tasks is stated, because Spark would
+    take the few small rows that stand for the lots as work for one.
+    """
+    is_flood = F.col("copies") > FLOOD_COPIES
+    lots = (
+        rows.where(is_flood)
+        .withColumn("dealt", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_LOT))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "dealt")
+        .withColumn("copies", F.least(F.col("copies") - F.col("dealt"), F.lit(COPIES_PER_LOT)))
+    )
+    return stack([rows.where(~is_flood), lots]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

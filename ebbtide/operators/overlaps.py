@@ -17,7 +17,7 @@ from ebbtide.billing import Billing
 from ebbtide.functions.lifecycle import end_or
 from ebbtide.functions.rows import true_and_false
 from ebbtide.functions.times import floor_div, micros_between
-from ebbtide.operators.skew import SLICE, Slices, from_start
+from ebbtide.operators.skew import SLICE, Slices, from_start, max_before, sum_so_far
 from ebbtide.operators.staging import of_customers
 
 # Ranges are joined in runs of this many numbers: longer runs shuffle fewer rows and discard more.
@@ -121,7 +121,8 @@ def _describe(pairs: DataFrame) -> DataFrame:
 def subscription_overlaps(billing: Billing, as_of: datetime) -> DataFrame:
     """Every pair of one customer's subscriptions that overlap, with their statuses, starts and shared time."""
     spans = covered_spans(billing.subscriptions, as_of)
-    return of_customers(overlapping_pairs(involved_pieces(spans, fit_slices(spans))), billing)
+    # Internal accounts go first, as a load test can have countless overlaps that nobody wants listed.
+    return overlapping_pairs(involved_pieces(of_customers(spans, billing), fit_slices(spans)))
 
 
 def overlap_report(billing: Billing, as_of: datetime) -> DataFrame:
@@ -131,16 +132,27 @@ def overlap_report(billing: Billing, as_of: datetime) -> DataFrame:
 
 
 def overlap_counts(subscriptions: DataFrame, as_of: datetime) -> DataFrame:
-    """Per account with overlaps, internal or not: its pairs, the rows in any, and the most rows open at once."""
+    """Per account with overlaps, internal or not: its pairs, the rows in any, and the most rows open at once.
+
+    A row that opens pairs with all rows that are open then, so a running count is all it takes. That
+    stays linear even for an account whose seats all overlap, and whose pairs are too many to list.
+    """
     spans = covered_spans(subscriptions, as_of)
     opens, open_rows = F.col("opens"), F.col("open_rows")
+    swept = fit_slices(spans).accumulate(
+        _boundaries(spans),
+        open_rows=sum_so_far(F.when(opens, 1).otherwise(-1)),
+        last_opening=max_before(F.when(opens, F.col("started_at"))),
+        last_closing=max_before(F.when(~opens, F.col("ended_at"))),
+    )
+    follows_an_opening = F.col("last_closing").isNull() | (F.col("last_closing") <= F.col("last_opening"))
+    was_alone = (open_rows == 0) & follows_an_opening
     return (
-        _boundaries(involved_pieces(spans, fit_slices(spans)))
-        .withColumn("open_rows", F.sum(F.when(opens, 1).otherwise(-1)).over(_up_to_boundary()))
-        .groupBy("account_id")
+        swept.groupBy("account_id")
         .agg(
-            F.sum(F.when(opens & F.col("starts_within_another"), open_rows - 1)).alias("overlap_pairs"),
-            F.count_distinct("subscription_id").alias("subscriptions_involved"),
+            F.sum(F.when(opens, open_rows - 1)).alias("overlap_pairs"),
+            F.count_if(~opens & ~was_alone).alias("subscriptions_involved"),
             F.max(open_rows).alias("peak_concurrent"),
         )
+        .where(F.col("overlap_pairs") > 0)
     )

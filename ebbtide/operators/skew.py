@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ebbtide.session import shuffle_partitions
+
 SLICE = "slice"
 
 # A key is cut once it outgrows both this many rows and a quarter of an average shuffle partition.
@@ -83,10 +85,9 @@ class Slices:
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], *order: Column) -> "Slices":
         """Choose cuts from a bounded sample of `rows`, or of cheaper rows that are spread alike."""
-        conf = rows.sparkSession.conf
-        slices = min(4 * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-        total = rows.count()
-        slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total // slices, 1)
+        spark, total = rows.sparkSession, rows.count()
+        fair_share = total // min(4 * shuffle_partitions(spark), MAX_SLICES)
+        slice_rows = max(fair_share, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), 1)
         uncut = cls(keys, order)
         if total <= slice_rows:
             return uncut

@@ -3,7 +3,7 @@
 Billing records a plan change as a cancellation plus a new subscription that starts at the same
 instant. Counting cancellations as they stand would report every upgrade as a lost customer.
 
-Whether an account is a customer does not depend on its subscriptions, so operators apply
+Whether an account is a customer does not depend on its subscriptions, so most operators apply
 `of_customers` late, to rows that they have already reduced.
 """
 

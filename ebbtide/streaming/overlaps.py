@@ -25,7 +25,8 @@ class OverlapAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label, is_new = batch_label(batch_id), F.col("is_new")
-        arrived, history = self.remember("spans", covered_spans(batch, self.as_of).drop("plan_id"), label)
+        new_spans = of_customers(covered_spans(batch, self.as_of), self.billing).drop("plan_id")
+        arrived, history = self.remember("spans", new_spans, label)
         nearby = history.where(_overlaps(*time_span(arrived, "started_at", "ended_at")))
         reach = arrived.groupBy("account_id").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
         earlier = lookup(nearby, reach, ["account_id"], "inner").where(_overlaps(F.col("since"), F.col("until")))
@@ -33,7 +34,7 @@ class OverlapAlerts(StreamJob):
         with cached(involved_pieces(spans, fit_slices(arrived.union(nearby)))) as pieces:
             new_starts_second = overlapping_pairs(pieces, later=is_new)
             pairs = new_starts_second.union(overlapping_pairs(pieces, earlier=is_new, later=~is_new))
-            self.target.table("overlap_alerts").append(of_customers(pairs.select(*ALERT), self.billing), label)
+            self.target.table("overlap_alerts").append(pairs.select(*ALERT), label)
 
     def result(self) -> DataFrame:
         return self.target.table("overlap_alerts").read()

@@ -49,3 +49,12 @@ def test_a_reseller_costs_its_pairs_and_not_the_square_of_its_rows(strained):
     )
     pairs = subscription_overlaps(billing.with_tables(subscriptions=billing.subscriptions.union(back_to_back)), AS_OF)
     assert rows_of(pairs.groupBy("subscription_id_1").count()) == [(-1, 200_000)]
+
+
+def test_pairs_too_many_to_list_can_still_be_counted(strained):
+    seats = 200_000
+    all_open = strained.range(seats).select(
+        "id", F.lit(1), F.lit(1), F.lit("active"), F.timestamp_seconds("id"), F.lit(None)
+    )
+    counts = overlap_counts(billing_of(strained, []).subscriptions.union(all_open), AS_OF)
+    assert rows_of(counts) == [(1, seats * (seats - 1) // 2, seats, seats)]
