@@ -23,9 +23,9 @@ SLICE = "slice"
 MIN_SLICE_ROWS_SETTING = "spark.ebbtide.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
-# These two bound the sample from which cuts are chosen, whatever the size of the input.
-MAX_SLICES = 20_000
+# Cuts are chosen from a sample that never exceeds MAX_SAMPLED_ROWS, whatever the size of the input.
 SAMPLED_ROWS_PER_SLICE = 16
+MAX_SAMPLED_ROWS = 400_000
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -85,17 +85,13 @@ class Slices:
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], *order: Column) -> "Slices":
         """Choose cuts from a bounded sample of `rows`, or of cheaper rows that are spread alike."""
-        spark, total = rows.sparkSession, rows.count()
-        fair_share = total // min(4 * shuffle_partitions(spark), MAX_SLICES)
-        slice_rows = max(fair_share, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), 1)
-        uncut = cls(keys, order)
-        if total <= slice_rows:
-            return uncut
-        step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-        sample = rows.sample(step / slice_rows, seed=0).select(uncut._position())
-        by_key = groupby(sorted(row[0] for row in sample.collect()), itemgetter(0))
-        cuts = [cut for _, positions in by_key for cut in list(positions)[step::step]]
-        return cls(keys, order, cuts[:MAX_SLICES])
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        min_stride = min(SAMPLED_ROWS_PER_SLICE, min_rows)
+        sample = _bounded_sample(rows, cls(keys, order)._position(), min_stride / min_rows)
+        stride = max(min_stride, len(sample) // (4 * shuffle_partitions(spark)))
+        by_key = groupby(sorted(sample), itemgetter(0))
+        return cls(keys, order, [cut for _, positions in by_key for cut in list(positions)[stride::stride]])
 
     def number(self, *order: Column) -> Column:
         """The slice that holds a row, or the place `order` within the row's key. It rises with the order."""
@@ -135,7 +131,7 @@ class Slices:
         )
         if not self.cuts:
             return within
-        # The broadcast side has one row per slice of a cut key, so 2 * MAX_SLICES at most.
+        # The broadcast side has one row per slice of a cut key, which is no more than were sampled.
         joined = within.join(F.broadcast(self._carried(rows, totals)), [*self.keys, SLICE], "left")
         whole = {name: total.combine(F.col(name), F.col("carried")[name]) for name, total in totals.items()}
         return joined.withColumns(whole).select(within.columns)
@@ -158,6 +154,16 @@ class Slices:
         return F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in self.cuts}))
 
 
+def _bounded_sample(rows: DataFrame, value: Column, share: float) -> list:
+    """`value` for a `share` of the rows, or for a thinner sample if those would be too many to collect."""
+
+    def draw(fraction: float) -> list:
+        return [row[0] for row in rows.sample(fraction, seed=0).select(value).take(MAX_SAMPLED_ROWS)]
+
+    sample = draw(share)
+    return sample if len(sample) < MAX_SAMPLED_ROWS else draw(0.9 * MAX_SAMPLED_ROWS / rows.count())
+
+
 def from_start(window: WindowSpec, includes_row: bool = True) -> WindowSpec:
     """The frame of all rows so far."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if includes_row else -1)

@@ -6,7 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.operators.skew import MAX_SLICES, SLICE, Slices, lookup, max_before, min_before, sum_so_far
+from ebbtide.operators import skew
+from ebbtide.operators.skew import SLICE, Slices, lookup, max_before, min_before, sum_so_far
 from ebbtide.session import tune
 from tests.rows import frame, rows_of
 
@@ -45,12 +46,14 @@ def test_running_totals_equal_those_of_one_pass_in_python(strained):
     assert rows_of(second.drop(SLICE)) == expected
 
 
-def test_a_hot_key_is_cut_into_fair_shares_even_if_its_times_tie(lopsided):
+@pytest.mark.parametrize("sample_bound", [skew.MAX_SAMPLED_ROWS, 1000], ids=["full sample", "thinned sample"])
+def test_a_hot_key_is_cut_into_fair_shares_even_if_its_times_tie(lopsided, monkeypatch, sample_bound):
+    monkeypatch.setattr(skew, "MAX_SAMPLED_ROWS", sample_bound)
     slices = Slices.fit(lopsided, ["key"], F.col("time"), F.col("id"))
     sizes = slices.partition(lopsided).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 8
     assert sizes.where(F.col("key") >= 0).count() == 5000
-    assert len(slices.cuts) <= MAX_SLICES
+    assert len(slices.cuts) <= 32
 
 
 def test_keys_of_ordinary_size_are_not_cut(spark):
