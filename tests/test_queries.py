@@ -37,7 +37,7 @@ def outcomes(request, spark, strained, data_dir, tmp_path_factory):
 
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     selected = [case["name"] for case in cases if case["outcomes"] == request.param]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield folder, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
