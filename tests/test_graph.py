@@ -27,7 +27,7 @@ def test_roots_of_chains_loops_and_tails_into_loops(spark):
         parents |= dict(zip(nodes, [*nodes[1:], nodes[tail] if loop else None]))
     for node in ids:
         parents[node] = rng.choice(list(parents))
-    found = find_roots(frame(spark, "node long, parent long", parents.items()))
+    found = find_roots(frame(spark, "node long, parent long", parents.items()).withColumn("steps", F.lit(1)))
     assert rows_of(found) == sorted(walk(parents, node) for node in parents)
 
 
