@@ -59,6 +59,18 @@ def test_a_job_stopped_within_a_batch_loses_and_doubles_nothing(spark, tmp_path,
     assert_same(query(spark, folder, target=warehouse.folder), run_sql(statement_of(query), folder))
 
 
+def test_a_table_of_many_files_is_replayed_in_place(tmp_path, warehouse):
+    name, rows = "subscription_changes", odd_tables(seed=3)["subscription_changes"]
+    files = tmp_path / "tables" / f"{name}.parquet"
+    files.mkdir(parents=True)
+    for part in range(6):
+        pq.write_table(arrow_table(SCHEMAS[name], rows[part::6]), files / f"{part}.parquet")
+    landed = ChangeIngest(warehouse).replay(str(files.parent), name)
+    assert_same(landed, run_sql(statement_of(streams.stream_change_ingest), str(files.parent)))
+    assert len(warehouse.table(name).folders()) == 3
+    assert not warehouse.table(f"replayed/{name}").exists()
+
+
 def test_a_late_successor_takes_a_churn_back(billing, warehouse, deliver):
     job = MonthlyChurn(warehouse, billing, Months.trailing(AS_OF, 1))
     assert rows_of(deliver(job, "subscriptions", (1, 1, 1, "cancelled", "2024-01-01", SWITCH)))[0][1:] == (1, 1, 100.0)
