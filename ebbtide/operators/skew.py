@@ -83,10 +83,13 @@ class Slices:
     cuts: Sequence[Sequence[int]] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], *order: Column) -> "Slices":
-        """Choose cuts from a bounded sample of `rows`, or of cheaper rows that are spread alike."""
+    def fit(cls, rows: DataFrame, keys: Sequence[str], *order: Column, min_rows: int | None = None) -> "Slices":
+        """Choose cuts from a bounded sample of `rows`, or of cheaper rows that are spread alike.
+
+        `min_rows` overrides the session's setting for the smallest slice.
+        """
         spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        min_rows = min_rows or int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         min_stride = min(SAMPLED_ROWS_PER_SLICE, min_rows)
         sample = _bounded_sample(rows, cls(keys, order)._position(), min_stride / min_rows)
         stride = max(min_stride, len(sample) // (4 * shuffle_partitions(spark)))

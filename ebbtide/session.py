@@ -43,9 +43,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of `SQL_SETTINGS` on which the session's owner has made no choice."""
-    for name, value in SQL_SETTINGS.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = SQL_SETTINGS) -> SparkSession:
+    """Apply those of `settings` on which the session's owner has made no choice."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
