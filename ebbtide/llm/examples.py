@@ -1,0 +1,26 @@
+"""Drawing the labelled examples that the classifiers learn from."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ebbtide.llm.runtime import store, text_or_empty
+
+DRAW_RANGE = 1 << 40
+
+
+def thin(rows: DataFrame, key: str, wanted: int) -> DataFrame:
+    """About `wanted` of `rows`, or all if there are fewer, chosen by `key` alone and so the same in every run."""
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(DRAW_RANGE)) < DRAW_RANGE * wanted / max(rows.count(), 1))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The `text` and `label` of the documents with at most `max_examples` of the ids in `labels`.
+
+    `labels` has a `doc_id` and a `label` of 0 or 1. Other labels and null ids are ignored, and an id with both
+    labels counts as 1. The drawn ids are broadcast, so no text is shuffled to meet its label.
+    """
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    by_id = thin(usable, "doc_id", 2 * max_examples).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    drawn = store(by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    return texts.join(F.broadcast(drawn), "doc_id")
