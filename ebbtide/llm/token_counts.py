@@ -20,7 +20,8 @@ from ebbtide.llm.runtime import annotate, prepare
 from ebbtide.llm.words import bounds_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+# How that vocabulary splits text. Taking white space in blocks changes no piece, and spares the matcher's stack.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|(?:\s{128}(?=\s\s))*\s+(?!\S)|\s"
 
 # From a token's first and last character, the one whose section gets the token.
 RULES = {
