@@ -4,7 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from ebbtide.llm.training import minimise
+
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
+# The weight of a feature with this many occurrences costs twice as much as that of a common one.
+RARE_FEATURE = 20
 
 
 @dataclass(frozen=True)
@@ -79,18 +83,19 @@ class Crf:
         return loss, by_weight, by_move - true_moves.reshape(moves.shape)
 
 
-def fit_crf(features: np.ndarray, tags: np.ndarray, n_features: int, ridge: float = 0.3, tolerance: float = 1e-3) -> Crf:
-    """Maximise the penalised likelihood of equally long sequences by AdaGrad, until the loss settles."""
-    used, numbers = np.unique(features, return_inverse=True)
-    values, squares = np.zeros((2, len(used) + len(TAGS), len(TAGS)))
-    model = Crf(values[: len(used)], values[len(used) :])
-    losses = []
-    while len(losses) < 5 or np.ptp(losses[-5:]) > 4 * tolerance * losses[-1]:
-        loss, *gradients = model.gradients(numbers, tags)
-        losses.append(loss + ridge / 2 * (values**2).sum())
-        gradient = np.vstack(gradients) + ridge * values
-        squares += gradient**2
-        values -= gradient / np.sqrt(squares + 1)
+def fit_crf(features: np.ndarray, tags: np.ndarray, n_features: int, ridge: float = 0.2) -> Crf:
+    """Maximise the likelihood of equally long tagged sequences, less `ridge` times half the squared weights.
+
+    A feature that hardly occurs would only memorise its examples, so its weight costs more.
+    """
+    used, numbers, occurrences = np.unique(features, return_inverse=True, return_counts=True)
+    prices = ridge * np.append(1 + RARE_FEATURE / occurrences, np.ones(len(TAGS)))[:, None]
+
+    def objective(values: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, *gradients = Crf(*np.split(values, [len(used)])).gradients(numbers, tags)
+        return loss + (prices * values**2).sum() / 2, np.vstack(gradients) + prices * values
+
+    learned, transitions = np.split(minimise(objective, np.zeros((len(used) + len(TAGS), len(TAGS)))), [len(used)])
     weights = np.zeros((n_features, len(TAGS)), np.float32)
-    weights[used] = model.weights
-    return Crf(weights, model.transitions.copy())
+    weights[used] = learned
+    return Crf(weights, transitions)

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.examples import labelled_sample
 from ebbtide.llm.runtime import annotate
+from ebbtide.llm.training import labelled_sample
 from ebbtide.llm.words import NON_SPACE, Words, byte_classes, mix
 
 WORD_TERMS, FORM_TERMS, LENGTH_TERMS = 512, 480, 32

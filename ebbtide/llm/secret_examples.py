@@ -21,7 +21,7 @@ ALPHABETS = {
 
 # Values that are secrets wherever they stand, and values that are only after a cue.
 KEYS = (
-    "<h32>", "<h40>", "<h64>", "<H32>", "<H40>", "<a24>", "<a32>", "<a48>", "<b40>", "<u43>", "AKIA<U16>",
+    "<h32>", "<h40>", "<h64>", "<H32>", "<H40>", "<a20>", "<a24>", "<a32>", "<a48>", "<b40>", "<u43>", "AKIA<U16>",
     "ghp_<a36>", "sk-<a48>", "sk_live_<a24>", "xoxb-<d11>-<d12>-<a24>", "AIza<u35>", "eyJ<a17>.eyJ<u60>.<u43>",
 )
 PASSWORDS = ("<l6><d2>", "<a9><d1>", "<d1><a13>", "<l5><d4>", "<a5><d1>-<a5><d1>", "<l4><d1>_<a6><d1>")
@@ -30,7 +30,7 @@ CUES = (
     "DB_PASS={}", 'token = "{}"', "access_token={}", '"client_secret": "{}"', "SECRET_KEY = '{}'", "api_key: {}",
     "X-Api-Key: {}", "Authorization: Bearer {}", "private_key={}", "credentials: {}", "postgres://app:{}@db.example",
 )
-NEUTRAL_FRAMES = ("{}", "{}", '"{}"', "({})", "value = {}", 'name = "{}"', "id: {}", "see {}", "it is {}")
+NEUTRAL_FRAMES = ("{}", "{}", '"{}"', "({})", "value = {}", 'name = "{}"', "id: {}", "see {}", "it is {}", "{}!")
 LOOK_ALIKES = (
     "<d16>", "<d4> <d4> <d4> <d4>", "<d4>-<d2>-<d2>", "<d4>-<d2>-<d2>T<d2>:<d2>:<d2>Z", "<d3>.<d2>.<d3>.<d1>",
     "+<d1> (<d3>) <d3>-<d4>", "v<d1>.<d2>.<d1>", "<d6>", "<l4><d1>", "<l3><d3>", "#<h6>", "<l9>_<l7>", "<l26>",
@@ -45,8 +45,8 @@ HARMLESS_CUES = (
 
 def made_up_secret(random: Random) -> tuple[str, str, str]:
     """The text before a random secret, the secret, and the text after it."""
-    is_key = random.random() < 0.7
-    frames = NEUTRAL_FRAMES if is_key and random.random() < 0.4 else CUES
+    is_key = random.random() < 0.6
+    frames = NEUTRAL_FRAMES if is_key and random.random() < 0.6 else CUES
     before, after = random.choice(frames).split("{}")
     return before, _fill(random.choice(KEYS if is_key else PASSWORDS), random), after
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
-from ebbtide.llm.examples import thin
 from ebbtide.llm.runtime import annotate, prepare, text_or_empty
 from ebbtide.llm.secret_examples import made_up_decoy, made_up_secret
 from ebbtide.llm.spans import replace_spans
+from ebbtide.llm.training import thin
 from ebbtide.llm.words import ALPHANUMERIC, Words, byte_classes, hash_ranges, mix
 
 # Each kind's pattern, and the least length of the value: its last group. A span is the whole match.
@@ -72,7 +72,7 @@ class SecretScanner:
         ]
 
 
-def fit_secret_scanner(docs: DataFrame, examples: int = 1000, seed: int = 0) -> SecretScanner:
+def fit_secret_scanner(docs: DataFrame, examples: int = 1500, seed: int = 0) -> SecretScanner:
     """Train the tagger on at most `examples` texts of `docs`, each with a planted secret and a planted decoy.
 
     Three short windows of each are collected. With fewer texts, or none, the plants stand among other decoys.

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.examples import labelled_sample
 from ebbtide.llm.runtime import annotate, collect_at_most, store
+from ebbtide.llm.training import labelled_sample, minimise
 from ebbtide.llm.words import ALPHANUMERIC, HashIndex, Words, distinct_within
 from ebbtide.operators.frames import stack
 
@@ -196,12 +196,12 @@ def _fit_chance_law(clean: DataFrame, floor: float) -> ChanceLaw:
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
-    """The intercept and slope of a logistic curve under a normal prior around (0, 1), by damped Newton steps."""
+    """The intercept and slope of a logistic curve, under a normal prior around (0, 1)."""
     inputs, prior = np.column_stack([np.ones_like(evidence), evidence]), np.array([0.0, 1.0])
-    weights, step = prior, np.inf
-    while np.abs(step).max() > 1e-9:
-        chances = 1 / (1 + np.exp(-inputs @ weights))
-        gradient = inputs.T @ (counts * (chances - labels)) + weights - prior
-        step = np.linalg.solve((inputs.T * counts * chances * (1 - chances)) @ inputs + np.eye(2), gradient)
-        weights = weights - step / (1 + np.abs(inputs @ step).max(initial=0))
-    return weights.tolist()
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = inputs @ weights
+        loss = counts @ (np.logaddexp(0, logits) - labels * logits) + ((weights - prior) ** 2).sum() / 2
+        return loss, inputs.T @ (counts * (np.exp(-np.logaddexp(0, -logits)) - labels)) + weights - prior
+
+    return minimise(objective, prior, tolerance=1e-9).tolist()
