@@ -25,7 +25,9 @@ from ebbtide.operators.frames import stack
 STEM_BYTES = (4, 6)
 # Pseudo-documents that the prior gives each term, divided between the classes like the corpus.
 PRIOR_STRENGTH = 2.0
-# A term scores on its own if its log-odds stay above this two standard errors down. The rest are pooled.
+# A term scores on its own if this many toxic examples have it, and its log-odds stay this high two standard
+# errors down. All other terms are pooled.
+MIN_TOXIC_EXAMPLES = 3
 MIN_LOG_ODDS = 1.0
 MAX_LEXICON_TERMS = 1_000_000
 
@@ -88,7 +90,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000)
     lexicon, *without_one = _lexicons(counts)
     left_out = (_with_passages(examples.where(F.col("label") == label), without_one[label]) for label in (0, 1))
     trials = store(stack(left_out).drop("text"))
-    chance = _fit_chance_law(trials.where("label = 0"), float(min(lexicon.scores[:-1], default=0)))
+    chance = _fit_chance_law(trials.where("label = 0"), float(min(lexicon.scores[lexicon.scores > 0], default=0)))
     outcomes = trials.groupBy(F.round(chance.evidence(), 2), "label").count().collect()
     return ToxicityModel(lexicon, chance, *_fit_logistic(*np.array(sorted(outcomes), float).reshape(-1, 3).T))
 
@@ -171,10 +173,12 @@ def _lexicons(counts: DataFrame) -> list[Lexicon]:
     toxic_share = (all_toxic + 1) / (all_toxic + all_clean + 2)
 
     def log_odds(in_toxic: Column, in_clean: Column) -> Column:
+        is_attested = in_toxic >= MIN_TOXIC_EXAMPLES
         in_toxic = F.greatest(in_toxic, F.lit(0)) + PRIOR_STRENGTH * toxic_share
         in_clean = F.greatest(in_clean, F.lit(0)) + PRIOR_STRENGTH * (1 - toxic_share)
         estimate = F.log(in_toxic / in_clean) - math.log(toxic_share / (1 - toxic_share))
-        return F.when(estimate - 2 * F.sqrt(1 / in_toxic + 1 / in_clean) >= MIN_LOG_ODDS, estimate).otherwise(0.0)
+        error = F.sqrt(1 / in_toxic + 1 / in_clean)
+        return F.when(is_attested & (estimate - 2 * error >= MIN_LOG_ODDS), estimate).otherwise(0.0)
 
     variants = F.array(log_odds(toxic, clean), log_odds(toxic, clean - 1), log_odds(toxic - 1, clean))
     telling = counts.withColumn("scores", variants).where(F.array_max("scores") > 0)
