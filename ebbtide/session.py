@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.sources.folders import locate
 
@@ -90,6 +91,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and count the rows that meet `condition`, or all, while they are written."""
+    counter, counted = Observation(), F.lit(True) if condition is None else condition
+    return materialize(rows.observe(counter, F.count_if(counted).alias("rows"))), counter.get["rows"]
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item, so that one job's tail does not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

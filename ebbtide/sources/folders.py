@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's `FileSystem` and `Path` for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,22 +18,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def parquet_footer_has(spark: SparkSession, path: str, columns: Iterable[str]) -> bool:
-    """Whether the first Parquet file at `path` has all `columns`, found out without running a job."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file that must not exist yet."""
     file_system, location = locate(spark, path)
-    files = file_system.listStatusIterator(location)
-    while files.hasNext():
-        status = files.next()
-        if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
-            parquet = spark._jvm.org.apache.parquet.hadoop
-            footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), status)
-            return all(map(footer.getFileMetaData().getSchema().containsField, columns))
-    return False
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def reveal(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder of this run its final name, so that nobody sees it half written.
+
+    Raises:
+        FileExistsError: Another writer has taken that name.
+    """
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"Another writer has made {path}")
+
+
+def parquet_footer_has(spark: SparkSession, uri: str, columns: Iterable[str]) -> bool:
+    """Whether one Parquet file has all `columns`, found out without running a job."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return all(map(footer.getFileMetaData().getSchema().containsField, columns))

@@ -1,9 +1,10 @@
 """File formats, with the options under which every value survives writing and reading."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("csv", "json", "parquet")
@@ -35,22 +36,27 @@ def _checked(file_format: str) -> str:
     return file_format
 
 
-def save(rows: DataFrame, folder: str, file_format: str, rows_per_file: int | None = None) -> None:
-    """Write `rows` to a folder that must not exist yet. `_SUCCESS` appears in it last."""
-    options = {**_WRITE_OPTIONS.get(file_format, {}), "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    if rows_per_file:
-        options["maxRecordsPerFile"] = str(rows_per_file)
-    rows.write.format(_checked(file_format)).options(**options).save(folder)
+def save(
+    rows: DataFrame,
+    folder: str,
+    file_format: str,
+    options: Mapping[str, str] | None = None,
+    divided_by: Sequence[str] = (),
+) -> None:
+    """Write `rows` to a folder that must not exist yet, with a subfolder for each value of `divided_by`."""
+    writer = rows.write.format(_checked(file_format)).options(**_WRITE_OPTIONS.get(file_format, {}), **(options or {}))
+    writer.save(folder, partitionBy=list(divided_by) or None)
 
 
 def load(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | None = None) -> DataFrame:
     """Read files under `schema`, which only Parquet may leave out.
 
-    A record that does not fit the schema fails the job that reads it.
+    A text record that does not fit the schema fails the job that reads it, whichever columns and rows it uses.
     """
     reader = spark.read.format(_checked(file_format)).options(**_READ_OPTIONS.get(file_format, {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif file_format != "parquet":
+    if file_format == "parquet":
+        return reader.load(list(paths), schema=schema)
+    if schema is None:
         raise ValueError(f"Reading {file_format} takes a schema")
-    return reader.load(list(paths))
+    # Spark parses only what a query needs. It prunes and filters nothing through this generator.
+    return reader.load(list(paths), schema=schema).select(F.inline(F.array(F.struct("*"))))

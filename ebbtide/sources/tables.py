@@ -1,13 +1,17 @@
 """Stored tables that readers see whole or not at all, on any file system that Spark can write to.
 
-Every write goes to a new numbered folder below the table's path and counts only once Spark has put
-its `_SUCCESS` marker there. Nothing is overwritten, renamed or deleted, so a stopped job leaves the
-table as it was and a running reader keeps its files. A table takes one writer at a time.
+Every write goes to a new folder below the table's path, and counts only once a small numbered manifest
+lists it. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and a running reader
+keeps its files. Reading takes the latest manifest and lists no other folder. A table has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,55 +20,100 @@ from pyspark.sql.types import StructType
 
 from ebbtide.session import run_concurrently
 from ebbtide.sources import formats
-from ebbtide.sources.folders import exists, list_names
+from ebbtide.sources.folders import exists, read_text, reveal, write_file
 
-_WHOLE, _ADDED = "whole", "added"
-_FOLDER_NAME = re.compile(rf"(\d+)\.({_WHOLE}|{_ADDED})(?:\.([\w-]+))?")
+# This many parts of one level are merged into one of the next.
+PARTS_PER_LEVEL = 8
+# A whole write has a level of its own, so that a few small appends never cause it to be rewritten.
+_WHOLE = -1
+# Small pages let a filter on the sort order skip nearly all rows that it does not want.
+SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "512"}
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str | None
+class _Part(NamedTuple):
+    """A folder of rows: the version that added it, and how often its rows have been merged."""
+
     folder: str
+    version: int
+    label: str | None
+    level: int
+
+
+class _Manifest(NamedTuple):
+    version: int
+    generation: int
+    parts: tuple[_Part, ...]
+
+    def labelled(self, label: str | None) -> _Part | None:
+        return next((part for part in self.parts if label and part.label == label), None)
+
+
+@lru_cache(maxsize=1024)
+def _last_seen(folder: str) -> list[int]:
+    """Where this process notes the highest number that it has found in `folder`."""
+    return [0]
+
+
+def numbered(folder: str, number: int) -> str:
+    """The path of the entry with that number, in a folder whose entries are numbered from 1 without gaps."""
+    return f"{folder}/{number:09d}"
+
+
+def highest_number(spark: SparkSession, folder: str) -> int:
+    """The number of the last `numbered` entry, or 0. It searches on from the last one seen, and lists nothing."""
+    seen = _last_seen(folder)
+    number, step = seen[0], 1
+    if number and not exists(spark, numbered(folder, number)):
+        number = 0
+    while step:
+        if exists(spark, numbered(folder, number + step)):
+            number, step = number + step, 2 * step
+        else:
+            step //= 2
+    seen[0] = number
+    return number
 
 
 @dataclass(frozen=True)
 class Table:
     """A table whose content is its latest whole write plus everything appended since.
 
-    A write may carry a label, such as the number of a stream's batch. A second write under the same
-    label does nothing, which is what lets a restarted job repeat its steps.
+    A write may carry a label, such as the number of a stream's batch. While its rows are a part of their own,
+    a second write under the same label does nothing, which is what lets a restarted job repeat its steps.
+
+    Attributes:
+        sorted_by: The order of the rows in each file, by which filters skip pages and files.
+        divided_by: Columns whose values name subfolders, of which a filter reads only some.
     """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
-    rows_per_file: int | None = None
+    sorted_by: Sequence[str] = field(default=(), kw_only=True)
+    divided_by: Sequence[str] = field(default=(), kw_only=True)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(map(self._is_finished, self._begun()))
+        return self.version() > 0
+
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return highest_number(self.spark, self._manifests)
 
     def generation(self) -> int:
         """A number that changes whenever the table is replaced, but not when it is appended to."""
-        wholes = (write for write in reversed(self._begun()) if write.kind == _WHOLE)
-        return next((write.number for write in wholes if self._is_finished(write)), 0)
+        return self._manifest().generation
+
+    def has_label(self, label: str) -> bool:
+        """Whether a write under `label` would do nothing."""
+        return self._manifest().labelled(label) is not None
 
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that make up the table, now or just before the write labelled `before`."""
-        limit, current = self._labelled(before), []
-        earlier = [write for write in self._begun() if limit is None or write.number < limit.number]
-        for write in filter(self._is_finished, reversed(earlier)):
-            current.append(write.folder)
-            if write.kind == _WHOLE:
-                break
-        return current[::-1]
-
-    def superseded_folders(self) -> list[str]:
-        """Folders older than the current content, for a retention policy to clear."""
-        current = self.folders()
-        return [write.folder for write in self._begun() if current and write.folder < current[0]]
+        manifest = self._manifest()
+        if limit := manifest.labelled(before):
+            manifest = self._manifest(limit.version - 1)
+        return [f"{self.path}/{part.folder}" for part in manifest.parts]
 
     def read(self, schema: StructType | None = None, before: str | None = None) -> DataFrame:
         """The table's rows. Given a schema, a table that was never written reads as empty."""
@@ -78,37 +127,69 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        return self._write(rows, _WHOLE, label)
+        return self._write(rows, label, keep=0, level=_WHOLE)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` to the content, and return them as stored."""
-        return self._write(rows, _ADDED, label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        write = self._labelled(label)
-        if write is None:
-            write = self._next(kind, label)
-            formats.save(rows, write.folder, self.file_format, self.rows_per_file)
-        return formats.load(self.spark, [write.folder], self.file_format, rows.schema)
-
-    def _next(self, kind: str, label: str | None) -> _Write:
-        number = max((write.number for write in self._begun()), default=0) + 1
-        name = ".".join(filter(None, (f"{number:09d}", kind, label)))
-        if not _FOLDER_NAME.fullmatch(name):
+        return self._write(rows, label, keep=None, level=0)
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """A new folder for the block to fill, which becomes the whole content if the block ends well."""
+        with self._new_part(self._manifest(), keep=0, level=_WHOLE) as folder:
+            yield folder
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the latest parts, through `fold`, for as long as there are `PARTS_PER_LEVEL` of one level.
+
+        The number of parts, and how often a row is rewritten, thus grow with the logarithm of the appends.
+        """
+        while True:
+            manifest = self._manifest()
+            latest = manifest.parts[-PARTS_PER_LEVEL:]
+            if len(latest) < PARTS_PER_LEVEL or latest[0].level != latest[-1].level:
+                return
+            rows = fold(formats.load(self.spark, [f"{self.path}/{part.folder}" for part in latest], self.file_format))
+            with self._new_part(manifest, keep=-PARTS_PER_LEVEL, level=latest[0].level + 1) as folder:
+                self._save(rows.repartitionByRange(*self.sorted_by) if self.sorted_by else rows, folder)
+
+    def _write(self, rows: DataFrame, label: str | None, keep: int | None, level: int) -> DataFrame:
+        manifest = self._manifest()
+        if written := manifest.labelled(label):
+            folder = f"{self.path}/{written.folder}"
+        else:
+            with self._new_part(manifest, keep, level, label) as folder:
+                self._save(rows, folder)
+        return formats.load(self.spark, [folder], self.file_format, rows.schema)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        ordered = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
+        formats.save(ordered, folder, self.file_format, SORTED_FILE_OPTIONS if self.sorted_by else {}, self.divided_by)
+
+    @contextmanager
+    def _new_part(self, manifest: _Manifest, keep: int | None, level: int, label: str | None = None) -> Iterator[str]:
+        """A folder to write. The next manifest then lists it after `manifest.parts[:keep]`."""
+        if label and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
-        return _Write(number, kind, label, f"{self.path}/{name}")
-
-    def _labelled(self, label: str | None) -> _Write | None:
-        attempts = [write for write in self._begun() if write.label == label] if label else []
-        return next(filter(self._is_finished, attempts), None)
-
-    def _begun(self) -> list[_Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
-        writes = [_Write(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches]
-        return sorted(writes, key=lambda write: write.number)
-
-    def _is_finished(self, write: _Write) -> bool:
-        return exists(self.spark, f"{write.folder}/_SUCCESS")
+        version = manifest.version + 1
+        name = ".".join(filter(None, (f"{version:09d}", label, uuid.uuid4().hex[:12])))
+        yield f"{self.path}/{name}"
+        parts = (*manifest.parts[:keep], _Part(name, version, label, level))
+        generation = version if level == _WHOLE else manifest.generation
+        content = {"generation": generation, "parts": [part._asdict() for part in parts]}
+        write_file(self.spark, f"{self._manifests}/_{name}", json.dumps(content).encode())
+        reveal(self.spark, f"{self._manifests}/_{name}", numbered(self._manifests, version))
+
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        version = self.version() if version is None else version
+        if not version:
+            return _Manifest(0, 0, ())
+        content = json.loads(read_text(self.spark, numbered(self._manifests, version)))
+        return _Manifest(version, content["generation"], tuple(_Part(**part) for part in content["parts"]))
+
+    @property
+    def _manifests(self) -> str:
+        return f"{self.path}/_manifests"
 
 
 @dataclass(frozen=True)
@@ -123,14 +204,27 @@ class Warehouse:
         """The path of something inside the folder."""
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def table(self, name: str) -> Table:
-        """The table of that name, written or not."""
-        return Table(self.spark, self.path(name), self.file_format)
+    def table(self, name: str, sorted_by: Sequence[str] = (), divided_by: Sequence[str] = ()) -> Table:
+        """The table of that name, written or not. The layout matters only for writing."""
+        return Table(self.spark, self.path(name), self.file_format, sorted_by=sorted_by, divided_by=divided_by)
 
     def section(self, name: str, file_format: str | None = None) -> "Warehouse":
         """A warehouse in a subfolder, by default in the same format."""
         return Warehouse(self.spark, self.path(name), file_format or self.file_format)
 
+    @contextmanager
+    def new_edition(self, name: str) -> Iterator["Warehouse"]:
+        """An empty warehouse for the block to fill. It replaces the `edition` of that name whole, or not at all."""
+        with self.table(name).replacing() as folder:
+            yield Warehouse(self.spark, folder, self.file_format)
+
+    def edition(self, name: str) -> "Warehouse":
+        """The latest complete set of tables that was published under `name`."""
+        folders = self.table(name).folders()
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been published at {self.path(name)}")
+        return Warehouse(self.spark, folders[0], self.file_format)
+
     def create_missing(self, tables: Mapping[str, DataFrame]) -> None:
         """Store those of `tables` that do not exist yet."""
         self.replace_all({name: rows for name, rows in tables.items() if not self.table(name).exists()})

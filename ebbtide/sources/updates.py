@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbtide.session import materialize_counting
 from ebbtide.sources import formats
 from ebbtide.sources.tables import Table
 
-# After this many updates a table is rewritten, so that reading it does not keep getting slower.
+# After this many patches a table is rewritten, so that reading it does not keep getting slower.
 COMPACT_AFTER = 32
 
 
@@ -42,17 +43,27 @@ class UpsertTable:
     table: Table
     keys: Sequence[str]
     revision: str
-    compact_after: int = COMPACT_AFTER
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Store `rows`, at most one per key."""
-        if len(self.table.folders()) > self.compact_after:
-            self.table.replace(self.read(rows.schema))
+        self.table.compact(self._latest)
         self.table.append(rows, label)
 
+    def advance(self, rows: DataFrame, nearby: Column) -> None:
+        """Store those of `rows` that are newer than their key's row, if any are. `nearby` must hold for all."""
+        stored = self.read(rows.schema).where(nearby)
+        known = stored.select(F.struct(*self.keys).alias("known_key"), F.col(self.revision).alias("known_revision"))
+        is_outdated = (F.struct(*self.keys) == F.col("known_key")) & (F.col(self.revision) <= F.col("known_revision"))
+        newer, count = materialize_counting(rows.join(known, is_outdated, "left_anti"))
+        if count:
+            self.upsert(newer)
+
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current row of every key."""
-        return latest_per_key(self.table.read(schema), self.keys, self.revision)
+        """The current row of every key. A filter on the keys reaches the files."""
+        return self._latest(self.table.read(schema))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.revision)
 
 
 @dataclass(frozen=True)
@@ -83,5 +94,5 @@ class PatchedTable:
         base = formats.load(spark, folders[:1], file_format, schema)
         patch_schema = StructType([*base.schema]).add("action", "string").add("patch_no", "integer")
         patches = latest_per_key(formats.load(spark, folders[1:], file_format, patch_schema), self.keys, "patch_no")
-        untouched = base.join(patches, list(self.keys), "left_anti")
+        untouched = base.join(patches, list(self.keys), "left_anti").select(base.columns)
         return untouched.unionByName(patches.where(F.col("action") != "removed").select(base.columns))

@@ -1,12 +1,17 @@
 """Stored tables: whole or not at all, once per label, and updated by key."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.session import materialize, shared_folder, tune
+from ebbtide.sources import tables
+from ebbtide.sources.skipping import near
+from ebbtide.sources.tables import highest_number, numbered
 from ebbtide.sources.updates import PatchedTable, UpsertTable
+from tests.costs import measured
 from tests.rows import frame, rows_of, values_of
 from tests.stops import stopped_while_writing
 
@@ -20,7 +25,6 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
         table.append(spark.range(9).where(F.when(F.col("id") < 8, True).otherwise(F.raise_error("task fails"))))
     assert values_of(table.read(), "id") == [0, 1]
     assert values_of(table.replace(spark.range(3)), "id") == values_of(table.read(), "id") == [0, 1, 2]
-    assert len(table.superseded_folders()) == 3
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_it(spark, warehouse):
@@ -48,8 +52,44 @@ def test_a_table_that_was_never_written_is_empty_only_under_a_given_schema(spark
         warehouse.table("nothing").read()
 
 
-def test_the_highest_revision_wins_across_compactions(spark, warehouse):
-    table = UpsertTable(warehouse.table("state"), ["key"], "revision", compact_after=1)
+def test_appends_are_merged_level_by_level(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_LEVEL", 2)
+    table, parts = warehouse.table("numbers", sorted_by=["id"]), []
+    for number in range(7):
+        table.append(spark.range(number, number + 1))
+        table.compact()
+        parts.append(len(table.folders()))
+    assert parts == [1, 1, 2, 1, 2, 2, 3]
+    assert values_of(table.read(), "id") == list(range(7))
+
+
+def test_the_latest_of_thousands_of_manifests_is_found_without_listing_them(spark, tmp_path):
+    for number in range(1, 2017):
+        Path(numbered(str(tmp_path), number)).touch()
+    for most_calls in (60, 2):
+        with measured(spark) as costs:
+            assert highest_number(spark, str(tmp_path)) == 2016
+        assert costs.file_system_calls <= most_calls
+
+
+def test_of_two_writers_at_a_time_the_slower_fails(spark, warehouse):
+    table = warehouse.table("numbers")
+    with pytest.raises(FileExistsError), table.replacing():
+        table.replace(spark.range(1))
+    assert values_of(table.read(), "id") == [0]
+
+
+@pytest.mark.parametrize("spread", [1, 10**3, 10**15])
+def test_a_batchs_reach_covers_all_its_values_and_leaves_the_wide_gaps(spark, spread):
+    batch = spark.range(-4000, 4000).select((F.col("id") * spread).alias("id")).where(F.abs("id") > 2000 * spread)
+    is_near = near(batch, "id")
+    assert batch.where(~is_near).isEmpty()
+    assert spark.range(-1000, 1000).where(is_near).isEmpty()
+
+
+def test_the_highest_revision_wins_across_compactions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_LEVEL", 3)
+    table = UpsertTable(warehouse.table("state"), ["key"], "revision")
     for rows in ([(1, "new", 9), (2, "old", 1)], [(2, None, 2)], [(3, "only", 1)], [(1, "late", 3)]):
         table.upsert(frame(spark, "key long, value string, revision long", rows))
     assert rows_of(table.read()) == [(1, "new", 9), (2, None, 2), (3, "only", 1)]
