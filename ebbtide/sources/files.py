@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.billing import BILLING_TABLES, Billing
 from ebbtide.sources import formats
 from ebbtide.sources.folders import exists, parquet_footer_has
-from ebbtide.sources.schemas import IMPORT_PREFIX, OPTIONAL_COLUMNS, SCHEMAS, conform
+from ebbtide.sources.missing_columns import require_columns
+from ebbtide.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 from ebbtide.sources.tables import Warehouse
 
 
@@ -24,13 +25,15 @@ def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "
 
     Raises:
         FileNotFoundError: The folder does not hold it.
-        SchemaError: Its files lack a column, which would otherwise read as all null.
+        SchemaError: Any one of its Parquet files lacks a column, which would otherwise read as null.
     """
-    paths = table_paths(spark, folder, name, file_format)
-    schema, optional = SCHEMAS[name], OPTIONAL_COLUMNS.get(name, ())
-    if file_format == "parquet" and not parquet_footer_has(spark, paths[-1], schema.names):
-        return conform(formats.load(spark, paths, file_format), schema, f"{name} in {folder}", optional)
-    return formats.load(spark, paths, file_format, schema).select(schema.names)
+    paths, schema = table_paths(spark, folder, name, file_format), SCHEMAS[name]
+    rows = formats.load(spark, paths, file_format, schema).select(schema.names)
+    if file_format == "parquet":
+        files = rows.inputFiles()
+        if len(files) != 1 or not parquet_footer_has(spark, files[0], schema.names):
+            require_columns(spark, paths, schema, OPTIONAL_COLUMNS.get(name, ()))
+    return rows
 
 
 def read_billing(spark: SparkSession, folder: str, file_format: str = "parquet") -> Billing:
@@ -38,20 +41,6 @@ def read_billing(spark: SparkSession, folder: str, file_format: str = "parquet")
     return Billing(*(read_table(spark, folder, name, file_format) for name in BILLING_TABLES))
 
 
-def read_import(spark: SparkSession, folder: str, file_format: str = "parquet") -> Billing:
-    """Read an unchecked import: raw_plans, raw_accounts and raw_subscriptions."""
-    return Billing(*(read_table(spark, folder, IMPORT_PREFIX + name, file_format) for name in BILLING_TABLES))
-
-
-def read_catalog(spark: SparkSession, namespace: str) -> Billing:
-    """Read plans, accounts and subscriptions from a namespace of Spark's catalog instead of a folder."""
-
-    def read(name: str) -> DataFrame:
-        return conform(spark.table(f"{namespace}.{name}"), SCHEMAS[name], name, OPTIONAL_COLUMNS.get(name, ()))
-
-    return Billing(*map(read, BILLING_TABLES))
-
-
 def write_billing(billing: Billing, target: Warehouse) -> Billing:
     """Replace the three tables in `target`, and return them as stored."""
     return billing.with_tables(**target.replace_all(billing.tables()))

@@ -1,18 +1,24 @@
 """Files, export lines, the catalog and invented data."""
 
+from pathlib import Path
+
 import pytest
 
 from ebbtide import Warehouse, read_billing
 from ebbtide.operators.kpis import dataset_summary
 from ebbtide.plans.loading import ingest_export_lines
 from ebbtide.plans.reports import validate
+from ebbtide.queries.imports import billing_tables_load
+from ebbtide.queries.inputs import Catalog, TextFiles, open_billing
+from ebbtide.queries.marts import validated_marts_refresh
 from ebbtide.sources.exports import HEADER
-from ebbtide.sources.files import read_catalog, read_table, write_billing
+from ebbtide.sources.files import read_table, write_billing
 from ebbtide.sources.formats import FORMATS
 from ebbtide.sources.schemas import PLANS, SCHEMAS, SchemaError
 from ebbtide.sources.synthetic import PRICE_LIST, generate_billing, plan_catalog
 from ebbtide.sources.tables import quarantine
 from tests.compare import assert_same
+from tests.costs import measured
 from tests.rows import at, billing_of, frame, rows_of
 
 # Deliberately awkward text, made up for the test.
@@ -50,6 +56,56 @@ def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, file_format,
         read_table(spark, str(tmp_path), "plans", file_format).select("plan_id").collect()
 
 
+@pytest.mark.parametrize(
+    ("file_format", "content"),
+    [
+        ("csv", "plan_id,plan_name,billing_cycle,price_usd\n1,A,monthly,free\n"),
+        ("json", '{"plan_id": 1, "price_usd": "free"}'),
+    ],
+)
+def test_a_bad_value_fails_even_a_job_that_does_not_use_it(spark, tmp_path, warehouse, file_format, content):
+    write_billing(billing_of(spark, [(1, 1, 1, "active", "2024-01-01")]), Warehouse(spark, str(tmp_path), file_format))
+    (tmp_path / f"plans.{file_format}").write_text(content)
+    plans = read_table(spark, str(tmp_path), "plans", file_format)
+    for job in (plans.count, plans.where("plan_id = 2").select("plan_id").collect):
+        with pytest.raises(Exception, match=f"plans.{file_format}"):
+            job()
+    with pytest.raises(Exception, match=f"plans.{file_format}"):
+        validated_marts_refresh(spark, TextFiles(str(tmp_path), file_format), target=warehouse.folder)
+    assert not Path(warehouse.folder).exists()
+
+
+@pytest.mark.parametrize(
+    ("table", "column", "place"),
+    [
+        ("subscriptions", "ended_at", 0),
+        ("subscriptions", "ended_at", 2),
+        ("subscriptions", "status", 1),
+        ("accounts", "parent_account_id", 1),
+        ("accounts", "is_internal", 1),
+        ("plans", "price_usd", 1),
+    ],
+)
+def test_a_column_missing_from_any_one_file_stops_a_load_before_it_writes(
+    spark, tmp_path, warehouse, table, column, place
+):
+    source = Warehouse(spark, str(tmp_path / "import"))
+    for name, rows in billing_of(spark, [(1, 1, 1, "active", "2024-01-01")]).tables().items():
+        for part in range(3 if name == table else 1):
+            source.table(f"raw_{name}").append(rows.drop(column) if (name, part) == (table, place) else rows)
+    with pytest.raises(SchemaError, match=f"raw_{table}.* {column}$"):
+        billing_tables_load(spark, source.folder, target=warehouse.folder)
+    assert not Path(warehouse.folder).exists()
+
+
+def test_complete_files_are_checked_without_reading_a_row(spark, data_dir, tmp_path):
+    rows = read_table(spark, str(data_dir / "sf0.001"), "subscriptions")
+    rows.repartition(3).write.parquet(str(tmp_path / "subscriptions.parquet"))
+    with measured(spark) as costs:
+        read_table(spark, str(tmp_path), "subscriptions")
+    assert costs.matching("FileScan") == [0]
+
+
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="plans"):
         read_billing(spark, str(tmp_path))
@@ -75,7 +131,7 @@ def test_a_partitioned_folder_reads_under_the_fixed_schema(spark, tmp_path):
 def test_catalog_tables_take_the_fixed_types(spark):
     for name, rows in billing_of(spark, []).tables().items():
         rows.withColumn(rows.columns[0], rows[0].cast("int")).createOrReplaceGlobalTempView(name)
-    assert_same(read_catalog(spark, "global_temp").plans, plan_catalog(spark))
+    assert_same(open_billing(spark, Catalog("global_temp")).plans, plan_catalog(spark))
 
 
 def test_export_lines_are_typed_or_quarantined(strained, tmp_path):
