@@ -2,10 +2,12 @@
 
 import os
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.billing import BILLING_TABLES, Billing
+from ebbtide.session import materialize
 from ebbtide.sources.schemas import CONSTRAINTS, OPTIONAL_COLUMNS, SCHEMAS, conform
 
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_FETCH = 10_000
+REPEATABLE_READ = "SET TRANSACTION ISOLATION LEVEL REPEATABLE READ, READ ONLY"
 
 
 class DatabaseError(RuntimeError):
@@ -38,9 +42,12 @@ class Database:
     connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
-    def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Database":
-        """Use `DB_URL`, or else PostgreSQL at `DB_HOST`, `DB_PORT` and `DB_NAME`, as `DB_USER` with `DB_PASSWORD`."""
-        url = environment.get("DB_URL")
+    def from_environment(cls, environment: Mapping[str, str] = os.environ, url: str | None = None) -> "Database":
+        """Log in as `DB_USER` with `DB_PASSWORD`.
+
+        The address is `url`, or `DB_URL`, or else PostgreSQL at `DB_HOST`, `DB_PORT` and `DB_NAME`.
+        """
+        url = url or environment.get("DB_URL")
         if not url:
             if "DB_NAME" not in environment:
                 raise DatabaseError("Set DB_URL, or DB_NAME with DB_HOST and DB_PORT, to name the billing database")
@@ -59,8 +66,48 @@ class Database:
         return self.read_table(spark, f"({query}) query_result", schema, key)
 
     def read_billing(self, spark: SparkSession) -> Billing:
-        """The three billing tables. A table that cannot be reached fails this call, before any rows move."""
-        return Billing(*(self.read_table(spark, name, SCHEMAS[name], CONSTRAINTS[name].key) for name in BILLING_TABLES))
+        """The three billing tables as they were committed when this call began, copied to the shared folder.
+
+        A plan change is two rows in one transaction, and reading one without the other would invent a churn.
+
+        Raises:
+            DatabaseError: A table cannot be read, or no single state of all three can be held.
+        """
+        with self._one_state(spark) as steady:
+            tables = [steady.read_table(spark, name, SCHEMAS[name], CONSTRAINTS[name].key) for name in BILLING_TABLES]
+            return Billing(*map(materialize, tables))
+
+    @contextmanager
+    def _one_state(self, spark: SparkSession) -> Iterator["Database"]:
+        """Settings under which all connections see the same rows while the block runs.
+
+        PostgreSQL lends the snapshot of one open transaction to the others, and writers go on. Elsewhere that
+        transaction holds share locks, for which writers wait.
+        """
+        with self._failing_as("one state of the tables"), closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            try:
+                if self.url.startswith("jdbc:postgresql:"):
+                    statement.execute(REPEATABLE_READ)
+                    exported = statement.executeQuery("SELECT pg_export_snapshot()")
+                    exported.next()
+                    adopt = f"{REPEATABLE_READ}; SET TRANSACTION SNAPSHOT '{exported.getString(1)}'"
+                    yield replace(self, properties={**self.properties, "sessionInitStatement": adopt})
+                else:
+                    for name in BILLING_TABLES:
+                        statement.execute(f"LOCK TABLE {name} IN SHARE MODE")
+                    yield self
+            finally:
+                # This also fails if the connection, and the state with it, was lost on the way.
+                connection.rollback()
+
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        """A connection made as Spark makes its own, so that it finds the same JDBC jars."""
+        settings = spark._jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": BILLING_TABLES[0]})
+        sql = spark._jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
 
     def _key_ranges(self, spark: SparkSession, table: str, key: str) -> list[str] | None:
         """Conditions that part the table into equal shares.
@@ -81,11 +128,16 @@ class Database:
 
     def _open(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": str(ROWS_PER_FETCH), **self.properties}
-        try:
+        with self._failing_as(table):
             return spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+
+    @contextmanager
+    def _failing_as(self, what: str) -> Iterator[None]:
+        try:
+            yield
         except (Py4JJavaError, PySparkException) as error:
             reason = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-            raise DatabaseError(f"Could not read {table} from the billing database: {self._redact(reason)}") from None
+            raise DatabaseError(f"Could not read {what} from the billing database: {self._redact(reason)}") from None
 
     def _redact(self, message: str) -> str:
         in_url = re.findall(r"(?i)password=([^&;]+)", self.url)

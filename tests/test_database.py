@@ -38,6 +38,21 @@ def test_an_extract_changes_no_value(database, billing, warehouse):
         assert_same(rows, billing.tables()[name])
 
 
+def test_no_writer_can_commit_between_the_reads_of_two_tables(spark, database, monkeypatch):
+    writer = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
+    writer.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '0')")
+    update, read_table = "UPDATE subscriptions SET plan_id = plan_id WHERE subscription_id = 1", Database.read_table
+
+    def read_after_trying_to_write(*arguments):
+        with pytest.raises(Exception, match="lock could not be obtained"):
+            writer.executeUpdate(update)
+        return read_table(*arguments)
+
+    monkeypatch.setattr(Database, "read_table", read_after_trying_to_write)
+    assert database.read_billing(spark).subscriptions.count() == 400
+    assert writer.executeUpdate(update) == 1
+
+
 def test_tasks_read_equal_shares_despite_gaps_in_the_keys(spark, database):
     rows = database.read_table(spark, "subscriptions", SUBSCRIPTIONS, key="subscription_id")
     assert values_of(rows.groupBy(F.spark_partition_id()).count(), "count") == pytest.approx([100] * 4, abs=2)
