@@ -107,7 +107,7 @@ def _describe(pairs: DataFrame) -> DataFrame:
     first, second = F.col("first"), F.col("second")
     in_order = first.subscription_id < second.subscription_id
     by_id = {"1": F.when(in_order, first).otherwise(second), "2": F.when(in_order, second).otherwise(first)}
-    fields = {"subscription_id": "subscription_id", "status": "status", "started": "started_at"}
+    fields = {"subscription_id": "subscription_id", "status": "status", "started": "started_at", "ended": "ended_at"}
     start, end = second.started_at, F.least(first.ended_at, second.ended_at)
     return pairs.select(
         "account_id",
@@ -122,7 +122,8 @@ def subscription_overlaps(billing: Billing, as_of: datetime) -> DataFrame:
     """Every pair of one customer's subscriptions that overlap, with their statuses, starts and shared time."""
     spans = covered_spans(billing.subscriptions, as_of)
     # Internal accounts go first, as a load test can have countless overlaps that nobody wants listed.
-    return overlapping_pairs(involved_pieces(of_customers(spans, billing), fit_slices(spans)))
+    pieces = involved_pieces(of_customers(spans, billing), fit_slices(spans))
+    return overlapping_pairs(pieces).drop("ended_1", "ended_2")
 
 
 def overlap_report(billing: Billing, as_of: datetime) -> DataFrame:

@@ -8,46 +8,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.periods import Months
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing, open_target
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing, open_files, open_target
 from ebbtide.streaming.changes import ChangeIngest, ChangeWindows, SubscriptionUpsert
 from ebbtide.streaming.churn import MonthlyChurn
 from ebbtide.streaming.overlaps import OverlapAlerts
 from ebbtide.streaming.verdicts import CancellationVerdicts
 
 
-def stream_change_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_change_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Land each subscription change exactly once, and report per day how late changes arrive."""
-    return ChangeIngest(open_target(spark, target)).replay(folder, "subscription_changes")
+    return ChangeIngest(open_target(spark, target)).replay(open_files(spark, source, "subscription_changes"))
 
 
-def stream_subscription_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_subscription_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Keep the latest state of each changed subscription, despite late and repeated deliveries."""
-    return SubscriptionUpsert(open_target(spark, target)).replay(folder, "subscription_changes")
+    return SubscriptionUpsert(open_target(spark, target)).replay(open_files(spark, source, "subscription_changes"))
 
 
-def stream_cancellation_windows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_cancellation_windows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Count opened, cancelled and paused subscriptions per five minutes, for the live dashboard."""
-    job = ChangeWindows(open_target(spark, target), open_billing(spark, folder))
-    return job.replay(folder, "subscription_changes")
+    job = ChangeWindows(open_target(spark, target), open_billing(spark, source))
+    return job.replay(open_files(spark, source, "subscription_changes"))
 
 
-def stream_cancellation_verdicts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_cancellation_verdicts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Judge each cancellation in the change stream as a plan change or a churn alert."""
-    job = CancellationVerdicts(open_target(spark, target), open_billing(spark, folder))
-    return job.replay(folder, "subscription_changes")
+    job = CancellationVerdicts(open_target(spark, target), open_billing(spark, source))
+    return job.replay(open_files(spark, source, "subscription_changes"))
 
 
 def stream_monthly_churn(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
     """Keep monthly churn current as subscriptions stream in, taking a churn back when its successor arrives."""
-    job = MonthlyChurn(open_target(spark, target), open_billing(spark, folder), Months.trailing(as_of))
-    return job.replay(folder, "subscriptions")
+    job = MonthlyChurn(open_target(spark, target), open_billing(spark, source), Months.trailing(as_of))
+    return job.replay(open_files(spark, source, "subscriptions"))
 
 
 def stream_overlap_alerts(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
     """Raise an alert as soon as a streamed subscription overlaps another of the same account."""
-    job = OverlapAlerts(open_target(spark, target), open_billing(spark, folder), as_of)
-    return job.replay(folder, "subscriptions")
+    job = OverlapAlerts(open_target(spark, target), open_billing(spark, source), as_of)
+    return job.replay(open_files(spark, source, "subscriptions"))

@@ -11,12 +11,14 @@ from ebbtide.billing import Billing
 from ebbtide.functions.lifecycle import is_cancelled
 from ebbtide.functions.times import micros, micros_between, utc_date
 from ebbtide.operators.changes import SUBSCRIPTION_LOG
-from ebbtide.operators.frames import stack
+from ebbtide.operators.frames import labelled, stack
 from ebbtide.operators.staging import excluded_accounts
+from ebbtide.session import run_concurrently
 from ebbtide.sources.schemas import SCHEMAS
+from ebbtide.sources.skipping import near
 from ebbtide.sources.tables import Table, quarantine
 from ebbtide.sources.updates import UpsertTable
-from ebbtide.streaming.runner import StreamJob, batch_label, cached, span_of
+from ebbtide.streaming.runner import StreamJob, batch_label, cached
 
 # How often the dashboard refreshes: the width of a count's window, and the delay beyond which a change is late.
 REFRESH_PERIOD = timedelta(minutes=5)
@@ -25,8 +27,7 @@ REFRESH_PERIOD = timedelta(minutes=5)
 def _first_deliveries(batch: DataFrame, landed: Sequence[Table], label: str) -> DataFrame:
     """The changes of a batch that no earlier batch has put into `landed`, each once."""
     seen = stack(table.read(batch.select("change_id").schema, before=label) for table in landed)
-    nearby = seen.where(F.col("change_id").between(*span_of(batch, F.col("change_id"))))
-    return batch.distinct().join(nearby, "change_id", "left_anti")
+    return batch.distinct().join(seen.where(near(batch, "change_id")), "change_id", "left_anti")
 
 
 class ChangeIngest(StreamJob):
@@ -38,7 +39,8 @@ class ChangeIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label, is_valid = batch_label(batch_id), SUBSCRIPTION_LOG.is_valid()
         with cached(_first_deliveries(batch, self._tables(), label)) as fresh:
-            self.target.append_all({self.LOG: fresh.where(is_valid), self.QUARANTINE: fresh.where(~is_valid)}, label)
+            parts = {self.LOG: fresh.where(is_valid), self.QUARANTINE: fresh.where(~is_valid)}
+            run_concurrently(self.target.spark, lambda part: self.remember(*part, label, ["change_id"]), parts.items())
 
     def result(self) -> DataFrame:
         """Per day of change and outcome, how many changes were landed and how late they came."""
@@ -81,15 +83,14 @@ class ChangeWindows(StreamJob):
     billing: Billing
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        counted, windows = self.target.table("counted_changes"), self.target.table("change_windows")
+        label, counted = batch_label(batch_id), "counted_changes"
         kept = (
             SUBSCRIPTION_LOG.valid(batch)
             .where(F.col("op") != "delete")
             .select("change_id", "account_id", "op", "status", "changed_at")
         )
-        internal = excluded_accounts(self.billing).select("account_id")
-        fresh = _first_deliveries(kept, [counted], label).join(internal, "account_id", "left_anti")
+        internal = excluded_accounts(self.billing).select("account_id").where(near(kept, "account_id"))
+        fresh = _first_deliveries(kept, [self.target.table(counted)], label).join(internal, "account_id", "left_anti")
         window = F.window("changed_at", f"{REFRESH_PERIOD.seconds} seconds")
         counts = {
             "changes": F.count("*"),
@@ -97,13 +98,17 @@ class ChangeWindows(StreamJob):
             "cancelled": F.count_if(is_cancelled()),
             "paused": F.count_if(F.col("status") == "paused"),
         }
-        added = (
-            counted.append(fresh, label)
-            .groupBy(window.start.alias("window_start"))
-            .agg(*(count.alias(name) for name, count in counts.items()))
-        )
-        both = windows.read(added.schema).unionByName(added)
-        windows.replace(both.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in counts)), label)
+        arrived, _ = self.remember(counted, fresh, label, ["change_id"])
+        by_window = arrived.groupBy(window.start.alias("window_start"))
+        added = labelled(by_window.agg(*(count.alias(name) for name, count in counts.items())), batch_id=batch_id)
+        windows = self._windows()
+        if not windows.table.has_label(label):
+            stored = windows.read(added.schema).where(near(added, "window_start"))
+            both = added.unionByName(stored.join(added, "window_start", "left_semi")).groupBy("window_start")
+            windows.upsert(labelled(both.agg(*(F.sum(name).alias(name) for name in counts)), batch_id=batch_id), label)
 
     def result(self) -> DataFrame:
-        return self.target.table("change_windows").read()
+        return self._windows().read().drop("batch_id")
+
+    def _windows(self) -> UpsertTable:
+        return UpsertTable(self.target.table("change_windows", ["window_start"]), ["window_start"], "batch_id")

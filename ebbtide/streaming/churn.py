@@ -1,12 +1,13 @@
 """Monthly churn over a stream of subscription rows, in which each subscription comes once, in any order."""
 
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
-from ebbtide.functions.lifecycle import is_cancelled
+from ebbtide.functions.lifecycle import is_cancelled, is_running, slots_in_force
 from ebbtide.functions.times import utc_month
 from ebbtide.operators import activity
 from ebbtide.operators.frames import stack
@@ -14,75 +15,125 @@ from ebbtide.operators.monthly import with_churn_rate
 from ebbtide.operators.staging import of_customers
 from ebbtide.periods import Months
 from ebbtide.session import run_concurrently
-from ebbtide.streaming.runner import StreamJob, batch_label, time_span
+from ebbtide.sources.skipping import near
+from ebbtide.streaming.runner import StreamJob, batch_label
+
+# The stored state counts months in this fixed calendar, so it serves any report. An open row lasts to its end.
+CALENDAR = Months(date(1, 1, 1), 12 * 9999)
+
+_INSTANT = ["account_id", "instant"]
+_ACCOUNT_MONTH = ["account_id", "cohort_month"]
 
 
 @dataclass(frozen=True)
 class MonthlyChurn(StreamJob):
     """Keeps the monthly churn report current for the customers of `billing`.
 
-    A batch moves the stored counts by what is new in it, so no account's history is ever recomputed.
+    A batch moves the stored counts by what is new in it, and reads only the state near its accounts and instants.
     Churn moves down again when a batch brings the successor of a cancellation that was counted.
+
+    Without `months` the report follows the clock. Whenever its months change, it is recounted from the state.
     """
 
     billing: Billing
-    months: Months
+    months: Months | None = None
 
     def __post_init__(self) -> None:
         if self.billing.rules.tolerance:
             raise ValueError("The stream matches plan changes to the instant and takes no tolerance")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        label, report = batch_label(batch_id), self.target.table("monthly_churn")
-        steps = self._newly_active, self._newly_churned
-        moves = stack(run_concurrently(self.target.spark, lambda step: step(batch, label), steps))
-        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("active_start", "churned")]
-        moved = report.read(moves.schema).union(moves).groupBy("cohort_month").agg(*totals)
-        report.replace(with_churn_rate(moved), label)
+        label, months, report = batch_label(batch_id), self._months(), self.target.table("monthly_churn")
+        is_named = near(batch, "account_id")
+        rows = of_customers(batch, self.billing.with_tables(accounts=self.billing.accounts.where(is_named)))
+        steps = self._remember_activity, self._remember_churns
+        active, churns = run_concurrently(self.target.spark, lambda step: step(rows, label, is_named), steps)
+        if self._is_stored(months):
+            counts = stack([report.read(), _newly_active(*active, months), _newly_churned(*churns)])
+        else:
+            counts = self._recount(months)
+        report.replace(_report(counts, months), label)
 
     def result(self) -> DataFrame:
-        return self.target.table("monthly_churn").read().orderBy("cohort_month")
-
-    def _newly_active(self, batch: DataFrame, label: str) -> DataFrame:
-        """Per month, how many customers the batch shows to be active that no earlier batch did."""
-        masks = activity.subscription_masks(self.billing.with_tables(subscriptions=batch), self.months)
-        accounts = of_customers(activity.merge(masks, self.months, "account_id", ["active"]), self.billing)
-        arrived, history = self.remember("active_months", accounts, label)
-        compared = _beside_history(arrived, history, ["account_id", "block"], F.bit_or("active").alias("known"))
-        gained = compared.withColumn("active_start", activity.without("active", "known"))
-        return activity.tally(gained, self.months, ["active_start"]).withColumnRenamed("period", "cohort_month")
-
-    def _newly_churned(self, batch: DataFrame, label: str) -> DataFrame:
-        """+1 for each customer that gets its first churn of a month, and -1 for each that loses its last."""
-        keys = ["account_id", "cohort_month"]
-        changes = self._churn_changes(batch, label).groupBy(keys).agg(F.sum("churns").alias("churns"))
-        arrived, history = self.remember("churn_counts", of_customers(changes, self.billing), label)
-        before = F.zeroifnull("known")
-        return _beside_history(arrived, history, keys, F.sum("churns").alias("known")).select(
-            "cohort_month", _turn(before > 0, before + F.col("churns") > 0).alias("churned")
-        )
-
-    def _churn_changes(self, batch: DataFrame, label: str) -> DataFrame:
-        """+1 for each instant that the batch makes a churn, and -1 for each to which it brings a successor."""
-        keys = ["account_id", "instant"]
-        starts = batch.select("account_id", F.col("started_at").alias("instant"), F.lit(True).alias("has_start"))
-        cancellations = batch.where(is_cancelled()).select("account_id", "ended_at", F.lit(False))
-        instants = (
-            starts.union(cancellations)
-            .where(self.months.contain("instant"))
-            .groupBy(keys)
-            .agg(F.bool_or("has_start").alias("has_start"))
-        )
-        arrived, history = self.remember("instants", instants, label)
-        nearby = history.where(F.col("instant").between(*time_span(arrived, "instant", "instant")))
+        months = self._months()
+        counts = self.target.table("monthly_churn").read() if self._is_stored(months) else self._recount(months)
+        return _report(counts, months).orderBy("cohort_month")
+
+    def _months(self) -> Months:
+        return self.months or Months.trailing(datetime.now(timezone.utc))
+
+    def _is_stored(self, months: Months) -> bool:
+        """Whether the stored report is on exactly `months`."""
+        report = self.target.table("monthly_churn")
+        days = [row.cohort_month for row in report.read().collect()] if report.exists() else []
+        return sorted(days) == [start.date() for start in months.starts()]
+
+    def _recount(self, months: Months) -> DataFrame:
+        """The moves that the whole state would make as one batch."""
+        active = self.target.table("active_months").read()
+        churns = _net_churns(self.target.table("churn_counts").read())
+        return stack([_newly_active(active, active.limit(0), months), _newly_churned(churns, churns.limit(0))])
+
+    def _remember_activity(self, rows: DataFrame, label: str, is_named: Column) -> tuple[DataFrame, DataFrame]:
+        """The batch's runs of months at whose start an account is active, and the earlier ones of its accounts."""
+        first, last = slots_in_force(CALENDAR)
+        last_active = F.when(is_running(self.billing.rules), last).otherwise(-1)
+        runs = rows.select("account_id", first.alias("first"), last_active.alias("last"))
+        arrived, history = self.remember("active_months", _longest_runs(runs), label, ["account_id"], _longest_runs)
+        return arrived, history.where(is_named)
+
+    def _remember_churns(self, rows: DataFrame, label: str, is_named: Column) -> tuple[DataFrame, DataFrame]:
+        """By how much the batch changes each account's churns in a month, and the earlier such changes.
+
+        That is +1 for each instant that it makes a churn, and -1 for each to which it brings a successor.
+        """
+        starts = rows.select("account_id", F.col("started_at").alias("instant"), F.lit(True).alias("has_start"))
+        instants = _any_start(starts.union(rows.where(is_cancelled()).select("account_id", "ended_at", F.lit(False))))
+        arrived, history = self.remember("instants", instants.dropna(), label, ["instant"], _any_start)
+        nearby = history.where(near(arrived, "instant") & is_named)
         # Every instant here has a start or a cancellation, so one without a start is a churn.
         was_churn = F.col("had_start").eqNullSafe(False)
         is_churn = ~F.col("has_start") & ~F.col("had_start").eqNullSafe(True)
-        return (
-            _beside_history(arrived, nearby, keys, F.bool_or("has_start").alias("had_start"))
-            .where(was_churn != is_churn)
-            .withColumns({"cohort_month": utc_month("instant"), "churns": _turn(was_churn, is_churn)})
-        )
+        compared = _beside_history(arrived, nearby, _INSTANT, F.bool_or("has_start").alias("had_start"))
+        turns = compared.withColumns({"cohort_month": utc_month("instant"), "churns": _turn(was_churn, is_churn)})
+        arrived, history = self.remember("churn_counts", _net_churns(turns), label, ["account_id"], _net_churns)
+        return arrived, history.where(is_named)
+
+
+def _longest_runs(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("account_id", "first").agg(F.max("last").alias("last"))
+
+
+def _any_start(instants: DataFrame) -> DataFrame:
+    return instants.groupBy(_INSTANT).agg(F.bool_or("has_start").alias("has_start"))
+
+
+def _net_churns(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(_ACCOUNT_MONTH).agg(F.sum("churns").alias("churns")).where(F.col("churns") != 0)
+
+
+def _newly_active(arrived: DataFrame, history: DataFrame, months: Months) -> DataFrame:
+    """Per month, how many customers the `arrived` runs show to be active that `history` does not."""
+    offset = Months.between(CALENDAR.first_day, months.first_day).size - 1
+    first, last = F.greatest(F.col("first") - offset, F.lit(0)), F.least(F.col("last") - offset, F.lit(months.size - 1))
+    new, known = (activity.mark(runs, months, first, last, active=F.lit(True)) for runs in (arrived, history))
+    accounts = activity.merge(new, months, "account_id", ["active"])
+    compared = _beside_history(accounts, known, ["account_id", "block"], F.bit_or("active").alias("known"))
+    gained = compared.withColumn("active_start", activity.without("active", "known"))
+    return activity.tally(gained, months, ["active_start"]).withColumnRenamed("period", "cohort_month")
+
+
+def _newly_churned(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """+1 for each customer that gets its first churn of a month, and -1 for each that loses its last."""
+    before = F.zeroifnull("known")
+    compared = _beside_history(arrived, history, _ACCOUNT_MONTH, F.sum("churns").alias("known"))
+    return compared.select("cohort_month", _turn(before > 0, before + F.col("churns") > 0).alias("churned"))
+
+
+def _report(counts: DataFrame, months: Months) -> DataFrame:
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("active_start", "churned")]
+    is_reported = (F.col("cohort_month") >= months.first_day) & (F.col("cohort_month") < months.end.date())
+    return with_churn_rate(counts.where(is_reported).groupBy("cohort_month").agg(*totals))
 
 
 def _beside_history(arrived: DataFrame, history: DataFrame, keys: list[str], summary: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Overlap alerts over a stream of subscription rows, in which each subscription comes once, in any order."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,34 +11,59 @@ from ebbtide.operators.frames import labelled, stack
 from ebbtide.operators.overlaps import covered_spans, fit_slices, involved_pieces, overlapping_pairs
 from ebbtide.operators.skew import lookup
 from ebbtide.operators.staging import of_customers
-from ebbtide.streaming.runner import StreamJob, batch_label, cached, time_span
+from ebbtide.periods import as_utc
+from ebbtide.sources.skipping import Reach, any_of, near
+from ebbtide.streaming.runner import StreamJob, batch_label, cached
 
-ALERT = ("account_id", "subscription_id_1", "subscription_id_2", "overlap_start", "overlap_end")
+PAIR = ("account_id", "subscription_id_1", "subscription_id_2", "overlap_start")
+# Stands for an open end in the stored spans.
+FOR_EVER = datetime(9999, 12, 31, 23, 59, 59, 999_999, timezone.utc)
+# A batch's busiest accounts have their history read by their own times, if they have this many rows in it.
+BUSY_ACCOUNTS = 2
+BUSY_FROM_ROWS = 100
 
 
 @dataclass(frozen=True)
 class OverlapAlerts(StreamJob):
-    """Raises each overlap of a customer's subscriptions once, with the batch that completes the pair."""
+    """Raises each overlap of a customer's subscriptions once, with the batch that completes the pair.
+
+    Open ends stay open in all that is stored, so the job does not depend on when it was started. With `as_of`
+    its result reads them as that instant, and leaves out the overlaps that have not begun by then.
+    """
 
     billing: Billing
-    as_of: datetime
+    as_of: datetime | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        label, is_new = batch_label(batch_id), F.col("is_new")
-        new_spans = of_customers(covered_spans(batch, self.as_of), self.billing).drop("plan_id")
-        arrived, history = self.remember("spans", new_spans, label)
-        nearby = history.where(_overlaps(*time_span(arrived, "started_at", "ended_at")))
+        label, is_new, is_named = batch_label(batch_id), F.col("is_new"), near(batch, "account_id")
+        named = self.billing.with_tables(accounts=self.billing.accounts.where(is_named))
+        new_spans = of_customers(covered_spans(batch, FOR_EVER), named).drop("plan_id")
+        arrived, history = self.remember("spans", new_spans, label, ["account_id", "started_at"])
+        nearby = history.where(is_named & _in_time_for(arrived))
         reach = arrived.groupBy("account_id").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
-        earlier = lookup(nearby, reach, ["account_id"], "inner").where(_overlaps(F.col("since"), F.col("until")))
+        earlier = lookup(nearby, reach, ["account_id"], "inner").where("started_at < until AND ended_at > since")
         spans = stack([labelled(arrived, is_new=True), labelled(earlier.select(arrived.columns), is_new=False)])
         with cached(involved_pieces(spans, fit_slices(arrived.union(nearby)))) as pieces:
             new_starts_second = overlapping_pairs(pieces, later=is_new)
             pairs = new_starts_second.union(overlapping_pairs(pieces, earlier=is_new, later=~is_new))
-            self.target.table("overlap_alerts").append(pairs.select(*ALERT), label)
+            known_end = F.nullif("overlap_end", F.lit(FOR_EVER)).alias("overlap_end")
+            has_open_end = (F.greatest("ended_1", "ended_2") == FOR_EVER).alias("has_open_end")
+            self.remember("overlap_alerts", pairs.select(*PAIR, known_end, has_open_end), label)
 
     def result(self) -> DataFrame:
-        return self.target.table("overlap_alerts").read()
+        alerts = self.target.table("overlap_alerts").read()
+        if self.as_of is None:
+            return alerts.drop("has_open_end")
+        end = F.least("overlap_end", F.when(F.col("has_open_end"), F.lit(as_utc(self.as_of)))).alias("overlap_end")
+        return alerts.select(*PAIR, end).where("overlap_start < overlap_end")
+
 
+def _in_time_for(arrived: DataFrame) -> Column:
+    """A filter on stored spans that passes all which share time with an `arrived` one of their account.
 
-def _overlaps(since: Column, until: Column) -> Column:
-    return (F.col("started_at") < until) & (F.col("ended_at") > since)
+    Busy accounts get ranges of their own, or one old row of another account would have their whole past read.
+    """
+    sizes = arrived.groupBy("account_id").count().where(F.col("count") >= BUSY_FROM_ROWS)
+    busy = [F.col("account_id") == row.account_id for row in sizes.orderBy(F.desc("count")).take(BUSY_ACCOUNTS)]
+    span = "started_at", "ended_at"
+    return any_of([scope & Reach(arrived.where(scope), *span).meets(*span) for scope in (*busy, ~any_of(busy))])

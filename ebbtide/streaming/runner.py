@@ -1,18 +1,25 @@
 """Opening file streams and running a job on each of their batches exactly once."""
 
+import json
 import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ebbtide.sources.files import read_table, table_paths
-from ebbtide.sources.tables import Table, Warehouse
+from ebbtide.sources import formats
+from ebbtide.sources.folders import read_text, reveal, write_file
+from ebbtide.sources.missing_columns import failing_on_markers, with_markers
+from ebbtide.sources.tables import Warehouse, highest_number, numbered
+
+# In each delivery to an inbox, the list of all source files that have been delivered up to it.
+TAKEN_FILES = "_taken_files.json"
 
 
 @dataclass(frozen=True)
@@ -29,9 +36,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say after the batches so far."""
 
-    def remember(self, name: str, rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-        """Add a batch's `rows` to the table `name`. Returns them as stored, and what earlier batches added."""
-        table = self.target.table(name)
+    def remember(
+        self,
+        name: str,
+        rows: DataFrame,
+        label: str,
+        sorted_by: Sequence[str] = (),
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add a batch's `rows` to the table `name`. Returns them as stored, and what earlier batches added.
+
+        The earlier batches are merged as they pile up, and `fold` may then reduce their rows.
+        """
+        table = self.target.table(name, sorted_by)
+        if not table.has_label(label):
+            table.compact(fold)
         return table.append(rows, label), table.read(rows.schema, before=label)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -45,19 +64,32 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def replay(self, folder: str, name: str, batches: int = 3) -> DataFrame:
-        """Feed the input table `name` through the job in several batches, resuming if that was begun before.
+    def replay(self, table: DataFrame, batches: int = 3) -> DataFrame:
+        """Feed the job those files of a Parquet `table` that it has not had yet, in several batches.
 
-        A batch is made of whole files, so a table with too few of them is first copied into more.
+        A stream follows one folder for life and takes whole files, whereas a table may be one large file today
+        and many folders tomorrow. So new rows are first delivered to the job's inbox, in files of even size.
         """
-        spark = self.target.spark
-        table, paths = read_table(spark, folder, name), table_paths(spark, folder, name)
-        if len(paths) > 1 or len(table.inputFiles()) < batches:
-            rows_per_file = math.ceil(table.count() / batches)
-            copy = Table(spark, self.target.path(f"replayed/{name}"), rows_per_file=rows_per_file)
-            table, paths = copy.replace(table, "once"), copy.folders()
-        files_per_batch = max(len(table.inputFiles()) // batches, 1)
-        return self.catch_up(read_stream(spark, paths[0], table.schema, files_per_batch))
+        inbox = self.target.path(f"inbox/{type(self).__name__}")
+        latest = formats.load(self.target.spark, [_deliver_new_files(table, inbox, batches)], "parquet", table.schema)
+        files_per_batch = max(len(latest.inputFiles()) // batches, 1)
+        return self.catch_up(read_stream(self.target.spark, f"{inbox}/[0-9]*", table.schema, files_per_batch))
+
+
+def _deliver_new_files(table: DataFrame, inbox: str, least_files: int) -> str:
+    """Copy the rows of the files not yet taken, if any, into a new folder of `inbox`. Returns its last folder."""
+    spark, file = table.sparkSession, F.col("_metadata.file_path")
+    deliveries = highest_number(spark, inbox)
+    taken = json.loads(read_text(spark, f"{numbered(inbox, deliveries)}/{TAKEN_FILES}")) if deliveries else []
+    new_rows = table.where(~file.isin(taken))
+    rows_by_file = dict(new_rows.select(file.alias("file")).groupBy("file").count().collect())
+    if rows_by_file or not deliveries:
+        deliveries, draft = deliveries + 1, f"{inbox}/draft-{uuid.uuid4().hex}"
+        rows_per_file = math.ceil(sum(rows_by_file.values()) / least_files)
+        formats.save(new_rows, draft, "parquet", {"maxRecordsPerFile": str(rows_per_file)})
+        write_file(spark, f"{draft}/{TAKEN_FILES}", json.dumps([*taken, *rows_by_file]).encode())
+        reveal(spark, draft, numbered(inbox, deliveries))
+    return numbered(inbox, deliveries)
 
 
 def batch_label(batch_id: int) -> str:
@@ -65,17 +97,6 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def span_of(rows: DataFrame, start: Column, end: Column | None = None) -> tuple[Column, Column]:
-    """The least integer `start` and greatest `end` of a batch as constants, by which a scan of history skips files."""
-    least, greatest = rows.agg(F.min(start), F.max(start if end is None else end)).first()
-    return F.lit(least).cast("long"), F.lit(greatest).cast("long")
-
-
-def time_span(rows: DataFrame, start: str, end: str) -> list[Column]:
-    """The `span_of` two timestamp columns."""
-    return [F.timestamp_micros(bound) for bound in span_of(rows, F.unix_micros(start), F.unix_micros(end))]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a batch uses them several times."""
@@ -86,6 +107,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under a fixed schema."""
+    """The Parquet files that arrive in a folder, as a stream under a fixed schema. An incomplete file stops it."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(folder).select(schema.names)
+    rows = failing_on_markers(spark.readStream.schema(with_markers(schema)).options(**options).parquet(folder))
+    return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in schema])

@@ -13,8 +13,9 @@ from ebbtide.operators.changes import SUBSCRIPTION_LOG
 from ebbtide.operators.frames import stack
 from ebbtide.operators.skew import Slices, lookup, max_before
 from ebbtide.operators.staging import of_customers
+from ebbtide.sources.skipping import Reach, near
 from ebbtide.sources.updates import UpsertTable
-from ebbtide.streaming.runner import StreamJob, batch_label, span_of
+from ebbtide.streaming.runner import StreamJob, batch_label
 
 # Billing commits the two halves of a plan change within this time of each other, in either order.
 COMMIT_TOLERANCE = timedelta(hours=1)
@@ -34,11 +35,13 @@ class CancellationVerdicts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        arrived, history = self.remember("ends_and_starts", of_customers(_ends_and_starts(batch), self.billing), label)
-        earliest, latest = span_of(arrived, F.col("committed"))
+        named = self.billing.with_tables(accounts=self.billing.accounts.where(near(batch, "account_id")))
+        events = of_customers(_ends_and_starts(batch), named)
+        arrived, history = self.remember("ends_and_starts", events, label, ["committed"])
+        reach = Reach(arrived, "committed")
 
         def within(margin: timedelta) -> Column:
-            return F.col("committed").between(earliest - micros(margin), latest + micros(margin))
+            return reach.meets("committed", margin=micros(margin))
 
         # A new start can change verdicts one tolerance away, and those depend on starts another one further.
         nearby = arrived.unionByName(history.where(within(2 * COMMIT_TOLERANCE)))
@@ -70,7 +73,7 @@ def _ends_and_starts(changes: DataFrame) -> DataFrame:
             "account_id",
             F.col(instant).alias("instant"),
             F.lit(instant == "ended_at").alias("is_end"),
-            F.unix_micros("changed_at").alias("committed"),
+            F.col("changed_at").alias("committed"),
             "change_id",
             "subscription_id",
         )
@@ -90,7 +93,7 @@ def _with_successors(events: DataFrame, spread_like: DataFrame) -> DataFrame:
     tolerance, is_end, direction = micros(COMMIT_TOLERANCE), F.col("is_end"), F.col("direction")
 
     def both_ways(rows: DataFrame) -> DataFrame:
-        edge = F.col("committed") + F.when(is_end, direction * F.lit(tolerance).cast("long")).otherwise(0)
+        edge = F.unix_micros("committed") + F.when(is_end, direction * F.lit(tolerance).cast("long")).otherwise(0)
         passes = rows.withColumn("direction", F.explode(F.lit([1, -1])))
         return passes.withColumns({"block": floor_div(edge, 2 * tolerance), "position": edge * direction})
 

@@ -1,22 +1,27 @@
 """Streams give the same result wherever batches end and wherever the job is stopped."""
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
 from ebbtide import Months
+from ebbtide.operators.monthly import monthly_churn
 from ebbtide.queries import streams
+from ebbtide.session import run_concurrently
+from ebbtide.sources import tables
 from ebbtide.sources.schemas import SCHEMAS
-from ebbtide.streaming.changes import ChangeIngest, SubscriptionUpsert
+from ebbtide.streaming.changes import ChangeIngest, ChangeWindows, SubscriptionUpsert
 from ebbtide.streaming.churn import MonthlyChurn
 from ebbtide.streaming.overlaps import OverlapAlerts
 from ebbtide.streaming.runner import read_stream
 from ebbtide.streaming.verdicts import CancellationVerdicts
 from tests.compare import assert_same, run_sql, statement_of
+from tests.costs import measured
 from tests.odd_tables import odd_tables, write_tables
-from tests.rows import arrow_table, at, billing_of, rows_of
+from tests.rows import arrow_table, at, billing_of, frame, rows_of
 from tests.stops import stopped_while_writing
 
 AS_OF = at("2024-06-15")
@@ -52,23 +57,116 @@ def billing(spark):
 
 
 @pytest.mark.parametrize("query", LAST_WRITES)
-def test_a_job_stopped_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, warehouse, query):
+def test_a_job_stopped_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, warehouse, monkeypatch, query):
+    monkeypatch.setattr(tables, "PARTS_PER_LEVEL", 2)
     folder = write_tables(odd_tables(seed=3), tmp_path / "tables")
-    with stopped_while_writing(f"warehouse/{LAST_WRITES[query]}/", "batch-1"):
+    with stopped_while_writing(f"warehouse/{LAST_WRITES[query]}/", "batch-2"):
         query(spark, folder, target=warehouse.folder)
     assert_same(query(spark, folder, target=warehouse.folder), run_sql(statement_of(query), folder))
 
 
-def test_a_table_of_many_files_is_replayed_in_place(tmp_path, warehouse):
-    name, rows = "subscription_changes", odd_tables(seed=3)["subscription_changes"]
-    files = tmp_path / "tables" / f"{name}.parquet"
-    files.mkdir(parents=True)
-    for part in range(6):
-        pq.write_table(arrow_table(SCHEMAS[name], rows[part::6]), files / f"{part}.parquet")
-    landed = ChangeIngest(warehouse).replay(str(files.parent), name)
-    assert_same(landed, run_sql(statement_of(streams.stream_change_ingest), str(files.parent)))
-    assert len(warehouse.table(name).folders()) == 3
-    assert not warehouse.table(f"replayed/{name}").exists()
+def test_every_job_keeps_up_while_its_source_grows_from_one_file_to_four(spark, tmp_path):
+    made = odd_tables(seed=4)
+
+    def follow(query):
+        name = "subscriptions" if query in (
+            streams.stream_monthly_churn,
+            streams.stream_overlap_alerts,
+        ) else "subscription_changes"
+        folder = tmp_path / query.__name__
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for other in {"plans", "accounts", "subscriptions"} - {name}:
+            pq.write_table(arrow_table(SCHEMAS[other], made[other]), folder / f"{other}.parquet")
+        for part in range(4):
+            pq.write_table(
+                arrow_table(SCHEMAS[name], made[name][part::4]), folder / f"{name}.parquet" / f"{part}.parquet"
+            )
+            assert_same(query(spark, str(folder), target=f"{folder}-target"), run_sql(statement_of(query), str(folder)))
+
+    run_concurrently(spark, follow, LAST_WRITES)
+
+
+def test_a_stored_table_is_followed_across_its_folders_and_a_stopped_delivery(spark, warehouse):
+    source, name = warehouse.section("source"), "subscription_changes"
+    for change_id in (1, 2):
+        source.table(name).append(frame(spark, SCHEMAS[name], [(change_id, "delete", 7, *[None] * 5, SWITCH, SWITCH)]))
+        with stopped_while_writing("inbox"):
+            streams.stream_change_ingest(spark, source.folder, target=warehouse.folder)
+        assert rows_of(
+            streams.stream_change_ingest(spark, source.folder, target=warehouse.folder), "changes"
+        ) == [(change_id,)]
+
+
+@pytest.mark.parametrize("kind", [ChangeIngest, ChangeWindows, CancellationVerdicts, MonthlyChurn, OverlapAlerts])
+def test_a_batch_costs_the_same_however_much_unrelated_history_there_is(spark, warehouse, monkeypatch, kind):
+    monkeypatch.setattr(tables, "PARTS_PER_LEVEL", 4)
+    billing = billing_of(spark, [], accounts=[(key, "Northwind") for key in range(20_000)])
+    extras = {ChangeIngest: [], MonthlyChurn: [billing, Months.trailing(AS_OF)]}.get(kind, [billing])
+    job, batch_ids = kind(warehouse, *extras), count()
+
+    def process(*key_ranges):
+        """One cancellation per key, of an account of that id and an hour later for each."""
+        times = {key: AS_OF + timedelta(hours=key - 19_000) for keys in key_ranges for key in keys}
+        rows = [
+            (key, "insert", key, key, 1, "cancelled", time, time + timedelta(hours=1), time, time)
+            for key, time in times.items()
+        ]
+        batch = frame(spark, SCHEMAS["subscription_changes"], rows)
+        job.process(
+            batch.select(SCHEMAS["subscriptions"].names) if kind in (MonthlyChurn, OverlapAlerts) else batch,
+            next(batch_ids),
+        )
+
+    def costs_of_an_early_and_a_late_row(offset):
+        with measured(spark) as costs:
+            process([offset, 19_900 + offset])
+        return sum(costs.matching("FileScan")), costs.file_system_calls
+
+    process(range(1000, 1010))
+    rows_at_first, calls_at_first = costs_of_an_early_and_a_late_row(0)
+    for first in (2000, 7000, 12_000):
+        process(range(first, first + 5000))
+    rows_later, calls_later = costs_of_an_early_and_a_late_row(50)
+    # At most the page at either end of a few tables, against 15,000 rows in each.
+    assert rows_at_first <= rows_later < 4000
+    assert calls_later <= calls_at_first + 5
+
+
+def test_the_monthly_report_follows_the_months_with_or_without_new_rows(spark, warehouse, deliver):
+    rows = [
+        (1, 1, 1, "active", "2023-01-01"),
+        (2, 2, 1, "cancelled", "2024-03-15", "2024-07-20"),
+        (3, 3, 1, "active", "2024-06-20"),
+        (4, 2, 1, "cancelled", "2024-02-15", "2024-04-02"),
+        (5, 2, 2, "active", "2024-07-20"),
+    ]
+
+    def job_in(month):
+        return MonthlyChurn(warehouse, billing_of(spark, rows), Months.trailing(AS_OF.replace(month=month)))
+
+    deliver(job_in(6), "subscriptions", *rows[:3])
+    assert_same(job_in(7).result(), monthly_churn(billing_of(spark, rows[:3]), job_in(7).months))
+    for delivered in (4, 5):
+        report = deliver(job_in(7), "subscriptions", rows[delivered - 1])
+        assert_same(report, monthly_churn(billing_of(spark, rows[:delivered]), job_in(7).months))
+    assert rows_of(replace(job_in(7), months=None).result())[-1][:2] == (
+        datetime.now(timezone.utc).date().replace(day=1),
+        3,
+    )
+
+
+def test_open_rows_that_start_after_the_job_did_raise_their_alert(billing, warehouse, deliver):
+    job, later = OverlapAlerts(warehouse, billing, AS_OF), at("2024-08-01")
+    assert deliver(job, "subscriptions", (1, 1, 1, "active", "2024-07-01"), (2, 1, 1, "active", "2024-07-02")).isEmpty()
+    assert rows_of(replace(job, as_of=None).result()) == [(1, 1, 2, at("2024-07-02"), None)]
+    assert rows_of(replace(job, as_of=later).result()) == [(1, 1, 2, at("2024-07-02"), later)]
+
+
+def test_a_file_without_a_column_stops_a_stream(spark, billing, warehouse, tmp_path):
+    rows = frame(spark, SCHEMAS["subscriptions"], [(1, 1, 1, "cancelled", SWITCH)])
+    rows.drop("ended_at").write.parquet(str(tmp_path / "watched"))
+    with pytest.raises(Exception, match=r"lacks the column\(s\) ended_at"):
+        OverlapAlerts(warehouse, billing).catch_up(read_stream(spark, str(tmp_path / "watched"), rows.schema))
 
 
 def test_a_late_successor_takes_a_churn_back(billing, warehouse, deliver):
