@@ -4,13 +4,13 @@ import pytest
 
 from ebbtide import read_billing
 from ebbtide.operators.admission import COPIES_PER_LOT, judge
-from ebbtide.operators.changes import SUBSCRIPTION_LOG
+from ebbtide.operators.changes import ACCOUNT_LOG, SUBSCRIPTION_LOG
 from ebbtide.operators.frames import labelled
 from ebbtide.plans.end_to_end import VALIDATION_REPORT, load_to_marts
 from ebbtide.plans.history import store_versions
 from ebbtide.plans.loading import append_billing_tables, load_billing_tables, merge_changes
 from ebbtide.plans.marts import MONTHLY_MART
-from ebbtide.sources.files import write_billing
+from ebbtide.sources.files import read_table, write_billing
 from ebbtide.sources.schemas import CONSTRAINTS, SCHEMAS
 from ebbtide.sources.tables import quarantine
 from tests.compare import assert_same
@@ -114,6 +114,25 @@ def test_merging_again_changes_neither_the_table_nor_the_quarantine(table_and_lo
         assert values_of(warehouse.table(quarantine("subscription_changes")).read(), "change_id") == [8]
 
 
+def test_no_late_update_revives_a_deleted_key_even_after_a_stopped_merge(table_and_log, warehouse):
+    table, log = table_and_log
+    warehouse.table("subscriptions").replace(table)
+    with stopped_while_writing("applied_changes"):
+        merge_changes(SUBSCRIPTION_LOG, log, warehouse)
+    for part in ("change_id = 5", "change_id < 3"):
+        assert values_of(merge_changes(SUBSCRIPTION_LOG, log.where(part), warehouse), "subscription_id") == [2]
+
+
+@pytest.mark.parametrize("log", [SUBSCRIPTION_LOG, ACCOUNT_LOG], ids=lambda log: log.name)
+def test_merging_a_log_in_parts_as_received_equals_merging_it_whole(spark, data_dir, warehouse, log):
+    table, changes = (read_table(spark, str(data_dir / "sf0.1"), name) for name in (log.table, log.name))
+    warehouse.table(log.table).replace(table)
+    came_early = changes.received_at < at("2026-06-23")
+    for part in (came_early, ~came_early, came_early):
+        merged = merge_changes(log, changes.where(part), warehouse)
+    assert_same(merged, log.apply(table, changes))
+
+
 def test_versions_skip_idle_changes_and_resume_after_a_delete(table_and_log, warehouse):
     versions = store_versions(SUBSCRIPTION_LOG, *table_and_log, warehouse)
     assert rows_of(versions, "subscription_id", "version_no", "status", "valid_from", "valid_to") == [
