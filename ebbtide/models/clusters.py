@@ -1,17 +1,21 @@
 """Groups of churned accounts that resemble each other, so that each can get its own win-back campaign."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
 from ebbtide.models.features import account_profiles
-from ebbtide.session import materialize
+from ebbtide.models.training import GIVE_UP_AFTER, warn_unless_converged
+from ebbtide.operators.frames import labelled
+from ebbtide.session import materialize, materialize_counting, run_concurrently
 
 # The traits that accounts are compared by, and the words for a cluster that is low or high in each.
 TRAITS = {
@@ -23,41 +27,67 @@ TRAITS = {
     "came_back": ("never came back", "came back"),
 }
 TRAITS_PER_LABEL = 2
-MAX_ITERATIONS = 15
+# How many campaigns a team could run.
+CLUSTER_COUNTS = range(2, 9)
+# A fit has converged once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.01
 
+_COLUMNS = ("account_id", "cluster", "cluster_label", "silhouette", *TRAITS)
 
-def cluster_churned_accounts(billing: Billing, as_of: datetime, clusters: int = 6, seed: int = 0) -> DataFrame:
+
+class _Clustering(NamedTuple):
+    silhouette: float
+    model: KMeansModel
+
+
+def cluster_churned_accounts(
+    billing: Billing, as_of: datetime, cluster_counts: Iterable[int] = CLUSTER_COUNTS, seed: int = 0
+) -> DataFrame:
     """Each customer that churned before `as_of`, with its `TRAITS` and its k-means `cluster`.
 
-    `cluster_label` names the traits in which the cluster differs most from the average. Traits are
-    compared as standardised logarithms, so that one huge reseller does not set the scale.
+    Of `cluster_counts`, the first with the best mean `silhouette` is chosen. That measure, the same in every
+    row, is 1 for perfectly separate groups and 0 for no structure, or for a single group. `cluster_label` names
+    the traits in which the cluster differs most from the average. Traits are compared as standardised
+    logarithms, so that one huge reseller does not set the scale.
     """
-    churned = account_profiles(billing, as_of).where(F.col("churn_rows") > 0)
-    tenure = F.col("days_since_first_start") - F.col("days_since_churn")
-    accounts = materialize(
-        churned.select(
-            "account_id",
-            F.greatest(F.floor(tenure), F.lit(0)).alias("tenure_days"),
-            F.greatest("latest_price", F.lit(0.0)).alias("latest_price"),
-            F.col("latest_is_monthly").alias("on_monthly_plan"),
-            (F.col("subscription_rows") - F.col("plan_changes")).alias("seats_opened"),
-            "plan_changes",
-            "came_back",
-        )
-    )
-    if accounts.isEmpty():
-        return accounts.select("account_id", F.lit(0).alias("cluster"), F.lit("").alias("cluster_label"), *TRAITS)
+    accounts, count = materialize_counting(_traits(billing, as_of))
+    if not count:
+        return labelled(accounts, cluster=0, cluster_label="", silhouette=0.0).select(*_COLUMNS)
     logs = {f"log_{name}": F.log1p(F.col(name).cast("double")) for name in TRAITS}
     stages = [
         VectorAssembler(inputCols=list(logs), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        # Spark's default solver fails when there are fewer different accounts than clusters.
-        KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster", solver="row"),
     ]
-    points = accounts.withColumns(logs)
-    model = Pipeline(stages=stages).fit(points)
-    label = F.lit([_label(centre) for centre in model.stages[-1].clusterCenters()])[F.col("cluster")]
-    return model.transform(points).select("account_id", "cluster", label.alias("cluster_label"), *TRAITS)
+    scaled = Pipeline(stages=stages).fit(accounts.withColumns(logs)).transform(accounts.withColumns(logs))
+    points = materialize(scaled.select(*accounts.columns, "features"))
+    tried = run_concurrently(points.sparkSession, lambda clusters: _cluster(points, clusters, seed), cluster_counts)
+    silhouette, model = max(tried, key=lambda clustering: clustering.silhouette)
+    label = F.lit([_label(centre) for centre in model.clusterCenters()])[F.col("cluster")]
+    return labelled(model.transform(points), cluster_label=label, silhouette=silhouette).select(*_COLUMNS)
+
+
+def _traits(billing: Billing, as_of: datetime) -> DataFrame:
+    churned = account_profiles(billing, as_of).where(F.col("churn_rows") > 0)
+    tenure = F.col("days_since_first_start") - F.col("days_since_churn")
+    return churned.select(
+        "account_id",
+        F.greatest(F.floor(tenure), F.lit(0)).alias("tenure_days"),
+        F.greatest("latest_price", F.lit(0.0)).alias("latest_price"),
+        F.col("latest_is_monthly").alias("on_monthly_plan"),
+        (F.col("subscription_rows") - F.col("plan_changes")).alias("seats_opened"),
+        "plan_changes",
+        "came_back",
+    )
+
+
+def _cluster(points: DataFrame, clusters: int, seed: int) -> _Clustering:
+    # Spark's default solver fails when there are fewer different accounts than clusters.
+    learner = KMeans(k=clusters, seed=seed, tol=TOLERANCE, maxIter=GIVE_UP_AFTER, predictionCol="cluster", solver="row")
+    model = learner.fit(points)
+    warn_unless_converged(model.summary.numIter, f"k-means with {clusters} clusters")
+    if len(model.clusterCenters()) < 2:
+        return _Clustering(0.0, model)
+    return _Clustering(round(ClusteringEvaluator(predictionCol="cluster").evaluate(model.transform(points)), 4), model)
 
 
 def _label(centre: Sequence[float]) -> str:

@@ -15,11 +15,14 @@ from ebbtide.periods import as_utc
 def known_before(billing: Billing, instant: datetime) -> Billing:
     """The billing data without the starts, ends and cancellations from `instant` on.
 
-    A cancellation without an end cannot be dated, so it is hidden as well.
+    A cancellation without an end cannot be dated, so it is hidden as well. A row that ends before `instant` but
+    is recorded as starting later keeps its end, and loses only its start.
     """
     has_ended = (F.col("ended_at") < as_utc(instant)).eqNullSafe(True)
-    rows = billing.subscriptions.where(F.col("started_at") < as_utc(instant)).withColumns(
+    has_started = F.col("started_at") < as_utc(instant)
+    rows = billing.subscriptions.where(has_started | has_ended).withColumns(
         {
+            "started_at": F.when(has_started, F.col("started_at")),
             "ended_at": F.when(has_ended, F.col("ended_at")),
             "status": F.when(is_cancelled() & ~has_ended, "active").otherwise(F.col("status")),
         }

@@ -20,9 +20,8 @@ MODEL = "internal_account_model"
 SCORES = "internal_account_scores"
 REVIEW_LIST = "internal_account_review_list"
 
-# A word must occur in this many judged names to be learned; the most frequent ones are kept.
-MIN_NAMES_PER_WORD = 3
-MAX_WORDS = 1 << 16
+# Every word is hashed to one of this many slots, which bounds the model without leaving any word out.
+WORD_SLOTS = 1 << 22
 # Weak, since a single telling word must be able to decide.
 WEIGHT_PENALTY = 0.5
 
@@ -35,9 +34,8 @@ def classify_accounts(billing: Billing, target: Warehouse, holdout_from: datetim
     """
     accounts = _describe(billing, holdout_from)
     examples = accounts.where(F.col("role") == "train").select("words", F.col("is_internal").alias("label"))
-    words = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=MIN_NAMES_PER_WORD, vocabSize=MAX_WORDS, binary=True
-    )
+    # There is room for all slots. Numbering those in use only keeps the model as narrow as the names allow.
+    words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=WORD_SLOTS, binary=True)
     save_model(fit_classifier(examples, words, WEIGHT_PENALTY), target, MODEL)
 
     scored = target.table(SCORES).replace(
@@ -51,7 +49,7 @@ def classify_accounts(billing: Billing, target: Warehouse, holdout_from: datetim
 
 
 def _describe(billing: Billing, holdout_from: datetime) -> DataFrame:
-    """Each account with its `role` in training, the `name_rule`'s verdict and the `words` the model sees."""
+    """Each account with its `role` in training, the `name_rule`'s verdict and the slots of its `words`."""
     parts = billing.rules.internal_name_parts
     name_rule, as_word = contains_any("company_name", parts), contains_word("company_name", parts)
     verdict = F.when(as_word, "<word>").when(name_rule, "<inside word>").otherwise("<no match>")
@@ -61,4 +59,5 @@ def _describe(billing: Billing, holdout_from: datetime) -> DataFrame:
         .otherwise("train")
     )
     words = F.array_append(F.split(plain_words("company_name"), " "), verdict)
-    return billing.accounts.withColumns({"role": role, "name_rule": name_rule, "words": words})
+    slots = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_SLOTS)).cast("string"))
+    return billing.accounts.withColumns({"role": role, "name_rule": name_rule, "words": slots})

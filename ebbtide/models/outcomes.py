@@ -86,7 +86,7 @@ CHURN_RISK = OutcomeModel(
     outcome="churned",
     chance="risk",
     is_eligible=lambda: F.col("active_seats") > 0,
-    events=lambda billing, months: churn_instants(billing).where(months.contain("ended_at")),
+    events=churn_instants,
     measures=(
         "active_seats",
         "monthly_seats",

@@ -1,6 +1,6 @@
 """Fitting, saving and applying the models."""
 
-import uuid
+import warnings
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -8,30 +8,38 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ebbtide.operators.frames import single_row
 from ebbtide.session import materialize
 from ebbtide.sources.tables import Warehouse
 
-MIN_EXAMPLES = 10
-MAX_ITERATIONS = 30
+# Fits stop when they have converged. One that has not after this many passes is reported.
+GIVE_UP_AFTER = 1000
+TOLERANCE = 1e-5
 
-_POINTER = StructType().add("version", "string")
+
+class ConvergenceWarning(UserWarning):
+    """A model was still improving when its fit was given up."""
+
+
+def warn_unless_converged(passes: int, what: str) -> None:
+    """Report a fit that took all the passes it was allowed."""
+    if passes >= GIVE_UP_AFTER:
+        warnings.warn(f"The {what} has not converged in {passes} passes", ConvergenceWarning, stacklevel=3)
 
 
 def fit_classifier(examples: DataFrame, featurizer: Estimator | Transformer, penalty: float) -> PipelineModel:
     """Learn the boolean `label` of `examples` by logistic regression on the `features` that `featurizer` makes.
 
-    `penalty` pulls the weights towards zero by a fixed amount, which matters less the more examples there
-    are. A handful of examples, or examples with only one outcome, teach nothing: the model then gives
-    every row their overall rate, so that a young business gets scores rather than an error.
+    `penalty` pulls the weights towards zero by a fixed amount, which matters less the more examples there are.
+    If only one outcome occurs there is nothing to tell apart, and the model gives every row that outcome.
     """
     examples = materialize(examples.withColumn("label", F.col("label").cast("double")))
     count, rate = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
-    if count >= MIN_EXAMPLES and 0 < rate < 1:
-        learner = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS)
-        return Pipeline(stages=[featurizer, learner]).fit(examples)
+    if 0 < rate < 1:
+        learner = LogisticRegression(regParam=penalty / count, standardization=False, tol=TOLERANCE)
+        model = Pipeline(stages=[featurizer, learner.setMaxIter(GIVE_UP_AFTER)]).fit(examples)
+        warn_unless_converged(model.stages[-1].summary.totalIterations, "logistic regression")
+        return model
     constant = SQLTransformer(statement=f"SELECT *, {1 - rate}D AS chance_no, {rate}D AS chance_yes FROM __THIS__")
     return PipelineModel([constant, VectorAssembler(inputCols=["chance_no", "chance_yes"], outputCol="probability")])
 
@@ -43,11 +51,10 @@ def with_chance(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 
 def save_model(model: PipelineModel, target: Warehouse, name: str) -> None:
     """Save a model in a new folder, and only then make it the current one under `name`."""
-    version = f"{name}_versions/{uuid.uuid4().hex}"
-    model.save(target.path(version))
-    target.table(name).replace(single_row(target.spark, version=version))
+    with target.new_edition(name) as edition:
+        model.save(edition.folder)
 
 
 def load_model(target: Warehouse, name: str) -> PipelineModel:
     """The model that was last saved under `name`."""
-    return PipelineModel.load(target.path(target.table(name).read(_POINTER).first()["version"]))
+    return PipelineModel.load(target.edition(name).folder)

@@ -1,12 +1,14 @@
 """The models beat simple rules on data they have not seen, and know nothing of the future."""
 
 from datetime import date
+from itertools import batched, islice, product, repeat
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ebbtide import read_billing
+from ebbtide.models import training
 from ebbtide.models.clusters import cluster_churned_accounts
 from ebbtide.models.internal_accounts import REVIEW_LIST, classify_accounts
 from ebbtide.models.outcomes import CHURN_RISK, WINBACK
@@ -59,9 +61,10 @@ def test_scores_do_not_depend_on_anything_from_the_cutoff_on(spark, tmp_path, wa
     billing = read_billing(spark, folder)
     scored = beside_outcomes(model.backtest(billing, warehouse, CUTOFF), statement, folder)
 
-    ends_later = F.col("ended_at") >= at("2026-03-01")
-    without_future = billing.subscriptions.where(F.col("started_at") < at("2026-03-01")).withColumns(
+    has_started, ends_later = F.col("started_at") < at("2026-03-01"), F.col("ended_at") >= at("2026-03-01")
+    without_future = billing.subscriptions.where(has_started | ~ends_later).withColumns(
         {
+            "started_at": F.when(has_started, F.col("started_at")).otherwise(at("2099-01-01")),
             "ended_at": F.when(~ends_later, F.col("ended_at")),
             "status": F.when(ends_later & (F.col("status") == "cancelled"), "active").otherwise(F.col("status")),
         }
@@ -101,14 +104,49 @@ def test_the_classifier_gives_scores_however_little_was_judged(spark, warehouse,
     assert all(0 <= score <= 1 for score in scores)
 
 
+def scores_of_unjudged(spark, warehouse, judged, names):
+    accounts = [
+        (key, name, None, None, None, verdict)
+        for key, (name, verdict) in enumerate([*zip(names, repeat(None)), *judged])
+    ]
+    scored = classify_accounts(billing_of(spark, [], accounts), warehouse, at("2025-07-01"))
+    return [score for _, score in rows_of(scored.where("role = 'unreviewed'"), "account_id", "score")]
+
+
+def test_the_classifier_learns_from_six_examples(spark, warehouse):
+    internal, customer = scores_of_unjudged(
+        spark, warehouse, [("Sandbox", True), ("Bakery", False)] * 3, ["sandbox", "bakery"]
+    )
+    assert internal > 0.7 > 0.3 > customer
+
+
+def test_a_rare_word_is_learned_among_seventy_thousand_commoner_ones(spark, warehouse):
+    words = ["".join(letters) for letters in islice(product("abcfghijk", repeat=6), 70_000)]
+    judged = [(" ".join(name), False) for name in batched(words, 50)] * 3 + [("Staging", True)] * 2
+    learned, unknown = scores_of_unjudged(spark, warehouse, judged, ["staging", "unheard"])
+    assert learned > 10 * unknown
+
+
+def test_a_fit_that_has_not_converged_is_reported(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(training, "GIVE_UP_AFTER", 1)
+    with pytest.warns(training.ConvergenceWarning):
+        scores_of_unjudged(spark, warehouse, [("Sandbox", True), ("Bakery", False)], [])
+
+
+def test_a_churn_that_is_recorded_as_starting_after_the_cutoff_still_gets_a_propensity(spark, warehouse):
+    reversed_row = billing_of(spark, [(1, 1, 1, "cancelled", "2026-03-02", "2026-02-27")])
+    assert rows_of(WINBACK.backtest(reversed_row, warehouse, CUTOFF), "account_id", "returned") == [(1, True)]
+
+
 def test_clusters_recover_kinds_of_customers(spark):
     brief = [(key, key, 1, "cancelled", "2024-01-01", f"2024-01-{key + 10}") for key in range(10)]
     loyal = [(key, key, 6, "cancelled", "2020-01-01", f"2024-01-{key}") for key in range(10, 20)]
     others = [(20, 20, 1, "active", "2020-01-01"), (21, 21, 404, "cancelled", "2024-02-01", "2024-01-01")]
-    clustered = cluster_churned_accounts(billing_of(spark, brief + loyal + others), at("2024-06-15"), clusters=3)
+    clustered = cluster_churned_accounts(billing_of(spark, brief + loyal + others), at("2024-06-15"))
     members = clustered.groupBy("cluster").agg(F.sort_array(F.collect_list("account_id")).alias("members"))
     assert values_of(members, "members") == [list(range(10)), list(range(10, 20)), [21]]
     assert "long stay" in clustered.where("account_id = 10").first()["cluster_label"]
+    assert 0.9 < clustered.first()["silhouette"] <= 1
 
 
 @pytest.mark.parametrize("kinds", [1, 3])
