@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.frames import stack
-from ebbtide.session import materialize
+from ebbtide.session import materialize, materialize_counting
 
 # How many nodes' progress a node adds to its own in one pass.
 JUMPS_PER_PASS = 3
@@ -51,9 +51,9 @@ def climb(links: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        state = materialize(climbing)
+        state, unfinished = materialize_counting(climbing, ~F.col("done"))
         everyone = stack([*finished, state])
-        if state.where(~F.col("done")).isEmpty():
+        if not unfinished:
             return everyone.select("node", "root", "depth", "reaches_loop")
         finished.append(state.where("done"))
         ancestors = everyone.select(F.col("node").alias("reached"), F.struct(*state.columns[1:]).alias("ahead"))
@@ -90,8 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = edges.toDF("node", "component").where(F.lit(False))
     while True:
         downwards = edges.where(edges[0] != edges[1]).select(F.greatest(*edges.columns), F.least(*edges.columns))
-        edges = materialize(downwards.toDF("higher", "lower").distinct())
-        if edges.isEmpty():
+        edges, remaining = materialize_counting(downwards.toDF("higher", "lower").distinct())
+        if not remaining:
             return materialize(components)
         trees = climb(links_from(edges))
         merged = trees.where(F.col("depth") > 0).select("node", F.col("root").alias("component"))
