@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -39,14 +40,22 @@ class ChurnRules:
             raise ValueError("tolerance must not be negative")
 
 
+class Staged(NamedTuple):
+    """What nearly every report derives from the billing tables first."""
+
+    customer_ids: DataFrame
+    endings: DataFrame
+
+
 @dataclass(frozen=True)
 class Billing:
-    """What every report starts from: the tables, and the rules to apply to them."""
+    """What every report starts from: the tables, the rules to apply to them, and any work already `staged`."""
 
     plans: DataFrame
     accounts: DataFrame
     subscriptions: DataFrame
     rules: ChurnRules = ChurnRules()
+    staged: Staged | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         """The three tables by name."""
@@ -54,8 +63,8 @@ class Billing:
 
     def with_tables(self, **tables: DataFrame) -> "Billing":
         """The same rules over other tables."""
-        return replace(self, **tables)
+        return replace(self, staged=None, **tables)
 
     def with_rules(self, **rules: object) -> "Billing":
         """The same tables under other rules."""
-        return replace(self, rules=replace(self.rules, **rules))
+        return replace(self, staged=None, rules=replace(self.rules, **rules))

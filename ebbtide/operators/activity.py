@@ -73,15 +73,20 @@ def subscription_masks(billing: Billing, periods: Periods) -> DataFrame:
     return mark(billing.subscriptions, periods, first, last, in_force=F.lit(True), active=is_running(billing.rules))
 
 
+def cancellation_masks(cancellations: DataFrame, periods: Periods) -> DataFrame:
+    """Each flagged cancellation with the period that holds its end as `cancelled` and, if it is true, `churned`."""
+    slot = periods.slot("ended_at")
+    first, last = F.greatest(slot, F.lit(0)), F.least(slot, F.lit(periods.size - 1))
+    return mark(cancellations, periods, first, last, cancelled=F.lit(True), churned=~F.col("is_plan_change_end"))
+
+
 def account_masks(billing: Billing, periods: Periods) -> DataFrame:
     """Each account that has subscriptions, internal or not, with four masks.
 
     `in_force` and `active` hold the period starts at which any of its subscriptions is so. `cancelled`
     holds the periods in which it cancelled anything, `churned` those in which that was no plan change.
     """
-    slot = periods.slot("ended_at")
-    cancellations = cancellation_instants(billing).where(periods.contain("ended_at"))
-    ended = mark(cancellations, periods, slot, slot, cancelled=F.lit(True), churned=~F.col("is_plan_change_end"))
+    ended = cancellation_masks(cancellation_instants(billing, periods), periods)
     both = stack([subscription_masks(billing, periods), ended])
     return merge(both, periods, "account_id", ["in_force", "active", "cancelled", "churned"])
 

@@ -7,17 +7,20 @@ Whether an account is a customer does not depend on its subscriptions, so most o
 `of_customers` late, to rows that they have already reduced.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.billing import Billing
+from ebbtide.billing import Billing, Staged
 from ebbtide.functions.lifecycle import is_active_at, is_cancelled, is_internal, is_ever_active_in, slots_in_force
+from ebbtide.functions.rows import true_and_false
 from ebbtide.functions.times import floor_div, micros, utc_month
 from ebbtide.operators.frames import stack
 from ebbtide.operators.skew import lookup
-from ebbtide.periods import Months
+from ebbtide.periods import Months, Periods
+from ebbtide.session import materialize, run_concurrently
 from ebbtide.sources.schemas import PLANS
 
 PLAN_DETAILS = ("plan_name", "billing_cycle", "price_usd")
@@ -34,9 +37,22 @@ def excluded_accounts(billing: Billing) -> DataFrame:
     return billing.accounts.where(is_internal(billing.rules))
 
 
+def customer_ids(billing: Billing) -> DataFrame:
+    """The `account_id` of every customer."""
+    return billing.staged.customer_ids if billing.staged else customers(billing).select("account_id")
+
+
 def of_customers(rows: DataFrame, billing: Billing) -> DataFrame:
     """Keep the rows whose `account_id` is that of an existing customer."""
-    return rows.join(customers(billing).select("account_id"), "account_id", "left_semi").select(rows.columns)
+    return rows.join(customer_ids(billing), "account_id", "left_semi").select(rows.columns)
+
+
+def share_staging(billing: Billing) -> Billing:
+    """Compute the customers' ids and the `endings`, the largest shuffle, once for a job with several outputs."""
+    if billing.staged:
+        return billing
+    steps = customer_ids(billing), endings_of(billing)
+    return replace(billing, staged=Staged(*run_concurrently(billing.accounts.sparkSession, materialize, steps)))
 
 
 def on_known_plans(billing: Billing) -> Billing:
@@ -78,27 +94,36 @@ def stage_plans(billing: Billing) -> DataFrame:
 def endings(subscriptions: DataFrame, tolerance: timedelta = timedelta(0)) -> DataFrame:
     """One row per account and instant at which subscriptions end, internal accounts included.
 
-    `cancelled_rows` counts the cancelled ones. `is_plan_change_end` tells whether any subscription of
-    the account starts then or within `tolerance`, of whatever status or plan, even the one that ends.
+    `ended_rows` counts them and `cancelled_rows` the cancelled ones. `is_plan_change_end` tells whether any
+    subscription of the account starts then or within `tolerance`, of whatever status or plan, even one that ends.
 
-    Starts and ends meet in a single aggregate, so neither a large account nor many seats that end
-    together make a large task. A filter on `ended_at` reaches the file scan.
+    One scan gives starts and ends, which meet in a single aggregate, so neither a large account nor many seats
+    that end together make a large task.
     """
-    ends = subscriptions.where(F.col("ended_at").isNotNull()).select(*ENDING, is_cancelled().alias("cancelled"))
-    cancelled_rows = F.count_if("cancelled").alias("cancelled_rows")
+    is_end = F.col("is_end")
+    counts = F.count_if(is_end).alias("ended_rows"), F.count_if(is_end & is_cancelled()).alias("cancelled_rows")
     if tolerance:
-        return _flag_starts_within(ends.groupBy(*ENDING).agg(cancelled_rows), subscriptions, tolerance)
-    starts = subscriptions.select("account_id", F.col("started_at").alias("ended_at"), F.lit(True).alias("is_start"))
+        ends = subscriptions.where(F.col("ended_at").isNotNull()).withColumn("is_end", F.lit(True))
+        return _flag_starts_within(ends.groupBy(*ENDING).agg(*counts), subscriptions, tolerance)
     return (
-        ends.withColumn("is_start", F.lit(False))
-        .unionByName(starts, allowMissingColumns=True)
+        subscriptions.withColumn("is_end", true_and_false())
+        .withColumn("ended_at", F.when(is_end, F.col("ended_at")).otherwise(F.col("started_at")))
+        .where(F.col("ended_at").isNotNull())
         .groupBy(*ENDING)
-        .agg(cancelled_rows, F.bool_or("is_start").alias("is_plan_change_end"), F.bool_and("is_start").alias("no_end"))
-        .where(~F.col("no_end"))
-        .drop("no_end")
+        .agg(*counts, F.bool_or(~is_end).alias("is_plan_change_end"))
+        .where(F.col("ended_rows") > 0)
     )
 
 
+def endings_of(billing: Billing, within: Periods | None = None) -> DataFrame:
+    """The `endings` under the rules of `billing`, over all time or `within` periods, which reach the file scan."""
+    rows, tolerance = billing.subscriptions, billing.rules.tolerance
+    if within and not tolerance:
+        rows = rows.where(within.contain("started_at") | within.contain("ended_at"))
+    found = billing.staged.endings if billing.staged else endings(rows, tolerance)
+    return found.where(within.contain("ended_at")) if within else found
+
+
 def _flag_starts_within(ends: DataFrame, subscriptions: DataFrame, tolerance: timedelta) -> DataFrame:
     """Flag the ends that a start of their account follows within `tolerance`.
 
@@ -118,35 +143,40 @@ def _flag_starts_within(ends: DataFrame, subscriptions: DataFrame, tolerance: ti
     return matched.select(*ends.columns, followed.eqNullSafe(True).alias("is_plan_change_end"))
 
 
-def cancellation_instants(billing: Billing) -> DataFrame:
+def cancellation_instants(billing: Billing, within: Periods | None = None) -> DataFrame:
     """The `endings` that include a cancellation."""
-    return endings(billing.subscriptions, billing.rules.tolerance).where(F.col("cancelled_rows") > 0)
+    return endings_of(billing, within).where(F.col("cancelled_rows") > 0).drop("ended_rows")
 
 
-def churn_instants(billing: Billing) -> DataFrame:
+def churn_instants(billing: Billing, within: Periods | None = None) -> DataFrame:
     """When each account truly cancelled, and how many seats (`churn_rows`); internal accounts included."""
-    lost = cancellation_instants(billing).where(~F.col("is_plan_change_end"))
+    lost = cancellation_instants(billing, within).where(~F.col("is_plan_change_end"))
     return lost.select(*ENDING, F.col("cancelled_rows").alias("churn_rows"))
 
 
 def flag_plan_changes(subscriptions: DataFrame, tolerance: timedelta = timedelta(0)) -> DataFrame:
-    """Add `is_plan_change_end`, which is never null, to every subscription. Open rows skip the join."""
+    """Add `is_plan_change_end`, which is never null, to every subscription."""
+    return _flagged(subscriptions, endings(subscriptions, tolerance))
+
+
+def _flagged(subscriptions: DataFrame, their_endings: DataFrame) -> DataFrame:
+    """Open rows skip the join."""
     is_open = F.col("ended_at").isNull()
-    plan_changes = endings(subscriptions, tolerance).where("is_plan_change_end").drop("cancelled_rows")
+    plan_changes = their_endings.where("is_plan_change_end").select(*ENDING, "is_plan_change_end")
     flagged = stack([subscriptions.where(is_open), lookup(subscriptions.where(~is_open), plan_changes, ENDING)])
     return flagged.fillna(False, ["is_plan_change_end"])
 
 
 def clean_subscriptions(billing: Billing) -> DataFrame:
     """The clean base: the customers' subscriptions, with plan changes flagged."""
-    return of_customers(flag_plan_changes(billing.subscriptions, billing.rules.tolerance), billing)
+    return of_customers(_flagged(billing.subscriptions, endings_of(billing)), billing)
 
 
-def true_churns(billing: Billing) -> DataFrame:
-    """The customers' cancelled subscriptions that have an end and are no plan change."""
-    cancelled = billing.subscriptions.where(is_cancelled())
-    lost = lookup(cancelled, of_customers(churn_instants(billing).select(*ENDING), billing), ENDING, "left_semi")
-    return lost.select(cancelled.columns)
+def true_churns(billing: Billing, within: Periods | None = None) -> DataFrame:
+    """The customers' cancelled subscriptions that have an end, anywhere or `within` periods, and are no plan change."""
+    cancelled = billing.subscriptions.where(is_cancelled() & (within.contain("ended_at") if within else F.lit(True)))
+    instants = of_customers(churn_instants(billing, within).select(*ENDING), billing)
+    return lookup(cancelled, instants, ENDING, "left_semi").select(cancelled.columns)
 
 
 def staging_views(billing: Billing) -> dict[str, DataFrame]:
@@ -173,7 +203,7 @@ def active_subscription_months(billing: Billing, months: Months) -> DataFrame:
 
 def churn_events(billing: Billing, months: Months) -> DataFrame:
     """One row per true cancellation in `months`, with its month and its own plan, if that is known."""
-    churns = with_plan(true_churns(billing).where(months.contain("ended_at")), billing, "left")
+    churns = with_plan(true_churns(billing, months), billing, "left")
     return churns.select(
         "subscription_id", "account_id", utc_month("ended_at").alias("month"), "started_at", "ended_at", *PLAN_DETAILS
     )

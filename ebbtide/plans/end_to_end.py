@@ -10,11 +10,10 @@ from ebbtide.operators.frames import single_row
 from ebbtide.periods import as_utc
 from ebbtide.plans.loading import load_billing_tables
 from ebbtide.plans.marts import refresh_marts, register_views
-from ebbtide.plans.reports import validate
+from ebbtide.plans.reports import VALIDATION_REPORT, validate
 from ebbtide.sources.files import read_billing
 from ebbtide.sources.tables import Warehouse
 
-VALIDATION_REPORT = "validation_report"
 JOURNAL = "run_journal"
 
 _JOURNAL_SCHEMA = StructType().add("stage", "string").add("as_of", "string")

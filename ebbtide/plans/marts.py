@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.billing import Billing
@@ -14,7 +14,7 @@ from ebbtide.operators.monthly import monthly_churn, with_rolling_average
 from ebbtide.operators.overlaps import subscription_overlaps
 from ebbtide.operators.rechurn import churn_type_share
 from ebbtide.operators.segments import revenue_churn_by_plan
-from ebbtide.operators.staging import staging_views
+from ebbtide.operators.staging import endings_of, of_customers, share_staging, staging_views
 from ebbtide.periods import SEGMENT_MONTHS, Months
 from ebbtide.session import materialize, run_concurrently
 from ebbtide.sources.tables import Warehouse
@@ -75,18 +75,39 @@ def refresh_marts(
 ) -> dict[str, DataFrame]:
     """Rebuild marts from one report instant, each replaced whole, and return them as stored."""
     names = list(names)
+    billing = share_staging(billing) if len(names) > 1 else billing
     stored = run_concurrently(target.spark, lambda name: target.table(name).replace(MARTS[name](billing, as_of)), names)
     return dict(zip(names, stored))
 
 
+def run_sql(spark: SparkSession, statement: str, billing: Billing | None, target: Warehouse | None) -> DataFrame:
+    """Answer `statement` over the tables and staging views of `billing` and the marts published in `target`.
+
+    Either may be left out, and nothing is rebuilt. A mart's name means its latest complete publication; naming
+    one that `target` has not published fails like any unknown table.
+    """
+    if billing:
+        register_views(billing)
+        for name, rows in billing.tables().items():
+            rows.createOrReplaceTempView(name)
+    for name in MARTS:
+        if target and target.table(name).exists():
+            target.table(name).read().createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)
+    return spark.sql(statement)
+
+
 def full_refresh(billing: Billing, target: Warehouse, as_of: datetime) -> DataFrame:
     """Rebuild the staging views and all marts, and return a row count and a control total for each."""
+    billing = share_staging(billing)
     built = {**register_views(billing), **refresh_marts(billing, target, as_of)}
+    counts = {name: built[name].agg(F.count("*"), total) for name, total in _control_totals().items()}
     return stack(
-        built[name]
-        .agg(F.count("*").alias("row_count"), F.coalesce(total, F.lit(0)).alias("control_total"))
+        totals.toDF("row_count", "control_total")
+        .fillna(0)
         .transform(labelled, relation=name, materialized="table" if name in MARTS else "view")
-        for name, total in _control_totals().items()
+        for name, totals in {**counts, "stg_subscriptions": _clean_base_totals(billing)}.items()
     )
 
 
@@ -94,7 +115,6 @@ def _control_totals() -> Mapping[str, Column]:
     return {
         "stg_accounts": F.count("created_at"),
         "stg_plans": F.count("price_usd"),
-        "stg_subscriptions": F.count_if("is_plan_change_end"),
         "mart_monthly_churn": F.sum("churned"),
         "mart_churn_by_plan": F.sum("churned"),
         "mart_first_vs_rechurn": F.sum("total_accounts"),
@@ -102,8 +122,17 @@ def _control_totals() -> Mapping[str, Column]:
     }
 
 
+def _clean_base_totals(billing: Billing) -> DataFrame:
+    """The rows of the clean base and the flagged ones among them, counted per account without building it."""
+    rows = billing.subscriptions.select("account_id", F.lit(1).alias("rows"))
+    both = stack([rows, endings_of(billing).where("is_plan_change_end")]).groupBy("account_id")
+    accounts = both.agg(F.sum("rows").alias("rows"), F.sum("ended_rows").alias("flagged"))
+    return of_customers(accounts, billing).agg(F.sum("rows"), F.sum("flagged"))
+
+
 def build_and_test(billing: Billing, target: Warehouse, as_of: datetime) -> CheckedMarts:
     """Rebuild the views and marts, run every data test on them, and store the results."""
+    billing = share_staging(billing)
     views, marts = register_views(billing), refresh_marts(billing, target, as_of)
     # Several tests read the clean base, so it is computed once for them all.
     built = {**views, **marts, "stg_subscriptions": materialize(views["stg_subscriptions"])}

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ebbtide.queries import monthly, quality, staging
+from ebbtide.queries import marts, monthly, quality, staging
+from ebbtide.session import tune
+from tests.costs import measured
+from tests.rows import billing_of
 
 
 @pytest.fixture
@@ -38,3 +42,52 @@ def test_the_months_of_a_report_reach_every_scan_of_the_subscriptions(final_plan
 
 def test_overlaps_scan_the_subscriptions_once_for_both_sides_of_the_pairs(final_plan):
     assert len(scans_of(final_plan(quality.subscription_overlaps), "subscriptions")) == 1
+
+
+def test_the_validation_report_scans_the_subscriptions_three_times_apart_from_balancing(spark, strained, data_dir):
+    """Finding large accounts takes a sample, and cutting them, as the strained session does, a pass over them."""
+    for session, for_balance in [(spark, 1), (strained, 2)]:
+        with measured(session) as costs:
+            quality.validation_report(session, str(data_dir / "sf0.001")).collect()
+        assert len(costs.matching("FileScan.*/subscriptions.parquet")) == 3 + for_balance
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.quality_scorecard,
+        marts.dashboard_refresh,
+        marts.analysis_report,
+        marts.marts_full_refresh,
+        marts.build_test_publish,
+    ],
+)
+def test_a_job_with_several_outputs_computes_the_endings_once(strained, data_dir, job):
+    with measured(strained) as costs:
+        job(strained, str(data_dir / "sf0.001")).collect()
+    assert len(costs.matching(r"HashAggregate\(keys=\[account_id#\d+L, ended_at#\d+\], functions=\[partial_")) == 1
+
+
+def test_the_clean_base_splits_an_account_with_a_third_of_all_rows(spark, tmp_path):
+    session = tune(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    billing = billing_of(session, [], accounts=[(key, "Customer") for key in range(3000)])
+    key, start = F.col("id"), F.timestamp_seconds(F.col("id"))
+    rows = session.range(60_000, numPartitions=8).select(
+        key,
+        F.when(key % 3 == 0, 0).otherwise(key % 3000),
+        key % 6,
+        F.lit("cancelled"),
+        start,
+        F.timestamp_seconds(key + 3),
+    )
+    for name, table in billing.with_tables(subscriptions=rows.toDF(*billing.subscriptions.columns)).tables().items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    clean = staging.clean_base_view(session, str(tmp_path))
+    tasks = clean.select("*", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert len(tasks) == 60_000
+    assert tasks[tasks.account_id == 0].task.value_counts().max() <= 20_000 / 2

@@ -3,12 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ebbtide import Months
+from ebbtide import Months, Warehouse, read_billing
 from ebbtide.operators.data_tests import DECLARED_TESTS, run_data_tests
+from ebbtide.operators.monthly import monthly_churn
 from ebbtide.plans import history, marts, reports
+from tests.compare import assert_same
+from tests.costs import measured
 from tests.rows import at, billing_of, frame, rows_of, values_of
+from tests.stops import stopped_while_writing
 
 AS_OF = at("2024-06-15")
 STEADY = [(key, key, 1, "active", "2023-01-10") for key in range(12)]
@@ -57,15 +62,50 @@ def test_a_full_refresh_exposes_views_and_doubles_nothing(spark, warehouse):
     assert spark.sql("SELECT count(*) FROM v_subscriptions_clean JOIN stg_accounts USING (account_id)").first()[0] == 18
 
 
-def test_the_dashboard_and_the_report_store_all_their_data_sets_under_one_instant(spark, warehouse):
+@pytest.mark.parametrize(
+    ("report", "job", "late_data_set"),
+    [
+        (reports.DASHBOARD, reports.refresh_dashboard, "headline"),
+        (reports.ANALYSIS_REPORT, reports.write_analysis_report, "findings"),
+    ],
+)
+def test_a_report_shows_all_its_data_sets_under_one_instant_even_after_a_stop(
+    spark, warehouse, report, job, late_data_set
+):
     billing = billing_of(spark, STEADY + EXODUS)
-    jobs = {"dashboard": reports.refresh_dashboard, "analysis_report": reports.write_analysis_report}
-    for section, job in jobs.items():
-        data_sets = job(billing, warehouse, AS_OF)
-        assert len(data_sets) == 6
-        assert rows_of(data_sets["cancellation_split"]) == [("plan_change", 0, 0.0), ("true_churn", 6, 100.0)]
-        for name in data_sets:
-            assert set(values_of(warehouse.section(section).table(name).read(), "as_of")) == {AS_OF}
+    data_sets = job(billing, warehouse, AS_OF)
+    with stopped_while_writing(f"/{late_data_set}/"):
+        job(billing, warehouse, at("2024-07-01"))
+    assert len(data_sets) == 6
+    assert rows_of(data_sets["cancellation_split"]) == [("plan_change", 0, 0.0), ("true_churn", 6, 100.0)]
+    for name in data_sets:
+        assert set(values_of(warehouse.edition(report).table(name).read(), "as_of")) == {AS_OF}
+
+
+def test_a_later_session_finds_each_marts_latest_complete_publication(spark, warehouse):
+    def churned():
+        return marts.run_sql(
+            later, "SELECT sum(churned) FROM mart_monthly_churn", None, Warehouse(later, warehouse.folder)
+        ).first()[0]
+
+    later = spark.newSession()
+    with pytest.raises(AnalysisException, match="mart_monthly_churn"):
+        churned()
+    marts.refresh_marts(billing_of(spark, STEADY + EXODUS), warehouse, AS_OF, [marts.MONTHLY_MART])
+    with stopped_while_writing(marts.MONTHLY_MART):
+        marts.refresh_marts(billing_of(spark, STEADY), warehouse, AS_OF, [marts.MONTHLY_MART])
+    assert churned() == 6
+    marts.refresh_marts(billing_of(spark, STEADY), warehouse, AS_OF, [marts.MONTHLY_MART])
+    assert churned() == 0
+
+
+def test_a_report_from_the_history_store_is_right_and_reads_no_earlier_division(strained, data_dir, tmp_path):
+    billing, months = read_billing(strained, str(data_dir / "sf0.001")), Months.trailing(at("2026-06-15"))
+    stored = history.store_subscription_history(billing, Warehouse(strained, str(tmp_path)))
+    with measured(strained) as costs:
+        report = history.churn_from_history(stored, months).toArrow()
+    assert_same(report, monthly_churn(billing, months))
+    assert max(costs.matching("FileScan")) == stored.count() - stored.where(F.col("ended_at") < months.start).count()
 
 
 def test_a_snapshot_replaces_only_its_own_anchor(spark, warehouse):
