@@ -6,16 +6,18 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.periods import Months, as_utc
 from ebbtide.plans.loading import extract_database
-from ebbtide.plans.marts import build_and_test, register_views
+from ebbtide.plans.marts import build_and_test, run_sql
 from ebbtide.queries.catalog import all_queries
+from ebbtide.queries.inputs import SOURCE_KINDS, Source, open_billing, source_of
 from ebbtide.session import build_session
 from ebbtide.sources import formats
 from ebbtide.sources.database import Database, DatabaseError
-from ebbtide.sources.files import read_billing, write_billing
+from ebbtide.sources.files import write_billing
 from ebbtide.sources.schemas import SchemaError
 from ebbtide.sources.synthetic import generate_billing
 from ebbtide.sources.tables import Warehouse
@@ -24,7 +26,7 @@ SUCCESS, TESTS_FAILED, CANNOT_RUN = 0, 1, 2
 
 
 class UsageError(ValueError):
-    """An option was given to a query that has no use for it."""
+    """The options or the statement given make no sense for the command."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -56,21 +58,23 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         raise UsageError(f"{options.query} takes no --{unused[0]}")
     if "as_of" in accepted:
         arguments["as_of"] = options.as_of
-    return _deliver(query(spark, options.source, **arguments), options)
+    return _deliver(query(spark, _source(options), **arguments), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run SQL over the billing tables, the staging views, the clean base and the last twelve `months`."""
-    billing = read_billing(spark, options.source)
-    register_views(billing)
-    for name, rows in {**billing.tables(), "months": Months.trailing(options.as_of).spine(spark)}.items():
-        rows.createOrReplaceTempView(name)
-    return _deliver(spark.sql(options.statement), options)
+    """Run SQL over a source's tables and staging views, a target's published marts, and the last twelve `months`."""
+    billing = open_billing(spark, _source(options)) if options.source or options.source_kind == "database" else None
+    Months.trailing(options.as_of).spine(spark).createOrReplaceTempView("months")
+    try:
+        answer = run_sql(spark, options.statement, billing, options.target and Warehouse(spark, options.target))
+    except AnalysisException as error:
+        raise UsageError(error.getMessage()) from None
+    return _deliver(answer, options)
 
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build the marts and run the data tests. Exits with 1 if any fails."""
-    checked = build_and_test(read_billing(spark, options.source), Warehouse(spark, options.target), options.as_of)
+    checked = build_and_test(open_billing(spark, _source(options)), Warehouse(spark, options.target), options.as_of)
     _deliver(checked.results.orderBy("passed", "relation", "column_name", "test"), options)
     return SUCCESS if checked.passed else TESTS_FAILED
 
@@ -88,6 +92,13 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _source(options: argparse.Namespace) -> Source:
+    try:
+        return source_of(options.source_kind, options.source)
+    except ValueError:
+        raise UsageError(f"a {options.source_kind} source needs --source") from None
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
     if options.output:
         formats.save(rows, options.output, options.format)
@@ -107,7 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument(
         "--as-of", type=_instant, default=datetime.now(timezone.utc), help="report instant, in UTC unless it has a zone"
     )
-    reading.add_argument("--source", required=True, help="folder with the input tables")
+    reading.add_argument("--source", help="folder, catalog namespace or JDBC address of the input tables")
+    reading.add_argument("--source-kind", choices=SOURCE_KINDS, default="parquet", help="what --source names")
     reading.add_argument("--output", help="new folder to write the result to, instead of showing it")
     reading.add_argument("--format", choices=formats.FORMATS, default="parquet", help="format of --output")
     reading.add_argument("--show", type=int, default=60, help="how many rows to show")
@@ -126,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query", help="a name from `ebbtide list`")
     run.add_argument("--target", help="folder to store tables in; by default a new one in the shared folder")
     run.add_argument("--months", type=int, help="how many months to cover, where the query lets one choose")
-    add("sql", _sql, session, reading).add_argument("statement")
+    sql = add("sql", _sql, session, reading)
+    sql.add_argument("statement")
+    sql.add_argument("--target", help="folder in which marts have been published")
     add("test", _test, session, reading, storing)
     seed = add("seed", _seed, session, storing)
     seed.add_argument("--customers", type=int, default=500)

@@ -1,19 +1,25 @@
-"""Jobs that keep the past: snapshots, the whole monthly history, row versions and account sketches."""
+"""Jobs that keep the past: snapshots, monthly and subscription history, row versions and account sketches."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.billing import Billing
+from ebbtide.billing import Billing, ChurnRules
+from ebbtide.functions.lifecycle import is_cancelled, is_running, slots_in_force
+from ebbtide.functions.times import ISO_MONTH_LABEL, utc_month
+from ebbtide.operators import activity
 from ebbtide.operators.changes import ChangeLog
 from ebbtide.operators.estimates import active_account_sketches
-from ebbtide.operators.frames import labelled
-from ebbtide.operators.monthly import monthly_churn, whole_history
+from ebbtide.operators.frames import labelled, stack
+from ebbtide.operators.monthly import CHURN_MEASURES, churn_from_masks, monthly_churn, whole_history
+from ebbtide.operators.staging import clean_subscriptions
 from ebbtide.periods import Months, as_utc
 from ebbtide.sources.tables import Table, Warehouse
 
 MONTHLY_HISTORY = "monthly_churn_history"
+SUBSCRIPTION_HISTORY = "subscription_history"
+OPEN_PERIOD = "open"
 
 
 def snapshot_table(target: Warehouse, anchor: datetime) -> Table:
@@ -44,6 +50,33 @@ def rebuild_months(billing: Billing, target: Warehouse, months: Months) -> DataF
     return history.replace(history.read(rebuilt.schema).where(~is_rebuilt).unionByName(rebuilt))
 
 
+def store_subscription_history(billing: Billing, target: Warehouse) -> DataFrame:
+    """Replace the stored clean base, divided by `period`: the UTC month of the end as YYYY-MM, or 'open'."""
+    period = F.coalesce(F.date_format(utc_month("ended_at"), ISO_MONTH_LABEL), F.lit(OPEN_PERIOD))
+    # Rebalancing gathers each division's rows, and splits those as large as the open one over many tasks.
+    divided = clean_subscriptions(billing).withColumn("period", period).hint("rebalance", "period")
+    return target.table(SUBSCRIPTION_HISTORY, divided_by=["period"]).replace(divided)
+
+
+def churn_from_history(history: DataFrame, months: Months, rules: ChurnRules = ChurnRules()) -> DataFrame:
+    """The monthly report from the stored history, reading no division before the first of `months`."""
+    period = F.col("period")
+    rows = history.where((period == OPEN_PERIOD) | (period >= months.first_day.isoformat()[:7]))
+    active = activity.mark(rows, months, *slots_in_force(months), active=is_running(rules))
+    ended = activity.cancellation_masks(rows.where(is_cancelled() & months.contain("ended_at")), months)
+    return churn_from_masks(activity.merge(stack([active, ended]), months, "account_id", CHURN_MEASURES), months)
+
+
+def history_divisions(history: DataFrame) -> DataFrame:
+    """The rows, accounts, plan changes and earliest start in each division of the stored history."""
+    return history.groupBy("period").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("account_id").alias("total_accounts"),
+        F.count_if("is_plan_change_end").alias("flagged_rows"),
+        F.min("started_at").alias("first_started_at"),
+    )
+
+
 def store_versions(log: ChangeLog, table: DataFrame, changes: DataFrame, target: Warehouse) -> DataFrame:
     """Store every version of every row of `table`, given all changes since it was taken."""
     return target.table(f"{log.table}_versions").replace(log.versions(table, changes))

@@ -1,4 +1,4 @@
-"""Ready-made reports and jobs, each a function of a session and a folder of input tables.
+"""Ready-made reports and jobs, each a function of a session and a source of input tables.
 
 Those that store something take a `target` folder, and otherwise use a new one in the shared folder.
 Beside each module, a `_sql` module states the same results in plain DuckDB SQL for the tests to

@@ -9,45 +9,45 @@ from ebbtide.operators.quality import with_exclusion_flips
 from ebbtide.plans import incremental
 from ebbtide.plans.history import store_versions
 from ebbtide.plans.loading import merge_changes
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing, open_table, open_target
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing, open_table, open_target
 
 
-def _merge(log: ChangeLog, spark: SparkSession, folder: str, target: str | None) -> DataFrame:
+def _merge(log: ChangeLog, spark: SparkSession, source: Source, target: str | None) -> DataFrame:
     warehouse = open_target(spark, target)
-    warehouse.create_missing({log.table: open_table(spark, folder, log.table)})
-    return merge_changes(log, open_table(spark, folder, log.name), warehouse)
+    warehouse.create_missing({log.table: open_table(spark, source, log.table)})
+    return merge_changes(log, open_table(spark, source, log.name), warehouse)
 
 
-def _both_logs(spark: SparkSession, folder: str) -> incremental.Changes:
-    return incremental.Changes(*(open_table(spark, folder, log.name) for log in incremental.LOGS))
+def _both_logs(spark: SparkSession, source: Source) -> incremental.Changes:
+    return incremental.Changes(*(open_table(spark, source, log.name) for log in incremental.LOGS))
 
 
-def subscription_change_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def subscription_change_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the change log into a stored copy of the subscriptions, and return the merged table."""
-    return _merge(SUBSCRIPTION_LOG, spark, folder, target)
+    return _merge(SUBSCRIPTION_LOG, spark, source, target)
 
 
-def account_change_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def account_change_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the change log into a stored copy of the accounts, marking those that became or ceased to be internal."""
-    return with_exclusion_flips(_merge(ACCOUNT_LOG, spark, folder, target), open_billing(spark, folder))
+    return with_exclusion_flips(_merge(ACCOUNT_LOG, spark, source, target), open_billing(spark, source))
 
 
-def subscription_version_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def subscription_version_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store every version of every subscription with its period of validity."""
     log = SUBSCRIPTION_LOG
-    table, changes = open_table(spark, folder, log.table), open_table(spark, folder, log.name)
+    table, changes = open_table(spark, source, log.table), open_table(spark, source, log.name)
     return store_versions(log, table, changes, open_target(spark, target))
 
 
-def incremental_clean_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def incremental_clean_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Bring the stored clean base up to date from both logs, and report every row that changed."""
-    snapshot, changes = open_billing(spark, folder), _both_logs(spark, folder)
+    snapshot, changes = open_billing(spark, source), _both_logs(spark, source)
     return incremental.refresh_clean_base(snapshot, changes, open_target(spark, target))
 
 
 def incremental_mart_refresh(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
     """Bring the stored monthly mart up to date from both logs, and show which months are restated."""
-    snapshot, changes = open_billing(spark, folder), _both_logs(spark, folder)
+    snapshot, changes = open_billing(spark, source), _both_logs(spark, source)
     return incremental.refresh_monthly_mart(snapshot, changes, open_target(spark, target), as_of)

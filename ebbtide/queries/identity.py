@@ -9,37 +9,37 @@ from ebbtide.operators.monthly import company_churn
 from ebbtide.operators.rechurn import rechurn_by_customer
 from ebbtide.operators.similar_names import similar_names
 from ebbtide.periods import Months
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing, open_table
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing, open_table
 
 
-def ultimate_parent_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def ultimate_parent_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Every account with the top of its ownership chain and the size of its family."""
-    return identity.ultimate_parents(open_table(spark, folder, "accounts"))
+    return identity.ultimate_parents(open_table(spark, source, "accounts"))
 
 
-def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts that belong to one customer, through any chain of parent links and shared names."""
-    return identity.identity_groups(open_billing(spark, folder))
+    return identity.identity_groups(open_billing(spark, source))
 
 
-def customer_group_churn(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def customer_group_churn(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Monthly churn in which all accounts of one real customer count once."""
-    billing = open_billing(spark, folder)
+    billing = open_billing(spark, source)
     companies = identity.identity_groups(billing).withColumnRenamed("customer_id", "company_id")
     return company_churn(billing, Months.trailing(as_of), companies)
 
 
-def customer_group_rechurn(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def customer_group_rechurn(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """First and repeated churn per real customer, uncovering the repeats that related accounts hide."""
-    billing = open_billing(spark, folder)
+    billing = open_billing(spark, source)
     return rechurn_by_customer(billing, Months.trailing(as_of), identity.identity_groups(billing))
 
 
-def returning_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def returning_customer_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """New accounts that a churned company opened under the same name."""
-    return identity.returning_customers(open_billing(spark, folder))
+    return identity.returning_customers(open_billing(spark, source))
 
 
-def similar_company_names(spark: SparkSession, folder: str) -> DataFrame:
+def similar_company_names(spark: SparkSession, source: Source) -> DataFrame:
     """Company names that differ by one typing slip, as candidates for customers who signed up again."""
-    return similar_names(open_billing(spark, folder))
+    return similar_names(open_billing(spark, source))

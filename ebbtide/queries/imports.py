@@ -5,57 +5,57 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.operators import audits
 from ebbtide.operators.frames import labelled, stack
 from ebbtide.plans import loading
-from ebbtide.queries.inputs import open_billing, open_import, open_table, open_target
+from ebbtide.queries.inputs import Source, open_billing, open_import, open_table, open_target
 from ebbtide.session import run_concurrently
 from ebbtide.sources.files import write_billing
 from ebbtide.sources.formats import FORMATS
 
 
-def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Keys that occur more than once in an import, telling plain copies from conflicts."""
-    return audits.duplicate_keys(open_import(spark, folder))
+    return audits.duplicate_keys(open_import(spark, source))
 
 
-def missing_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+def missing_value_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Imported subscriptions that lack a required value, with the columns concerned."""
-    return audits.incomplete_rows(open_import(spark, folder))
+    return audits.incomplete_rows(open_import(spark, source))
 
 
-def accepted_values_audit(spark: SparkSession, folder: str) -> DataFrame:
+def accepted_values_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Statuses, billing cycles and signup tiers in an import that are outside their allowed values."""
-    return audits.unexpected_values(open_import(spark, folder))
+    return audits.unexpected_values(open_import(spark, source))
 
 
-def dangling_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
+def dangling_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts and plans that imported subscriptions name but that the import does not contain."""
-    return audits.dangling_ids(open_import(spark, folder), open_billing(spark, folder))
+    return audits.dangling_ids(open_import(spark, source), open_billing(spark, source))
 
 
-def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
     """An import checked against every constraint of the billing schema."""
-    return audits.constraint_violations(open_import(spark, folder))
+    return audits.constraint_violations(open_import(spark, source))
 
 
-def billing_tables_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def billing_tables_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the billing tables from an import, quarantine what is refused, and count the outcomes."""
-    return loading.load_billing_tables(open_import(spark, folder), open_target(spark, target))
+    return loading.load_billing_tables(open_import(spark, source), open_target(spark, target))
 
 
-def billing_tables_append(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def billing_tables_append(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append an import to stored copies of the billing tables, and return the subscriptions added."""
     warehouse = open_target(spark, target)
-    warehouse.create_missing(open_billing(spark, folder).tables())
-    return loading.append_billing_tables(open_import(spark, folder), warehouse).subscriptions
+    warehouse.create_missing(open_billing(spark, source).tables())
+    return loading.append_billing_tables(open_import(spark, source), warehouse).subscriptions
 
 
-def subscription_export_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def subscription_export_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Turn the lines of export files into typed subscriptions, and quarantine those that do not fit."""
-    return loading.ingest_export_lines(open_table(spark, folder, "export_lines"), open_target(spark, target))
+    return loading.ingest_export_lines(open_table(spark, source, "export_lines"), open_target(spark, target))
 
 
-def source_files_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def source_files_round_trip(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the billing tables as CSV, JSON and Parquet, and sum up each account from every copy."""
-    billing, warehouse = open_billing(spark, folder), open_target(spark, target)
+    billing, warehouse = open_billing(spark, source), open_target(spark, target)
 
     def copy_as(file_format: str) -> DataFrame:
         stored = write_billing(billing, warehouse.section(file_format, file_format))

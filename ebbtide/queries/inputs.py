@@ -1,32 +1,88 @@
 """What the ready-made queries share: their default report instant, and opening sources and targets."""
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.billing import Billing
-from ebbtide.session import tune, work_folder
-from ebbtide.sources.files import read_billing, read_import, read_table
+from ebbtide.billing import BILLING_TABLES, Billing
+from ebbtide.session import materialize, tune, work_folder
+from ebbtide.sources.database import Database
+from ebbtide.sources.files import read_table
+from ebbtide.sources.schemas import IMPORT_PREFIX, OPTIONAL_COLUMNS, SCHEMAS, conform
 from ebbtide.sources.tables import Warehouse
 
 # The instant that queries take as now unless given another. They never read the clock, so that a
 # report can be reproduced; the command line passes the time of the run.
 REPORT_INSTANT = datetime(2026, 6, 15, 12, tzinfo=timezone.utc)
 
+SOURCE_KINDS = ("parquet", "csv", "json", "catalog", "database")
 
-def open_billing(spark: SparkSession, folder: str) -> Billing:
-    """The billing tables in `folder`."""
-    return read_billing(tune(spark), folder)
 
+@dataclass(frozen=True)
+class TextFiles:
+    """A folder of tables in `csv` or `json` format."""
 
-def open_import(spark: SparkSession, folder: str) -> Billing:
-    """The unchecked import in `folder`."""
-    return read_import(tune(spark), folder)
+    folder: str
+    file_format: str
 
 
-def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table in `folder`."""
-    return read_table(tune(spark), folder, name)
+@dataclass(frozen=True)
+class Catalog:
+    """The tables in a namespace of Spark's catalog whose names are `prefix` and a table's usual name."""
+
+    namespace: str
+    prefix: str = ""
+
+
+# Where a query finds its tables. Plain text names a folder of Parquet tables.
+Source = str | TextFiles | Catalog | Database
+
+
+def source_of(kind: str, location: str | None = None) -> Source:
+    """The source of one of the `SOURCE_KINDS`. A database takes its login, and by default its address, from `DB_*`."""
+    if kind == "database":
+        return Database.from_environment(url=location)
+    if kind not in SOURCE_KINDS or not location:
+        raise ValueError(f"A source needs a location and one of the kinds {', '.join(SOURCE_KINDS)}")
+    return {"parquet": location, "catalog": Catalog(location)}.get(kind, TextFiles(location, kind))
+
+
+def open_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One input table under its fixed schema.
+
+    Text is parsed here, whole and once, so a record that does not fit stops a job before it publishes anything.
+    """
+    tune(spark)
+    match source:
+        case TextFiles(folder, file_format):
+            return materialize(read_table(spark, folder, name, file_format))
+        case Catalog(namespace, prefix):
+            if not spark.catalog.tableExists(table := f"{namespace}.{prefix}{name}"):
+                raise FileNotFoundError(f"The catalog holds no table {table}")
+            return conform(spark.table(table), SCHEMAS[name], table, OPTIONAL_COLUMNS.get(name, ()))
+        case Database():
+            return source.read_table(spark, name, SCHEMAS[name], key=SCHEMAS[name].names[0])
+    return read_table(spark, source, name)
+
+
+def open_billing(spark: SparkSession, source: Source) -> Billing:
+    """The billing tables; from a database, all three as of one moment."""
+    if isinstance(source, Database):
+        return source.read_billing(tune(spark))
+    return Billing(*(open_table(spark, source, name) for name in BILLING_TABLES))
+
+
+def open_import(spark: SparkSession, source: Source) -> Billing:
+    """The unchecked import: raw_plans, raw_accounts and raw_subscriptions."""
+    return Billing(*(open_table(spark, source, IMPORT_PREFIX + name) for name in BILLING_TABLES))
+
+
+def open_files(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table for a stream, which tells new rows from old by their files and so needs a Parquet folder."""
+    if not isinstance(source, str):
+        raise FileNotFoundError(f"A stream follows the Parquet files of {name}, and this source has none")
+    return open_table(spark, source, name)
 
 
 def open_target(spark: SparkSession, target: str | None) -> Warehouse:

@@ -6,64 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import chains, estimates, plan_changes, rechurn, retention, timeline
 from ebbtide.periods import Months
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing
 
 
-def first_vs_rechurn(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def first_vs_rechurn(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The last year's churned accounts, split into first-time and repeat churners."""
-    return rechurn.first_vs_rechurn(open_billing(spark, folder), Months.trailing(as_of))
+    return rechurn.first_vs_rechurn(open_billing(spark, source), Months.trailing(as_of))
 
 
-def churn_sequence(spark: SparkSession, folder: str) -> DataFrame:
+def churn_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's true cancellations over all history, numbered and labelled first or repeated."""
-    return rechurn.churn_sequence(open_billing(spark, folder))
+    return rechurn.churn_sequence(open_billing(spark, source))
 
 
-def winback_segments(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def winback_segments(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The win-back list: customers lost within the last year, first-time and repeat churners kept apart."""
-    return rechurn.winback_segments(open_billing(spark, folder), as_of, Months.trailing(as_of))
+    return rechurn.winback_segments(open_billing(spark, source), as_of, Months.trailing(as_of))
 
 
-def cancellation_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def cancellation_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """How many cancelled rows are only plan changes, as counts and shares."""
-    return plan_changes.cancellation_breakdown(plan_changes.cancellation_counts(open_billing(spark, folder)))
+    return plan_changes.cancellation_breakdown(plan_changes.cancellation_counts(open_billing(spark, source)))
 
 
-def contamination_trend(spark: SparkSession, folder: str) -> DataFrame:
+def contamination_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The share of cancellations that are plan changes, month by month against the year before."""
-    return plan_changes.contamination_trend(open_billing(spark, folder))
+    return plan_changes.contamination_trend(open_billing(spark, source))
 
 
-def plan_change_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+def plan_change_gap_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, how soon after a cancellation the next subscription starts, to diagnose clock drift."""
-    return timeline.plan_change_gap_profile(open_billing(spark, folder))
+    return timeline.plan_change_gap_profile(open_billing(spark, source))
 
 
-def plan_change_matrix(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def plan_change_matrix(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Which plans customers moved between in the last year, and the revenue that shifted."""
-    return plan_changes.plan_change_matrix(open_billing(spark, folder), Months.trailing(as_of))
+    return plan_changes.plan_change_matrix(open_billing(spark, source), Months.trailing(as_of))
 
 
-def plan_change_chains(spark: SparkSession, folder: str) -> DataFrame:
+def plan_change_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Every subscription traced back through its plan changes to the one that began it."""
-    return chains.plan_change_chains(open_billing(spark, folder))
+    return chains.plan_change_chains(open_billing(spark, source))
 
 
-def account_coverage_spells(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def account_coverage_spells(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Each account's unbroken spells as a customer, with the gaps between them."""
-    return timeline.coverage_spells(open_billing(spark, folder), as_of)
+    return timeline.coverage_spells(open_billing(spark, source), as_of)
 
 
-def cohort_retention(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The share of each month's first-time subscribers that is active at every later month start."""
-    return retention.cohort_retention(open_billing(spark, folder), as_of)
+    return retention.cohort_retention(open_billing(spark, source), as_of)
 
 
-def subscription_survival_curve(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def subscription_survival_curve(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The chance that a subscription survives each age without true churn, by plan segment."""
-    return retention.survival_curve(open_billing(spark, folder), as_of)
+    return retention.survival_curve(open_billing(spark, source), as_of)
 
 
-def approx_tenure_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_tenure_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated percentiles of how long subscriptions last before a true cancellation, by plan segment."""
-    return estimates.tenure_percentiles(open_billing(spark, folder))
+    return estimates.tenure_percentiles(open_billing(spark, source))

@@ -1,10 +1,10 @@
 """DuckDB statements of what the queries in `marts` return."""
 
-from ebbtide.queries.definitions_sql import BASE, STATUSES, base, half_even, mean_pct, named_internal, pct
+from ebbtide.queries.definitions_sql import BASE, STATUSES, base, half_even, mean_pct, month_of, named_internal, pct
 from ebbtide.queries.imports_sql import admissions
 from ebbtide.queries.lifecycle_sql import CANCELLATION_BREAKDOWN, FIRST_VS_RECHURN
 from ebbtide.queries.monthly_sql import CHURN_DISPLAY_SERIES, MONTHLY_CHURN, churn_report
-from ebbtide.queries.quality_sql import SUBSCRIPTION_OVERLAPS
+from ebbtide.queries.quality_sql import SUBSCRIPTION_OVERLAPS, VALIDATION_REPORT
 from ebbtide.queries.segments_sql import CHURN_BY_TIER, segment_figures
 
 
@@ -42,7 +42,8 @@ LOAD_TO_MARTS_RUN = with_rolling_average(
 )
 
 _BUILT = f"""{BASE},
-stg_accounts AS (FROM customers), stg_plans AS (FROM plans), stg_subscriptions AS (FROM clean),
+stg_accounts AS (SELECT account_id, company_name, created_at FROM customers),
+stg_plans AS (FROM plans), stg_subscriptions AS (FROM clean),
 mart_monthly_churn AS ({MART_MONTHLY_CHURN}), mart_churn_by_plan AS ({MART_CHURN_BY_PLAN}),
 mart_first_vs_rechurn AS ({MART_FIRST_VS_RECHURN}), mart_subscription_overlaps AS ({MART_SUBSCRIPTION_OVERLAPS})"""
 
@@ -60,6 +61,43 @@ FROM (
     UNION ALL SELECT 'mart_subscription_overlaps', count(*), count(DISTINCT account_id) FROM mart_subscription_overlaps
 )"""
 
+VALIDATED_MARTS_REFRESH = VALIDATION_REPORT
+
+PUBLISHED_MARTS_SQL = f"""
+WITH {_BUILT}
+SELECT cohort_month, churned, churn_rate_pct,
+    (SELECT sum(churned_mrr)::DECIMAL(20, 2) FROM mart_churn_by_plan WHERE month = cohort_month) AS churned_mrr,
+    (SELECT count(*) FROM mart_subscription_overlaps WHERE {month_of("overlap_start")} = cohort_month) AS overlap_pairs,
+    (SELECT pct_of_total_churns FROM mart_first_vs_rechurn WHERE churn_type = 're_churn') AS rechurn_pct
+FROM mart_monthly_churn"""
+
+SUBSCRIPTION_HISTORY_STORE = f"""
+WITH {BASE}
+SELECT coalesce(strftime({month_of("ended_at")}, '%Y-%m'), 'open') AS period, count(*) AS row_count,
+    count(DISTINCT account_id) AS total_accounts, count(*) FILTER (is_plan_change_end) AS flagged_rows,
+    min(started_at) AS first_started_at
+FROM clean GROUP BY ALL"""
+
+_LAYERS = {
+    "source": ("plans", "accounts", "subscriptions"),
+    "staging": ("stg_plans", "stg_accounts", "stg_subscriptions"),
+    "mart": ("mart_monthly_churn", "mart_churn_by_plan", "mart_first_vs_rechurn", "mart_subscription_overlaps"),
+}
+
+# The data dictionary without its wording.
+COLUMN_MEASURES = f"WITH {_BUILT}" + " UNION ALL ".join(
+    f"""
+    SELECT '{relation}' AS relation, column_name, '{layer}' AS layer, unnest(measures)
+    FROM (
+        SELECT {{
+            row_count: count(*), null_count: count(*) - count(COLUMNS(*)), distinct_count: count(DISTINCT COLUMNS(*))
+        }}
+        FROM {relation}
+    ) UNPIVOT (measures FOR column_name IN (COLUMNS(*)))"""
+    for layer, relations in _LAYERS.items()
+    for relation in relations
+)
+
 _KEYS = {
     "accounts": "account_id",
     "plans": "plan_id",

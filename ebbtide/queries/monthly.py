@@ -9,85 +9,85 @@ from ebbtide.operators import kpis, monthly, retention, timeline
 from ebbtide.operators.frames import labelled, stack
 from ebbtide.periods import TREND_MONTHS, Days, Months, as_utc
 from ebbtide.plans import history
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing, open_target
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing, open_target
 
 CLOCK_DRIFT = timedelta(hours=1)
 QUARTER_CLOSE = datetime(2024, 10, 1, tzinfo=timezone.utc)
 
 
 def monthly_churn(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, months: int = TREND_MONTHS
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, months: int = TREND_MONTHS
 ) -> DataFrame:
     """Active accounts, truly churned accounts and the churn rate for each of the last twelve months."""
-    return monthly.monthly_churn(open_billing(spark, folder), Months.trailing(as_of, months))
+    return monthly.monthly_churn(open_billing(spark, source), Months.trailing(as_of, months))
 
 
-def monthly_churn_with_tolerance(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def monthly_churn_with_tolerance(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Monthly churn where a successor that starts up to an hour late still makes a plan change."""
-    return monthly.monthly_churn(open_billing(spark, folder).with_rules(tolerance=CLOCK_DRIFT), Months.trailing(as_of))
+    return monthly.monthly_churn(open_billing(spark, source).with_rules(tolerance=CLOCK_DRIFT), Months.trailing(as_of))
 
 
-def monthly_churn_including_paused(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def monthly_churn_including_paused(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Monthly churn with paused accounts in the denominator, as Finance may define it."""
-    return monthly.churn_with_paused_accounts(open_billing(spark, folder), Months.trailing(as_of))
+    return monthly.churn_with_paused_accounts(open_billing(spark, source), Months.trailing(as_of))
 
 
-def monthly_churn_strict_exclusion(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def monthly_churn_strict_exclusion(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Monthly churn without the accounts that a longer list of names, or staff's flag, marks as internal."""
     strict = {"internal_name_parts": STRICT_INTERNAL_NAME_PARTS, "use_internal_flag": True}
-    return monthly.monthly_churn(open_billing(spark, folder).with_rules(**strict), Months.trailing(as_of))
+    return monthly.monthly_churn(open_billing(spark, source).with_rules(**strict), Months.trailing(as_of))
 
 
-def parent_account_churn(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def parent_account_churn(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Monthly churn in which accounts with the same parent count as one company."""
-    billing = open_billing(spark, folder)
+    billing = open_billing(spark, source)
     return monthly.company_churn(billing, Months.trailing(as_of), monthly.parent_companies(billing))
 
 
-def naive_vs_true_churn(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def naive_vs_true_churn(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """By how much each month's churn rate is overstated if plan changes count as cancellations."""
-    return monthly.naive_vs_true_churn(open_billing(spark, folder), Months.trailing(as_of))
+    return monthly.naive_vs_true_churn(open_billing(spark, source), Months.trailing(as_of))
 
 
-def churn_by_signup_tier(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def churn_by_signup_tier(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Monthly churn by the tier at which accounts signed up, whatever plan they hold now."""
-    return monthly.churn_by_signup_tier(open_billing(spark, folder), Months.trailing(as_of))
+    return monthly.churn_by_signup_tier(open_billing(spark, source), Months.trailing(as_of))
 
 
-def masked_churn(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def masked_churn(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Each month's churned accounts, split into those really gone and those with something still running."""
-    return timeline.masked_churn(open_billing(spark, folder), Months.trailing(as_of))
+    return timeline.masked_churn(open_billing(spark, source), Months.trailing(as_of))
 
 
-def churn_display_series(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def churn_display_series(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The labelled monthly series with its rolling average, as the dashboard and the report each show it."""
-    report = monthly_churn(spark, folder, as_of)
+    report = monthly_churn(spark, source, as_of)
     audiences = kpis.DASHBOARD, kpis.REPORT
     return stack(labelled(kpis.display_series(report, audience), audience=audience.name) for audience in audiences)
 
 
-def daily_active_accounts(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def daily_active_accounts(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Active and churned accounts per day of the last year, to find the day on which a spike arose."""
     days = Days.between(Months.trailing(as_of).first_day, as_utc(as_of).date())
-    return retention.daily_activity(open_billing(spark, folder), days)
+    return retention.daily_activity(open_billing(spark, source), days)
 
 
 def quarter_close_snapshot(
-    spark: SparkSession, folder: str, as_of: datetime = QUARTER_CLOSE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = QUARTER_CLOSE, target: str | None = None
 ) -> DataFrame:
     """Twelve months of churn anchored at a past instant, kept as a snapshot under that anchor."""
-    return history.store_snapshot(open_billing(spark, folder), open_target(spark, target), as_of)
+    return history.store_snapshot(open_billing(spark, source), open_target(spark, target), as_of)
 
 
 def monthly_churn_backfill(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     as_of: datetime = REPORT_INSTANT,
     target: str | None = None,
     months: int | None = None,
 ) -> DataFrame:
     """Store monthly churn over the whole history, or rebuild only the `months` months up to `as_of`."""
-    billing, warehouse = open_billing(spark, folder), open_target(spark, target)
+    billing, warehouse = open_billing(spark, source), open_target(spark, target)
     if months is None:
         return history.backfill_monthly_churn(billing, warehouse, as_of)
     return history.rebuild_months(billing, warehouse, Months.trailing(as_of, months))

@@ -8,7 +8,7 @@ from ebbtide.models.clusters import cluster_churned_accounts
 from ebbtide.models.internal_accounts import classify_accounts
 from ebbtide.models.outcomes import CHURN_RISK, HORIZON_MONTHS, WINBACK
 from ebbtide.periods import Months
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing, open_target
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing, open_target
 
 
 def _latest_testable_cutoff(as_of: datetime) -> date:
@@ -17,26 +17,26 @@ def _latest_testable_cutoff(as_of: datetime) -> date:
 
 
 def churn_risk_scores(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
     """Each active account's risk of churning within three months, backtested on the last three full months."""
-    return CHURN_RISK.backtest(open_billing(spark, folder), open_target(spark, target), _latest_testable_cutoff(as_of))
+    return CHURN_RISK.backtest(open_billing(spark, source), open_target(spark, target), _latest_testable_cutoff(as_of))
 
 
 def winback_propensity(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
     """Each lost customer's chance of returning within three months, backtested on the last three full months."""
-    return WINBACK.backtest(open_billing(spark, folder), open_target(spark, target), _latest_testable_cutoff(as_of))
+    return WINBACK.backtest(open_billing(spark, source), open_target(spark, target), _latest_testable_cutoff(as_of))
 
 
 def internal_account_classifier(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
     """Each account's chance of being internal, by its name. The last year's signups are held out of training."""
-    return classify_accounts(open_billing(spark, folder), open_target(spark, target), Months.trailing(as_of).start)
+    return classify_accounts(open_billing(spark, source), open_target(spark, target), Months.trailing(as_of).start)
 
 
-def churned_account_clusters(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def churned_account_clusters(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Churned accounts grouped by tenure, plan, seats and comebacks, one win-back campaign per group."""
-    return cluster_churned_accounts(open_billing(spark, folder), as_of)
+    return cluster_churned_accounts(open_billing(spark, source), as_of)

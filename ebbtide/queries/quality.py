@@ -11,59 +11,57 @@ from ebbtide.operators.monthly import monthly_churn
 from ebbtide.operators.staging import clean_subscriptions, of_customers
 from ebbtide.periods import Months
 from ebbtide.plans import marts, reports
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing, open_table, open_target
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing, open_table, open_target
 
 
-def validation_report(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def validation_report(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The six checks after a refresh: contamination, leakage, overlaps, spikes, orphans and missing ends."""
-    return reports.validate(open_billing(spark, folder), as_of)
+    return reports.validate(open_billing(spark, source), as_of)
 
 
-def quality_scorecard(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def quality_scorecard(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The dashboard's five data-quality badges, each computed from the data."""
-    billing = open_billing(spark, folder)
-    monthly = monthly_churn(billing, Months.trailing(as_of))
-    return quality.quality_scorecard(quality.quality_figures(billing, as_of), monthly)
+    return reports.score_quality(open_billing(spark, source), as_of)
 
 
-def churn_rate_anomalies(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def churn_rate_anomalies(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The months with churn, flagged where it is above 15%, which usually means a data error."""
-    return quality.churn_rate_anomalies(monthly_churn(open_billing(spark, folder), Months.trailing(as_of)))
+    return quality.churn_rate_anomalies(monthly_churn(open_billing(spark, source), Months.trailing(as_of)))
 
 
-def subscription_overlaps(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def subscription_overlaps(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Every pair of one account's subscriptions that overlap, by account and time, for billing to repair."""
-    return overlaps.overlap_report(open_billing(spark, folder), as_of)
+    return overlaps.overlap_report(open_billing(spark, source), as_of)
 
 
-def overlap_counts_by_account(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def overlap_counts_by_account(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Overlapping pairs per account, to show where the overlap warning comes from."""
-    billing = open_billing(spark, folder)
+    billing = open_billing(spark, source)
     return of_customers(overlaps.overlap_counts(billing.subscriptions, as_of), billing)
 
 
-def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Customer accounts that have never had a subscription."""
-    return quality.orphan_accounts(open_billing(spark, folder))
+    return quality.orphan_accounts(open_billing(spark, source))
 
 
-def cancelled_without_end(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def cancelled_without_end(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Cancelled subscriptions with no end, which never count as churn and stay in every denominator."""
-    return timeline.cancelled_without_end(open_billing(spark, folder), Months.trailing(as_of))
+    return timeline.cancelled_without_end(open_billing(spark, source), Months.trailing(as_of))
 
 
-def internal_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
+def internal_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts that were staged as customers and have since been renamed to a test or demo."""
-    return quality.renamed_into_internal(open_billing(spark, folder), open_table(spark, folder, "account_changes"))
+    return quality.renamed_into_internal(open_billing(spark, source), open_table(spark, source, "account_changes"))
 
 
 def churn_reconciliation(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
     """The months in which the stored monthly mart disagrees with a recount after the logged changes."""
-    billing, warehouse = open_billing(spark, folder), open_target(spark, target)
+    billing, warehouse = open_billing(spark, source), open_target(spark, target)
     mart = warehouse.table(marts.MONTHLY_MART)
     if not mart.exists():
         marts.refresh_marts(billing, warehouse, as_of, [marts.MONTHLY_MART])
-    current = SUBSCRIPTION_LOG.apply(billing.subscriptions, open_table(spark, folder, SUBSCRIPTION_LOG.name))
+    current = SUBSCRIPTION_LOG.apply(billing.subscriptions, open_table(spark, source, SUBSCRIPTION_LOG.name))
     return miscounted_months(mart.read(), clean_subscriptions(billing.with_tables(subscriptions=current)))

@@ -7,67 +7,67 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.operators import estimates, kpis, projections, segments
 from ebbtide.periods import SEGMENT_MONTHS, Months
 from ebbtide.plans.history import store_account_sketches
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing, open_target
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing, open_target
 
 
 def churn_by_plan(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, months: int = SEGMENT_MONTHS
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, months: int = SEGMENT_MONTHS
 ) -> DataFrame:
     """Account churn for each plan name and billing cycle over the last six months."""
-    return segments.churn_by_segment(open_billing(spark, folder), Months.trailing(as_of, months))
+    return segments.churn_by_segment(open_billing(spark, source), Months.trailing(as_of, months))
 
 
 def churn_by_tier(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, months: int = SEGMENT_MONTHS
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, months: int = SEGMENT_MONTHS
 ) -> DataFrame:
     """Account churn for each plan name, across billing cycles, over the last six months."""
-    return segments.churn_by_segment(open_billing(spark, folder), Months.trailing(as_of, months), segments.TIER_SEGMENT)
+    return segments.churn_by_segment(open_billing(spark, source), Months.trailing(as_of, months), segments.TIER_SEGMENT)
 
 
-def average_churn_by_tier(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def average_churn_by_tier(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Each tier's average monthly churn rate over the last six months."""
-    return kpis.average_churn_by_tier(churn_by_tier(spark, folder, as_of))
+    return kpis.average_churn_by_tier(churn_by_tier(spark, source, as_of))
 
 
-def tier_churn_matrix(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def tier_churn_matrix(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Six months of churn rates with a column for each of the three main tiers."""
-    return kpis.tier_churn_matrix(churn_by_tier(spark, folder, as_of))
+    return kpis.tier_churn_matrix(churn_by_tier(spark, source, as_of))
 
 
-def arr_lost_by_segment(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def arr_lost_by_segment(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The plan segments that lost customers in the last six months, with the annual revenue lost."""
     months = Months.trailing(as_of, SEGMENT_MONTHS)
-    return segments.arr_lost(segments.revenue_churn_by_plan(open_billing(spark, folder), months))
+    return segments.arr_lost(segments.revenue_churn_by_plan(open_billing(spark, source), months))
 
 
-def plan_total_reconciliation(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def plan_total_reconciliation(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Why churned accounts by plan do not add up to the monthly total."""
-    return segments.reconcile_plan_totals(open_billing(spark, folder), Months.trailing(as_of, SEGMENT_MONTHS))
+    return segments.reconcile_plan_totals(open_billing(spark, source), Months.trailing(as_of, SEGMENT_MONTHS))
 
 
-def top_churned_accounts(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def top_churned_accounts(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The ten accounts that took the most recurring revenue away in each of the last twelve months."""
-    return segments.top_churned_accounts(open_billing(spark, folder), Months.trailing(as_of))
+    return segments.top_churned_accounts(open_billing(spark, source), Months.trailing(as_of))
 
 
-def account_growth_bridge(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def account_growth_bridge(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The change in accounts and recurring revenue from each month start to the next, by kind of movement."""
-    return segments.growth_bridge(open_billing(spark, folder), Months.trailing(as_of))
+    return segments.growth_bridge(open_billing(spark, source), Months.trailing(as_of))
 
 
-def churn_rate_forecast(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def churn_rate_forecast(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Each plan segment's churn trend over the last five full months, carried three months on."""
-    return projections.churn_rate_forecast(open_billing(spark, folder), Months.trailing(as_of, SEGMENT_MONTHS))
+    return projections.churn_rate_forecast(open_billing(spark, source), Months.trailing(as_of, SEGMENT_MONTHS))
 
 
-def plan_mix_projection(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def plan_mix_projection(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Today's customers by plan over the next twelve months, if they move as customers did last year."""
-    return projections.plan_mix_projection(open_billing(spark, folder), Months.trailing(as_of))
+    return projections.plan_mix_projection(open_billing(spark, source), Months.trailing(as_of))
 
 
 def approx_active_accounts(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT, target: str | None = None
 ) -> DataFrame:
     """Estimated distinct active accounts per plan by month, quarter and year, from small stored sketches."""
-    sketches = store_account_sketches(open_billing(spark, folder), open_target(spark, target), Months.trailing(as_of))
+    sketches = store_account_sketches(open_billing(spark, source), open_target(spark, target), Months.trailing(as_of))
     return estimates.accounts_from_sketches(sketches)

@@ -7,46 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.operators import kpis, quality, segments, staging
 from ebbtide.periods import SEGMENT_MONTHS, Months
 from ebbtide.plans.marts import CLEAN_BASE_VIEW
-from ebbtide.queries.inputs import REPORT_INSTANT, open_billing
+from ebbtide.queries.inputs import REPORT_INSTANT, Source, open_billing
 
 
-def staged_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def staged_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """The real customers: every account that is not named as a test or demo."""
-    return staging.stage_accounts(open_billing(spark, folder))
+    return staging.stage_accounts(open_billing(spark, source))
 
 
-def internal_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def internal_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts that the name rule excludes, so that staff can spot customers dropped by mistake."""
-    return quality.internal_account_holdings(open_billing(spark, folder))
+    return quality.internal_account_holdings(open_billing(spark, source))
 
 
-def clean_base_view(spark: SparkSession, folder: str) -> DataFrame:
+def clean_base_view(spark: SparkSession, source: Source) -> DataFrame:
     """Customer subscriptions with plan changes flagged, also exposed to SQL as v_subscriptions_clean."""
-    staging.clean_subscriptions(open_billing(spark, folder)).createOrReplaceTempView(CLEAN_BASE_VIEW)
+    staging.clean_subscriptions(open_billing(spark, source)).createOrReplaceTempView(CLEAN_BASE_VIEW)
     return spark.table(CLEAN_BASE_VIEW)
 
 
-def subscriptions_active_at(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def subscriptions_active_at(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The customer subscriptions active at the start of the current month, with plan and price."""
-    billing = open_billing(spark, folder)
+    billing = open_billing(spark, source)
     return staging.with_plan(staging.active_at(billing, Months.trailing(as_of, 1).start), billing)
 
 
-def active_subscription_months(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def active_subscription_months(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """Each subscription and month start of the last year at which it was active: every churn denominator."""
-    return staging.active_subscription_months(open_billing(spark, folder), Months.trailing(as_of))
+    return staging.active_subscription_months(open_billing(spark, source), Months.trailing(as_of))
 
 
-def churn_events(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def churn_events(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The true cancellations of the last year, with month, plan and price: every churn numerator."""
-    return staging.churn_events(open_billing(spark, folder), Months.trailing(as_of))
+    return staging.churn_events(open_billing(spark, source), Months.trailing(as_of))
 
 
-def plan_at_month_start(spark: SparkSession, folder: str, as_of: datetime = REPORT_INSTANT) -> DataFrame:
+def plan_at_month_start(spark: SparkSession, source: Source, as_of: datetime = REPORT_INSTANT) -> DataFrame:
     """The one plan that each account counts under at each of the last six month starts."""
-    return segments.plan_at_month_start(open_billing(spark, folder), Months.trailing(as_of, SEGMENT_MONTHS))
+    return segments.plan_at_month_start(open_billing(spark, source), Months.trailing(as_of, SEGMENT_MONTHS))
 
 
-def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+def dataset_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Control totals after a load: rows per table, true cancellations and plan changes."""
-    return kpis.dataset_summary(open_billing(spark, folder))
+    return kpis.dataset_summary(open_billing(spark, source))

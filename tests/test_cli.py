@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from ebbtide import Warehouse, read_billing
 from ebbtide.cli import CANNOT_RUN, SUCCESS, TESTS_FAILED, main
+from ebbtide.sources.files import write_billing
 
 AS_OF = ["--as-of", "2026-06-15T12:00"]
 
@@ -34,6 +36,27 @@ def test_sql_sees_the_clean_base(source, capsys):
     assert "|30 |" in capsys.readouterr().out
 
 
+def test_sql_names_a_published_mart_given_only_the_target(source, tmp_path, capsys):
+    target = ["--target", str(tmp_path)]
+    assert main(["run", "mart_monthly_churn", *source, *target, *AS_OF, "--show", "0"]) == SUCCESS
+    assert main(["sql", "SELECT count(*) AS n FROM mart_monthly_churn", *target]) == SUCCESS
+    assert "|12 |" in capsys.readouterr().out
+    assert main(["sql", "SELECT * FROM mart_churn_by_plan", *target]) == CANNOT_RUN
+    assert "`mart_churn_by_plan` cannot be found" in capsys.readouterr().err
+
+
+def test_run_gives_the_same_report_from_every_kind_of_source(spark, source, tmp_path, capsys):
+    billing = read_billing(spark, source[1])
+    write_billing(billing, Warehouse(spark, str(tmp_path), "csv"))
+    for name, rows in billing.tables().items():
+        rows.createOrReplaceGlobalTempView(name)
+    reports = set()
+    for kind, location in [("parquet", source[1]), ("csv", str(tmp_path)), ("catalog", "global_temp")]:
+        assert main(["run", "churn_by_plan", "--source-kind", kind, "--source", location, *AS_OF]) == SUCCESS
+        reports.add(capsys.readouterr().out)
+    assert len(reports) == 1 and "Starter" in reports.pop()
+
+
 @pytest.mark.parametrize(("as_of", "status"), [("2026-06-15", SUCCESS), ("2020-01-01", TESTS_FAILED)])
 def test_the_exit_status_tells_whether_the_data_tests_passed(source, tmp_path, as_of, status):
     assert main(["test", *source, "--target", str(tmp_path), "--as-of", as_of]) == status

@@ -5,10 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ebbtide.queries.catalog import all_queries
+from ebbtide.queries.marts_sql import COLUMN_MEASURES
 from tests.compare import assert_same, run_sql, statement_of
 from tests.odd_tables import odd_tables, write_tables
 
 QUERIES = all_queries()
+DICTIONARY = "data_dictionary_refresh"
 ESTIMATES_AND_MODELS = {
     "approx_active_accounts",
     "approx_tenure_percentiles",
@@ -47,9 +49,12 @@ def test_query_returns_what_its_statement_says(outcomes, name):
     folder, pending = outcomes
     result, plan = pending[name].result()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "Python") if step in plan]
-    if name not in ESTIMATES_AND_MODELS:
+    if name == DICTIONARY:
+        assert all(result["data_type"].to_pylist() + result["description"].to_pylist())
+        assert_same(result.drop_columns(["data_type", "description"]), run_sql(COLUMN_MEASURES, folder))
+    elif name not in ESTIMATES_AND_MODELS:
         assert_same(result, run_sql(statement_of(QUERIES[name]), folder))
 
 
-def test_only_estimates_and_models_lack_a_statement():
-    assert {name for name, query in QUERIES.items() if statement_of(query) is None} == ESTIMATES_AND_MODELS
+def test_only_estimates_models_and_free_wording_lack_a_statement():
+    assert {name for name in QUERIES if statement_of(QUERIES[name]) is None} == {*ESTIMATES_AND_MODELS, DICTIONARY}
