@@ -34,6 +34,7 @@ TAGGED = "tagged"
 FEATURE_BITS = 18
 TRAINING_WINDOW = 16
 CHARACTER_KINDS = byte_classes(rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]", rb"[g-zG-Z\x80-\xFF]")
+DIGIT, NOT_HEX = np.uint8(4), np.uint8(8)
 CODE_SYMBOLS = byte_classes(rb"[=:;_{}\[\]<>/\"]")
 LINE_BREAKS = byte_classes(rb"\n")
 
@@ -48,7 +49,7 @@ class SecretScanner:
         """Add the `spans` of secrets, each with `start`, `end` and `kind`, and the `redacted_text`.
 
         Spans count code points and are sorted by start, then as in `PATTERNS`. Every match of a pattern is a
-        span; the tagger adds those of the kind `tagged` that lie in no match. Texts of any length are scanned
+        span, and the tagger adds its own, of the kind `tagged`. Texts of any length are scanned
         whole. Null stays null and has no spans, like the empty text. Every row gives one row, and columns with
         the names of the new ones are replaced.
         """
@@ -66,10 +67,12 @@ class SecretScanner:
         last = np.flatnonzero((tags != OUTSIDE) & (words.neighbours(tags, 1) != INSIDE))
         any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
         may_match = pc.match_substring_regex(pa.array(texts, pa.binary()), any_pattern).to_pylist()
-        return [
-            _combine(text.decode(errors="replace") if worth_searching else "", tagged)
-            for text, worth_searching, tagged in zip(texts, may_match, words.spans(first, last))
-        ]
+        found = []
+        for text, worth_searching, tagged in zip(texts, may_match, words.spans(first, last)):
+            matches = _matches(text.decode(errors="replace")) if worth_searching else ()
+            spans = [*((*match.span(), kind) for kind, match in matches), *((*span, TAGGED) for span in tagged)]
+            found.append(sorted(spans, key=lambda span: span[0]))
+        return found
 
 
 def fit_secret_scanner(docs: DataFrame, examples: int = 1500, seed: int = 0) -> SecretScanner:
@@ -97,23 +100,13 @@ def _matches(text: str) -> Iterator[tuple[str, re.Match]]:
                 yield kind, match
 
 
-def _combine(text: str, tagged: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
-    """The patterns' spans in `text`, and those of the `tagged` ones that reach beyond them."""
-    spans = [(*match.span(), kind) for kind, match in _matches(text)] + [(*span, TAGGED) for span in tagged]
-    combined, covered_to = [], 0
-    for start, end, kind in sorted(spans, key=lambda span: span[0]):
-        if kind != TAGGED or end > covered_to:
-            combined.append((start, end, kind))
-        covered_to = max(covered_to, end)
-    return combined
-
-
 def _features(words: Words) -> np.ndarray:
     """The hashed features of every token, with one row per template."""
     kinds, lengths = words.classes(CHARACTER_KINDS), words.ends - words.starts
     alphabet = np.bitwise_or.reduceat(kinds, words.starts).astype(np.uint64)
     # Random strings switch between lower case, upper case and digits far more often than words and names do.
-    switches = np.add.reduceat(np.diff(kinds & 7, append=np.uint8(0)).astype(bool) & (kinds > 0), words.starts, dtype=int)
+    is_switch = (kinds > 0) & np.diff(kinds & ~NOT_HEX, append=np.uint8(0)).astype(bool)
+    switches = np.add.reduceat(is_switch, words.starts, dtype=int)
     texture = alphabet + (_bucket(switches, 2, 3, 4, 6, 10) << 4)
     length = _bucket(lengths, 2, 3, 4, 5, 6, 8, 12, 16, 20, 24, 32)
     shape = texture + (length << 8)
@@ -131,8 +124,8 @@ def _features(words: Words) -> np.ndarray:
         gap_before,
         gap_after,
         previous_word,
-        previous_word + (alphabet & 4),
-        words.neighbours(word, -2) + (alphabet & 4),
+        previous_word + (alphabet & DIGIT),
+        words.neighbours(word, -2) + (alphabet & DIGIT),
         words.neighbours(word, 1),
         gap_before + previous_shape,
         gap_before + texture,
@@ -140,7 +133,8 @@ def _features(words: Words) -> np.ndarray:
         (_file_kinds(words)[words.owners] << 4) + alphabet,
     ]
     multipliers = mix(np.arange(1, len(templates) + 1)) | 1
-    return np.stack([(values + 1) * by >> 64 - FEATURE_BITS for values, by in zip(templates, multipliers)]).view(np.int64)
+    slots = [((values + 1) * multiplier) >> (64 - FEATURE_BITS) for values, multiplier in zip(templates, multipliers)]
+    return np.stack(slots).view(np.int64)
 
 
 def _file_kinds(words: Words) -> np.ndarray:
@@ -150,7 +144,8 @@ def _file_kinds(words: Words) -> np.ndarray:
     def occurrences(table: bytes) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(words.classes(table).view(bool)), words.origins))
 
-    return _bucket(1000 * occurrences(CODE_SYMBOLS) // sizes, 20, 80) * 4 + _bucket(sizes // occurrences(LINE_BREAKS), 40, 160)
+    symbols_per_thousand, line_length = 1000 * occurrences(CODE_SYMBOLS) // sizes, sizes // occurrences(LINE_BREAKS)
+    return 4 * _bucket(symbols_per_thousand, 20, 80) + _bucket(line_length, 40, 160)
 
 
 def _bucket(values: np.ndarray, *limits: int) -> np.ndarray:
