@@ -54,8 +54,9 @@ def find_similar_vectors(
     distinct = store(counted.withColumn("node", F.monotonically_increasing_id()))
     passes = passes_needed(distinct.count(), threshold, window, recall)
     ranked = store(distinct.join(_ranks(distinct, passes, window, seed), "node"))
-    links = [store(_compare_windows(ranked, some, window, threshold)) for some in batched(range(passes), PASSES_PER_JOB)]
-    linked = _count_links(distinct.join(connected_components(stack(links)), "node"), threshold)
+    jobs = batched(range(passes), PASSES_PER_JOB)
+    links = stack(store(_compare_windows(ranked, its_passes, window, threshold)) for its_passes in jobs)
+    linked = _count_links(distinct.join(connected_components(links), "node"), threshold)
     verdicts = distinct.join(linked, "node", "left").select(
         "embedding",
         F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
@@ -82,7 +83,8 @@ def passes_needed(n_vectors: int, threshold: float, window: int, recall: float)
 
 
 def _has_direction(vector: Column) -> Column:
-    return (F.size(F.array_compact(vector)) == F.size(vector)) & _largest(vector).between(5e-324, 1.7976931348623157e308)
+    is_complete = F.size(F.array_compact(vector)) == F.size(vector)
+    return is_complete & (_largest(vector) > 0) & (_largest(vector) < math.inf)
 
 
 def _largest(vector: Column) -> Column:

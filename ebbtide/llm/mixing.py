@@ -133,7 +133,8 @@ def _budgets(rows: DataFrame, weights: Weights, share: float, max_epochs: int) -
     sizes = dict(collect_at_most(rows.groupBy("source").agg(F.sum("size")), MAX_SOURCES, "sources"))
     names = sorted(sizes, key=lambda name: (name is None, name))
     by_name = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_shares(Fraction(share) * sum(sizes.values()), by_name, [max_epochs * sizes[name] for name in names])
+    caps = [max_epochs * sizes[name] for name in names]
+    targets = capped_shares(Fraction(share) * sum(sizes.values()), by_name, caps)
     sources = [
         (name, number, sizes[name], float(target), *divmod(round(target), max(sizes[name], 1)))
         for number, (name, target) in enumerate(zip(names, targets, strict=True))

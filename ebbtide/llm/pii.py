@@ -38,6 +38,10 @@ def _is_card(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(12, 19), F.aggregate(terms, F.lit(0), lambda a, b: a + b) % 10 == 0)
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_digits(value)).between(9, 15)
+
+
 class EntityKind(NamedTuple):
     """The matches of `pattern` that pass `is_valid`. Texts without the cheaper `hint` are not searched."""
 
@@ -57,7 +61,7 @@ ENTITY_KINDS = {
     ),
     "ip": EntityKind(r"\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip, lambda value: value),
     "card": EntityKind("[0-9]", r"[0-9](?:[ -]?[0-9])++", _is_card, _digits),
-    "phone": EntityKind(r"\+", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), _digits),
+    "phone": EntityKind(r"\+", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),
 }
 
 
@@ -125,7 +129,8 @@ def _contexts(mentioning: DataFrame, text: Column, width: int) -> DataFrame:
 
     def around_mentions(terms_by_gap: Column) -> Column:
         def context(span: Column, place: Column) -> Column:
-            near = F.concat(F.slice(F.reverse(terms_by_gap[place]), 1, width), F.slice(terms_by_gap[place + 1], 1, width))
+            before, after = F.reverse(terms_by_gap[place]), terms_by_gap[place + 1]
+            near = F.concat(F.slice(before, 1, width), F.slice(after, 1, width))
             return F.struct(span["entity"].alias("entity"), near.alias("terms"))
 
         return F.transform("spans", context)

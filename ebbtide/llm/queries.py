@@ -57,7 +57,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, with no source repeated more than three times."""
     sized = with_word_counts(read(spark, folder, "documents")).select("doc_id", "source", "size")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan_mix(sized, repeating_weights).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    plan = plan_mix(sized, repeating_weights)
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def archived_pages(
@@ -85,7 +86,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's share of good neighbours, and the verdict."""
     docs = _texts(spark, folder)
-    return fit_quality(docs, training_labels(spark, folder, "quality")).score(docs).select(*_verdict("quality", GOOD_FROM))
+    scored = fit_quality(docs, training_labels(spark, folder, "quality")).score(docs)
+    return scored.select(*_verdict("quality", GOOD_FROM))
 
 
 def line_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -114,8 +116,8 @@ def _is_held_out() -> Column:
 
 
 def _verdict(score: str, threshold: float) -> list[Column]:
-    predicted = (F.col(score) >= threshold).cast("int")
-    return [F.col("doc_id"), _is_held_out().alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted")]
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), _is_held_out().alias("held_out"), F.col(score).alias("score"), predicted]
 
 
 def _span_report(pattern_kinds: Iterable[str]) -> list[Column]:
@@ -125,7 +127,8 @@ def _span_report(pattern_kinds: Iterable[str]) -> list[Column]:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pattern_kinds]
     digest = F.sha2(listed(of_kinds(*pattern_kinds)), 256).alias("base_sha256")

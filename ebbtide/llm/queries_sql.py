@@ -23,7 +23,8 @@ WITH texts AS MATERIALIZED (
 ), items AS (
     SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS width FROM benchmark
 ), windows AS (
-    SELECT item_id, width, unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT item_id, width,
+           unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items WHERE width > 0
 ), stretches AS (
     SELECT doc, width, unnest(range(1, len(words) - width + 2)) AS place,
@@ -31,7 +32,10 @@ WITH texts AS MATERIALIZED (
     FROM texts, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT doc, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
-    FROM (SELECT doc, item_id, unnest(range(place, place + width)) AS word FROM stretches JOIN windows USING (width, phrase))
+    FROM (
+        SELECT doc, item_id, unnest(range(place, place + width)) AS word
+        FROM stretches JOIN windows USING (width, phrase)
+    )
     GROUP BY doc
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

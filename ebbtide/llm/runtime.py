@@ -1,6 +1,7 @@
 """What the corpus operators need from Spark: Python on the executors, stored steps and bounded collects."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import pairwise
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ebbtide.session import materialize, tune, work_folder
-from ebbtide.sources.folders import locate
+from ebbtide.sources.folders import locate, write_file
 
 # Vectorised code needs some tens of bytes per byte of text, so it gets about this much at a time.
 CHUNK_BYTES = 1 << 19
@@ -23,21 +24,25 @@ ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKAGE_ARCHIVE = "ebbtide.zip"
 
+_shipping = threading.Lock()
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Make the session fit for Python tasks: small Arrow batches, and this library on every executor."""
-    context = spark.sparkContext
-    if not any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
-        path = f"{work_folder(spark, 'package')}/{PACKAGE_ARCHIVE}"
-        file_system, own_file = locate(spark, path)
-        stream = file_system.create(own_file)
-        stream.write(_zipped_package())
-        stream.close()
-        file_system.deleteOnExit(own_file.getParent())
-        context.addPyFile(file_system.makeQualified(own_file).toString())
+    with _shipping:
+        if not any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
+            _ship_package(spark)
     return tune(tune(spark), ARROW_SETTINGS)
 
 
+def _ship_package(spark: SparkSession) -> None:
+    path = f"{work_folder(spark, 'package')}/{PACKAGE_ARCHIVE}"
+    write_file(spark, path, _zipped_package())
+    file_system, own_file = locate(spark, path)
+    file_system.deleteOnExit(own_file.getParent())
+    spark.sparkContext.addPyFile(file_system.makeQualified(own_file).toString())
+
+
 def _zipped_package() -> bytes:
     package = Path(__file__).parents[1]
     if package.parent.is_file():

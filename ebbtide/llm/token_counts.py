@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.rows import row
 from ebbtide.llm.runtime import annotate, prepare
 from ebbtide.llm.words import bounds_of
 
@@ -82,7 +83,8 @@ def count_tokens(
     shared = prepare(docs.sparkSession).sparkContext.broadcast(tokenizer)
 
     def count_chunk(texts: list[bytes], given: list[list[dict] | None]) -> dict:
-        counted = [_attribute(text.decode(errors="replace"), *own, shared.value, rule) for text, *own in zip(texts, given)]
+        decoded = (text.decode(errors="replace") for text in texts)
+        counted = [_attribute(text, own, shared.value, rule) for text, own in zip(decoded, given)]
         n_tokens, n_crossing, n_outside, *fields = zip(*counted)
         flat = pa.StructArray.from_arrays([np.concatenate(field) for field in fields], SECTION_FIELDS)
         by_text = pa.ListArray.from_arrays(bounds_of(list(map(len, fields[0]))), flat)
@@ -96,7 +98,7 @@ def join_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Co
     values = [F.coalesce(value, F.lit("")) for value in fields.values()]
     sections, start = [], F.lit(0)
     for name, value in zip(fields, values):
-        sections.append(F.struct(F.lit(name).alias("name"), start.alias("start"), (start + F.length(value)).alias("end")))
+        sections.append(row(name=name, start=start, end=start + F.length(value)))
         start = start + F.length(value) + len(separator)
     return F.concat_ws(separator, *values), F.array(*sections)
 

@@ -51,6 +51,10 @@ class ChanceLaw(NamedTuple):
         log_expected = F.log(self.rate * F.col("n_words")) - self.decay * (passage["log_odds"] - self.floor)
         return F.when(log_expected < -30, -log_expected).otherwise(-F.log(-F.expm1(-F.exp(log_expected))))
 
+    def p_value(self, passage: Column) -> Column:
+        """That chance itself."""
+        return F.exp(-self.surprise(passage))
+
     def evidence(self) -> Column:
         """The surprise of all `passages` of a document, on a logarithmic scale."""
         return F.log1p(F.aggregate("passages", F.lit(0.0), lambda total, passage: total + self.surprise(passage)))
@@ -73,7 +77,7 @@ class ToxicityModel:
         Every row gives one row, and columns with the names of the new ones are replaced.
         """
         logit = self.intercept + self.slope * self.chance.evidence()
-        rated = F.transform("passages", lambda passage: passage.withField("p_value", F.exp(-self.chance.surprise(passage))))
+        rated = F.transform("passages", lambda passage: passage.withField("p_value", self.chance.p_value(passage)))
         significant = F.filter(rated, lambda passage: passage["p_value"] <= significance)
         found = _with_passages(docs, self.lexicon)
         return found.withColumns({"toxicity": 1 / (1 + F.exp(-logit)), "passages": significant})

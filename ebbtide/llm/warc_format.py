@@ -85,7 +85,8 @@ def decode_record(member: bytes) -> Record:
     if rest[length:] != BLANK_LINE:
         raise DamagedArchive("the block does not end at its Content-Length")
     block = rest[:length]
-    payload = block.partition(BLANK_LINE)[2] if headers.get("content-type", "").startswith("application/http") else block
+    is_http = headers.get("content-type", "").startswith("application/http")
+    payload = block.partition(BLANK_LINE)[2] if is_http else block
     _verify(headers, "warc-block-digest", block)
     # These kinds of record state the digest of a payload that they do not hold whole.
     if headers.get("warc-type") != "revisit" and "warc-truncated" not in headers:
