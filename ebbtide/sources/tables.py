@@ -151,7 +151,7 @@ class Table:
                 return
             rows = fold(formats.load(self.spark, [f"{self.path}/{part.folder}" for part in latest], self.file_format))
             with self._new_part(manifest, keep=-PARTS_PER_LEVEL, level=latest[0].level + 1) as folder:
-                self._save(rows.repartitionByRange(*self.sorted_by) if self.sorted_by else rows, folder)
+                self._save(rows, folder, across_files=True)
 
     def _write(self, rows: DataFrame, label: str | None, keep: int | None, level: int) -> DataFrame:
         manifest = self._manifest()
@@ -159,12 +159,14 @@ class Table:
             folder = f"{self.path}/{written.folder}"
         else:
             with self._new_part(manifest, keep, level, label) as folder:
-                self._save(rows, folder)
+                self._save(rows, folder, across_files=level == _WHOLE)
         return formats.load(self.spark, [folder], self.file_format, rows.schema)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        ordered = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
-        formats.save(ordered, folder, self.file_format, SORTED_FILE_OPTIONS if self.sorted_by else {}, self.divided_by)
+    def _save(self, rows: DataFrame, folder: str, across_files: bool) -> None:
+        """Write a part. An append is small, and is sorted only within its files rather than `across_files`."""
+        if self.sorted_by:
+            rows = rows.orderBy(*self.sorted_by) if across_files else rows.sortWithinPartitions(*self.sorted_by)
+        formats.save(rows, folder, self.file_format, SORTED_FILE_OPTIONS if self.sorted_by else {}, self.divided_by)
 
     @contextmanager
     def _new_part(self, manifest: _Manifest, keep: int | None, level: int, label: str | None = None) -> Iterator[str]:

@@ -69,6 +69,7 @@ class StreamJob(ABC):
 
         A stream follows one folder for life and takes whole files, whereas a table may be one large file today
         and many folders tomorrow. So new rows are first delivered to the job's inbox, in files of even size.
+        Files are known by their paths: the rows of a table that has been rewritten come again.
         """
         inbox = self.target.path(f"inbox/{type(self).__name__}")
         latest = formats.load(self.target.spark, [_deliver_new_files(table, inbox, batches)], "parquet", table.schema)
