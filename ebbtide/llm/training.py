@@ -23,7 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     `labels` has a `doc_id` and a `label` of 0 or 1. Other labels and null ids are ignored, and an id with both
     labels counts as 1. The drawn ids are broadcast, so no text is shuffled to meet its label.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").try_cast("double").isin(0, 1))
     by_id = thin(usable, "doc_id", 2 * max_examples).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = store(by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
