@@ -2,8 +2,12 @@
 
 A stage takes a session, the documents and the folder with the tables `documents`, `labels` and `benchmark`.
 It reads only `DOCUMENT_COLUMNS`, any of which may be null, and drops other columns. No rows give no rows.
+
+Run it as `python corpus_pipeline.py <folder of tables> <new folder for the mix>`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from ebbtide.llm.pii import sanitise
 from ebbtide.llm.queries import TOXIC_FROM, read, repeating_weights, training_labels
 from ebbtide.llm.runtime import store
 from ebbtide.llm.toxicity import fit_toxicity
+from ebbtide.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,3 +74,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
     """The documents with `n_chars` brought up to date where a stage changed the text's length."""
     n_chars = F.when(F.length("text") != F.col("length_before"), F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(build_session(), tables).write.parquet(output)
