@@ -38,9 +38,10 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
     tokens by weight. No target exceeds `max_epochs` times its source; the excess goes to the others by weight.
 
     The null source is a source like any other, and one without a weight gets nothing. A row of null, zero or
-    negative size is never taken. Rows with a null or repeated id are separate documents, chosen in order of
-    arrival if they also agree in source and size; otherwise the choice depends on the seed alone. Every row
-    gives one row, and columns with the names of the new ones are replaced.
+    negative size is never taken, and a very long one is taken whole or not at all, whichever comes nearer the
+    target. Rows with a null or repeated id are separate documents, chosen in order of arrival if they also agree
+    in source and size; otherwise the choice depends on the seed alone. Every row gives one row, so no rows give
+    none, and columns with the names of the new ones are replaced.
 
     Raises:
         ValueError: There are more than `MAX_SOURCES` sources, or a weight is negative.

@@ -174,7 +174,7 @@ def _training_windows(background: bytes, random: Random) -> np.ndarray:
     tags, planted = np.full(len(starts), OUTSIDE), range(len(before), len(before) + len(secret))
     found = [match.span(match.lastindex) for _, match in _matches(text) if match.start(match.lastindex) not in planted]
     for start, end in [*found, (planted.start, planted.stop)]:
-        covered = np.flatnonzero((ends > start) & (starts < end))
+        covered = np.arange(ends.searchsorted(start, "right"), starts.searchsorted(end))
         tags[covered], tags[covered[:1]] = INSIDE, BEGIN
     table = np.vstack([tags, _features(words)]).astype(np.int32)
     centres = starts.searchsorted([planted.start, decoy_start, found[0][0] if found else random.randrange(len(text))])

@@ -51,8 +51,8 @@ def write_warc(
 
     Of pages with equal payloads of `min_revisit_bytes` or more, that with the largest id is a response and the
     others are revisits of it. A null id counts as the smallest, and rows that tie for the largest are all
-    responses. Null html is an empty payload, and a null id or URL is left out of the header. Other columns are
-    ignored, and no rows give an empty folder.
+    responses. Html of any length is stored whole and null html as an empty payload; a null id or URL is left out
+    of the header. Other columns are ignored, and no rows give an empty folder.
 
     Tasks write hidden files under names of their own. Only those of tasks that Spark accepted are then
     renamed, so a lost or repeated task never shows a record twice.
