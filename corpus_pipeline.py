@@ -2,6 +2,7 @@
 
 A stage takes a session, the documents and the folder with the tables `documents`, `labels` and `benchmark`.
 It reads only `DOCUMENT_COLUMNS`, any of which may be null, and drops other columns. No rows give no rows.
+Texts of any length are processed whole, and repeated rows are judged alike until the second stage merges them.
 
 Run it as `python corpus_pipeline.py <folder of tables> <new folder for the mix>`.
 """
