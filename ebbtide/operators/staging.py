@@ -154,22 +154,17 @@ def churn_instants(billing: Billing, within: Periods | None = None) -> DataFrame
     return lost.select(*ENDING, F.col("cancelled_rows").alias("churn_rows"))
 
 
-def flag_plan_changes(subscriptions: DataFrame, tolerance: timedelta = timedelta(0)) -> DataFrame:
-    """Add `is_plan_change_end`, which is never null, to every subscription."""
-    return _flagged(subscriptions, endings(subscriptions, tolerance))
-
-
-def _flagged(subscriptions: DataFrame, their_endings: DataFrame) -> DataFrame:
-    """Open rows skip the join."""
-    is_open = F.col("ended_at").isNull()
-    plan_changes = their_endings.where("is_plan_change_end").select(*ENDING, "is_plan_change_end")
+def flag_plan_changes(billing: Billing) -> DataFrame:
+    """Add `is_plan_change_end`, which is never null, to every subscription. Open rows skip the join."""
+    subscriptions, is_open = billing.subscriptions, F.col("ended_at").isNull()
+    plan_changes = endings_of(billing).where("is_plan_change_end").select(*ENDING, "is_plan_change_end")
     flagged = stack([subscriptions.where(is_open), lookup(subscriptions.where(~is_open), plan_changes, ENDING)])
     return flagged.fillna(False, ["is_plan_change_end"])
 
 
 def clean_subscriptions(billing: Billing) -> DataFrame:
     """The clean base: the customers' subscriptions, with plan changes flagged."""
-    return of_customers(_flagged(billing.subscriptions, endings_of(billing)), billing)
+    return of_customers(flag_plan_changes(billing), billing)
 
 
 def true_churns(billing: Billing, within: Periods | None = None) -> DataFrame:
