@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.runtime import prepare, store
+from ebbtide.session import shuffle_partitions
 
 LINKS = "node long, parent long"
+# Shuffles are sized for texts, and links are far smaller. The more a task unites, the fewer rounds it takes.
+PARTITIONS_PER_TASK = 16
 
 
 def star_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -36,11 +39,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     Each round unites the parents of every node and then skips to grandparents, so long chains halve. Links
     are reduced before they are shuffled, so a node with millions of them sends one per task.
     """
-    prepare(pairs.sparkSession)
+    tasks = max(shuffle_partitions(prepare(pairs.sparkSession)) // PARTITIONS_PER_TASK, 4)
     links = pairs.toDF("node", "parent")
     while True:
-        forest = store(links.mapInArrow(_contract, LINKS).repartition("node").mapInArrow(_contract, LINKS))
-        nodes = store(_lowest_parents(forest))
+        by_node = links.mapInArrow(_contract, LINKS).repartition("node").coalesce(tasks)
+        forest = store(by_node.mapInArrow(_contract, LINKS))
+        nodes = store(_lowest_parents(forest).coalesce(tasks))
         if nodes.where(~F.col("settled")).isEmpty():
             return nodes.drop("settled")
         grandparents = nodes.select(F.col("node").alias("parent"), "component")

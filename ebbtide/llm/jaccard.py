@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.rows import row
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.runtime import annotate, store, text_or_empty, unpack
 from ebbtide.llm.words import NON_SPACE, Words
@@ -28,8 +29,10 @@ from ebbtide.operators.skew import lookup
 
 # The first look covers this many times the share of shingles by which similar documents may differ.
 SCREEN_MARGIN = 1.6
-# Anchors are drawn again while joining all with all would cost more than this many pairs per posting.
-CHEAP_PAIRS_PER_POSTING = 16
+# Anchors are drawn again while joining all with all would take more than this many comparisons per posting.
+# That is about what another draw costs, since it shuffles every posting several times.
+CHEAP_PAIRS_PER_POSTING = 500
+SKETCH_BITS = 1024
 # The component of every set until the first links are known.
 UNKNOWN = -1
 
@@ -53,7 +56,7 @@ class Similarity:
     def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets with this overlap link, decided in integers."""
         above, below = self._ratio()
-        return overlap * below >= (size + other_size - overlap) * above
+        return overlap * (above + below) >= (size + other_size) * above
 
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
@@ -90,9 +93,8 @@ def _row_key() -> Column:
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = store(_screen(docs.select("doc_id", "text", _row_key()), similarity))
     candidates = rows.where(F.col("fingerprint").isNotNull())
-    sets = store(
-        candidates.groupBy("fingerprint", "size").agg(F.min("node").alias("node"), F.first("shingles").alias("shingles"))
-    )
+    content = (F.first(name).alias(name) for name in ("shingles", "sketch"))
+    sets = store(candidates.groupBy("fingerprint", "size").agg(F.min("node").alias("node"), *content))
     classes = sets.join(_link_sets(sets, similarity), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component")
     )
@@ -110,19 +112,26 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_shingles(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
-    """Add `shingles`: those of a text's hashes that lie in the lowest `share` of all possible ones."""
+    """Add `shingles`, those of a text's hashes that lie in the lowest `share` of all possible ones, and a `sketch`.
+
+    Each shingle flips one bit of the sketch, so two sets differ in at least as many shingles as their sketches
+    do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+    """
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def shingle(texts: list[bytes]) -> dict:
         hashes, bounds = Words(texts, NON_SPACE).shingles(width)
         chosen = np.flatnonzero(hashes <= highest)
-        return {"shingles": pa.ListArray.from_arrays(np.searchsorted(chosen, bounds), hashes[chosen].view(np.int64))}
+        hashes, bounds = hashes[chosen].view(np.int64), np.searchsorted(chosen, bounds)
+        bits = np.repeat(SKETCH_BITS * np.arange(len(texts)), np.diff(bounds)) + (hashes & SKETCH_BITS - 1)
+        sketches = np.packbits(np.bincount(bits, minlength=SKETCH_BITS * len(texts)) & 1).view(np.int64)
+        return {"shingles": pa.ListArray.from_arrays(bounds, hashes), "sketch": list(sketches.reshape(len(texts), -1))}
 
-    return annotate(docs, "shingles array<long>", shingle)
+    return annotate(docs, "shingles array<long>, sketch array<long>", shingle)
 
 
 def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the rows as `node` and give their `size`; and `shingles` and a `fingerprint` if they may link.
+    """Number the rows as `node` and give their `size`; and their content and its `fingerprint` if they may link.
 
     A shingle that no other row has is in no overlap. Counting such shingles in one part of the hash space
     already proves for most documents that too few are left, and the others all go on.
@@ -140,7 +149,7 @@ def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.monotonically_increasing_id().alias("node"),
         size.alias("size"),
         F.when(may_link, fingerprint).alias("fingerprint"),
-        F.when(may_link, F.col("shingles")).alias("shingles"),
+        *(F.when(may_link, F.col(name)).alias(name) for name in ("shingles", "sketch")),
     )
 
 
@@ -156,8 +165,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shared = holders.join(store(tokens), "shingle").groupBy("node").agg(F.collect_list(token).alias("tokens"))
     length = F.size("tokens") - similarity.least_overlap(F.col("size")) + 1
     prefix = F.slice(F.sort_array("tokens"), 1, length.cast("int"))
-    sized = shared.join(sets.select("node", "size"), "node").where(length > 0)
-    return sized.select("node", "size", prefix.alias("prefix")).withColumn("group", F.xxhash64("size", "prefix"))
+    sized = shared.join(sets.select("node", "size", "sketch"), "node").where(length > 0)
+    return sized.withColumn("prefix", prefix).drop("tokens").withColumn("group", F.xxhash64("size", "prefix"))
 
 
 def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -168,7 +177,7 @@ def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     links, open_pairs = [], math.inf
     for attempt in count():
         pairs = members.join(_anchors(postings, similarity, attempt), ["group", "component"])
-        links.append(store(_verify(pairs.select("node", "other"), sets, similarity)))
+        links.append(_verify(pairs, sets, similarity))
         components = connected_components(stack(links))
         members = prefixes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         postings = store(_contested(_postings(members, similarity)))
@@ -177,20 +186,37 @@ def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
             break
     if not open_pairs:
         return components
-    further = store(_verify(_expand(_group_pairs(postings, similarity), members), sets, similarity))
+    further = _verify(_expand(_group_pairs(postings, similarity), members, similarity), sets, similarity)
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
 def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per group, known component and `token` of its prefix.
+    """One row per group, known component and `token` of its prefix, with one of the members as `node`.
 
     `rest` is the number of shingles from that token on, which bounds the overlap with a set that shares no
-    earlier one. `node` is one of the members.
+    earlier one. A posting `is_early` if that would do for a set of its own size. The first token that two
+    linked sets share is early in the smaller, so two postings that are both late need never meet.
     """
-    groups = members.groupBy("group", "component", "size", "prefix").agg(F.min("node").alias("node"))
-    n_shared = F.size("prefix") + similarity.least_overlap(F.col("size")) - 1
-    tokens = groups.withColumn("rest", n_shared).select("*", F.posexplode("prefix").alias("position", "token"))
-    return tokens.withColumn("rest", F.col("rest") - F.col("position")).drop("prefix", "position")
+    by_group = members.groupBy("group", "component", "size", "prefix")
+    groups = by_group.agg(F.min("node").alias("node"), _only_sketch("sketch"))
+    size = F.col("size")
+    shared = groups.withColumn("n_shared", F.size("prefix") + similarity.least_overlap(size) - 1)
+    rest = F.col("n_shared") - F.col("position")
+    tokens = shared.select("*", F.posexplode("prefix").alias("position", "token"))
+    is_early = similarity.is_reached(rest, size, size).alias("is_early")
+    return tokens.select("token", "group", "component", "size", "node", "sketch", rest.alias("rest"), is_early)
+
+
+def _only_sketch(column: str) -> Column:
+    """An aggregate: the sketch of a single row, and null for several."""
+    return F.when(F.count("*") == 1, F.first(column)).alias("sketch")
+
+
+def _sketches_allow(other: Column, similarity: Similarity) -> Column:
+    """Whether a row's sketch and that of `other` are close enough for a link, or one of them is unknown."""
+    sizes = F.col("size"), other["size"]
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(other["sketch"][i])) for i in range(SKETCH_BITS // 64))
+    return similarity.is_reached((sum(sizes) - F.coalesce(differing, F.lit(0))) / 2, *sizes)
 
 
 def _may_link(other: Column, similarity: Similarity) -> Column:
@@ -207,54 +233,61 @@ def _anchors(postings: DataFrame, similarity: Similarity, attempt: int) -> DataF
     originality = F.col("rest") / F.col("size") if attempt == 0 else F.lit(0)
     draw = F.xxhash64("group", "component", F.lit(attempt))
     anchor = F.max(F.struct(originality, draw, "node", "component", "size", "rest")).alias("anchor")
+    offers = lookup(postings, postings.where("is_early").groupBy("token").agg(anchor), ["token"], "inner")
     is_news = (F.col("component") == UNKNOWN) | (F.col("component") != F.col("anchor.component"))
-    offers = lookup(postings, postings.groupBy("token").agg(anchor), ["token"], "inner").where(is_news)
-    votes = offers.where(_may_link(F.col("anchor"), similarity)).groupBy("group", "component", "anchor.node").count()
-    return votes.groupBy("group", "component").agg(F.max(F.struct("count", "node"))["node"].alias("other"))
+    promising = offers.where(is_news & _may_link(F.col("anchor"), similarity))
+    return promising.groupBy("group", "component").agg(F.mode("anchor.node", deterministic=True).alias("other"))
 
 
 def _contested(postings: DataFrame) -> DataFrame:
-    """The postings of the tokens that occur in more than one component."""
-    tokens = postings.groupBy("token").agg((F.min("component") < F.max("component")).alias("contested"))
-    return lookup(postings, tokens.where("contested"), ["token"], "left_semi")
+    """The postings of the tokens that are early somewhere and occur in more than one component."""
+    is_contested = F.bool_or("is_early") & (F.min("component") < F.max("component"))
+    tokens = postings.groupBy("token").agg(is_contested.alias("is_contested")).where("is_contested")
+    return lookup(postings, tokens, ["token"], "left_semi")
 
 
 def _workload(postings: DataFrame) -> tuple[float, float]:
-    """How many pairs of postings share a token but no component, and how many postings there are."""
-    size = F.col("count").cast("double")
-    by_token = postings.groupBy("token", "component").count().groupBy("token")
-    tokens = by_token.agg(((F.sum(size) ** 2 - F.sum(size**2)) / 2).alias("pairs"), F.sum(size).alias("postings"))
+    """How often a posting would meet an early one of another component, and how many postings there are."""
+    counts = F.count_if("is_early").cast("double").alias("early"), F.count("*").alias("every")
+    sides, early, every = postings.groupBy("token", "component").agg(*counts), F.col("early"), F.col("every")
+    meetings = F.sum(early) * F.sum(every) - F.sum(early * every)
+    tokens = sides.groupBy("token").agg(meetings.alias("pairs"), F.sum(every).alias("postings"))
     pairs, total = tokens.agg(F.sum("pairs"), F.sum("postings")).first()
     return pairs or 0, total or 0
 
 
 def _group_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of groups from different components that share a token and pass the filter.
+    """The pairs of groups from different components, `left` and `right`, that share a token and pass the filter.
 
     A posting meets the other components of its token first, each as its most favourable case, and only then
     their groups. Pairs inside one component are thus never formed.
     """
-    best_case = F.struct(F.max("rest").alias("rest"), F.min("size").alias("size")).alias("best_case")
-    rivals = postings.groupBy("token", F.col("component").alias("other_component")).agg(best_case)
-    meetings = lookup(postings, rivals, ["token"], "inner").where(
-        (F.col("component") < F.col("other_component")) & _may_link(F.col("best_case"), similarity)
-    )
-    others = postings.select("token", F.col("component").alias("other_component"), F.struct("*").alias("other"))
-    pairs = meetings.join(others, ["token", "other_component"]).where(_may_link(F.col("other"), similarity))
-    return pairs.select("group", "component", F.col("other.group").alias("other_group"), "other_component").distinct()
+
+    def passes(other: str) -> Column:
+        return _may_link(F.col(other), similarity) & _sketches_allow(F.col(other), similarity)
+
+    early = postings.where("is_early").select("token", F.col("component").alias("rival"), F.struct("*").alias("other"))
+    best_case = row(rest=F.max("other.rest"), size=F.min("other.size"), sketch=_only_sketch("other.sketch"))
+    meetings = lookup(postings, early.groupBy("token", "rival").agg(best_case.alias("best_case")), ["token"], "inner")
+    # Two early postings would meet from both sides.
+    is_its_turn = F.when(F.col("is_early"), F.expr("component < rival")).otherwise(F.expr("component != rival"))
+    pairs = meetings.where(is_its_turn & passes("best_case")).join(early, ["token", "rival"]).where(passes("other"))
+    sides = F.struct("group", "component"), F.struct("other.group", "other.component")
+    return pairs.select(F.least(*sides).alias("left"), F.greatest(*sides).alias("right")).distinct()
 
 
-def _expand(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of `node` and `other` behind pairs of groups."""
-    nodes = members.select("group", "component", "node")
-    others = nodes.toDF("other_group", "other_component", "other")
-    pairs = group_pairs.join(nodes, ["group", "component"]).join(others, ["other_group", "other_component"])
-    return pairs.select("node", "other")
+def _expand(group_pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of `node` and `other` behind pairs of groups, unless their sketches differ too much."""
+    side, member = F.struct("group", "component"), ("node", "size", "sketch")
+    halves = group_pairs.join(members.select(side.alias("left"), *member), "left")
+    pairs = halves.join(members.select(side.alias("right"), F.struct(*member).alias("other")), "right")
+    return pairs.where(_sketches_allow(F.col("other"), similarity)).withColumn("other", F.col("other.node"))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of `node` and `other` whose whole sets reach the threshold."""
+    """Store the pairs of `node` and `other` whose whole sets reach the threshold."""
     own = sets.select("node", "size", "shingles")
-    both = pairs.where("node != other").join(own, "node").join(own.toDF("other", "other_size", "theirs"), "other")
+    both = pairs.select("node", "other").join(own, "node").join(own.toDF("other", "other_size", "theirs"), "other")
     overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    return both.where(similarity.is_reached(overlap, F.col("size"), F.col("other_size"))).select("node", "other")
+    links = both.where("node != other").where(similarity.is_reached(overlap, F.col("size"), F.col("other_size")))
+    return store(links.select("node", "other").hint("rebalance"))

@@ -54,6 +54,15 @@ def test_a_flood_of_near_copies_takes_about_one_comparison_each(spark, monkeypat
     assert sum(compared) < 2 * len(texts)
 
 
+def test_a_flood_just_below_the_threshold_is_turned_away_without_forming_its_pairs(spark, monkeypatch):
+    formed, expand = [], jaccard._expand
+    monkeypatch.setattr(jaccard, "_expand", lambda pairs, *rest: formed.append(pairs.count()) or expand(pairs, *rest))
+    words = [f"word{n}" for n in range(200)]
+    texts = [" ".join(Random(n).sample(words, 160)) for n in range(500)]
+    assert find_near_duplicates(documents(spark, texts), Similarity(width=1)).where("NOT kept").isEmpty()
+    assert formed == [0]
+
+
 def odd_rows():
     long = prose(100_000, "long")
     empty = [(1, None), (2, None), (3, ""), (3, ""), (4, " \n")]
