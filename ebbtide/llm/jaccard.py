@@ -1,27 +1,17 @@
-"""Near-duplicate documents by an exact Jaccard join on word shingles: the grouped prefix join.
+"""Near-duplicate documents by an exact Jaccard join on word shingles.
 
-With shingles ordered from rare to common, two similar sets share one of their first few: their prefix.
-Sets of equal size and prefix form a group. Pairs of groups are filtered by size and position, then expanded
-to their members and verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
-
-Three exact shortcuts keep the work close to linear. A document with too many shingles of its own is set
-aside at once. Equal sets enter the join once. And groups are first compared with one anchor each, which
-connects a flood of near copies in as many comparisons as it has members; the join of all with all is
-left only for what is still unconnected.
+Two exact shortcuts come before the `prefix_join`: a document with too many shingles of its own is set aside
+at once, and equal sets enter the join only once.
 """
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.rows import row
-from ebbtide.llm.components import connected_components
+from ebbtide.llm.prefix_join import SKETCH_BITS, Similarity, connect_sets, join_sets
 from ebbtide.llm.runtime import annotate, store, text_or_empty, unpack
 from ebbtide.llm.words import NON_SPACE, Words
 from ebbtide.operators.frames import stack
@@ -29,37 +19,18 @@ from ebbtide.operators.skew import lookup
 
 # The first look covers this many times the share of shingles by which similar documents may differ.
 SCREEN_MARGIN = 1.6
-# Anchors are drawn again while joining all with all would take more than this many comparisons per posting.
-# That is about what another draw costs, since it shuffles every posting several times.
-CHEAP_PAIRS_PER_POSTING = 500
-SKETCH_BITS = 1024
-# The component of every set until the first links are known.
-UNKNOWN = -1
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if the Jaccard similarity of their sets of `width`-word shingles reaches `threshold`."""
 
-    width: int = 5
-    threshold: float = 0.8
 
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("The width must be at least 1, and the threshold above 0 and at most 1")
+class SimilarPairs(NamedTuple):
+    """The result of the join, with documents that have equal shingles named by the lowest of their ids.
 
-    def least_overlap(self, size: Column) -> Column:
-        """How many shingles a set of `size` shares with any set that it links to."""
-        above, below = self._ratio()
-        return F.call_function("div", size * above + below - 1, F.lit(below))
-
-    def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets with this overlap link, decided in integers."""
-        above, below = self._ratio()
-        return overlap * (above + below) >= (size + other_size) * above
+    Attributes:
+        pairs: `doc_id_1`, `doc_id_2` and the `jaccard` similarity of each link between different sets.
+        membership: Every row's `doc_id` and the `representative_id` under which its links are listed.
+    """
 
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+    pairs: DataFrame
+    membership: DataFrame
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,19 +57,37 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpack(rows.dropDuplicates(["row_key", "doc_id"]), "row")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """The links themselves, under the rules of `find_near_duplicates`.
+
+    The cost follows the number of links, of which n different near copies of one text have about n squared.
+    """
+    rows, sets = _rows_and_sets(docs, similarity)
+    ids = sets.select("node", "representative_id")
+    named = join_sets(sets, similarity).join(ids.toDF("node", "a"), "node").join(ids.toDF("other", "b"), "other")
+    pairs = named.select(F.least("a", "b").alias("doc_id_1"), F.greatest("a", "b").alias("doc_id_2"), "jaccard")
+    copies = rows.join(sets.select("fingerprint", "representative_id"), "fingerprint")
+    set_aside = rows.where(F.isnull("fingerprint")).withColumn("representative_id", F.col("doc_id"))
+    return SimilarPairs(pairs, stack([copies, set_aside]).select("doc_id", "representative_id"))
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", text_or_empty()).alias("row_key")
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _rows_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Store the screened rows, and the distinct sets of those that may link."""
     rows = store(_screen(docs.select("doc_id", "text", _row_key()), similarity))
-    candidates = rows.where(F.col("fingerprint").isNotNull())
+    equal = rows.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "size")
     content = (F.first(name).alias(name) for name in ("shingles", "sketch"))
-    sets = store(candidates.groupBy("fingerprint", "size").agg(F.min("node").alias("node"), *content))
-    classes = sets.join(_link_sets(sets, similarity), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component")
-    )
-    members = store(candidates.join(classes, "fingerprint").select("doc_id", "row_key", "node", "size", "component"))
+    return rows, store(equal.agg(F.min("node").alias("node"), F.min("doc_id").alias("representative_id"), *content))
+
+
+def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    rows, sets = _rows_and_sets(docs, similarity)
+    connected = sets.join(connect_sets(sets, similarity), "node", "left")
+    classes = connected.select("fingerprint", F.coalesce("component", "node").alias("component"))
+    members = store(rows.join(classes, "fingerprint").select("doc_id", "row_key", "node", "size", "component"))
     seniority = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "node")
     components = members.groupBy("component").agg(F.min(seniority).alias("eldest"), F.count("*").alias("members"))
     return stack([lookup(members, components, ["component"]), rows.where(F.isnull("fingerprint"))]).select(
@@ -112,11 +101,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_shingles(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
-    """Add `shingles`, those of a text's hashes that lie in the lowest `share` of all possible ones, and a `sketch`.
-
-    Each shingle flips one bit of the sketch, so two sets differ in at least as many shingles as their sketches
-    do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
-    """
+    """Add the `shingles` whose hashes lie in the lowest `share` of all possible ones, and their `sketch`."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def shingle(texts: list[bytes]) -> dict:
@@ -151,143 +136,3 @@ def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.when(may_link, fingerprint).alias("fingerprint"),
         *(F.when(may_link, F.col(name)).alias(name) for name in ("shingles", "sketch")),
     )
-
-
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's `prefix`, without the shingles that are its alone, and its `group`; no row if none are left.
-
-    A prefix holds tokens: hashes whose top bits are the logarithm of the frequency, so that rare ones sort first.
-    """
-    holders = sets.select("node", F.explode("shingles").alias("shingle"))
-    rarity = F.shiftleft(F.log2("count").cast("long"), 56)
-    tokens = holders.groupBy("shingle").count().where("count > 1").select("shingle", rarity.alias("rarity"))
-    token = F.col("rarity") + F.shiftrightunsigned("shingle", 8)
-    shared = holders.join(store(tokens), "shingle").groupBy("node").agg(F.collect_list(token).alias("tokens"))
-    length = F.size("tokens") - similarity.least_overlap(F.col("size")) + 1
-    prefix = F.slice(F.sort_array("tokens"), 1, length.cast("int"))
-    sized = shared.join(sets.select("node", "size", "sketch"), "node").where(length > 0)
-    return sized.withColumn("prefix", prefix).drop("tokens").withColumn("group", F.xxhash64("size", "prefix"))
-
-
-def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of every `node` in `sets` that links to another."""
-    prefixes = store(_prefixes(sets, similarity))
-    members = prefixes.withColumn("component", F.lit(UNKNOWN))
-    postings = _postings(members, similarity)
-    links, open_pairs = [], math.inf
-    for attempt in count():
-        pairs = members.join(_anchors(postings, similarity, attempt), ["group", "component"])
-        links.append(_verify(pairs, sets, similarity))
-        components = connected_components(stack(links))
-        members = prefixes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        postings = store(_contested(_postings(members, similarity)))
-        pairs_before, (open_pairs, n_postings) = open_pairs, _workload(postings)
-        if open_pairs <= CHEAP_PAIRS_PER_POSTING * n_postings or 2 * open_pairs > pairs_before:
-            break
-    if not open_pairs:
-        return components
-    further = _verify(_expand(_group_pairs(postings, similarity), members, similarity), sets, similarity)
-    return components if further.isEmpty() else connected_components(components.union(further))
-
-
-def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per group, known component and `token` of its prefix, with one of the members as `node`.
-
-    `rest` is the number of shingles from that token on, which bounds the overlap with a set that shares no
-    earlier one. A posting `is_early` if that would do for a set of its own size. The first token that two
-    linked sets share is early in the smaller, so two postings that are both late need never meet.
-    """
-    by_group = members.groupBy("group", "component", "size", "prefix")
-    groups = by_group.agg(F.min("node").alias("node"), _only_sketch("sketch"))
-    size = F.col("size")
-    shared = groups.withColumn("n_shared", F.size("prefix") + similarity.least_overlap(size) - 1)
-    rest = F.col("n_shared") - F.col("position")
-    tokens = shared.select("*", F.posexplode("prefix").alias("position", "token"))
-    is_early = similarity.is_reached(rest, size, size).alias("is_early")
-    return tokens.select("token", "group", "component", "size", "node", "sketch", rest.alias("rest"), is_early)
-
-
-def _only_sketch(column: str) -> Column:
-    """An aggregate: the sketch of a single row, and null for several."""
-    return F.when(F.count("*") == 1, F.first(column)).alias("sketch")
-
-
-def _sketches_allow(other: Column, similarity: Similarity) -> Column:
-    """Whether a row's sketch and that of `other` are close enough for a link, or one of them is unknown."""
-    sizes = F.col("size"), other["size"]
-    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(other["sketch"][i])) for i in range(SKETCH_BITS // 64))
-    return similarity.is_reached((sum(sizes) - F.coalesce(differing, F.lit(0))) / 2, *sizes)
-
-
-def _may_link(other: Column, similarity: Similarity) -> Column:
-    """The size and position filter between a posting and `other`, a posting of the same token."""
-    return similarity.is_reached(F.least("rest", other["rest"]), F.col("size"), other["size"])
-
-
-def _anchors(postings: DataFrame, similarity: Similarity, attempt: int) -> DataFrame:
-    """For each group, the one `other` node that is most often the anchor of its tokens.
-
-    At first a token's anchor is the set with the fewest rarer shingles, which is likely the original that
-    the others were copied from. Later attempts draw anchors at random.
-    """
-    originality = F.col("rest") / F.col("size") if attempt == 0 else F.lit(0)
-    draw = F.xxhash64("group", "component", F.lit(attempt))
-    anchor = F.max(F.struct(originality, draw, "node", "component", "size", "rest")).alias("anchor")
-    offers = lookup(postings, postings.where("is_early").groupBy("token").agg(anchor), ["token"], "inner")
-    is_news = (F.col("component") == UNKNOWN) | (F.col("component") != F.col("anchor.component"))
-    promising = offers.where(is_news & _may_link(F.col("anchor"), similarity))
-    return promising.groupBy("group", "component").agg(F.mode("anchor.node", deterministic=True).alias("other"))
-
-
-def _contested(postings: DataFrame) -> DataFrame:
-    """The postings of the tokens that are early somewhere and occur in more than one component."""
-    is_contested = F.bool_or("is_early") & (F.min("component") < F.max("component"))
-    tokens = postings.groupBy("token").agg(is_contested.alias("is_contested")).where("is_contested")
-    return lookup(postings, tokens, ["token"], "left_semi")
-
-
-def _workload(postings: DataFrame) -> tuple[float, float]:
-    """How often a posting would meet an early one of another component, and how many postings there are."""
-    counts = F.count_if("is_early").cast("double").alias("early"), F.count("*").alias("every")
-    sides, early, every = postings.groupBy("token", "component").agg(*counts), F.col("early"), F.col("every")
-    meetings = F.sum(early) * F.sum(every) - F.sum(early * every)
-    tokens = sides.groupBy("token").agg(meetings.alias("pairs"), F.sum(every).alias("postings"))
-    pairs, total = tokens.agg(F.sum("pairs"), F.sum("postings")).first()
-    return pairs or 0, total or 0
-
-
-def _group_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of groups from different components, `left` and `right`, that share a token and pass the filter.
-
-    A posting meets the other components of its token first, each as its most favourable case, and only then
-    their groups. Pairs inside one component are thus never formed.
-    """
-
-    def passes(other: str) -> Column:
-        return _may_link(F.col(other), similarity) & _sketches_allow(F.col(other), similarity)
-
-    early = postings.where("is_early").select("token", F.col("component").alias("rival"), F.struct("*").alias("other"))
-    best_case = row(rest=F.max("other.rest"), size=F.min("other.size"), sketch=_only_sketch("other.sketch"))
-    meetings = lookup(postings, early.groupBy("token", "rival").agg(best_case.alias("best_case")), ["token"], "inner")
-    # Two early postings would meet from both sides.
-    is_its_turn = F.when(F.col("is_early"), F.expr("component < rival")).otherwise(F.expr("component != rival"))
-    pairs = meetings.where(is_its_turn & passes("best_case")).join(early, ["token", "rival"]).where(passes("other"))
-    sides = F.struct("group", "component"), F.struct("other.group", "other.component")
-    return pairs.select(F.least(*sides).alias("left"), F.greatest(*sides).alias("right")).distinct()
-
-
-def _expand(group_pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of `node` and `other` behind pairs of groups, unless their sketches differ too much."""
-    side, member = F.struct("group", "component"), ("node", "size", "sketch")
-    halves = group_pairs.join(members.select(side.alias("left"), *member), "left")
-    pairs = halves.join(members.select(side.alias("right"), F.struct(*member).alias("other")), "right")
-    return pairs.where(_sketches_allow(F.col("other"), similarity)).withColumn("other", F.col("other.node"))
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store the pairs of `node` and `other` whose whole sets reach the threshold."""
-    own = sets.select("node", "size", "shingles")
-    both = pairs.select("node", "other").join(own, "node").join(own.toDF("other", "other_size", "theirs"), "other")
-    overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    links = both.where("node != other").where(similarity.is_reached(overlap, F.col("size"), F.col("other_size")))
-    return store(links.select("node", "other").hint("rebalance"))

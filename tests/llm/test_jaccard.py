@@ -7,20 +7,28 @@ from random import Random
 
 import pytest
 
-from ebbtide.llm import jaccard
-from ebbtide.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates
+from ebbtide.llm import prefix_join
+from ebbtide.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates, similar_pairs
 from tests.llm.corpus import LOWER_A_TO_Z, TEXTS, assert_other_columns_survive, documents, prose, with_clashing_columns
 from tests.rows import frame, rows_of, values_of
 
 
-def brute_force(texts, similarity):
-    words, width = [re.findall(r"[^ \t-\r]+", text.translate(LOWER_A_TO_Z)) for text in texts], similarity.width
-    sets = [{tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))} for own in words]
-    components = list(range(len(texts)))
+def shingle_sets(texts, width):
+    words = [re.findall(r"[^ \t-\r]+", text.translate(LOWER_A_TO_Z)) for text in texts]
+    return [{tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))} for own in words]
+
+
+def all_links(sets, threshold):
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
-        if left and Fraction(len(left & right), len(left | right)) >= Fraction(str(similarity.threshold)):
-            lower, higher = sorted([components[a], components[b]])
-            components = [lower if component == higher else component for component in components]
+        if left and (shared := Fraction(len(left & right), len(left | right))) >= Fraction(str(threshold)):
+            yield a, b, float(shared)
+
+
+def brute_force(texts, similarity):
+    sets, components = shingle_sets(texts, similarity.width), list(range(len(texts)))
+    for a, b, _ in all_links(sets, similarity.threshold):
+        lower, higher = sorted([components[a], components[b]])
+        components = [lower if component == higher else component for component in components]
     return [(n, len(sets[n]), own, components.count(own), own == n) for n, own in enumerate(components)]
 
 
@@ -40,14 +48,29 @@ def drifting_copies(draw, count):
 
 @pytest.mark.parametrize("similarity, cheap_pairs", [(Similarity(1, 0.85), 16), (Similarity(3, 0.7), 0)])
 def test_no_link_is_lost_and_none_is_invented(strained, monkeypatch, similarity, cheap_pairs):
-    monkeypatch.setattr(jaccard, "CHEAP_PAIRS_PER_POSTING", cheap_pairs)
+    monkeypatch.setattr(prefix_join, "CHEAP_PAIRS_PER_POSTING", cheap_pairs)
     texts = drifting_copies(Random(similarity.width), 400)
     assert rows_of(find_near_duplicates(documents(strained, texts), similarity)) == brute_force(texts, similarity)
 
 
+def test_the_listed_pairs_are_all_links_between_different_sets(spark):
+    texts = drifting_copies(Random(7), 300)
+    sets = shingle_sets(texts, 2)
+    representatives = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    pairs, membership = similar_pairs(documents(spark, texts), Similarity(2, 0.75))
+    assert rows_of(membership) == list(enumerate(representatives))
+    assert rows_of(pairs) == [link for link in all_links(sets, 0.75) if {*link[:2]} <= {*representatives}]
+
+
+def sizes_of_calls(monkeypatch, step):
+    """A list that gets the number of pairs in each call of a step of the join."""
+    sizes, original = [], getattr(prefix_join, step)
+    monkeypatch.setattr(prefix_join, step, lambda pairs, *rest: sizes.append(pairs.count()) or original(pairs, *rest))
+    return sizes
+
+
 def test_a_flood_of_near_copies_takes_about_one_comparison_each(spark, monkeypatch):
-    compared, verify = [], jaccard._verify
-    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    compared = sizes_of_calls(monkeypatch, "_verify")
     words = prose(200, "original").split()
     texts = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(1500)]
     assert set(values_of(find_near_duplicates(documents(spark, texts)), "component_id")) == {0}
@@ -55,8 +78,7 @@ def test_a_flood_of_near_copies_takes_about_one_comparison_each(spark, monkeypat
 
 
 def test_a_flood_just_below_the_threshold_is_turned_away_without_forming_its_pairs(spark, monkeypatch):
-    formed, expand = [], jaccard._expand
-    monkeypatch.setattr(jaccard, "_expand", lambda pairs, *rest: formed.append(pairs.count()) or expand(pairs, *rest))
+    formed = sizes_of_calls(monkeypatch, "_expand")
     words = [f"word{n}" for n in range(200)]
     texts = [" ".join(Random(n).sample(words, 160)) for n in range(500)]
     assert find_near_duplicates(documents(spark, texts), Similarity(width=1)).where("NOT kept").isEmpty()
