@@ -19,8 +19,8 @@ from ebbtide.operators.skew import Slices, sum_so_far
 
 MAX_SOURCES = 200_000
 MIN_SLICE_ROWS = 256
-# The knapsack is left at least this many tokens, which gives it enough choice to meet a budget exactly.
-MIN_KNAPSACK_BUDGET = 4096
+# How many tokens the knapsack is left. It gets the next amount if it lacked the choice to meet a budget exactly.
+KNAPSACK_BUDGETS = (4096, 16_384, 65_536)
 
 # Weights by source, or a function that weighs the list of all sources, sorted by code point with null last.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
@@ -90,16 +90,26 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.
     Most of the budget goes to the same share of every length, rounded at random, so that the mix favours
     neither long nor short documents. The knapsack closes the gap as nearly as the others allow.
     """
-    bulk = budget - max(MIN_KNAPSACK_BUDGET, 2 * lengths.max())
-    rounding = random.random(len(lengths))
+    rounding, order = random.random(len(lengths)), random.permutation(len(lengths))
+    for reserve in KNAPSACK_BUDGETS:
+        quotas = _even_share(lengths, counts, budget - max(reserve, 2 * lengths.max()), rounding)
+        quotas[order] += nearest_subset_sum(lengths[order], (counts - quotas)[order], int(budget - quotas @ lengths))
+        if quotas @ lengths == budget:
+            break
+    return quotas
+
+
+def _even_share(lengths: np.ndarray, counts: np.ndarray, budget: int, rounding: np.ndarray) -> np.ndarray:
+    """The largest common share of all `counts`, each rounded down after adding `rounding`, that fits `budget`."""
+
+    def quotas(share: float) -> np.ndarray:
+        return (share * counts + rounding).astype(np.int64)
+
     low, high = 0.0, 1.0
     while high - low > 1e-15:
         middle = (low + high) / 2
-        low, high = (middle, high) if (middle * counts + rounding).astype(np.int64) @ lengths <= bulk else (low, middle)
-    quotas = (low * counts + rounding).astype(np.int64)
-    order = random.permutation(len(lengths))
-    quotas[order] += nearest_subset_sum(lengths[order], (counts - quotas)[order], int(budget - quotas @ lengths))
-    return quotas
+        low, high = (middle, high) if quotas(middle) @ lengths <= budget else (low, middle)
+    return quotas(low)
 
 
 def nearest_subset_sum(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:

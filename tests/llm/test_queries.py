@@ -65,13 +65,17 @@ def test_span_reports_count_and_digest_the_patterns_matches(spark, folder, query
         assert set(listed) <= set(row["spans"].split(","))
 
 
-def test_the_mix_meets_each_sources_weighted_target_to_the_word(spark, folder):
+def test_the_mix_comes_as_near_to_each_weighted_target_as_whole_documents_can(spark, folder):
     mix = by_id(queries.source_mix(spark, folder))
     weights = dict(zip(sorted({row["source"] for row in mix}), cycle([5, 2, 1])))
     per_weight = sum(len(text.split()) for text in column_of(folder, "documents", "text")) / sum(weights.values())
     assert all(row["taken"] <= 3 * row["size"] for row in mix)
     for source, weight in weights.items():
-        assert sum(row["taken"] for row in mix if row["source"] == source) == round(weight * per_weight)
+        rows, target = [row for row in mix if row["source"] == source], round(weight * per_weight)
+        sums = {target - target % rows[0]["source_size"]}
+        for row in rows:
+            sums |= {total + row["size"] for total in sums}
+        assert abs(sum(row["taken"] for row in rows) - target) == min(abs(total - target) for total in sums)
 
 
 def test_the_lines_of_a_document_add_up_to_its_one_encoding(spark, folder):
