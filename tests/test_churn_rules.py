@@ -211,4 +211,5 @@ def test_the_six_checks(billing):
 def test_leakage_is_found_when_one_id_is_both_customer_and_internal(spark):
     billing = billing_of(spark, SUBSCRIPTIONS, [*ACCOUNTS, (4, "Demo copy")])
     summary = plan_changes.customer_summary(billing, Months.trailing(AS_OF))
-    assert values_of(quality.quality_figures(billing, summary, AS_OF), "leaked_rows") == [2]
+    figures = quality.quality_figures(billing, summary, overlaps.overlap_counts(billing.subscriptions, AS_OF))
+    assert values_of(figures, "leaked_rows") == [2]
