@@ -33,17 +33,23 @@ def star_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[is_child], "parent": nodes[roots[is_child]]})
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, links_at_once: int = 1_000_000) -> DataFrame:
     """One row per `node` that the two long columns of `pairs` link to another, with its lowest as `component`.
 
     Each round unites the parents of every node and then skips to grandparents, so long chains halve. Links
-    are reduced before they are shuffled, so a node with millions of them sends one per task.
+    are reduced before they are shuffled, so a node with millions of them sends few per task. However many links
+    a task gets, it holds about `links_at_once` in memory; that changes the number of rounds, never the result.
     """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches, links_at_once):
+            yield from _stars(portion).to_batches()
+
     tasks = max(shuffle_partitions(prepare(pairs.sparkSession)) // PARTITIONS_PER_TASK, 4)
     links = pairs.toDF("node", "parent")
     while True:
-        by_node = links.mapInArrow(_contract, LINKS).repartition("node").coalesce(tasks)
-        forest = store(by_node.mapInArrow(_contract, LINKS))
+        by_node = links.mapInArrow(contract, LINKS).repartition("node").coalesce(tasks)
+        forest = store(by_node.sortWithinPartitions("node").mapInArrow(contract, LINKS))
         nodes = store(_lowest_parents(forest).coalesce(tasks))
         if nodes.where(~F.col("settled")).isEmpty():
             return nodes.drop("settled")
@@ -51,11 +57,24 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         links = forest.join(grandparents, "parent").select("node", F.col("component").alias("parent"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stars = [star_links(batch["node"].to_numpy(), batch["parent"].to_numpy()) for batch in batches]
-    if stars:
-        links = pa.concat_tables(stars)
-        yield from star_links(links["node"].to_numpy(), links["parent"].to_numpy()).to_batches()
+def _stars(links: pa.Table | pa.RecordBatch) -> pa.Table:
+    return star_links(links["node"].to_numpy(), links["parent"].to_numpy())
+
+
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The stars of `batches`, in tables of about `size` links.
+
+    Each table begins with the last link of the one before, so the parents of a node at the cut still meet.
+    """
+    held, count = [], 0
+    for batch in batches:
+        held.append(_stars(batch))
+        count += len(held[-1])
+        if count >= size:
+            yield pa.concat_tables(held)
+            held, count = [_stars(batch[-1:])], 0
+    if count:
+        yield pa.concat_tables(held)
 
 
 def _lowest_parents(forest: DataFrame) -> DataFrame:

@@ -80,6 +80,14 @@ def test_components_of_a_long_chain_and_a_star_spread_over_tasks(spark):
     assert dict(rows_of(components)) == dict.fromkeys(chain, 0) | dict.fromkeys([*range(100, 140), 999], 100)
 
 
+def test_components_are_whole_when_a_task_holds_only_a_few_of_its_links_at_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    pairs = [(9, 1), (9, 2), (9, 3), (8, 3), (8, 4), (20, 21)]
+    components = connected_components(frame(session, "a long, b long", pairs), links_at_once=1)
+    assert dict(rows_of(components)) == dict.fromkeys([1, 2, 3, 4, 8, 9], 1) | {20: 20, 21: 20}
+
+
 def test_a_python_step_runs_once_however_often_its_columns_are_read(spark):
     measured = annotate(documents(spark, ["ab", None]), "size long", lambda texts: {"size": list(map(len, texts))})
     filtered = measured.where("size > 0")
