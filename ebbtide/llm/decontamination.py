@@ -1,7 +1,8 @@
 """Finding and removing benchmark passages, by streaming documents through a suffix automaton of the items.
 
 The automaton is broadcast and the documents are never shuffled. A benchmark too large for one automaton is
-divided into shards, with one pass over the documents for each and the same result.
+divided into shards, with the same result: each reads the documents once and stores only its hits, which are
+joined to the documents for the last pass.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbtide.llm.automaton import SuffixAutomaton
-from ebbtide.llm.runtime import annotate, store, unpack
+from ebbtide.llm.runtime import annotate, store, text_or_empty, unpack
 from ebbtide.llm.spans import replace_spans
 from ebbtide.llm.words import ALPHANUMERIC, HashIndex, Words, mix
+from ebbtide.operators.frames import stack
 from ebbtide.operators.skew import Slices, sum_so_far
 
 FINDINGS = """
@@ -40,37 +42,54 @@ def find_contamination(
         shard_bytes: How much item text, plus at most one item, goes into one automaton. It takes about 80
             times as much memory in the submitting process and in each Python worker.
     """
-    found = docs.withColumns({"passages": F.array().cast("array<int>"), "items": F.array().cast("array<string>")})
-    for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        found = _scan(store(found) if number else found, _Matcher(items, window))
+    *earlier, last = _shards(benchmark, shard_bytes)
+    found = _scan(_with_hits(docs, earlier, window) if earlier else _without_hits(docs), last, window)
     hits = F.col("n_hit")
     return found.withColumn("contaminated", (hits > 0) & (F.try_divide(hits, "n_words") >= max_coverage))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_coverage: float = 0.05) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, max_coverage: float = 0.05, max_chance_words: int = 3
+) -> DataFrame:
     """Drop the rows that `find_contamination` calls contaminated, and cut the passages out of the others.
 
-    All columns stay, and rows without a hit, null and empty texts among them, stay as they are.
+    A passage of up to `max_chance_words` counts towards the coverage but is not cut, or an item such as "of
+    course" would go from every text. All columns stay, and rows without a longer passage, null and empty texts
+    among them, stay as they are.
     """
     found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, window, max_coverage)
-    text = replace_spans(F.col("text"), F.col("passages"), lambda _: F.lit(""))
+    too_long = F.filter("passages", lambda passage: passage["last_word"] - passage["first_word"] >= max_chance_words)
+    text = replace_spans(F.col("text"), too_long, lambda _: F.lit(""))
     return unpack(found.where(~F.col("contaminated")).withColumn("row", F.col("row").withField("text", text)), "row")
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[Row]]:
-    """The items in at least one list, each of at most `shard_bytes` and one further item."""
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The items in at least one part, each of at most `shard_bytes` and one further item."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where("text IS NOT NULL")
     items = store(items.distinct())
     slices = Slices.fit(items.withColumn("all", F.lit(0)), ["all"], F.xxhash64("item_id", "text"))
     size = F.length("text") + 16
     filled = slices.accumulate(items.withColumn("all", F.lit(0)), filled=sum_so_far(size))
     sharded = store(filled.select("item_id", "text", F.floor((F.col("filled") - size) / shard_bytes).alias("shard")))
-    for shard in sorted(row.shard for row in sharded.select("shard").distinct().collect()) or [0]:
-        yield sharded.where(F.col("shard") == shard).collect()
+    numbers = sorted(row.shard for row in sharded.select("shard").distinct().collect()) or [0]
+    return [sharded.where(F.col("shard") == number) for number in numbers]
+
+
+def _without_hits(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"passages": F.array().cast("array<int>"), "items": F.array().cast("array<string>")})
+
+
+def _with_hits(docs: DataFrame, shards: Sequence[DataFrame], window: int) -> DataFrame:
+    """Add the `passages` and `items` that `shards` find, or nulls. Copies of a text share one stored row."""
+    digest, hit_columns = F.sha2(text_or_empty(), 256).alias("digest"), ("passages", "items")
+    passes = (_scan(_without_hits(docs.select("text")), shard, window).where("n_hit > 0") for shard in shards)
+    hits = stack(store(found.select(digest, *hit_columns).dropDuplicates(["digest"])) for found in passes)
+    by_text = store(hits.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in hit_columns)))
+    return unpack(docs.select(F.struct("*").alias("row"), digest).join(by_text, "digest", "left"), "row", *hit_columns)
 
 
-def _scan(docs: DataFrame, matcher: "_Matcher") -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(matcher)
+def _scan(docs: DataFrame, shard: DataFrame, window: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(_Matcher(shard.collect(), window))
     return annotate(docs, FINDINGS, lambda *chunk: shared.value.scan(*chunk), F.col("passages"), F.col("items"))
 
 
@@ -89,13 +108,13 @@ class _Matcher:
         self.shortest_window = np.full(len(vocabulary) + 1, np.iinfo(np.int64).max)
         np.minimum.at(self.shortest_window, numbers, np.minimum(words.counts, window)[words.owners])
 
-    def scan(self, texts: list[bytes], earlier_passages: list[list[dict]], earlier_items: list[list[str]]) -> dict:
+    def scan(self, texts: list[bytes], earlier_passages: list[list | None], earlier_items: list[list | None]) -> dict:
         """The `FINDINGS` for `texts`, merged with those of earlier shards."""
         words = Words(texts, ALPHANUMERIC)
         is_hit = np.zeros(len(words.starts), bool)
-        items = list(map(set, earlier_items))
+        items = [set(ids or ()) for ids in earlier_items]
         for origin, passages in zip(words.bounds, earlier_passages):
-            for passage in passages:
+            for passage in passages or ():
                 is_hit[origin + passage["first_word"] : origin + passage["last_word"] + 1] = True
         for origin, numbers in self._stretches(words):
             for first, last, holders in self.automaton.occurrences(numbers):

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ebbtide.llm import decontamination
 from ebbtide.llm.automaton import SuffixAutomaton
 from ebbtide.llm.decontamination import decontaminate, find_contamination
 from tests.llm.corpus import LOWER_A_TO_Z, TEXTS, assert_other_columns_survive, documents, prose, with_clashing_columns
@@ -86,10 +87,28 @@ def test_documents_go_at_the_coverage_limit_and_lose_the_passage_below_it(spark)
     assert_other_columns_survive(kept)
 
 
-def test_odd_rows_and_items(spark):
+def test_a_passage_is_cut_only_beyond_the_length_limit(spark):
+    filler, items = prose(200, 1), [(1, "one two three"), (2, "red green blue white")]
+    docs = documents(spark, [f"one two three, {filler}: red green blue white", "one two three"])
+    assert rows_of(decontaminate(docs, frame(spark, ITEMS, items))) == [(0, f"one two three, {filler}: ")]
+
+
+def test_the_passes_of_a_large_benchmark_store_hits_once_per_text_and_no_documents(spark, monkeypatch):
+    stored, store = [], decontamination.store
+    monkeypatch.setattr(decontamination, "store", lambda rows: stored.append(store(rows)) or stored[-1])
+    items = [prose(20, n) for n in range(3)]
+    docs = documents(spark, [*[" ".join(items)] * 50, *(prose(30, f"clean {n}") for n in range(50))])
+    found = find_contamination(docs, frame(spark, ITEMS, enumerate(items)), shard_bytes=1)
+    assert rows_of(found.where("contaminated"), "doc_id", "items") == [(n, ["0", "1", "2"]) for n in range(50)]
+    assert max(step.count() for step in stored) == len(items)
+
+
+@pytest.mark.parametrize("shard_bytes", [40, 10**6])
+def test_odd_rows_and_items(spark, shard_bytes):
     items = [(10, "alpha"), (9, "Alpha!"), (9, "Alpha!"), (None, "beta gamma"), (1, None), (2, "?")]
     docs = frame(spark, TEXTS, [(1, "alpha beta"), (1, "alpha beta"), (2, "gamma"), (3, None), (None, "beta gamma")])
-    found = find_contamination(with_clashing_columns(docs), with_clashing_columns(frame(spark, ITEMS, items)))
+    benchmark = with_clashing_columns(frame(spark, ITEMS, items))
+    found = find_contamination(with_clashing_columns(docs), benchmark, shard_bytes=shard_bytes)
     assert rows_of(found, "doc_id", "n_words", "n_hit", "items", "contaminated") == [
         (None, 2, 2, [], True),
         *[(1, 2, 1, ["10", "9"], True)] * 2,
