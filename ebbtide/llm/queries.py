@@ -14,8 +14,9 @@ from ebbtide.llm.mixing import plan_mix, with_word_counts
 from ebbtide.llm.pii import ENTITY_KINDS, sanitise
 from ebbtide.llm.quality import fit_quality
 from ebbtide.llm.secret_scan import PATTERNS, fit_secret_scanner
-from ebbtide.llm.token_counts import Tokenizer, count_tokens
+from ebbtide.llm.token_counts import count_tokens
 from ebbtide.llm.toxicity import fit_toxicity
+from ebbtide.llm.vocabularies import load_tokenizer
 from ebbtide.llm.warc import index_pages, read_warc, write_warc
 from ebbtide.queries.inputs import REPORT_INSTANT
 from ebbtide.session import tune, work_folder
@@ -92,7 +93,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's tokens, in all and line by line, and how many of them run across a line's end."""
-    counted = count_tokens(_texts(spark, folder), Tokenizer(vocabulary))
+    counted = count_tokens(_texts(spark, folder), load_tokenizer(vocabulary))
     n_lines = F.size("sections").cast("long").alias("n_lines")
     return counted.select("doc_id", "n_tokens", n_lines, "n_crossing", F.col("sections.n_tokens").alias("line_tokens"))
 

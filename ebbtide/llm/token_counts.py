@@ -4,26 +4,18 @@ Encoding sections one by one would count tokens that a model never sees, since t
 Here every token gets its span of characters, and a rule picks the character that decides its section.
 """
 
-import base64
-import os
 from collections.abc import Mapping
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.rows import row
 from ebbtide.llm.runtime import annotate, prepare
+from ebbtide.llm.vocabularies import Tokenizer
 from ebbtide.llm.words import bounds_of
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How that vocabulary splits text. Taking white space in blocks changes no piece, and spares the matcher's stack.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|(?:\s{128}(?=\s\s))*\s+(?!\S)|\s"
-
 # From a token's first and last character, the one whose section gets the token.
 RULES = {
     "first": lambda first, last: first,
@@ -37,31 +29,6 @@ COUNTS = """
 """
 
 
-class Tokenizer:
-    """Byte-level BPE with the ranks in a `.tiktoken` file, by default one in the folder `TOKENIZER_DIR`.
-
-    The file is read where the job is submitted, and its vocabulary travels to the executors.
-    """
-
-    def __init__(self, path: str | Path | None = None, pattern: str = SPLIT_PATTERN):
-        lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.pattern = pattern
-        self.token_bytes = np.zeros(max(self.ranks.values()) + 1, np.int64)
-        self.token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
-
-    @cached_property
-    def encoding(self) -> tiktoken.Encoding:
-        """The encoder. It knows no special tokens, so their names in a text are ordinary text."""
-        return tiktoken.Encoding("ebbtide", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
-
-    def character_spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The first and the last character of each token. Tokens that divide a character all have it."""
-        byte_bounds = bounds_of(self.token_bytes[self.encoding.encode_to_numpy(text, disallowed_special=())])
-        character_of_byte = np.cumsum(np.frombuffer(text.encode(), np.uint8) >> 6 != 2) - 1
-        return character_of_byte[byte_bounds[:-1]], character_of_byte[byte_bounds[1:] - 1]
-
-
 def count_tokens(
     docs: DataFrame, tokenizer: Tokenizer, sections: Column | None = None, rule: str = "middle"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ebbtide.llm import queries
-from ebbtide.llm.token_counts import Tokenizer
+from ebbtide.llm.vocabularies import load_tokenizer
 from tests.compare import assert_same, run_sql, statement_of
 from tests.llm.corpus import by_id
 from tests.llm.test_embedding_dedup import brute_force
@@ -79,7 +79,7 @@ def test_the_mix_comes_as_near_to_each_weighted_target_as_whole_documents_can(sp
 
 
 def test_the_lines_of_a_document_add_up_to_its_one_encoding(spark, folder):
-    encoding = Tokenizer().encoding
+    encoding = load_tokenizer().encoding
     for row, text in zip(
         by_id(queries.line_token_counts(spark, folder)), column_of(folder, "documents", "text"), strict=True
     ):

@@ -1,13 +1,18 @@
 """Token counts against a token-by-token attribution, with a tiny vocabulary made up for the test."""
 
 import base64
+import os
+from pathlib import Path
 from random import Random
 
 import pytest
 import regex
+import sentencepiece
+import tokenizers
 from pyspark.sql import functions as F
 
-from ebbtide.llm.token_counts import RULES, SPLIT_PATTERN, Tokenizer, count_tokens, join_fields
+from ebbtide.llm.token_counts import RULES, count_tokens, join_fields
+from ebbtide.llm.vocabularies import SPLIT_PATTERN, load_tokenizer
 from tests.llm.corpus import TEXTS, assert_other_columns_survive, by_id, documents, with_clashing_columns
 from tests.rows import frame, rows_of
 
@@ -19,7 +24,7 @@ def tokenizer(tmp_path_factory):
     path = tmp_path_factory.mktemp("vocabulary") / "tiny.tiktoken"
     tokens = [*(bytes([byte]) for byte in range(256)), *MERGES]
     path.write_bytes(b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
-    return Tokenizer(path)
+    return load_tokenizer(path)
 
 
 def characters_of_tokens(tokenizer, text):
@@ -83,3 +88,37 @@ def test_white_space_splits_as_under_the_vocabularys_published_pattern(spaces):
     published = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     text = "it's" + " " * spaces + "12?!" + "\n" * spaces + "é" + "\t" * spaces
     assert regex.findall(SPLIT_PATTERN, text) == regex.findall(published, text)
+
+
+ODD_TEXTS = [None, "", " ", "é😀 a  b\n\n🫠x <s> <|endoftext|> ", "one\ntwo three\n" * 5000]
+
+
+def public_vocabulary(name):
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
+def counts_by_line(spark, vocabulary, texts):
+    counted = count_tokens(documents(spark, texts), load_tokenizer(vocabulary))
+    return [[line["n_tokens"] for line in row["sections"]] for row in by_id(counted)]
+
+
+def test_one_vocabulary_counts_alike_as_ranks_and_as_json_that_asks_for_truncation(spark, tmp_path):
+    truncating = tokenizers.Tokenizer.from_file(public_vocabulary("byte_bpe_50k.json"))
+    truncating.enable_truncation(8)
+    truncating.enable_padding(length=8)
+    truncating.save(str(tmp_path / "truncating.json"))
+    by_ranks = counts_by_line(spark, public_vocabulary("byte_bpe_50k.tiktoken"), ODD_TEXTS)
+    assert counts_by_line(spark, tmp_path / "truncating.json", ODD_TEXTS) == by_ranks
+
+
+def test_every_sentence_piece_goes_to_a_line_and_the_bytes_of_a_character_stay_together(spark):
+    vocabulary = public_vocabulary("piece_bpe_32k.model")
+    plain = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+    *counts, in_bytes = counts_by_line(spark, vocabulary, [*ODD_TEXTS, "a\n🫠"])
+    assert list(map(sum, counts)) == [len(plain.encode(text or "")) for text in ODD_TEXTS]
+    assert in_bytes == [2, 4]
+
+
+def test_an_unknown_kind_of_vocabulary_is_refused():
+    with pytest.raises(ValueError, match="must end in"):
+        load_tokenizer("words.txt")
