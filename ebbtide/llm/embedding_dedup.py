@@ -4,6 +4,10 @@ A pass orders all vectors by a string of random-hyperplane bits and compares eac
 neighbours. The pairs that reach the threshold are united across passes. Work is cut by rank in that order, so
 every task gets the same number of vectors however they crowd.
 
+The passes are enough for a similar pair to fall into one run, the vectors that share their leading bits. Where
+vectors crowd, a run outgrows the window, and all its pairs that are not yet connected are compared in tiles. So
+crowding costs time, up to the square of a run, but no recall.
+
 A window cannot hold all partners of a vector in a large clump, so links are then counted exactly within each
 component. Vectors within half the threshold's angle of the centre all link, by the triangle inequality, and
 need no comparing. Only the others are multiplied with their component, in tiles of bounded size.
@@ -29,7 +33,8 @@ from ebbtide.operators.skew import Slices, lookup, sum_so_far
 KEY_BITS = 64
 WINDOWS_PER_BLOCK = 8
 TILE_ROWS = 1024
-# Each pass shuffles every vector once, so this bounds the disk that is needed at a time.
+RUN = ("length", "pass", "prefix")
+# Each pass shuffles every vector, so this bounds the disk that is needed at a time.
 PASSES_PER_JOB = 3
 
 
@@ -39,7 +44,8 @@ def find_similar_vectors(
     """Give every row's `vec_id`, its `n_links`, the lowest id it reaches as `component_id`, and if it is `kept`.
 
     Rows link if the cosine of their `embedding`s, in double precision, reaches `threshold`; no link lies below
-    it. There are enough passes to find a lone pair right at the threshold with probability `recall`.
+    it. There are enough passes to find a lone pair right at the threshold with probability `recall`, wherever
+    the other vectors lie.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors
     of different lengths never link. Every row is a vector of its own, also if its id is null or repeated, and
@@ -52,11 +58,19 @@ def find_similar_vectors(
     equal = rows.where(_has_direction(F.col("embedding"))).groupBy("embedding")
     counted = equal.agg(F.min("vec_id").alias("lowest_id"), F.count("*").alias("copies"))
     distinct = store(counted.withColumn("node", F.monotonically_increasing_id()))
-    passes = passes_needed(distinct.count(), threshold, window, recall)
-    ranked = store(distinct.join(_ranks(distinct, passes, window, seed), "node"))
-    jobs = batched(range(passes), PASSES_PER_JOB)
+    n_vectors = distinct.count()
+    passes = passes_needed(n_vectors, threshold, window, recall)
+    keys = store(_keys(distinct, passes, seed))
+    ranked = store(distinct.join(_ranks(keys, window), "node"))
+    jobs = list(batched(range(passes), PASSES_PER_JOB))
     links = stack(store(_compare_windows(ranked, its_passes, window, threshold)) for its_passes in jobs)
-    linked = _count_links(distinct.join(connected_components(links), "node"), threshold)
+    components = connected_components(links)
+    crowded = store(_crowded_runs(keys, components, _run_bits(n_vectors, window), window))
+    if not crowded.isEmpty():
+        bridges = [store(_compare_runs(distinct, crowded, its_passes, window, threshold)) for its_passes in jobs]
+        if not stack(bridges).isEmpty():
+            components = connected_components(stack([components.toDF("node", "parent"), *bridges]))
+    linked = _count_links(distinct.join(components, "node"), threshold)
     verdicts = distinct.join(linked, "node", "left").select(
         "embedding",
         F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
@@ -72,16 +86,18 @@ def find_similar_vectors(
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """Passes after which a pair at the threshold has, with probability `recall`, shared a window in one.
-
-    The pair must agree on as many leading bits as narrow all vectors down to half a window.
-    """
+    """Passes after which a pair at the threshold has, with probability `recall`, shared a run in one."""
     if n_vectors <= window + 1:
         return 1
-    meeting_chance = (1 - math.acos(threshold) / math.pi) ** math.log2(2 * n_vectors / window)
+    meeting_chance = (1 - math.acos(threshold) / math.pi) ** _run_bits(n_vectors, window)
     return math.ceil(math.log(1 - recall) / math.log(1 - min(meeting_chance, recall)))
 
 
+def _run_bits(n_vectors: int, window: int) -> int:
+    """The leading bits that a run shares: as many as narrow evenly spread vectors down to half a window."""
+    return math.ceil(math.log2(2 * max(n_vectors / window, 1)))
+
+
 def _has_direction(vector: Column) -> Column:
     is_complete = F.size(F.array_compact(vector)) == F.size(vector)
     return is_complete & (_largest(vector) > 0) & (_largest(vector) < math.inf)
@@ -111,8 +127,8 @@ def _unit_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _ranks(distinct: DataFrame, passes: int, window: int, seed: int) -> DataFrame:
-    """For each `node`, its `ranks` among the vectors of its length in every pass. Only the keys are sorted."""
+def _keys(distinct: DataFrame, passes: int, seed: int) -> DataFrame:
+    """For each `node` and `pass`, the vector's `length`, its hyperplane bits as `key`, and a `tie_break`."""
 
     @F.arrow_udf("array<long>")
     def sort_keys(embeddings: pa.Array) -> pa.Array:
@@ -126,7 +142,11 @@ def _ranks(distinct: DataFrame, passes: int, window: int, seed: int) -> DataFram
 
     keyed = distinct.select("*", F.posexplode(sort_keys("embedding")).alias("pass", "key"))
     tie_break = F.xxhash64("embedding", "pass").alias("tie_break")
-    keys = store(keyed.select("node", F.size("embedding").alias("length"), "pass", "key", tie_break))
+    return keyed.select("node", F.size("embedding").alias("length"), "pass", "key", tie_break)
+
+
+def _ranks(keys: DataFrame, window: int) -> DataFrame:
+    """For each `node`, its `ranks` among the vectors of its length in every pass. Only the keys are sorted."""
     slices = Slices.fit(keys, ["length", "pass"], F.col("key"), F.col("tie_break"), min_rows=window)
     ranked = slices.accumulate(keys, rank=sum_so_far(F.lit(1)))
     return ranked.groupBy("node").agg(F.collect_list(F.struct("pass", "rank")).alias("ranks"))
@@ -155,6 +175,53 @@ def _compare_windows(ranked: DataFrame, passes: tuple[int, ...], window: int, th
     return in_blocks.groupBy("length", "pass", "block").applyInArrow(compare, LINKS)
 
 
+def _crowded_runs(keys: DataFrame, components: DataFrame, bits: int, window: int) -> DataFrame:
+    """Each `node` of the runs that outgrow a window and hold several components, with its `part` of the run.
+
+    A part is to be compared with the run's first `n_opposite` parts. The largest component fills the last
+    parts, which do not meet each other, so a flood of near copies is not squared.
+    """
+    prefix = F.shiftright("key", KEY_BITS - bits).alias("prefix")
+    component = F.coalesce("component", "node").alias("component")
+    placed = keys.join(components, "node", "left").select("node", "length", "pass", prefix, component)
+    shares = placed.groupBy(*RUN, "component").count()
+    runs = shares.groupBy(*RUN).agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
+    crowded = runs.where((F.col("size") > window + 1) & (F.col("size") > F.col("main.count")))
+    part_rows = WINDOWS_PER_BLOCK * window
+    main_parts = F.ceil(F.col("main.count") / part_rows)
+    other_parts = F.ceil((F.col("size") - F.col("main.count")) / part_rows)
+    in_main, lot = F.col("component") == F.col("main.component"), F.xxhash64("node")
+    part = F.when(in_main, other_parts + F.pmod(lot, main_parts)).otherwise(F.pmod(lot, other_parts))
+    n_opposite = F.when(in_main, other_parts).otherwise(other_parts + main_parts)
+    members = lookup(placed, crowded, RUN, "inner")
+    return members.select(*RUN, "node", "component", part.alias("part"), n_opposite.alias("n_opposite"))
+
+
+def _compare_runs(
+    distinct: DataFrame, crowded: DataFrame, passes: tuple[int, ...], window: int, threshold: float
+) -> DataFrame:
+    """Links that connect the components of all similar vectors that share a `crowded` run in one of `passes`."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        rows, columns = (tile.filter(pc.equal(tile["part"], tile[side])) for side in ("row", "column"))
+        own, opposite = rows["component"].to_numpy(), columns["component"].to_numpy()
+        if not (own.size and opposite.size):
+            return star_links(own[:0], opposite[:0])
+        matrix, others = _unit_matrix(rows["embedding"]), _unit_matrix(columns["embedding"])
+        stars = []
+        for start in range(0, len(own), window):
+            apart = own[start : start + window, None] != opposite
+            left, right = np.nonzero(apart & (matrix[start : start + window] @ others.T >= threshold))
+            stars.append(star_links(own[start + left], opposite[right]))
+        return pa.concat_tables(stars)
+
+    members = crowded.where(F.col("pass").isin(*passes)).join(distinct.select("node", "embedding"), "node")
+    facing = members.withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("n_opposite") - 1)))
+    place = F.least("part", "opposite").alias("row"), F.greatest("part", "opposite").alias("column")
+    tiles = facing.select(*RUN, *place, "part", "component", "embedding")
+    return tiles.groupBy(*RUN, "row", "column").applyInArrow(compare, LINKS)
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each `node` of `members`, its `component_id` and its exact `n_links` to the component's other rows."""
     centre = vector_to_array(Summarizer.sum(array_to_vector(_unit(F.col("embedding")))))

@@ -41,6 +41,17 @@ def test_pairs_right_at_the_threshold_are_recalled_and_none_below_it_link(spark)
     assert len(true_links & set(found)) >= 0.97 * len(true_links) > 500
 
 
+def test_pairs_are_recalled_in_a_crowd_of_related_vectors_that_holds_a_third_of_the_rows(spark):
+    draw = np.random.default_rng(2)
+    spread = unit(draw.normal(size=(3000, 64)))
+    crowd = turned(spread[[0] * 1200], math.sqrt(0.85), draw)
+    matrix = np.vstack([spread[1:], crowd, turned(crowd[:300], 0.9501, draw)])
+    found = rows_of(find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())), window=8))
+    true_links = {row for row in brute_force(matrix) if row[1]}
+    assert len(true_links & set(found)) >= 0.98 * len(true_links) > 500
+    assert {row for row in found if row[1]} <= true_links
+
+
 def test_links_in_clumps_larger_than_the_window_are_all_counted(strained, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 64)
     draw = np.random.default_rng(1)
