@@ -1,6 +1,6 @@
 """Sanitising personal data, and the words that would give it away, with built-in functions only.
 
-Patterns find the protected entities. Masking them is not enough if a word nearby occurs almost only with
+Patterns find the protected entities. Masking them is not enough if another word occurs almost only with
 one of them. A term's disclosure is the share of an entity's information content that it reveals,
 PMI(entity; term) / IC(entity), estimated from counts of documents in the whole corpus (Sanchez and Batet,
 "C-sanitized", 2016). A term that reveals too much is cut down to its stem if that is safe, or else removed.
@@ -19,6 +19,8 @@ from ebbtide.session import tune
 
 WORD = r"[\p{L}\p{M}]+"
 STEM_LETTERS = 3
+# Spark searches a map from its start, so the terms to hide in a document are dealt over this many small maps.
+TERM_BUCKETS = 256
 
 
 def _digits(value: Column) -> Column:
@@ -65,31 +67,26 @@ ENTITY_KINDS = {
 }
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2, context_words: int = 10) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """Add the `spans` to hide, each with `start`, `end`, `kind` and `replacement`, and the `sanitised_text`.
 
     Spans count code points and are sorted by start, then as in `ENTITY_KINDS`. Entities are replaced by their
     kind, overlapping ones together. Revealing terms have the kind `generalised` or `removed`, and are hidden
-    all through the documents in which they stand near their entity. A document without an entity is unchanged.
+    all through the documents that mention their entity. A document without an entity is unchanged.
 
     Texts of any length are searched whole. Null stays null and has no spans, like the empty text. Every row
     counts as a document, repeated or not, and gives one row. Columns with the names of the new ones are replaced.
 
     Args:
         max_disclosure: The disclosure from which a term is hidden; at 1 it identifies the entity for certain.
-        min_support: In how many documents a term must stand near an entity before that counts as evidence.
-        context_words: How many words on each side of a mention are near it, up to the next mention.
+        min_support: In how many documents a term must occur with an entity before that counts as evidence.
     """
     tune(docs.sparkSession)
     text = F.col("row.text").cast("string")
     marked = docs.select(F.struct("*").alias("row")).withColumn("spans", F.explode(F.array(_entity_spans(text))))
     mentioning = store(marked.where(F.size("spans") > 0).withColumn("row_number", F.monotonically_increasing_id()))
-    contexts = store(_contexts(mentioning, text, context_words))
-    revealing = _revealing_terms(docs, mentioning, contexts, max_disclosure, min_support)
-    verdicts = contexts.join(store(revealing), ["entity", "term"]).groupBy("row_number", "term")
-    by_term = verdicts.agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
-    hidden = F.map_from_entries(F.collect_list(F.struct("term", "stem_is_safe"))).alias("hidden")
-    judged = mentioning.join(by_term.groupBy("row_number").agg(hidden), "row_number", "left")
+    revealing = _revealing_terms(docs, mentioning, text, max_disclosure, min_support)
+    judged = mentioning.join(store(_hidden_by_document(revealing)), "row_number", "left")
     with_terms = F.sort_array(F.concat("spans", _term_spans(text, F.col("spans"), F.col("hidden"))))
     extended = judged.select("row", F.when(F.isnull("hidden"), F.col("spans")).otherwise(with_terms).alias("spans"))
     result = extended.union(marked.where(F.size("spans") == 0)).withColumns(
@@ -124,59 +121,83 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
-def _contexts(mentioning: DataFrame, text: Column, width: int) -> DataFrame:
-    """Each `term` that stands near an `entity` in a document. There are at most 2 * width per mention."""
+def _mentions(mentioning: DataFrame) -> DataFrame:
+    """Each `entity` of each `row_number`, and the number of documents that have it, as `with_entity`.
 
-    def around_mentions(terms_by_gap: Column) -> Column:
-        def context(span: Column, place: Column) -> Column:
-            before, after = F.reverse(terms_by_gap[place]), terms_by_gap[place + 1]
-            near = F.concat(F.slice(before, 1, width), F.slice(after, 1, width))
-            return F.struct(span["entity"].alias("entity"), near.alias("terms"))
-
-        return F.transform("spans", context)
-
-    terms_by_gap = F.transform(gaps_around(text, F.col("spans")), lambda gap: _terms(gap["value"]))
-    mentions = mentioning.select("row_number", F.inline(let(terms_by_gap, around_mentions)))
-    return mentions.select("row_number", "entity", F.explode("terms").alias("term")).distinct()
-
-
-def _holders(docs: DataFrame, values: Column, name: str) -> DataFrame:
-    """For each of the array's `values`, as `name`, the number of documents that have it, as `with_<name>`."""
-    return docs.select(F.explode(F.array_distinct(values)).alias(name)).groupBy(name).count().toDF(name, f"with_{name}")
+    Entities of the very same documents are revealed by the same terms, so one stands for all. A list of
+    addresses then does not pair each of them with each of its words.
+    """
+    mentions = mentioning.select("row_number", F.explode(F.array_distinct("spans.entity")).alias("entity"))
+    holders = F.bit_xor(F.xxhash64("row_number")).alias("holders")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), holders)
+    unlike = entities.groupBy("with_entity", "holders").agg(F.min("entity").alias("entity"))
+    return mentions.join(unlike.drop("holders"), "entity")
 
 
 def _revealing_terms(
-    docs: DataFrame, mentioning: DataFrame, contexts: DataFrame, max_disclosure: float, min_support: int
+    docs: DataFrame, mentioning: DataFrame, text: Column, max_disclosure: float, min_support: int
 ) -> DataFrame:
-    """The pairs of `entity` and `term` whose disclosure is too high, and whether the term's `stem_is_safe`."""
+    """Each `term` of a `row_number` that discloses one of the document's entities, and if its `stem_is_safe`."""
     information = F.log(docs.count() / F.col("with_entity"))
 
     def reveals(with_both: str, with_clue: str) -> Column:
         doubt_left = F.log(F.greatest(with_clue, with_both) / F.col(with_both))
         return (information > 0) & (information - doubt_left >= max_disclosure * information)
 
+    def each(terms: Column) -> Column:
+        return F.explode(F.array_distinct(terms)).alias("term")
+
+    # An entity can begin or end inside a word. What it leaves of that word is a term of the document too.
+    outside = F.flatten(F.transform(gaps_around(text, F.col("spans")), lambda gap: _terms(gap["value"])))
+    remnants = mentioning.select(each(F.array_except(outside, _terms(text))))
+    everywhere = docs.select(each(_terms(F.col("text")))).union(remnants)
+    terms = store(everywhere.groupBy("term").agg(F.count("*").alias("with_term")))
     stem = F.left("term", F.lit(STEM_LETTERS)).alias("stem")
-    terms = store(_holders(docs, _terms(F.col("text")), "term"))
     stems = terms.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
-    pairs = contexts.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    counted = pairs.where(F.col("with_both") >= min_support).join(terms, "term")
-    counted = lookup(counted, _holders(mentioning, F.col("spans.entity"), "entity"), ["entity"], "inner")
-    revealing = lookup(counted.where(reveals("with_both", "with_term")).select("*", stem), stems, ["stem"], "inner")
-    # A stem is at least as common as its commonest term, and at worst stands near every mention.
-    return revealing.select("entity", "term", (~reveals("with_entity", "with_stem")).alias("stem_is_safe"))
+
+    held = mentioning.select("row_number", each(F.concat(outside, _terms(text)))).join(terms, "term")
+    # At best a term is in every document of an entity. If it is too common even then, the two are never paired.
+    can_reveal = reveals("with_entity", "with_term")
+    candidates = store(held.join(store(_mentions(mentioning)), "row_number").where(can_reveal))
+    pairs = candidates.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    pairs = pairs.where(F.col("with_both") >= min_support)
+    revealing = lookup(pairs.where(reveals("with_both", "with_term")).select("*", stem), stems, ["stem"], "inner")
+    # A stem is at least as common as its commonest term, and at worst is in every document of the entity.
+    verdicts = store(revealing.select("entity", "term", (~reveals("with_entity", "with_stem")).alias("stem_is_safe")))
+    by_term = candidates.join(verdicts, ["entity", "term"]).groupBy("row_number", "term")
+    return by_term.agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(TERM_BUCKETS))
+
+
+def _hidden_by_document(revealing: DataFrame) -> DataFrame:
+    """For each `row_number`, the map `hidden`, which says by bucket and then by term if the stem is safe."""
+
+    def as_map(key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+    buckets = revealing.groupBy("row_number", _bucket(F.col("term")).alias("bucket"))
+    filled = buckets.agg(as_map("term", "stem_is_safe").alias("terms"))
+    return filled.groupBy("row_number").agg(as_map("bucket", "terms").alias("hidden"))
 
 
 def _term_spans(text: Column, entity_spans: Column, hidden: Column) -> Column:
     """The occurrences outside entities of the terms in `hidden`, which says for each if its stem is safe."""
 
+    def verdict(word: Column) -> Column:
+        term = F.lower(word["value"])
+        return hidden[_bucket(term)][term]
+
     def in_gap(gap: Column) -> Column:
         def span(word: Column) -> Column:
-            stem_is_safe = hidden[F.lower(word["value"])]
+            stem_is_safe = verdict(word)
             kind = F.when(stem_is_safe, "generalised").otherwise("removed")
             stem = F.when(stem_is_safe, F.concat(F.left(word["value"], F.lit(STEM_LETTERS)), F.lit("*"))).otherwise("")
             return _span(gap["start"] + word["start"], 0, gap["start"] + word["end"], kind, stem, F.lit(None))
 
         words = find_matches(gap["value"], WORD)
-        return F.transform(F.filter(words, lambda word: hidden[F.lower(word["value"])].isNotNull()), span)
+        return F.transform(F.filter(words, lambda word: verdict(word).isNotNull()), span)
 
     return F.flatten(F.transform(gaps_around(text, entity_spans), in_gap))

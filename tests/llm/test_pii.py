@@ -79,7 +79,7 @@ CORPUS = [
 
 @pytest.mark.parametrize("max_disclosure, harbour", [(0.76, "harbour"), (0.74, "")])
 def test_terms_that_reveal_too_much_are_generalised_or_removed(strained, max_disclosure, harbour):
-    result = by_id(sanitise(documents(strained, CORPUS), max_disclosure, context_words=4))
+    result = by_id(sanitise(documents(strained, CORPUS), max_disclosure))
     assert [row["sanitised_text"] for row in result] == [
         f", the the* {harbour}: [EMAIL] and so on and so forth, ",
         f"😀 the {harbour} the*  [EMAIL]",
@@ -91,6 +91,19 @@ def test_terms_that_reveal_too_much_are_generalised_or_removed(strained, max_dis
     ]
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark):
+    filler = "the weather " * 20
+    letters = [
+        *[("Quixley", f" {filler}", "ann@mail.example")] * 2,
+        ("Zorbin", " ", "bob@mail.example"),
+        ("Zorbin", " ", "bob@mail.example"),
+        ("Zorbin", f" {filler}", "bob@mail.example"),
+        *[("张伟", "", "wei@mail.example")] * 2,
+    ]
+    result = by_id(sanitise(documents(spark, [*map("".join, letters), *[filler] * 25])))
+    assert [row["sanitised_text"] for row in result] == [*(f"{body}[EMAIL]" for _, body, _ in letters), *[filler] * 25]
+
+
 def test_odd_rows_and_very_long_texts(spark):
     runs = f"{'a' * 300_000} {'7' * 300_000} {'1 ' * 100_000}x{'.y' * 100_000}"
     rows = [
