@@ -67,25 +67,25 @@ ENTITY_KINDS = {
 }
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Add the `spans` to hide, each with `start`, `end`, `kind` and `replacement`, and the `sanitised_text`.
 
     Spans count code points and are sorted by start, then as in `ENTITY_KINDS`. Entities are replaced by their
     kind, overlapping ones together. Revealing terms have the kind `generalised` or `removed`, and are hidden
     all through the documents that mention their entity. A document without an entity is unchanged.
+    One document is evidence enough: counts cannot tell a unique name from another unique word, so both are hidden.
 
     Texts of any length are searched whole. Null stays null and has no spans, like the empty text. Every row
     counts as a document, repeated or not, and gives one row. Columns with the names of the new ones are replaced.
 
     Args:
         max_disclosure: The disclosure from which a term is hidden; at 1 it identifies the entity for certain.
-        min_support: In how many documents a term must occur with an entity before that counts as evidence.
     """
     tune(docs.sparkSession)
     text = F.col("row.text").cast("string")
     marked = docs.select(F.struct("*").alias("row")).withColumn("spans", F.explode(F.array(_entity_spans(text))))
     mentioning = store(marked.where(F.size("spans") > 0).withColumn("row_number", F.monotonically_increasing_id()))
-    revealing = _revealing_terms(docs, mentioning, text, max_disclosure, min_support)
+    revealing = _revealing_terms(docs, mentioning, text, max_disclosure)
     judged = mentioning.join(store(_hidden_by_document(revealing)), "row_number", "left")
     with_terms = F.sort_array(F.concat("spans", _term_spans(text, F.col("spans"), F.col("hidden"))))
     extended = judged.select("row", F.when(F.isnull("hidden"), F.col("spans")).otherwise(with_terms).alias("spans"))
@@ -134,9 +134,7 @@ def _mentions(mentioning: DataFrame) -> DataFrame:
     return mentions.join(unlike.drop("holders"), "entity")
 
 
-def _revealing_terms(
-    docs: DataFrame, mentioning: DataFrame, text: Column, max_disclosure: float, min_support: int
-) -> DataFrame:
+def _revealing_terms(docs: DataFrame, mentioning: DataFrame, text: Column, max_disclosure: float) -> DataFrame:
     """Each `term` of a `row_number` that discloses one of the document's entities, and if its `stem_is_safe`."""
     information = F.log(docs.count() / F.col("with_entity"))
 
@@ -160,7 +158,6 @@ def _revealing_terms(
     can_reveal = reveals("with_entity", "with_term")
     candidates = store(held.join(store(_mentions(mentioning)), "row_number").where(can_reveal))
     pairs = candidates.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
-    pairs = pairs.where(F.col("with_both") >= min_support)
     revealing = lookup(pairs.where(reveals("with_both", "with_term")).select("*", stem), stems, ["stem"], "inner")
     # A stem is at least as common as its commonest term, and at worst is in every document of the entity.
     verdicts = store(revealing.select("entity", "term", (~reveals("with_entity", "with_stem")).alias("stem_is_safe")))

@@ -68,7 +68,8 @@ def test_entities_equal_the_matches_of_the_plain_patterns(spark):
 
 
 # Of 32 documents two name the address, which is 4 bits. "Quixley" and "theremin" occur only there and reveal all
-# 4, "harbour" occurs in four documents and reveals 3, and "the" in all and reveals none.
+# 4, "harbour" occurs in four documents and reveals 3, and "the" in all and reveals none. The six words
+# of "and so on and so forth" occur in just one document, which names the address, so they reveal all 4 too.
 CORPUS = [
     "Quixley, the theremin harbour: ann@mail.example and so on and so forth, QUIXLEY",
     "😀 the harbour theremin Quixley ANN@mail.example",
@@ -81,7 +82,7 @@ CORPUS = [
 def test_terms_that_reveal_too_much_are_generalised_or_removed(strained, max_disclosure, harbour):
     result = by_id(sanitise(documents(strained, CORPUS), max_disclosure))
     assert [row["sanitised_text"] for row in result] == [
-        f", the the* {harbour}: [EMAIL] and so on and so forth, ",
+        f", the the* {harbour}: [EMAIL]{' ' * 6}, ",
         f"😀 the {harbour} the*  [EMAIL]",
         *CORPUS[2:],
     ]
@@ -116,7 +117,9 @@ def test_odd_rows_and_very_long_texts(spark):
         (None, "1.2.3.4, " * 20_000),
     ]
     sanitised = sanitise(with_clashing_columns(frame(spark, TEXTS, rows)))
-    expected = [None, "", f"+{CARD[:-2]} [IP]", "[CARD]", "[CARD]", f"{runs} [EMAIL]", "[IP], " * 20_000]
+    # No other document has the words of the long text, so they all reveal its address.
+    wordless = re.sub("[axy]", "", runs)
+    expected = [None, "", f"+{CARD[:-2]} [IP]", "[CARD]", "[CARD]", f"{wordless} [EMAIL]", "[IP], " * 20_000]
     assert [row["sanitised_text"] for row in by_id(sanitised)] == expected
     assert_other_columns_survive(sanitised, ["spans"])
 

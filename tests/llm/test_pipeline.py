@@ -59,6 +59,13 @@ def test_a_stage_acts_on_its_planted_cases_and_on_nothing_else(stage_results, st
     assert (before - after, after - before) == (Counter(gone), Counter(new))
 
 
+def test_a_name_is_hidden_when_only_one_document_has_its_address(spark, folder):
+    # The name and the address are made up for the test.
+    letter = document(400, "you and Quixley ann@mail.example")
+    result = corpus_pipeline.hide_personal_data(spark, frame(spark, DOCUMENTS, [*CLEAN, letter]), folder)
+    assert rows_of(result) == [*CLEAN, document(400, "you and  [EMAIL]")]
+
+
 def test_the_mix_repeats_small_sources_three_times_and_a_run_gives_the_same(spark, folder, stage_results):
     named = [row for row in rows_of(stage_results[-2]) if row[1] and row[3]]
     assert Counter(rows_of(stage_results[-1].where("source IS NOT NULL"), *DOCUMENT_COLUMNS)) == Counter(named * 3)
