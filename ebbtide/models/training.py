@@ -27,16 +27,22 @@ def warn_unless_converged(passes: int, what: str) -> None:
         warnings.warn(f"The {what} has not converged in {passes} passes", ConvergenceWarning, stacklevel=3)
 
 
-def fit_classifier(examples: DataFrame, featurizer: Estimator | Transformer, penalty: float) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, featurizer: Estimator | Transformer, penalty: float, copies: str | None = None
+) -> PipelineModel:
     """Learn the boolean `label` of `examples` by logistic regression on the `features` that `featurizer` makes.
 
     `penalty` pulls the weights towards zero by a fixed amount, which matters less the more examples there are.
     If only one outcome occurs there is nothing to tell apart, and the model gives every row that outcome.
+    `copies` may name a column that tells how many equal examples each row stands for.
     """
     examples = materialize(examples.withColumn("label", F.col("label").cast("double")))
-    count, rate = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
+    each = F.col(copies) if copies else F.lit(1)
+    count, rate = examples.agg(F.sum(each), F.zeroifnull(F.sum(each * F.col("label")) / F.sum(each))).first()
     if 0 < rate < 1:
         learner = LogisticRegression(regParam=penalty / count, standardization=False, tol=TOLERANCE)
+        if copies:
+            learner.setWeightCol(copies)
         model = Pipeline(stages=[featurizer, learner.setMaxIter(GIVE_UP_AFTER)]).fit(examples)
         warn_unless_converged(model.stages[-1].summary.totalIterations, "logistic regression")
         return model

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbtide import read_billing
 from ebbtide.models import training
 from ebbtide.models.clusters import cluster_churned_accounts
-from ebbtide.models.internal_accounts import REVIEW_LIST, classify_accounts
+from ebbtide.models.internal_accounts import MODEL, REVIEW_LIST, classify_accounts
 from ebbtide.models.outcomes import CHURN_RISK, WINBACK
 from ebbtide.queries import predictions
 from ebbtide.queries.predictions_sql import CHURN_OUTCOMES, WINBACK_OUTCOMES
@@ -127,6 +127,17 @@ def test_a_rare_word_is_learned_among_seventy_thousand_commoner_ones(spark, ware
     assert learned > 10 * unknown
 
 
+def test_more_words_do_not_widen_the_regression_and_are_still_learned(spark, warehouse):
+    widths = []
+    for size in (3000, 6000):
+        words = ["".join(letters) for letters in islice(product("abcfghijk", repeat=6), size)]
+        judged = [(" ".join(name), False) for name in batched(words, 10)] * 3 + [("Staging", True)] * 2
+        learned, repeated, unknown = scores_of_unjudged(spark, warehouse, judged, ["staging", "STAGING staging", "new"])
+        assert learned == repeated > 10 * unknown
+        widths.append(training.load_model(warehouse, MODEL).stages[-1].numFeatures)
+    assert widths[0] == widths[1]
+
+
 def test_a_fit_that_has_not_converged_is_reported(spark, warehouse, monkeypatch):
     monkeypatch.setattr(training, "GIVE_UP_AFTER", 1)
     with pytest.warns(training.ConvergenceWarning):
