@@ -1,5 +1,6 @@
 """Files, export lines, the catalog and invented data."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -98,6 +99,16 @@ def test_a_column_missing_from_any_one_file_stops_a_load_before_it_writes(
     assert not Path(warehouse.folder).exists()
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_tables_are_stored_as_plain_gzip_files(spark, tmp_path, file_format):
+    billing = billing_of(spark, [(key, key, 1, "active", "2024-01-01") for key in range(2000)])
+    write_billing(billing, Warehouse(spark, str(tmp_path), file_format))
+    stored = b"".join(part.read_bytes() for part in tmp_path.glob("subscriptions/*/part-*"))
+    text = gzip.decompress(stored)
+    assert text.count(b"active") == 2000
+    assert len(stored) < len(text) / 3
+
+
 def test_complete_files_are_checked_without_reading_a_row(spark, data_dir, tmp_path):
     rows = read_table(spark, str(data_dir / "sf0.001"), "subscriptions")
     rows.repartition(3).write.parquet(str(tmp_path / "subscriptions.parquet"))
