@@ -1,6 +1,6 @@
 """Stored tables that are updated by key. An update writes only its own rows; readers merge them in."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,9 @@ class UpsertTable:
 
     def advance(self, rows: DataFrame, nearby: Column) -> None:
         """Store those of `rows` that are newer than their key's row, if any are. `nearby` must hold for all."""
-        stored = self.read(rows.schema).where(nearby)
+        # No stored row that is older than all of these can outdate one, and the files of such rows are skipped.
+        oldest = rows.agg(F.min(self.revision)).first()[0]
+        stored = self.table.read(rows.schema).where(nearby & (F.col(self.revision) >= F.lit(oldest)))
         known = stored.select(F.struct(*self.keys).alias("known_key"), F.col(self.revision).alias("known_revision"))
         is_outdated = (F.struct(*self.keys) == F.col("known_key")) & (F.col(self.revision) <= F.col("known_revision"))
         newer, count = materialize_counting(rows.join(known, is_outdated, "left_anti"))
@@ -62,6 +64,10 @@ class UpsertTable:
         """The current row of every key. A filter on the keys reaches the files."""
         return self._latest(self.table.read(schema))
 
+    def read_some(self, choose: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> DataFrame:
+        """The current row of the keys that `choose` keeps. Only their rows are merged."""
+        return self._latest(choose(self.table.read(schema)))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.revision)
 
@@ -87,12 +93,17 @@ class PatchedTable:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows."""
+        return self.read_some(lambda rows: rows, schema)
+
+    def read_some(self, choose: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> DataFrame:
+        """The current rows of the keys that `choose` keeps. Only they are joined to the patches."""
         spark, file_format = self.table.spark, self.table.file_format
         folders = self.table.folders()
         if len(folders) <= 1:
-            return self.table.read(schema)
-        base = formats.load(spark, folders[:1], file_format, schema)
+            return choose(self.table.read(schema))
+        base = choose(formats.load(spark, folders[:1], file_format, schema))
         patch_schema = StructType([*base.schema]).add("action", "string").add("patch_no", "integer")
-        patches = latest_per_key(formats.load(spark, folders[1:], file_format, patch_schema), self.keys, "patch_no")
+        patched = choose(formats.load(spark, folders[1:], file_format, patch_schema))
+        patches = latest_per_key(patched, self.keys, "patch_no")
         untouched = base.join(patches, list(self.keys), "left_anti").select(base.columns)
         return untouched.unionByName(patches.where(F.col("action") != "removed").select(base.columns))

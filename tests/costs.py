@@ -1,6 +1,7 @@
-"""Measuring what a job reads, from the status that Spark keeps in its own process."""
+"""Measuring what a job reads, shuffles and holds, from the status that Spark keeps in its own process."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -43,3 +44,30 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             if step.name().startswith(("Scan parquet", "HashAggregate")):
                 rows = next(metric for metric in as_list(step.metrics()) if metric.name() == "number of output rows")
                 costs.steps.append((step.desc(), int(values.get(str(rows.accumulatorId()), "0").replace(",", ""))))
+
+
+@dataclass
+class Load:
+    """The rows that each stage shuffled, and the most bytes of working memory that any task reported."""
+
+    shuffled_rows: list[int] = field(default_factory=list)
+    task_memory: int = 0
+
+
+@contextmanager
+def load_of(spark: SparkSession) -> Iterator[Load]:
+    """The load that the block puts on the executors, known once it has ended."""
+    context, group, load = spark.sparkContext, uuid.uuid4().hex, Load()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield load
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    store, tracker = spark._jsc.sc().statusStore(), context.statusTracker()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = [task for task in as_list(store.taskList(stage, 0, 1000)) if task.status() == "SUCCESS"]
+        metrics = [task.taskMetrics().get() for task in tasks]
+        load.shuffled_rows.append(sum(task.shuffleWriteMetrics().recordsWritten() for task in metrics))
+        load.task_memory = max([load.task_memory, *(task.peakExecutionMemory() for task in metrics)])

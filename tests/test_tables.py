@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.session import materialize, shared_folder, tune
-from ebbtide.sources import tables
-from ebbtide.sources.skipping import near
+from ebbtide.sources import skipping, tables
+from ebbtide.sources.skipping import named_in, near
 from ebbtide.sources.tables import highest_number, numbered
 from ebbtide.sources.updates import PatchedTable, UpsertTable
 from tests.costs import measured
@@ -87,6 +87,15 @@ def test_a_batchs_reach_covers_all_its_values_and_leaves_the_wide_gaps(spark, sp
     assert spark.range(-1000, 1000).where(is_near).isEmpty()
 
 
+@pytest.mark.parametrize("masks", [1, 1 << 20])
+def test_exactly_the_named_rows_are_kept_however_many_keys_share_a_bit(spark, monkeypatch, masks):
+    monkeypatch.setattr(skipping, "MAX_MASKS", masks)
+    named = [-(2**63), *range(-300, 300, 7), 2**63 - 1]
+    batch = frame(spark, "id long", zip([*named, *named, None]))
+    rows = frame(spark, "id long", zip([-(2**63), *range(-300, 300), 2**63 - 1, None]))
+    assert values_of(named_in(batch, rows, "id"), "id") == named
+
+
 def test_the_highest_revision_wins_across_compactions(spark, warehouse, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_LEVEL", 3)
     table = UpsertTable(warehouse.table("state"), ["key"], "revision")
