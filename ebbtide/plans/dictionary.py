@@ -10,6 +10,7 @@ from ebbtide.functions.rows import each_of, row
 from ebbtide.operators.frames import labelled, single_row, stack
 from ebbtide.operators.staging import share_staging
 from ebbtide.plans.marts import refresh_marts, register_views
+from ebbtide.session import materialize, run_concurrently
 from ebbtide.sources.tables import Warehouse
 
 DICTIONARY = "data_dictionary"
@@ -70,32 +71,33 @@ def refresh_dictionary(billing: Billing, target: Warehouse, as_of: datetime) ->
     """Rebuild the views and marts, store the `DICTIONARY` and the `LINEAGE`, and return the former."""
     billing = share_staging(billing)
     views, marts = register_views(billing), refresh_marts(billing, target, as_of)
-    entries = stack(
+    # Each column is read on its own, so the joins of the clean base are done once for them all.
+    views["stg_subscriptions"] = materialize(views["stg_subscriptions"])
+    layers = {"source": billing.tables(), "staging": views, "mart": marts}
+    descriptions = [
         labelled(_describe(rows, layer), relation=name)
-        for layer, relations in {"source": billing.tables(), "staging": views, "mart": marts}.items()
+        for layer, relations in layers.items()
         for name, rows in relations.items()
-    )
+    ]
+    entries = stack(run_concurrently(target.spark, materialize, descriptions))
     links = [row(relation=name, defined_by=parent) for name, parents in DEFINED_BY.items() for parent in parents]
     lineage = single_row(target.spark).select(each_of(*links))
     return target.replace_all({DICTIONARY: entries, LINEAGE: lineage})[DICTIONARY]
 
 
 def _describe(rows: DataFrame, layer: str) -> DataFrame:
-    """One row per column with its type, its meaning and exact counts, from a single pass."""
-    measured = rows.agg(
-        F.count("*").alias("row_count"),
-        *(row(filled=F.count(name), different=F.count_distinct(name)).alias(name) for name in rows.columns),
-    )
-    entries = [
-        row(
-            column_name=name,
-            layer=layer,
-            data_type=kind,
-            description=MEANINGS[name],
-            row_count=F.col("row_count"),
-            null_count=F.col("row_count") - F.col(name)["filled"],
-            distinct_count=F.col(name)["different"],
+    """One row per column with its type, its meaning and exact counts.
+
+    Several distinct counts in one aggregate would make a task hold every value of every column, each as wide
+    as a whole row. So each column has its own.
+    """
+
+    def entry(name: str, kind: str) -> DataFrame:
+        measured = rows.groupBy(name).count().agg(
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull(name), F.col("count")))).alias("null_count"),
+            F.count(name).alias("distinct_count"),
         )
-        for name, kind in rows.dtypes
-    ]
-    return measured.select(each_of(*entries))
+        return labelled(measured, column_name=name, layer=layer, data_type=kind, description=MEANINGS[name])
+
+    return stack(entry(name, kind) for name, kind in rows.dtypes)

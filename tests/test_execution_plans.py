@@ -68,6 +68,14 @@ def test_a_job_with_several_outputs_computes_the_endings_once(strained, data_dir
     assert len(costs.matching(r"HashAggregate\(keys=\[account_id#\d+L, ended_at#\d+\], functions=\[partial_")) == 1
 
 
+def test_the_dictionary_counts_the_values_of_one_column_at_a_time(strained, data_dir):
+    with measured(strained) as costs:
+        marts.data_dictionary_refresh(strained, str(data_dir / "sf0.001")).collect()
+    by_name = costs.matching(r"HashAggregate\(keys=\[[^\]]*company_name#")
+    assert by_name
+    assert by_name == costs.matching(r"HashAggregate\(keys=\[company_name#\d+\]")
+
+
 def test_the_clean_base_splits_an_account_with_a_third_of_all_rows(spark, tmp_path):
     session = tune(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
