@@ -6,7 +6,7 @@ from ebbtide.operators import audits
 from ebbtide.operators.frames import labelled, stack
 from ebbtide.plans import loading
 from ebbtide.queries.inputs import Source, open_billing, open_import, open_table, open_target
-from ebbtide.session import run_concurrently
+from ebbtide.session import materialize, run_concurrently
 from ebbtide.sources.files import write_billing
 from ebbtide.sources.formats import FORMATS
 
@@ -59,6 +59,7 @@ def source_files_round_trip(spark: SparkSession, source: Source, target: str | N
 
     def copy_as(file_format: str) -> DataFrame:
         stored = write_billing(billing, warehouse.section(file_format, file_format))
-        return labelled(loading.account_statement(stored), format=file_format)
+        # Left lazy, the three joins are partitioned alike, and each task of their union would run all three.
+        return labelled(materialize(loading.account_statement(stored)), format=file_format)
 
     return stack(run_concurrently(spark, copy_as, FORMATS))

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.queries import marts, monthly, quality, staging
+from ebbtide import read_billing
+from ebbtide.plans.loading import account_statement
+from ebbtide.queries import imports, marts, monthly, quality, staging
 from ebbtide.session import tune
-from tests.costs import measured
+from tests.costs import load_of, measured
 from tests.rows import billing_of
 
 
@@ -99,3 +101,12 @@ def test_the_clean_base_splits_an_account_with_a_third_of_all_rows(spark, tmp_pa
     tasks = clean.select("*", F.spark_partition_id().alias("task")).toArrow().to_pandas()
     assert len(tasks) == 60_000
     assert tasks[tasks.account_id == 0].task.value_counts().max() <= 20_000 / 2
+
+
+def test_a_task_of_the_round_trip_holds_the_rows_of_one_format_only(strained, data_dir):
+    folder = str(data_dir / "sf0.001")
+    with load_of(strained) as one_format:
+        account_statement(read_billing(strained, folder)).toArrow()
+    with load_of(strained) as all_formats:
+        imports.source_files_round_trip(strained, folder).toArrow()
+    assert 0 < all_formats.task_memory < 1.5 * one_format.task_memory
